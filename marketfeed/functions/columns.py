@@ -1,5 +1,7 @@
 """Small helpers for building column expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,18 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+def named(**columns: ColumnOrName) -> list[Column]:
+    return [as_column(column).alias(name) for name, column in columns.items()]
 
 
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given fields, in the given order."""
-    return F.struct(*[as_column(value).alias(name) for name, value in fields.items()])
+    return F.struct(*named(**fields))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` evaluated a single time however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -1,17 +1,24 @@
 """Strict access to JSON documents of unknown shape.
 
-Documents are held as VARIANT values. Unlike a typed `from_json`, these tell a missing key (SQL
-null) from an explicit JSON null, and the string "1.5" from the number 1.5. Every accessor gives
-null for a value of another kind and never fails.
+Documents are held as VARIANT values. Unlike a typed `from_json`, these tell a missing key from an
+explicit null, and the string "1.5" from the number 1.5. A `path` is a chain of keys with dots
+between them, matched in exact case. Every accessor gives null for a value of another kind and
+never fails.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketfeed.functions.columns import ColumnOrName, as_column
+from marketfeed.functions.columns import ColumnOrName, as_column, once
 from marketfeed.functions.numbers import parse_number
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+
+# How Spark names the types of strings and integers. Integers beyond 64 bits become decimals.
+_STRING_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))$"
 
 
 def parse_document(text: ColumnOrName) -> Column:
@@ -20,8 +27,8 @@ def parse_document(text: ColumnOrName) -> Column:
     Spark's parsers stop after the first complete value and overlook what follows it. Parsing the
     text as the first of exactly two list entries turns such leftovers into an error.
     """
-    entries = F.from_json(F.concat(F.lit("["), as_column(text), F.lit(",0]")), "array<variant>", _STRICT_JSON)
-    return F.aggregate(F.array(entries), F.lit(None).cast("variant"), lambda _, pair: F.when(F.size(pair) == 2, pair[0]))
+    entries = F.from_json(F.concat(F.lit("["), as_column(text), F.lit(",0]")), "array<variant>", STRICT_JSON)
+    return once(entries, lambda pair: F.when(F.size(pair) == 2, pair[0]))
 
 
 def utf8_text(data: ColumnOrName) -> Column:
@@ -29,34 +36,48 @@ def utf8_text(data: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(data).cast("string"))
 
 
-def member(value: Column, *keys: str) -> Column:
-    """The value under a chain of keys, matched in exact case."""
-    return F.try_variant_get(value, ".".join(["$", *keys]), "variant")
+def _at(value: Column, path: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(value, f"$.{path}", kind)
+
+
+def _type_at(value: Column, path: str) -> Column:
+    return F.schema_of_variant(_at(value, path))
+
+
+def has(value: Column, *paths: str) -> Column:
+    """Whether all the keys are there, be it with a null."""
+    return reduce(operator.and_, (_at(value, path).isNotNull() for path in paths))
 
 
 def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<_: variant>").isNotNull()
 
 
-def as_list(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
+def list_at(value: Column, path: str) -> Column:
+    return _at(value, path, "array<variant>")
 
 
-def as_text(value: Column) -> Column:
-    """A string's content or an integer's digits."""
-    return F.try_variant_get(value, "$", "string")
+def text_at(value: Column, path: str) -> Column:
+    """A string's content, or how any other value but null is written, such as an integer's digits."""
+    return _at(value, path, "string")
 
 
-def as_string(value: Column) -> Column:
+def string_at(value: Column, path: str) -> Column:
     """A string's content; null for numbers too."""
-    return F.when(F.schema_of_variant(value) == "STRING", as_text(value))
+    return F.when(_type_at(value, path) == "STRING", text_at(value, path))
+
+
+def identifier_at(value: Column, path: str) -> Column:
+    """A string's content or an integer's digits; null for fractions too."""
+    return F.when(_type_at(value, path).rlike(_STRING_OR_INTEGER), text_at(value, path))
 
 
-def as_number(value: Column) -> Column:
+def number_at(value: Column, path: str) -> Column:
     """A JSON number as a double; null for strings and booleans, which a plain cast would convert."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), F.try_variant_get(value, "$", "double"))
+    return F.when(~_type_at(value, path).isin("STRING", "BOOLEAN"), _at(value, path, "double"))
 
 
-def as_amount(value: Column, if_missing: float | None = None) -> Column:
+def amount_at(value: Column, path: str, if_missing: float | None = None) -> Column:
     """A JSON number or a string that spells one. An explicit null is no amount."""
-    return F.when(value.isNull(), F.lit(if_missing).cast("double")).otherwise(parse_number(as_text(value)))
+    amount = parse_number(text_at(value, path))
+    return amount if if_missing is None else F.coalesce(amount, F.when(~has(value, path), if_missing))

@@ -9,6 +9,7 @@ from marketfeed.functions.times import date_text
 # Exchange names as they are spelled in trade events, by the kind of fills their feed carries.
 LIQUIDATION_EXCHANGES = ("Binance", "bybit", "okx")
 SPOT_EXCHANGES = ("kraken", "coinbase")
+EXCHANGES = (*LIQUIDATION_EXCHANGES, *SPOT_EXCHANGES)
 
 KEY_SEPARATOR = "#"
 

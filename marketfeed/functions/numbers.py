@@ -1,6 +1,8 @@
 """Reading and judging the numbers that venues and stores hand over as text."""
 
 import math
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,10 +26,7 @@ def is_finite(number: ColumnOrName) -> Column:
 
 
 def all_finite(*numbers: ColumnOrName) -> Column:
-    condition = F.lit(True)
-    for number in numbers:
-        condition &= is_finite(number)
-    return condition
+    return reduce(operator.and_, map(is_finite, numbers))
 
 
 def is_positive(number: ColumnOrName) -> Column:

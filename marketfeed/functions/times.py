@@ -28,7 +28,7 @@ def _read_time(text: Column, iso_part: Column) -> Column:
 def event_time(text: ColumnOrName) -> Column:
     """The instant that a time text names, fraction kept; null if it is unreadable."""
     text = as_column(text)
-    return _read_time(text, F.rtrim(text, F.lit("Z")))
+    return _read_time(text, F.substring_index(text, "Z", 1))
 
 
 def model_time(text: ColumnOrName) -> Column:
@@ -84,4 +84,4 @@ def interval_start(time: ColumnOrName, length: int) -> Column:
 
 
 def utc_day(time: ColumnOrName) -> Column:
-    return F.date_from_unix_date((F.unix_micros(interval_start(time, DAY)) / DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / (DAY // SECOND)).cast("int"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketfeed.functions.columns import ColumnOrName, as_column
+from marketfeed.functions.columns import ColumnOrName, named
 from marketfeed.operators.series import Running, Series, Span
 
 
@@ -36,12 +36,14 @@ def asof_join(
     def placed(when: ColumnOrName, identifier: str, is_row: bool) -> list[Column]:
         # At equal times candidates come first in the direction of travel. The hashed id only lets
         # a crowded instant be divided; ties are decided by the struct's own order.
-        return [as_column(when).alias("_at"), F.lit(is_row != forward).alias("_turn"), F.xxhash64(identifier).alias("_spread")]
+        return named(_at=when, _turn=F.lit(is_row != forward), _spread=F.xxhash64(identifier))
 
-    offered = candidates.select(*keys, *placed(time, candidate_id, False), F.struct(time, candidate_id, *details).alias("_offer"))
+    offer = F.struct(time, candidate_id, *details).alias("_offer")
+    offered = candidates.select(*keys, *placed(time, candidate_id, False), offer)
     merged = rows.select("*", *placed(at, row_id, True)).unionByName(offered, allowMissingColumns=True)
     nearest = Running.min("_offer", Span.ONWARD) if forward else Running.max("_offer")
-    matched = Series.of(merged, keys, ["_at", "_turn", "_spread"]).running(match=nearest).rows.where(F.col("_offer").isNull())
+    series = Series.of(merged, keys, ["_at", "_turn", "_spread"]).running(match=nearest)
+    matched = series.rows.where(F.col("_offer").isNull())
 
     match = F.col("match")
     if within is not None:

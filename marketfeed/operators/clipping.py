@@ -1,86 +1,87 @@
 """Sigma clipping: a mean that outliers cannot distort."""
 
-import sys
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketfeed.functions.columns import named
 from marketfeed.sources.scratch import materialize
 
 # A group with more distinct values than this is never gathered in one task.
 MOST_LEVELS_PER_TASK = 20_000
 
-_OUTCOME = "kept_count bigint, mean double, rounds int"
 
-
-def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, deviations: float, most_levels: int = MOST_LEVELS_PER_TASK) -> DataFrame:
+def sigma_clip(
+    rows: DataFrame, keys: Sequence[str], value: str, deviations: float, most_levels: int = MOST_LEVELS_PER_TASK
+) -> DataFrame:
     """Per group, drop all values more than `deviations` sample deviations from the mean, until none is.
 
     Returns the keys, `row_count`, `kept_count`, the `mean` of what is kept, and the `rounds` that
     dropped something. Equal values share their fate, so the work is done on value counts. Groups
-    with few distinct values are finished inside a task; the others take one Spark pass per round.
+    with few distinct values are finished inside a task; the others by repeated Spark aggregations.
     """
-    levels = materialize(rows.groupBy(*keys, F.col(value).alias("level")).agg(F.count("*").alias("weight")), "levels")
-    large = materialize(levels.groupBy(*keys).count().where(F.col("count") > most_levels).select(*keys), "large-groups")
+    keys = list(keys)
+    counted = rows.groupBy(*keys, F.col(value).alias("level")).agg(F.count("*").alias("weight"))
+    levels = materialize(counted, "levels")
+    large = levels.groupBy(keys).count().where(F.col("count") > most_levels).select(keys)
     if large.isEmpty():
         return _clip_in_tasks(levels, keys, deviations)
-    small_results = _clip_in_tasks(levels.join(large, list(keys), "left_anti"), keys, deviations)
-    return small_results.unionByName(_clip_in_passes(levels.join(large, list(keys), "left_semi"), keys, deviations))
+    large = materialize(large, "large-groups")
+    small_results = _clip_in_tasks(levels.join(large, keys, "left_anti"), keys, deviations)
+    return small_results.unionByName(_clip_in_passes(levels.join(large, keys, "left_semi"), keys, deviations))
 
 
-def _clip_in_tasks(levels: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    @F.pandas_udf(_OUTCOME)
+def _clip_in_tasks(levels: DataFrame, keys: list[str], deviations: float) -> DataFrame:
+    @F.pandas_udf("kept_count bigint, mean double, rounds int")
     def clip(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
         outcomes = [_clip(*group, deviations) for group in zip(values, weights)]
         return pd.DataFrame(outcomes, columns=["kept_count", "mean", "rounds"])
 
-    groups = levels.groupBy(*keys).agg(F.sum("weight").alias("row_count"), F.sort_array(F.collect_list(F.struct("level", "weight"))).alias("levels"))
+    ascending = F.sort_array(F.collect_list(F.struct("level", "weight")))
+    groups = levels.groupBy(keys).agg(*named(row_count=F.sum("weight"), levels=ascending))
     return groups.withColumn("outcome", clip("levels.level", "levels.weight")).select(*keys, "row_count", "outcome.*")
 
 
 def _clip(values: np.ndarray, weights: np.ndarray, deviations: float) -> tuple[int, float, int]:
-    rounds = 0
+    passes = 0
     while len(values) > 1:
-        count = weights.sum()
-        mean = values @ weights / count
+        kept = weights.sum()
+        mean = values @ weights / kept
         distances = np.abs(values - mean)
-        outlying = distances > deviations * np.sqrt(distances**2 @ weights / (count - 1))
+        outlying = distances > deviations * np.sqrt(distances**2 @ weights / (kept - 1))
         if not outlying.any():
-            return count, mean, rounds
-        values, weights, rounds = values[~outlying], weights[~outlying], rounds + 1
-    return weights[0], values[0], rounds
+            return kept, mean, passes
+        values, weights, passes = values[~outlying], weights[~outlying], passes + 1
+    return weights[0], values[0], passes
 
 
-def _clip_in_passes(levels: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
+def _clip_in_passes(levels: DataFrame, keys: list[str], deviations: float) -> DataFrame:
     """What a group keeps is always one range of values, so the state between passes is two bounds."""
+    low, high, mean, reach = map(F.col, ("low", "high", "mean", "reach"))
+    active = levels.groupBy(keys).agg(*named(row_count=F.sum("weight"), low=F.min("level"), high=F.max("level")))
+    results = []
+    for passes in count():
+        kept = levels.join(active, keys).where(F.col("level").between(low, high))
+        fitted = materialize(_fit(kept, keys, deviations), "clipping")
+        clips = (low < high) & ((low < mean - reach) | (high > mean + reach)) & ~F.isnan(reach)
+        finished = fitted.where(~clips).select(*keys, "row_count", "kept_count", "mean")
+        results.append(finished.withColumn("rounds", F.lit(passes)))
+        narrowed = named(low=F.greatest(low, mean - reach), high=F.least(high, mean + reach))
+        active = fitted.where(clips).select(*keys, "row_count", *narrowed)
+        if active.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, results)
+
+
+def _fit(levels: DataFrame, keys: list[str], deviations: float) -> DataFrame:
+    """Each group's range and mean, and the `reach` around the mean within which values are kept."""
     level, weight = F.col("level"), F.col("weight")
-    keys = list(keys)
-    results = None
-    active = levels.groupBy(*keys).agg(F.sum(weight).alias("row_count"), F.min(level).alias("low"), F.max(level).alias("high"))
-    rounds = 0
-    while True:
-        kept = levels.join(active, keys).where(level.between(F.col("low"), F.col("high")))
-        means = kept.groupBy(*keys).agg((F.sum(level * weight) / F.sum(weight)).alias("mean"))
-        spread = F.sqrt(F.try_divide(F.sum((level - F.col("mean")) ** 2 * weight), F.sum(weight) - 1))
-        fitted = kept.join(means, keys).groupBy(*keys, "row_count", "mean").agg(
-            F.sum(weight).alias("kept_count"), (deviations * spread).alias("reach"), F.min(level).alias("low"), F.max(level).alias("high")
-        )
-        farthest = F.greatest(F.col("mean") - F.col("low"), F.col("high") - F.col("mean"))
-        fitted = materialize(fitted.withColumn("clips", (F.col("low") < F.col("high")) & (farthest > F.col("reach"))), "clipping")
-
-        finished = fitted.where(~F.col("clips")).select(*keys, "row_count", "kept_count", "mean", F.lit(rounds).alias("rounds"))
-        results = finished if results is None else results.unionByName(finished)
-        clipping = fitted.where("clips")
-        if clipping.isEmpty():
-            return results
-        bounds = {"low": F.greatest("low", F.col("mean") - F.col("reach")), "high": F.least("high", F.col("mean") + F.col("reach"))}
-        active = clipping.withColumns(bounds).select(*keys, "row_count", "low", "high")
-        rounds += 1
-
-
-# Tasks carry this module's code with them, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    means = materialize(levels.groupBy(keys).agg((F.sum(level * weight) / F.sum(weight)).alias("mean")), "means")
+    deviation = F.sqrt(F.try_divide(F.sum((level - F.col("mean")) ** 2 * weight), F.sum(weight) - 1))
+    figures = named(kept_count=F.sum(weight), reach=deviations * deviation, low=F.min(level), high=F.max(level))
+    return levels.join(means, keys).groupBy(*keys, "row_count", "mean").agg(*figures)

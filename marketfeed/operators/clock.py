@@ -1,29 +1,57 @@
-"""Windows by the clock over rows that are already aggregated per interval."""
+"""Windows over rows that are aggregated per clock interval, so that the calendar bounds their size."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketfeed.functions.times import DAY, shift, utc_day
+from marketfeed.functions.times import DAY, interval_start, micros_between, shift, utc_day
+
+Aggregate = Callable[[str], Column]
 
 
 def over_clock(
     intervals: DataFrame,
     keys: Sequence[str],
     time: str,
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    *steps: Callable[[WindowSpec], dict[str, Column]],
     before: int = 0,
     after: int = 0,
 ) -> DataFrame:
-    """Add window expressions whose range frames reach up to `before` and `after` microseconds.
+    """Add window expressions, step by step, that together reach up to `before` and `after` microseconds.
 
     `intervals` has one row per key and interval. Each day is a window partition of its own, which
-    borrows the rows around midnight from its neighbours; so the calendar bounds its size.
+    borrows the rows around midnight from its neighbours.
     """
     if max(before, after) > DAY:
         raise ValueError("a frame may reach one day at most")
     needed_on = F.array_distinct(F.array(utc_day(shift(time, -after)), utc_day(time), utc_day(shift(time, before))))
-    window = Window.partitionBy(*keys, "_day").orderBy("_clock")
-    overlapping = intervals.withColumns({"_clock": F.unix_micros(time)}).withColumn("_day", F.explode(needed_on))
-    return overlapping.withColumns(columns(window)).where(F.col("_day") == utc_day(time)).drop("_day", "_clock")
+    rows = intervals.withColumn("_clock", F.unix_micros(time)).withColumn("_day", F.explode(needed_on))
+    for step in steps:
+        rows = rows.withColumns(step(Window.partitionBy(*keys, "_day").orderBy("_clock")))
+    return rows.where(F.col("_day") == utc_day(time)).drop("_day", "_clock")
+
+
+def activity_runs(rows: DataFrame, keys: Sequence[str], time: str, gap: int, **totals: Aggregate) -> DataFrame:
+    """One row per run of a key's rows in which each follows the last within `gap` microseconds.
+
+    Returns the keys, `start_time`, `end_time` and the `totals`. These name columns of `rows` and an
+    aggregate, such as `sum` or `min`, that can be applied again to its own results.
+
+    Runs may be of any length. Rows are first combined per interval of one gap, ahead of the
+    shuffle; then the intervals of each day; and last the few runs that come close to midnight.
+    """
+    merged = [total(name).alias(name) for name, total in {"start_time": F.min, "end_time": F.max, **totals}.items()]
+
+    def join_neighbours(spans: DataFrame, zone: Column) -> DataFrame:
+        in_order = Window.partitionBy(*keys, "_zone").orderBy("start_time")
+        pause = micros_between(F.lag("end_time").over(in_order), "start_time")
+        marked = spans.withColumn("_zone", zone).withColumn("_starts", pause > gap)
+        numbered = marked.withColumn("_run", F.count(F.when(F.col("_starts"), 1)).over(in_order))
+        return numbered.groupBy(*keys, "_zone", "_run").agg(*merged).drop("_zone", "_run")
+
+    instants = rows.withColumns({"start_time": F.col(time), "end_time": F.col(time)})
+    intervals = instants.groupBy(*keys, interval_start(time, gap)).agg(*merged)
+    daily_runs = join_neighbours(intervals, utc_day("start_time"))
+    first_day, last_day = utc_day(shift("start_time", -gap)), utc_day(shift("end_time", gap))
+    return join_neighbours(daily_runs, F.when(first_day == last_day, first_day))

@@ -1,18 +1,21 @@
 """Pearson correlation within groups, and between all series of a panel."""
 
 import math
-import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketfeed.functions.columns import named
+
 # One task multiplies two tiles of about this many series over this many periods.
 TILE_SERIES = 512
 TILE_PERIODS = 512
 
+# The squared correlation above which two variables count as one.
+COLLINEAR = 0.999999
+
 _SUMS = ("n", "x", "y", "xx", "yy", "xy")
 _EXTREMES = {"low_x": F.min, "high_x": F.max, "low_y": F.min, "high_y": F.max}
 _MOMENTS = ", ".join(["left string", "right string", *[f"{name} double" for name in (*_SUMS, *_EXTREMES)]])
@@ -28,6 +31,11 @@ def correlation(x: str, y: str) -> Column:
     return F.when(varies(x) & varies(y), _bounded(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))))
 
 
+def spans_plane(x: str, y: str) -> Column:
+    """An aggregate: whether a group's points lie far enough off one line to invert their covariance."""
+    return F.coalesce(correlation(x, y) ** 2 <= COLLINEAR, F.lit(False))
+
+
 def correlation_matrix(panel: DataFrame, series_count: int, tile_series: int = TILE_SERIES) -> DataFrame:
     """Correlate every two series of `(series, period, value)` rows over the periods they share.
 
@@ -38,18 +46,21 @@ def correlation_matrix(panel: DataFrame, series_count: int, tile_series: int = T
     panel and reduces it to sums by matrix products, which Spark then adds up.
     """
     tiles = max(1, math.ceil(series_count / tile_series))
-    placed = panel.withColumns({"tile": F.pmod(F.hash("series"), F.lit(tiles)), "stretch": F.floor(F.col("period") / TILE_PERIODS)})
-    paired = placed.withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-    paired = paired.withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
+    paired = (
+        panel.withColumn("tile", F.pmod(F.hash("series"), F.lit(tiles)))
+        .withColumn("stretch", F.floor(F.col("period") / TILE_PERIODS))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
+    )
     moments = paired.groupBy("stretch", "low_tile", "high_tile").applyInPandas(_tile_moments, _MOMENTS)
 
-    totals = moments.groupBy("left", "right").agg(
-        *[F.sum(name).alias(name) for name in _SUMS], *[extreme(name).alias(name) for name, extreme in _EXTREMES.items()]
-    )
+    merges = dict.fromkeys(_SUMS, F.sum) | _EXTREMES
+    totals = moments.groupBy("left", "right").agg(*[merge(name).alias(name) for name, merge in merges.items()])
     n, x, y, xx, yy, xy = map(F.col, _SUMS)
     coefficient = F.try_divide(xy - x * y / n, F.sqrt((xx - x * x / n) * (yy - y * y / n)))
     both_vary = (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
-    return totals.select("left", "right", n.cast("bigint").alias("period_count"), F.when(both_vary, _bounded(coefficient)).alias("correlation"))
+    figures = named(period_count=n.cast("bigint"), correlation=F.when(both_vary, _bounded(coefficient)))
+    return totals.select("left", "right", *figures)
 
 
 def _bounded(coefficient: Column) -> Column:
@@ -74,8 +85,4 @@ def _tile_moments(tile: pd.DataFrame) -> pd.DataFrame:
     i, j = np.nonzero(np.triu(ours & (counts > 0), k=1))
     moments = (counts[i, j], sums[i, j], sums[j, i], squares[i, j], squares[j, i], products[i, j])
     extremes = (lows[i, j], highs[i, j], lows[j, i], highs[j, i])
-    return pd.DataFrame({"left": names[i], "right": names[j], **dict(zip((*_SUMS, *_EXTREMES), (*moments, *extremes)))})
-
-
-# Tasks carry this module's code with them, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return pd.DataFrame(dict(zip(("left", "right", *_SUMS, *_EXTREMES), (names[i], names[j], *moments, *extremes))))

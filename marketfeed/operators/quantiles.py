@@ -1,23 +1,21 @@
 """Exact quantiles of groups of any size. Spark's own `percentile` holds a whole group in memory."""
 
-from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketfeed.functions.columns import ColumnOrName
 from marketfeed.operators.series import Running, Series, Span
 
 MEDIAN = Fraction(1, 2)
 
 
-def with_ranks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: ColumnOrName | None = None) -> DataFrame:
-    """Prepare rows for `quantile`. `order` starts with the value; a row stands for `weight` equal values."""
-    weight = F.lit(1) if weight is None else weight
-    return Series.of(rows, keys, order).running(_rank=Running.sum(weight), _size=Running.sum(weight, Span.WHOLE)).rows
+def ranked(series: Series, weight: str | None = None) -> Series:
+    """Prepare a series that is ordered by a value for `from_quantile`. A row stands for `weight` equal values."""
+    rows = weight or F.lit(1)
+    return series.running(_rank=Running.sum(rows), _size=Running.sum(rows, Span.WHOLE))
 
 
-def quantile(value: str, share: Fraction) -> Column:
-    """An aggregate over `with_ranks` rows: the value at position ceil(share × n), counted from 1."""
-    return F.min(F.when(F.col("_rank") * share.denominator >= F.col("_size") * share.numerator, F.col(value)))
+def from_quantile(value: str, share: Fraction) -> Column:
+    """The value of `ranked` rows from position ceil(share × n) on, else null. Its minimum is the quantile."""
+    return F.when(F.col("_rank") * share.denominator >= F.col("_size") * share.numerator, F.col(value))

@@ -6,7 +6,6 @@ state. A block is run again while the state it started from differs from the one
 ended in. Rules that reset or forget settle in two or three passes; the result is exact for any.
 """
 
-import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +15,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,25 +55,25 @@ def run_recurrence(rows: DataFrame, key: str, order: tuple[str, ...], value: str
     for name in rule.start:
         schema.add(name, "double")
     add_states = partial(_add_states, key=key, value=value, rule=rule, entries=entries)
-    return _in_block_order(series.blocks(), series).mapInArrow(add_states, schema.add(EVENT_COUNT, "long"))
+    return _in_block_order(series).select(*rows.columns, BLOCK).mapInArrow(add_states, schema.add(EVENT_COUNT, "long"))
 
 
-def _in_block_order(blocks: DataFrame, series: Series) -> DataFrame:
-    return blocks.repartition(*series.keys, BLOCK).sortWithinPartitions(*series.keys, BLOCK, *series.order)
+def _in_block_order(series: Series) -> DataFrame:
+    block = [*series.cuts.keys, BLOCK]
+    return series.blocks.repartition(*block).sortWithinPartitions(*block, *series.cuts.order)
 
 
 def _settle(series: Series, value: str, rule: Recurrence) -> dict[BlockId, _Progress]:
     """The true progress at the entry of each block that continues a series: one entry per cut."""
-    [key] = series.keys
-    leading = [(name, block) for block, (name,) in enumerate(series.cut_keys())]
+    [key] = series.cuts.keys
+    leading = [(name, block) for block, (name,) in enumerate(series.cuts.cut_keys())]
     if not leading:
         return {}
 
     fresh = _Progress(tuple(rule.start.values()))
     entries = dict.fromkeys(leading, fresh)
     exits: dict[BlockId, _Progress] = {}
-    divided = series.blocks().where(F.col(key).isin(*{name for name, _ in leading}))
-    with cached(_in_block_order(divided, series).select(key, BLOCK, value)) as blocks:
+    with cached(_in_block_order(series.where(series.cuts.is_divided())).select(key, BLOCK, value)) as blocks:
         stale = leading
         while stale:
             find_exits = partial(_find_exits, key=key, value=value, rule=rule, entries=entries)
@@ -123,7 +121,3 @@ def _add_states(batches: Iterator[pa.RecordBatch], key: str, value: str, rule: R
         for name, column in zip((*rule.start, EVENT_COUNT), (*np.concatenate(states).T, np.concatenate(counts))):
             batch = batch.append_column(name, pa.array(column))
         yield batch
-
-
-# Tasks carry this module's code with them, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

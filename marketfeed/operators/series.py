@@ -7,31 +7,23 @@ and restores what crosses the cuts:
 * `sliding` frames get the few rows they need from the neighbouring blocks;
 * `running` aggregates get one summary of all other blocks.
 
-The cuts follow the data, so a burst within one second is divided as well as a busy year. They
-only decide where work happens: every row is processed, and results equal the plain window's.
-They are fixed values in the plan, so a retried task places its rows as the lost one did.
+Every row is processed, and the results equal those of the plain window. Steps that are chained on
+one `Series` share a single shuffle.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from marketfeed.functions.columns import ColumnOrName, as_column, named
+from marketfeed.functions.columns import ColumnOrName, as_column, named, record
+from marketfeed.operators.cuts import Cuts, block_at, blocks_needing
+from marketfeed.sources.scratch import materialize
 
 BLOCK = "_block"
-
-# The least size of a block. On large data blocks grow, to a few per shuffle partition.
-BLOCK_ROWS_SETTING = "spark.marketfeed.blockRows"
-DEFAULT_BLOCK_ROWS = 50_000
-BLOCKS_PER_PARTITION = 4
-PROBES_PER_BLOCK = 128
-
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_PLACE = "_place"
 
 
 class Span(Enum):
@@ -79,118 +71,77 @@ class Running:
         return F.coalesce(carried, local) if self.span is Span.WHOLE else self.merge(carried, local)
 
     def _frame(self, partition: Sequence[str], order: Sequence[str], last: int) -> WindowSpec:
+        window = Window.partitionBy(*partition)
+        if self.span is Span.WHOLE:
+            return window
         # Spark evaluates frames that grow from the start in linear time, but shrinking ones in
         # quadratic time. So looking ahead is done by looking back in reverse order.
-        direction = F.desc if self.span is Span.ONWARD else F.asc
-        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing if self.span is Span.WHOLE else last)
+        in_order = window.orderBy(*(map(F.desc, order) if self.span is Span.ONWARD else order))
+        return in_order.rowsBetween(Window.unboundedPreceding, last)
 
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that form one ordered series per key. Build it with `Series.of`."""
+    """Rows that form one ordered series per key. Build it with `Series.of`, and take the result from `rows`."""
 
-    rows: DataFrame
-    keys: Sequence[str]
-    order: Sequence[str]
-    # Three ascending positions per cut, as JSON: where the overlap starts, the cut, where it ends.
-    marks: Sequence[str]
+    blocks: DataFrame
+    cuts: Cuts
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0) -> "Series":
-        """Choose the cuts, with one light pass over `rows`.
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0
+    ) -> "Series":
+        """Divide `rows` into blocks, after one light pass over them.
 
         `order` is ascending with nulls first, and its last column should tell rows apart, like an
         id. `before` and `after` are the number of rows that `sliding` frames may reach.
         """
-        return cls(rows, keys, order, _find_marks(rows, keys, order, before, after))
-
-    def cut_keys(self) -> list[tuple]:
-        """For each cut `i`, the key of the series that it divides into the blocks `i` and `i + 1`."""
-        return [tuple(json.loads(mark).get(key) for key in self.keys) for mark in self.marks[1::3]]
+        cuts = Cuts.find(rows, keys, order, before, after)
+        if not cuts:
+            return cls(rows.withColumn(BLOCK, F.lit(0)), cuts)
+        return cls(rows.withColumn(_PLACE, cuts.place(rows)).withColumn(BLOCK, block_at(_PLACE)), cuts)
 
-    def blocks(self) -> DataFrame:
-        """The rows with their block number in the column `BLOCK`."""
-        return self.rows.withColumn(BLOCK, _block_at(self._marks_passed()))
+    @property
+    def rows(self) -> DataFrame:
+        return self.blocks.drop(BLOCK, _PLACE)
 
     def with_columns(self, **columns: Column) -> "Series":
-        return replace(self, rows=self.rows.withColumns(columns))
+        return replace(self, blocks=self.blocks.withColumns(columns))
+
+    def where(self, condition: ColumnOrName) -> "Series":
+        """Drop rows from the series. Use it after `sliding`, whose reach counts on all of them."""
+        return replace(self, blocks=self.blocks.where(condition))
+
+    def reordered(self, order: Sequence[str]) -> "Series":
+        """The same rows in another order. Series that are short in one order are short in any."""
+        if not self.cuts:
+            return replace(self, cuts=replace(self.cuts, order=order))
+        return Series.of(materialize(self.rows, "series"), self.cuts.keys, order)
 
     def sliding(self, columns: Callable[[WindowSpec], dict[str, Column]]) -> "Series":
         """Add window expressions whose frames stay within `before` and `after` rows."""
-        added = columns(Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order))
-        if not self.marks:
-            return replace(self, rows=self.blocks().withColumns(added).drop(BLOCK))
-
-        zone, home = F.col("_passed") % 3, _block_at(F.col("_passed"))
-        needed_by = F.when(zone == 1, F.array(home, home + 1)).when(zone == 2, F.array(home, home - 1)).otherwise(F.array(home))
-        overlapping = self.rows.withColumn("_passed", self._marks_passed()).withColumn(BLOCK, F.explode(needed_by))
-        return replace(self, rows=overlapping.withColumns(added).where(F.col(BLOCK) == home).drop("_passed", BLOCK))
+        added = columns(Window.partitionBy(*self.cuts.keys, BLOCK).orderBy(*self.cuts.order))
+        if not self.cuts:
+            return self.with_columns(**added)
+        overlapping = self.blocks.withColumn(BLOCK, F.explode(blocks_needing(_PLACE)))
+        return replace(self, blocks=overlapping.withColumns(added).where(F.col(BLOCK) == block_at(_PLACE)))
 
     def running(self, **aggregates: Running) -> "Series":
         """Add running aggregates, under names that the rows don't have yet."""
-        blocks = self.blocks()
-        local = {name: each.within_block(self.keys, self.order) for name, each in aggregates.items()}
-        rows = blocks.withColumns(local)
-        if self.marks:
-            # At most two rows per cut, and the number of cuts is bounded by the shuffle partitions.
-            carries = F.broadcast(self._carries(blocks, aggregates))
-            same_block = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in (*self.keys, BLOCK)]
-            merged = {name: each.combined(F.col(f"_carried_{name}"), F.col(name)) for name, each in aggregates.items()}
-            rows = rows.join(carries, same_block, "left").withColumns(merged).select(*rows.columns)
-        return replace(self, rows=rows.drop(BLOCK))
-
-    def _carries(self, blocks: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
+        keys, order = self.cuts.keys, self.cuts.order
+        local = self.with_columns(**{name: each.within_block(keys, order) for name, each in aggregates.items()})
+        if not self.cuts:
+            return local
+        # At most two rows per cut, and the number of cuts has a fixed limit.
+        carries = F.broadcast(self._carries(aggregates))
+        joined = local.blocks.join(carries, F.struct(*keys, BLOCK) == F.col("_receiver"), "left")
+        merged = {name: each.combined(F.col("_carry")[name], F.col(name)) for name, each in aggregates.items()}
+        return replace(self, blocks=joined.withColumns(merged).drop("_receiver", "_carry"))
+
+    def _carries(self, aggregates: dict[str, Running]) -> DataFrame:
         """For each block of a divided series, what the other blocks contribute to it."""
-        totals = blocks.groupBy(*self.keys, BLOCK).agg(*named({name: each.aggregate(each.value) for name, each in aggregates.items()}))
-        carried = {name: F.col(name) for name in (*self.keys, BLOCK)}
-        carried |= {name: each.across_blocks(name, self.keys) for name, each in aggregates.items()}
-        divided = F.count("*").over(Window.partitionBy(*self.keys)) > 1
-        carries = totals.select(divided.alias("_divided"), *[value.alias(f"_carried_{name}") for name, value in carried.items()])
-        return carries.where("_divided").drop("_divided")
-
-    def _marks_passed(self) -> Column:
-        """How many marks lie at or before a row, by binary search."""
-        columns = [*self.keys, *self.order]
-        marks = F.from_json(F.lit(f"[{','.join(self.marks)}]"), ArrayType(self.rows.select(*columns).schema), _EXACT_JSON)
-        strides = [1 << power for power in reversed(range(len(self.marks).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(marks, passed + stride - 1) <= F.struct(*columns), passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides).cast("array<int>"), F.lit(0), advance)
-
-
-def _block_at(marks_passed: Column) -> Column:
-    return ((marks_passed + 1) / 3).cast("int")
-
-
-def _find_marks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int, after: int) -> list[str]:
-    """Probe the rows evenly and place a cut at every so many probes of one key.
-
-    Probes are real, distinct rows. So the overlap that starts `before` probes ahead of a cut is
-    sure to hold at least that many rows, however the probes fell.
-    """
-    conf = rows.sparkSession.conf
-    block_rows = int(conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    per_block = max(min(PROBES_PER_BLOCK, block_rows), before + after + 1)
-    most_probes = PROBES_PER_BLOCK * BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-
-    # The draw uses the id alone, so that Spark applies it at the scan, ahead of any parsing.
-    draw = F.xxhash64(order[-1]) / 2.0**64 + 0.5
-    position = F.struct(*keys, *order)
-    probes = (
-        rows.where(draw <= per_block / block_rows)
-        .groupBy(F.pmod(F.xxhash64(position), F.lit(most_probes)))
-        .agg(F.min_by(position, draw).alias("position"))
-    )
-
-    # `most_probes` bounds what is left, whatever the size of the data.
-    in_order = Window.partitionBy(*[F.col("position")[key] for key in keys]).orderBy("position")
-    cuts = probes.select(
-        F.row_number().over(in_order).alias("number"),
-        F.lead("position", max(after, per_block // 2)).over(in_order).alias("far_ahead"),
-        F.array(F.lag("position", before).over(in_order), "position", F.lead("position", after).over(in_order)).alias("marks"),
-    ).where((F.col("number") % per_block == 0) & F.col("far_ahead").isNotNull())
-    ascending = F.flatten(F.sort_array(F.collect_list("marks")))
-    return cuts.agg(F.transform(ascending, lambda mark: F.to_json(mark, _EXACT_JSON))).first()[0]
+        keys = self.cuts.keys
+        totals = named(**{name: each.aggregate(each.value) for name, each in aggregates.items()})
+        carry = record(**{name: each.across_blocks(name, keys) for name, each in aggregates.items()})
+        per_block = self.blocks.where(self.cuts.is_divided()).groupBy(*keys, BLOCK).agg(*totals)
+        return per_block.select(named(_receiver=F.struct(*keys, BLOCK), _carry=carry))

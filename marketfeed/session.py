@@ -2,12 +2,15 @@
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they help with pruning and with lopsided joins.
+# Results never depend on these settings, only speed does.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default encoding, this one has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python line of every expression doubles the time it takes to plan a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

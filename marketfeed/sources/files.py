@@ -1,6 +1,8 @@
 """Folder operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
-from pyspark.sql import SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,6 +37,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder.
+
+    It stages them under an attempt number of its own. Under the shared default, its commit would
+    also publish the files that a killed application left staged there, and so repeat their rows.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is still free."""
     file_system, location = _locate(spark, source)

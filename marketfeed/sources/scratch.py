@@ -1,11 +1,14 @@
-"""Working space in the folder that all executors share."""
+"""Intermediate results, kept in the folder that all executors share."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,3 +48,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def small_table(spark: SparkSession, schema: str, rows: Iterable[dict] = ()) -> DataFrame:
+    """A handful of rows, such as a job's report, as a DataFrame. Missing values are null."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(columns)), columns)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that `rows` reads, without running a job. Sources of unknown size count as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))

@@ -21,10 +21,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
-def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream a Parquet file, or a folder that files arrive in. A backlog is taken in bounded batches."""
+def stream_files(spark: SparkSession, path: str, schema: str, nested: bool = False) -> DataFrame:
+    """Stream a Parquet file, or a folder that files arrive in. A backlog is taken in bounded batches.
+
+    With `nested`, files are found in subfolders of any name, which then give no partition values.
+    """
     if files.is_file(spark, path):
         # The file source takes folders and patterns only; this pattern matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path, recursiveFileLookup=nested)

@@ -15,8 +15,9 @@ from marketfeed.sources.tables import read_table
 
 AMOUNTS = ("price", "quantity", "notional_value")
 
-# The order of trades within a symbol or asset. Fills of one order share a time.
+# The order of stored trades and of live events within a symbol or asset. Fills of one order share a time.
 TRADE_ORDER = ("trade_time", "trade_id")
+EVENT_ORDER = ("trade_time", "event_id")
 
 
 def as_numbers(rows: DataFrame, *names: str) -> dict[str, Column]:
