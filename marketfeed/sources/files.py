@@ -30,10 +30,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    # Joined inside the JVM: one call instead of one per entry.
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
-    names = (entry.rpartition("/")[2] for entry in listing.splitlines())
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
