@@ -34,4 +34,4 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     still reach the scan and spare the parsing.
     """
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(record(**columns))))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))

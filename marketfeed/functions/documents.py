@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketfeed.functions.columns import ColumnOrName, as_column, once
+from marketfeed.functions.columns import ColumnOrName, as_column
 from marketfeed.functions.numbers import parse_number
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_END_MARK = "end of document"
 
 # How Spark names the types of strings and integers. Integers beyond 64 bits become decimals.
 _STRING_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))$"
@@ -24,11 +25,12 @@ _STRING_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))$"
 def parse_document(text: ColumnOrName) -> Column:
     """The one JSON document that a text holds; bare NaN and Infinity are allowed.
 
-    Spark's parsers stop after the first complete value and overlook what follows it. Parsing the
-    text as the first of exactly two list entries turns such leftovers into an error.
+    Spark's parsers stop after the first complete value and overlook what follows it. So the text is
+    parsed as the first entry of a list, and counts only if the very next entry is the end mark.
     """
-    entries = F.from_json(F.concat(F.lit("["), as_column(text), F.lit(",0]")), "array<variant>", STRICT_JSON)
-    return once(entries, lambda pair: F.when(F.size(pair) == 2, pair[0]))
+    listed = F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]'))
+    entries = F.from_json(listed, "array<variant>", STRICT_JSON)
+    return F.get(entries, F.when(F.get(entries, 1).cast("string") == _END_MARK, 0))
 
 
 def utf8_text(data: ColumnOrName) -> Column:
@@ -49,8 +51,8 @@ def has(value: Column, *paths: str) -> Column:
     return reduce(operator.and_, (_at(value, path).isNotNull() for path in paths))
 
 
-def is_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "struct<_: variant>").isNotNull()
+def is_object(value: Column, path: str | None = None) -> Column:
+    return F.try_variant_get(value, f"$.{path}" if path else "$", "struct<_: variant>").isNotNull()
 
 
 def list_at(value: Column, path: str) -> Column:

@@ -19,6 +19,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         better = edges.join(theirs, "neighbour").join(labels, "node").where(F.col("offer") < F.col("component"))
         if better.isEmpty():
             return labels
-        offers = better.select(F.explode(F.array("node", "component")).alias("node"), F.col("offer").alias("component"))
-        onward = labels.join(theirs, F.col("component") == F.col("neighbour")).select("node", F.col("offer").alias("component"))
-        labels = offers.unionByName(onward).groupBy("node").agg(F.min("component").alias("component"))
+        offers = better.select(F.explode(F.array("node", "component")).alias("node"), "offer")
+        onward = labels.join(theirs, F.col("component") == F.col("neighbour")).select("node", "offer")
+        labels = offers.unionByName(onward).groupBy("node").agg(F.min("offer").alias("component"))

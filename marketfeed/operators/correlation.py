@@ -76,7 +76,8 @@ def _tile_moments(tile: pd.DataFrame) -> pd.DataFrame:
     weights, filled = present.astype(float), np.where(present, values, 0.0)
 
     # Entry [i, j] of each matrix describes series i over the periods in which series j is present.
-    counts, sums, squares, products = weights.T @ weights, filled.T @ weights, (filled**2).T @ weights, filled.T @ filled
+    counts, sums, squares = (terms.T @ weights for terms in (weights, filled, filled**2))
+    products = filled.T @ filled
     lows = np.column_stack([np.fmin.reduce(values[periods]) for periods in present.T])
     highs = np.column_stack([np.fmax.reduce(values[periods]) for periods in present.T])
 

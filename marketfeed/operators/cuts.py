@@ -15,10 +15,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from marketfeed.functions.columns import ColumnOrName, with_parsed
 from marketfeed.sources.scratch import input_bytes
 
+BLOCK = "_block"
+PLACE = "_place"
+
 # The least size of a block. On large data blocks grow, to a few per shuffle partition.
 BLOCK_ROWS_SETTING = "spark.marketfeed.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
@@ -67,7 +71,7 @@ class Cuts:
 
         ascending = F.flatten(F.sort_array(F.collect_list("marks")))
         as_json = F.transform(ascending, lambda mark: F.to_json(mark, _EXACT_JSON))
-        return cls(keys, order, *cuts.agg(as_json, F.collect_set(F.xxhash64(*key_fields))).first())
+        return cls(keys, order, *cuts.agg(as_json, F.collect_set(_key_hash(key_fields))).first())
 
     def __bool__(self) -> bool:
         return bool(self.marks)
@@ -78,31 +82,48 @@ class Cuts:
 
     def is_divided(self) -> Column:
         """Whether a row belongs to a series with cuts."""
-        return F.xxhash64(*self.keys).isin(list(self.key_hashes))
+        return _key_hash(self.keys).isin(list(self.key_hashes))
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `PLACE` and `BLOCK`. Both are 0 throughout a series without cuts.
 
-    def place(self, rows: DataFrame) -> Column:
-        """A row's place, by binary search. All rows of undivided series have place 0."""
-        columns = [*self.keys, *self.order]
-        marks = F.from_json(F.lit(f"[{','.join(self.marks)}]"), ArrayType(rows.select(columns).schema), _EXACT_JSON)
-        strides = [1 << power for power in reversed(range(len(self.marks).bit_length()))]
+        This is a binary search with one projection per step, which Spark compiles, unlike a loop.
+        """
+        sought = F.when(self.is_divided(), F.struct(*self.keys, *self.order))
+        search = rows.withColumns({"_sought": sought, PLACE: F.lit(0)})
+        for power in reversed(range(len(self.marks).bit_length())):
+            midpoints = self._as_array(self.marks[2**power - 1 :: 2 ** (power + 1)], rows)
+            is_past = F.col("_sought") >= F.get(midpoints, PLACE)
+            search = search.withColumn(PLACE, F.col(PLACE) * 2 + F.when(is_past, 1).otherwise(0))
+        return with_parsed(search.drop("_sought"), **{PLACE: F.col(PLACE), BLOCK: home_block()})
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(marks, passed + stride - 1) <= F.struct(*columns), passed + stride).otherwise(passed)
+    def blocks(self, rows: DataFrame) -> DataFrame:
+        """The keys and `BLOCK` on either side of each cut, without reading `rows`."""
+        cuts = rows.sparkSession.tvf.posexplode(self._as_array(self.marks[1::3], rows))
+        sides = F.explode(F.array("pos", F.col("pos") + 1))
+        return cuts.select(*[f"col.{key}" for key in self.keys], sides.alias(BLOCK))
 
-        return F.when(self.is_divided(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+    def _as_array(self, marks: Sequence[str], rows: DataFrame) -> Column:
+        kind = ArrayType(StructType([rows.schema[name] for name in (*self.keys, *self.order)]))
+        return F.from_json(F.lit(f"[{','.join(marks)}]"), kind, _EXACT_JSON)
 
 
-def block_at(place: str) -> Column:
-    """The block that the rows of a place belong to."""
-    return ((F.col(place) + 1) / 3).cast("int")
+def home_block() -> Column:
+    """The block that a placed row belongs to."""
+    return ((F.col(PLACE) + 1) / 3).cast("int")
 
 
-def blocks_needing(place: str) -> Column:
-    """The block of a place and, next to a cut, the block on its other side."""
-    home, zone = block_at(place), F.col(place) % 3
+def blocks_in_reach() -> Column:
+    """The block of a placed row and, next to a cut, the block on its other side."""
+    home, zone = home_block(), F.col(PLACE) % 3
     return F.when(zone == 1, F.array(home, home + 1)).when(zone == 2, F.array(home, home - 1)).otherwise(F.array(home))
 
 
+def _key_hash(keys: Sequence[ColumnOrName]) -> Column:
+    """The constant gives a hash to the one series that has no keys."""
+    return F.xxhash64(F.lit(0), *keys)
+
+
 def _probe(rows: DataFrame, columns: Sequence[str], share: float, most: int) -> DataFrame:
     """An even, repeatable sample of about `share` of the rows, thinned to `most` rows at most."""
     # The draw uses the last column alone, so that Spark applies it at the scan, ahead of any parsing.

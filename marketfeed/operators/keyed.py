@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from marketfeed.functions.columns import ColumnOrName
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+) -> DataFrame:
     """The first `count` rows of each key in `order`, numbered from 1 in the column `rank`."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)

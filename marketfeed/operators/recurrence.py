@@ -3,13 +3,14 @@
 No window function can express these, so a small numpy rule steps through the rows, while Spark
 divides, sorts and streams them. The blocks of a long series run side by side, each from a guessed
 state. A block is run again while the state it started from differs from the one its predecessor
-ended in. Rules that reset or forget settle in two or three passes; the result is exact for any.
+ended in. Rules that reset or forget settle in two or three passes. Where a state survives whole
+blocks, those are taken in turn, so the result is right for any rule.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketfeed.operators.series import BLOCK, Series
+from marketfeed.operators.cuts import BLOCK
+from marketfeed.operators.series import Series
 from marketfeed.sources.scratch import cached
 
 EVENT_COUNT = "event_count"
@@ -27,6 +29,9 @@ EVENT_COUNT = "event_count"
 State = tuple[float, ...]
 BlockId = tuple[str, int]
 
+_EXITS = "key string, block int, state array<double>, events bigint"
+_ARROW_EXITS = {"key": pa.string(), "block": pa.int32(), "state": pa.list_(pa.float64()), "events": pa.int64()}
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -37,6 +42,11 @@ class Recurrence:
     step: Callable[[np.ndarray, State], np.ndarray]
     # From rows of state to whether each is an event, such as a signal. Events get numbered.
     is_event: Callable[[np.ndarray], np.ndarray] | None = None
+    # The relative difference up to which two states are the same but for rounding.
+    rounding: float = 0.0
+
+    def is_same(self, one: State, another: State) -> bool:
+        return np.allclose(one, another, rtol=self.rounding, atol=0)
 
 
 class _Progress(NamedTuple):
@@ -74,15 +84,19 @@ def _settle(series: Series, value: str, rule: Recurrence) -> dict[BlockId, _Prog
     entries = dict.fromkeys(leading, fresh)
     exits: dict[BlockId, _Progress] = {}
     with cached(_in_block_order(series.where(series.cuts.is_divided())).select(key, BLOCK, value)) as blocks:
-        stale = leading
-        while stale:
+        due = leading
+        for passes in count(1):
             find_exits = partial(_find_exits, key=key, value=value, rule=rule, entries=entries)
-            rerun = blocks.where(F.col(BLOCK).isin([block for _, block in stale]))
-            found = rerun.mapInArrow(find_exits, "key string, block int, state array<double>, events bigint").collect()
-            exits |= {(row.key, row.block): _Progress(tuple(row.state), row.events) for row in found}
-            implied = {(name, block): _Progress(exits.get((name, block - 1), fresh).state) for name, block in leading}
-            stale = [block for block in leading if implied[block] != entries[block]]
-            entries = implied
+            rerun = blocks.where(F.col(BLOCK).isin([block for _, block in due])).mapInArrow(find_exits, _EXITS)
+            exits |= {(row.key, row.block): _Progress(tuple(row.state), row.events) for row in rerun.collect()}
+
+            implied = {(name, block): exits.get((name, block - 1), fresh).state for name, block in leading}
+            stale = {block for block in leading if not rule.is_same(implied[block], entries[block].state)}
+            if not stale:
+                break
+            # Once a second guess has failed too, a block waits for its predecessor instead of guessing on.
+            due = [(name, block) for name, block in stale if passes == 1 or (name, block - 1) not in stale]
+            entries = entries | {block: _Progress(implied[block]) for block in due}
 
     settled: dict[BlockId, _Progress] = {}
     for name, block in leading:
@@ -109,8 +123,7 @@ def _find_exits(batches: Iterator[pa.RecordBatch], key: str, value: str, rule: R
     walked = {block for batch in batches for block, _, _ in _walk(batch, key, value, rule, progress)}
     if walked:
         rows = [{"key": name, "block": block, **progress[name, block]._asdict()} for name, block in walked]
-        schema = pa.schema({"key": pa.string(), "block": pa.int32(), "state": pa.list_(pa.float64()), "events": pa.int64()})
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(_ARROW_EXITS))
 
 
 def _add_states(batches: Iterator[pa.RecordBatch], key: str, value: str, rule: Recurrence, entries: dict):

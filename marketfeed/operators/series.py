@@ -19,12 +19,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import ColumnOrName, as_column, named, record
-from marketfeed.operators.cuts import Cuts, block_at, blocks_needing
+from marketfeed.operators.cuts import BLOCK, PLACE, Cuts, blocks_in_reach, home_block
 from marketfeed.sources.scratch import materialize
 
-BLOCK = "_block"
-_PLACE = "_place"
-
 
 class Span(Enum):
     """The rows of its series that a row's running aggregate covers."""
@@ -97,13 +94,11 @@ class Series:
         id. `before` and `after` are the number of rows that `sliding` frames may reach.
         """
         cuts = Cuts.find(rows, keys, order, before, after)
-        if not cuts:
-            return cls(rows.withColumn(BLOCK, F.lit(0)), cuts)
-        return cls(rows.withColumn(_PLACE, cuts.place(rows)).withColumn(BLOCK, block_at(_PLACE)), cuts)
+        return cls(cuts.placed(rows) if cuts else rows.withColumn(BLOCK, F.lit(0)), cuts)
 
     @property
     def rows(self) -> DataFrame:
-        return self.blocks.drop(BLOCK, _PLACE)
+        return self.blocks.drop(BLOCK, PLACE)
 
     def with_columns(self, **columns: Column) -> "Series":
         return replace(self, blocks=self.blocks.withColumns(columns))
@@ -123,8 +118,8 @@ class Series:
         added = columns(Window.partitionBy(*self.cuts.keys, BLOCK).orderBy(*self.cuts.order))
         if not self.cuts:
             return self.with_columns(**added)
-        overlapping = self.blocks.withColumn(BLOCK, F.explode(blocks_needing(_PLACE)))
-        return replace(self, blocks=overlapping.withColumns(added).where(F.col(BLOCK) == block_at(_PLACE)))
+        overlapping = self.blocks.withColumn(BLOCK, F.explode(blocks_in_reach()))
+        return replace(self, blocks=overlapping.withColumns(added).where(F.col(BLOCK) == home_block()))
 
     def running(self, **aggregates: Running) -> "Series":
         """Add running aggregates, under names that the rows don't have yet."""
@@ -141,7 +136,13 @@ class Series:
     def _carries(self, aggregates: dict[str, Running]) -> DataFrame:
         """For each block of a divided series, what the other blocks contribute to it."""
         keys = self.cuts.keys
-        totals = named(**{name: each.aggregate(each.value) for name, each in aggregates.items()})
+        values = named(**{name: each.value for name, each in aggregates.items()})
+        divided = self.blocks.where(self.cuts.is_divided()).select(*keys, BLOCK, *values)
+        # Spark skips the inputs that this filter rules out. A block that it leaves empty still gets its carry.
+        contributing = divided.where(" OR ".join(f"{name} IS NOT NULL" for name in aggregates))
+        all_blocks = contributing.unionByName(self.cuts.blocks(self.blocks), allowMissingColumns=True)
+
+        totals = named(**{name: each.aggregate(name) for name, each in aggregates.items()})
         carry = record(**{name: each.across_blocks(name, keys) for name, each in aggregates.items()})
-        per_block = self.blocks.where(self.cuts.is_divided()).groupBy(*keys, BLOCK).agg(*totals)
+        per_block = all_blocks.groupBy(*keys, BLOCK).agg(*totals)
         return per_block.select(named(_receiver=F.struct(*keys, BLOCK), _carry=carry))

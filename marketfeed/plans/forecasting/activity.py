@@ -12,6 +12,7 @@ from marketfeed.functions.markets import is_liquidation
 from marketfeed.functions.numbers import all_finite, basis_points
 from marketfeed.functions.times import HOUR, MINUTE, SECOND, interval_start, micros_between, shift
 from marketfeed.operators.clock import over_clock
+from marketfeed.operators.correlation import varies
 from marketfeed.plans.forecasting.validation import split_off_last_day
 from marketfeed.schemas import column_names
 from marketfeed.sources.scratch import materialize, small_table
@@ -76,7 +77,7 @@ def regimes(trades: DataFrame, count: int = 4, seed: int = 42) -> DataFrame:
     hours = materialize(profiled.where(F.col("log_trades") > 0), "hours")
     # An hour whose sums overflow has no position. It stays out of the fit, and joins the first regime.
     has_position = all_finite(*profile)
-    if hours.where(has_position).isEmpty():
+    if not any(hours.where(has_position).agg(*map(varies, profile)).first()):
         return hours.withColumn("regime", F.lit(0))
 
     stages = [

@@ -11,10 +11,9 @@ from marketfeed.functions.columns import named
 from marketfeed.functions.numbers import relative_change
 from marketfeed.operators.correlation import spans_plane
 from marketfeed.plans.forecasting.features import training_features
-from marketfeed.plans.forecasting.validation import split_off_last_day, stored_examples
+from marketfeed.plans.forecasting.validation import split_off_last_day
 from marketfeed.schemas import column_names
 from marketfeed.sources.scratch import materialize, small_table
-from marketfeed.sources.tables import read_table
 
 _DIRECTIONS = "trade_id string, symbol string, went_up boolean, up_probability double"
 
@@ -57,15 +56,15 @@ def _direction_signals() -> dict[str, Column]:
 
 def up_probabilities(examples: DataFrame) -> DataFrame:
     """For the last day's examples, the chance of a higher label, by a logistic regression on the days before."""
-    signals = _direction_signals()
-    went_up = F.col("label") > F.col("price")
-    rows = examples.withColumns({**signals, "went_up": went_up, "outcome": went_up.cast("double")})
+    signals = _direction_signals() | {"side_numeric": F.col("side_numeric")}
+    needed = examples.select("trade_id", "symbol", "ts", *named(**signals, went_up=F.col("label") > F.col("price")))
+    rows = materialize(needed, "signals").withColumn("outcome", F.col("went_up").cast("double"))
     known, unseen = split_off_last_day(rows, "ts")
     if known.isEmpty():
         return small_table(examples.sparkSession, _DIRECTIONS)
 
     stages = [
-        VectorAssembler(inputCols=[*signals, "side_numeric"], outputCol="features"),
+        VectorAssembler(inputCols=list(signals), outputCol="features"),
         LogisticRegression(labelCol="outcome", family="binomial", regParam=1e-3),
     ]
     scored = Pipeline(stages=stages).fit(known).transform(unseen)
@@ -79,4 +78,4 @@ def symbol_return_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the probability that a symbol's price is higher five trades later, and test it on the last day."""
-    return up_probabilities(stored_examples(read_table(spark, data_dir, "market_trades")))
+    return up_probabilities(training_features(spark, data_dir))

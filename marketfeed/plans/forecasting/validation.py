@@ -106,7 +106,9 @@ def walk_forward_validation(
     return walk_forward(stored_examples(read_table(spark, data_dir, "market_trades")), settings)
 
 
-def tune_price_model(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def tune_price_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Compare depths and step sizes for the price model on later trades, and keep the best model."""
     examples = stored_examples(read_table(spark, data_dir, "market_trades"))
-    return tune(examples, ModelRegistry(spark, new_folder(spark, "models")), settings)
+    return tune(examples, ModelRegistry(spark, output_dir or new_folder(spark, "models")), settings)

@@ -1,8 +1,8 @@
-"""How well the venues deliver: the delays of their events and the silences of their connections."""
+"""How well events are delivered: their delays, the silences of connections, and the load on the feed."""
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import named, with_parsed
@@ -65,6 +65,21 @@ def _count_between(gaps: DataFrame, messages: DataFrame) -> DataFrame:
     return counted.where(F.col("turn") != 0).groupBy(gaps.columns).agg(between.alias("other_messages"))
 
 
+def partition_loads(records: DataFrame) -> DataFrame:
+    """Each feed partition's share of an hour's records, and the share that its busiest key has of it."""
+    hour = interval_start("produced_at", HOUR).alias("hour_start")
+    per_key = records.groupBy(hour, "feed_partition", "record_key").count()
+    figures = named(
+        record_count=F.sum("count"),
+        key_count=F.count("record_key"),
+        top_key=F.min(F.struct(-F.col("count"), "record_key"))["record_key"],
+        top_key_share=F.max("count") / F.sum("count"),
+    )
+    loads = per_key.groupBy("hour_start", "feed_partition").agg(*figures)
+    hour_records = F.sum("record_count").over(Window.partitionBy("hour_start"))
+    return loads.withColumn("hour_share", F.col("record_count") / hour_records)
+
+
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per venue and hour how long events take to arrive, and how many come late."""
     return hourly_delays(read_table(spark, data_dir, "trade_events"))
@@ -73,3 +88,8 @@ def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods of over two minutes in which a venue's connection delivered nothing."""
     return outages(read_table(spark, data_dir, "venue_messages"))
+
+
+def feed_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per hour how evenly the feed's partitions are used, and which symbol weighs on each the most."""
+    return partition_loads(read_table(spark, data_dir, "trade_feed"))

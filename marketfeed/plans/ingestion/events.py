@@ -12,19 +12,41 @@ from marketfeed.sources.tables import read_table
 FILL_CHANNELS = ("forceOrder", "liquidation", "liquidation-orders", "trade", "market_trades")
 
 
+def _fill_requests(subscriptions: DataFrame) -> DataFrame:
+    """The subscriptions that ask for fills, with their symbols spelled as in trade events."""
+    symbol = F.when(F.col("exchange") == "kraken", hyphenated("symbol")).otherwise(F.col("symbol"))
+    return subscriptions.where(F.col("channel").isin(*FILL_CHANNELS)).withColumn("symbol", symbol)
+
+
 def subscribed(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The events that some subscription asks for, by their symbol or by asking for all of an exchange.
 
     Two lookups by equality keep the cost per event constant, however many subscriptions there are.
     """
-    symbol = F.when(F.col("exchange") == "kraken", hyphenated("symbol")).otherwise(F.col("symbol"))
-    requests = subscriptions.where(F.col("channel").isin(*FILL_CHANNELS)).select("exchange", symbol.alias("symbol"))
-    by_symbol = requests.distinct().withColumn("_by_symbol", F.lit(True))
-    for_all = by_symbol.where(F.col("symbol").isNull()).select("exchange", F.lit(True).alias("_for_all"))
+    requests = _fill_requests(subscriptions).select("exchange", "symbol").distinct()
+    by_symbol = requests.withColumn("_by_symbol", F.lit(True))
+    for_all = requests.where(F.col("symbol").isNull()).select("exchange", F.lit(True).alias("_for_all"))
     marked = events.join(by_symbol, ["exchange", "symbol"], "left").join(for_all, "exchange", "left")
     return marked.where(F.col("_by_symbol") | F.col("_for_all")).select(events.columns)
 
 
+def deliveries_by_subscription(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """For each subscription to fills, how many deliveries it asks for, and when the first and last came."""
+    per_symbol = events.groupBy("exchange", "symbol").agg(
+        *named(deliveries=F.count("*"), first=F.min("received_at"), last=F.max("received_at"))
+    )
+    # A symbol's events answer both the requests for it and those for everything.
+    answers = per_symbol.withColumn("symbol", F.explode(F.array_distinct(F.array("symbol", F.lit(None)))))
+    requests, asked = _fill_requests(subscriptions), F.struct("exchange", "symbol").alias("asked")
+    answered = requests.select("*", asked).join(answers.select(asked, "deliveries", "first", "last"), "asked", "left")
+    figures = named(
+        delivery_count=F.coalesce(F.sum("deliveries"), F.lit(0)),
+        first_received_at=F.min("first"),
+        last_received_at=F.max("last"),
+    )
+    return answered.groupBy(requests.columns).agg(*figures)
+
+
 def time_readings(events: DataFrame) -> DataFrame:
     """Per event: the format of its time, the instant, and the forms that the model and the store use."""
     readings = named(
@@ -42,6 +64,12 @@ def subscribed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribed(read_table(spark, data_dir, "trade_events"), read_table(spark, data_dir, "subscriptions"))
 
 
+def subscription_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each subscription has delivered, to find those that are misspelled or have gone silent."""
+    events = read_table(spark, data_dir, "trade_events")
+    return deliveries_by_subscription(events, read_table(spark, data_dir, "subscriptions"))
+
+
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the venues' mixed time formats to one event time, and show how each is stored."""
     return time_readings(read_table(spark, data_dir, "trade_events"))

@@ -65,46 +65,69 @@ def outcomes_of(parsed: DataFrame) -> DataFrame:
     return parsed.select("msg_id", "venue", *named(outcome=outcome, event_count=event_count), "reason")
 
 
-def parse_and_quarantine(
-    messages: DataFrame, quarantine_path: str, venues: Collection[str] = tuple(VENUES)
-) -> DataFrame:
-    """Run `parse_messages` once, and add the rejected messages to the quarantine table."""
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Of `events_of` rows, each fill once, although snapshots and messages that are sent again repeat it.
+
+    Equal fills within one message are separate trades, so `fill_count` is the most that any one
+    message holds. `message_count` is the number of messages that carried the fill.
+    """
+    fill = schemas.column_names(schemas.EVENT)
+    per_message = events.groupBy(*fill, "msg_id", "received_at").count()
+    figures = named(fill_count=F.max("count"), message_count=F.count("*"), first_received_at=F.min("received_at"))
+    return per_message.groupBy(fill).agg(*figures)
+
+
+def parse_and_quarantine(messages: DataFrame, folder: str | None, venues: Collection[str] = tuple(VENUES)) -> DataFrame:
+    """Run `parse_messages` once, and add the rejected messages to the table `quarantine` in `folder`."""
+    spark = messages.sparkSession
+    quarantine = AppendTable(spark, f"{folder or new_folder(spark, 'parsing')}/quarantine", QUARANTINED_MESSAGES)
     parsed = materialize(parse_messages(messages, venues), "parsed-messages")
-    AppendTable(messages.sparkSession, quarantine_path, QUARANTINED_MESSAGES).append(rejects_of(parsed))
+    quarantine.append(rejects_of(parsed))
     return parsed
 
 
-def _venue_events(spark: SparkSession, data_dir: str, venue: str) -> DataFrame:
+def _venue_events(spark: SparkSession, data_dir: str, output_dir: str | None, venue: str) -> DataFrame:
     messages = read_table(spark, data_dir, "venue_messages").where(F.col("venue") == venue)
-    return events_of(parse_and_quarantine(messages, new_folder(spark, "quarantine"), [venue])).drop("received_at")
+    return events_of(parse_and_quarantine(messages, output_dir, [venue])).drop("received_at")
 
 
-def parse_binance_liquidations(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_venue_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the messages of all five venues into one table of trade events, in a single pass."""
+    messages = read_table(spark, data_dir, "venue_messages")
+    return events_of(parse_and_quarantine(messages, output_dir)).drop("received_at")
+
+
+def parse_binance_liquidations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn Binance's forced-order messages into trade events."""
-    return _venue_events(spark, data_dir, "binance")
+    return _venue_events(spark, data_dir, output_dir, "binance")
 
 
-def parse_bybit_liquidations(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_bybit_liquidations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn Bybit's liquidation messages into trade events."""
-    return _venue_events(spark, data_dir, "bybit")
+    return _venue_events(spark, data_dir, output_dir, "bybit")
 
 
-def parse_okx_liquidations(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_okx_liquidations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten OKX's nested liquidation messages into trade events."""
-    return _venue_events(spark, data_dir, "okx")
+    return _venue_events(spark, data_dir, output_dir, "okx")
 
 
-def parse_kraken_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_kraken_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten Kraken's trade messages into trade events, passing over bad entries."""
-    return _venue_events(spark, data_dir, "kraken")
+    return _venue_events(spark, data_dir, output_dir, "kraken")
 
 
-def parse_coinbase_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_coinbase_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten Coinbase's trade updates and snapshots into trade events, passing over bad entries."""
-    return _venue_events(spark, data_dir, "coinbase")
+    return _venue_events(spark, data_dir, output_dir, "coinbase")
 
 
-def quarantine_venue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_venue_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every raw message, and keep the rejected ones for repair."""
     messages = read_table(spark, data_dir, "venue_messages")
-    return outcomes_of(parse_and_quarantine(messages, new_folder(spark, "quarantine")))
+    return outcomes_of(parse_and_quarantine(messages, output_dir))
+
+
+def distinct_venue_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each fill once, so that snapshots and repeated messages don't inflate the traded volume."""
+    return first_deliveries(events_of(parse_messages(read_table(spark, data_dir, "venue_messages"))))

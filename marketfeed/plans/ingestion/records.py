@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfeed import schemas
-from marketfeed.functions.columns import once, record
+from marketfeed.functions.columns import record, with_parsed
 from marketfeed.functions.documents import STRICT_JSON, number_at, parse_document, text_at, utf8_text
 from marketfeed.functions.numbers import all_finite
-from marketfeed.sources.feed import FileFeed, feed_partition
+from marketfeed.sources.feed import Feed, FileFeed, feed_partition
 from marketfeed.sources.scratch import new_folder
 from marketfeed.sources.tables import read_table
 from marketfeed.sources.versions import AppendTable
@@ -47,33 +47,35 @@ def decode_records(records: DataFrame) -> DataFrame:
     fields = [f"{key} {'double' if name in _NUMBERS else 'string'}" for name, key in JSON_KEYS.items()]
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "unread"}
     text, typed = F.col("_text"), F.col("_typed")
-    read = records.withColumn("_text", utf8_text("record_value")).withColumn(
-        "_typed", F.from_json(text, ", ".join([*fields, "unread string"]), options)
-    )
-
-    is_one_flat_object = F.instr(text, "}") == F.length(text)
+    is_one_flat_object = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     is_plain = typed["unread"].isNull() & all_finite(*(typed[name] for name in _NUMBERS)) & is_one_flat_object
-    plain_event = record(**{name: typed[key] for name, key in JSON_KEYS.items()})
-    event = F.when(is_plain, plain_event).otherwise(once(parse_document(text), _strict_event))
-    decoded = read.select(*records.columns, F.inline(F.array(event)))
-    return decoded.withColumn("rejected", reduce(operator.and_, map(F.isnull, JSON_KEYS)))
+    read = (
+        records.withColumn("_text", utf8_text("record_value"))
+        .withColumn("_typed", F.from_json(text, ", ".join([*fields, "unread string"]), options))
+        .withColumn("_is_plain", is_plain.eqNullSafe(True))
+        .withColumn("_document", F.when(~F.col("_is_plain"), parse_document(text)))
+    )
 
+    def field(key: str) -> Column:
+        read_strictly = number_at if key in _NUMBERS else text_at
+        return F.when(F.col("_is_plain"), typed[key]).otherwise(read_strictly(F.col("_document"), key))
 
-def _strict_event(document: Column) -> Column:
-    readers = {name: number_at if name in _NUMBERS else text_at for name in JSON_KEYS}
-    return record(**{name: read(document, JSON_KEYS[name]) for name, read in readers.items()})
+    decoded = with_parsed(read, **{name: field(key) for name, key in JSON_KEYS.items()})
+    rejected = reduce(operator.and_, map(F.isnull, JSON_KEYS))
+    return decoded.select(*records.columns, *JSON_KEYS, rejected.alias("rejected"))
 
 
-def publish_events(events: DataFrame, feed: FileFeed, keyless: AppendTable) -> None:
+def publish_events(events: DataFrame, feed: Feed, keyless: AppendTable) -> None:
     """Write events to the feed. Those without a symbol have no key, and are set aside in `keyless`."""
     feed.append(encode_events(events.where(F.col("symbol").isNotNull())))
     keyless.append(events.where(F.col("symbol").isNull()))
 
 
-def encode_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_feed_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish trade events as feed records, and return the feed."""
-    feed = FileFeed(spark, new_folder(spark, "feed"), f"{schemas.TRADE_FEED}, event_id bigint")
-    keyless = AppendTable(spark, new_folder(spark, "keyless-events"), schemas.TRADE_EVENTS)
+    folder = output_dir or new_folder(spark, "publishing")
+    feed = FileFeed(spark, f"{folder}/feed", f"{schemas.TRADE_FEED}, event_id bigint")
+    keyless = AppendTable(spark, f"{folder}/keyless", schemas.TRADE_EVENTS)
     publish_events(read_table(spark, data_dir, "trade_events"), feed, keyless)
     return feed.read().select("event_id", "record_key", "record_value", "feed_partition")
 

@@ -48,7 +48,7 @@ def _read_binance(message: Column) -> Reading:
         quantity=amount_at(message, "data.o.q", if_missing=0.0),
         time_text=text_at(message, "data.o.T"),
     )
-    return Reading(F.lit(True), F.when(has(message, "data.o"), _all_or_nothing(F.array(order))))
+    return Reading(F.lit(True), F.when(is_object(message, "data.o"), _all_or_nothing(F.array(order))))
 
 
 def _read_bybit(message: Column) -> Reading:
@@ -61,7 +61,7 @@ def _read_bybit(message: Column) -> Reading:
         quantity=amount_at(message, "data.size"),
         time_text=text_at(message, "data.updatedTime"),
     )
-    is_complete = topic.isNotNull() & has(message, "data.side", "data.updatedTime")
+    is_complete = topic.isNotNull() & has(message, "data.symbol", "data.side", "data.updatedTime")
     return Reading(
         has(message, "topic", "data") & F.coalesce(topic.startswith("liquidation"), F.lit(True)),
         F.when(is_complete, _all_or_nothing(F.array(liquidation))),

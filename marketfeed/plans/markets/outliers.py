@@ -69,7 +69,7 @@ def anomaly_scores(trades: DataFrame, least_points: int = 30) -> DataFrame:
 def _distance(x: str, y: str) -> Column:
     dx, dy = F.col(x) - F.col("mean_x"), F.col(y) - F.col("mean_y")
     xx, yy, xy = F.col("xx"), F.col("yy"), F.col("xy")
-    return (yy * dx * dx - 2 * xy * dx * dy + xx * dy * dy) / (xx * yy - xy * xy)
+    return F.try_divide(yy * dx * dx - 2 * xy * dx * dy + xx * dy * dy, xx * yy - xy * xy)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

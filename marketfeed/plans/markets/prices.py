@@ -12,7 +12,7 @@ from marketfeed.functions.markets import is_liquidation, normalized_side
 from marketfeed.functions.times import DAY, HOUR, MINUTE, interval_start
 from marketfeed.operators.recurrence import EVENT_COUNT, Recurrence, State, run_recurrence
 from marketfeed.operators.series import Running, Series
-from marketfeed.sources.scratch import new_folder
+from marketfeed.sources.scratch import new_folder, written
 from marketfeed.sources.trades import TRADE_ORDER, listed_trades, sound_trades, spot_trades
 
 RESOLUTIONS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
@@ -122,11 +122,9 @@ def ohlc_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return candle_pyramid(sound_trades(spark, data_dir))
 
 
-def unified_trade_tape(spark: SparkSession, data_dir: str) -> DataFrame:
+def unified_trade_tape(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the trades and liquidations of all venues into one stored, time-ordered tape per asset."""
-    entries, path = tape(listed_trades(spark, data_dir)), new_folder(spark, "tape")
-    entries.write.parquet(path)
-    return spark.read.schema(entries.schema).parquet(path)
+    return written(tape(listed_trades(spark, data_dir)), output_dir or new_folder(spark, "tape"))
 
 
 def turnover_bars(spark: SparkSession, data_dir: str) -> DataFrame:

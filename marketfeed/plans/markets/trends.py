@@ -33,7 +33,7 @@ def moving_averages(trades: DataFrame, fast_span: int = 12, slow_span: int = 26)
     def step(prices: np.ndarray, state: State) -> np.ndarray:
         return np.column_stack([smooth(prices, *each) for each in zip(state, (fast_span, slow_span))])
 
-    rule = Recurrence({"ema_fast": 0.0, "ema_slow": 0.0}, step)
+    rule = Recurrence({"ema_fast": 0.0, "ema_slow": 0.0}, step, rounding=1e-14)
     return run_recurrence(trades.select(*_PRICED_TRADE), "symbol", TRADE_ORDER, "price", rule).drop(EVENT_COUNT)
 
 

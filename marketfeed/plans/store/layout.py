@@ -1,4 +1,4 @@
-"""How trades are stored: their keys, their derived columns and their table."""
+"""The two tables that the streams fill: the trades with their keys and derived columns, and the forecasts."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,12 +10,19 @@ from marketfeed.functions.markets import key_date, notional_value, partition_key
 from marketfeed.functions.times import stored_time
 from marketfeed.schemas import column_names
 from marketfeed.sources.ledger import Ledger
+from marketfeed.sources.versions import KeyedTable
 
 STORED_TRADES = (
     "feed_partition int, feed_offset bigint, trade_partition string, trade_id string, exchange string, "
     "symbol string, side string, price double, quantity double, notional_value double, time_text string, "
     "produced_at timestamp"
 )
+TRADE_KEY = ("trade_partition", "trade_id")
+
+LIVE_FORECASTS = (
+    "feed_partition int, feed_offset bigint, symbol string, exchange string, time_text string, current_price double, "
+    "predicted_price double, predicted_in_minutes int, predicted_at timestamp, model_version int"
+)
 
 
 def as_stored_trades(decoded: DataFrame) -> DataFrame:
@@ -39,7 +46,7 @@ class TradesTable(Ledger):
     """The table that the feed is streamed into, partitioned by the date in a trade's lookup key."""
 
     schema: str = STORED_TRADES
-    keys: Sequence[str] = ("trade_partition", "trade_id")
+    keys: Sequence[str] = TRADE_KEY
     time: str = "produced_at"
     repeats: bool = False
 
@@ -51,3 +58,15 @@ class TradesTable(Ledger):
     def under_date(self, date: str) -> DataFrame:
         """The partitions that can hold a key that ends in `date`."""
         return self.read([date, None])
+
+
+@dataclass(frozen=True)
+class PredictionsTable(KeyedTable):
+    """The forecast of each scored feed record. Writing a null price withdraws a record's forecast."""
+
+    schema: str = LIVE_FORECASTS
+    # A record's place is key enough. With the symbol in it, lookups by symbol are filtered at the scan.
+    keys: Sequence[str] = ("symbol", "feed_partition", "feed_offset")
+
+    def read(self) -> DataFrame:
+        return super().read().where(F.col("predicted_price").isNotNull())

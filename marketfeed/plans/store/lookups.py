@@ -88,16 +88,16 @@ def list_trades(spark: SparkSession, data_dir: str, limit: int = LARGEST_PAGE) -
     return first_page(read_table(spark, data_dir, "market_trades"), limit)
 
 
-def trades_by_symbol(spark: SparkSession, data_dir: str, symbol: str = "BTC-USD") -> DataFrame:
+def trades_by_symbol(spark: SparkSession, data_dir: str, symbol: str = "BTC-USD", required: bool = False) -> DataFrame:
     """Look up all stored trades of one symbol, over all days and exchanges."""
-    return trades_of_symbol(read_table(spark, data_dir, "market_trades"), symbol)
+    return trades_of_symbol(read_table(spark, data_dir, "market_trades"), symbol, required)
 
 
 def trades_by_symbol_date(
-    spark: SparkSession, data_dir: str, symbol: str = "BTC-USD", date: str = "2026-03-03"
+    spark: SparkSession, data_dir: str, symbol: str = "BTC-USD", date: str = "2026-03-03", required: bool = False
 ) -> DataFrame:
     """Look up one symbol's stored trades of one day by their storage key."""
-    return trades_under_key(read_table(spark, data_dir, "market_trades"), symbol, date)
+    return trades_under_key(read_table(spark, data_dir, "market_trades"), symbol, date, required)
 
 
 def all_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +110,8 @@ def prediction_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_overview(all_predictions(spark, data_dir))
 
 
-def latest_predictions(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
+def latest_predictions(
+    spark: SparkSession, data_dir: str, symbol: str | None = None, required: bool = False
+) -> DataFrame:
     """Return the 50 newest forecasts of each symbol, or of the given one."""
-    return newest_forecasts(all_predictions(spark, data_dir), symbol)
+    return newest_forecasts(all_predictions(spark, data_dir), symbol, required=required)

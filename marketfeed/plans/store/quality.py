@@ -1,6 +1,8 @@
 """Checking the stored tables, and cleaning the trades for use."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -48,6 +50,20 @@ def faults(trades: DataFrame) -> DataFrame:
     return typed.select("trade_id", broken.alias("fault")).where(F.col("fault").isNotNull())
 
 
+def health_report(spark: SparkSession, readers: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Whether each table is 'healthy', 'empty' or 'unavailable'. A fault in one doesn't hide the others."""
+
+    def check(name: str) -> dict:
+        try:
+            row_count = readers[name]().count()
+        except (PySparkException, Py4JJavaError, OSError) as error:
+            log.error("table %s cannot be read: %s", name, error)
+            return {"table_name": name, "status": "unavailable"}
+        return {"table_name": name, "row_count": row_count, "status": "healthy" if row_count else "empty"}
+
+    return small_table(spark, "table_name string, row_count bigint, status string", map(check, readers))
+
+
 def clean_stored_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the all-text trades table into typed history, skipping malformed rows."""
     return clean(read_table(spark, data_dir, "market_trades"))
@@ -60,14 +76,5 @@ def audit_stored_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report whether the trades and the forecasts can be read and hold rows."""
-    reports = [_health(spark, data_dir, name) for name in ("market_trades", "price_predictions")]
-    return small_table(spark, "table_name string, row_count bigint, status string", reports)
-
-
-def _health(spark: SparkSession, data_dir: str, name: str) -> dict:
-    try:
-        row_count = read_table(spark, data_dir, name).count()
-    except (PySparkException, Py4JJavaError) as error:
-        log.error("table %s cannot be read: %s", name, error)
-        return {"table_name": name, "status": "unavailable"}
-    return {"table_name": name, "row_count": row_count, "status": "healthy" if row_count else "empty"}
+    names = ("market_trades", "price_predictions")
+    return health_report(spark, {name: partial(read_table, spark, data_dir, name) for name in names})

@@ -47,10 +47,10 @@ def summary_of_day(trades: DataFrame, symbol: str, date: str, required: bool = F
 
 
 def symbol_daily_summary(
-    spark: SparkSession, data_dir: str, symbol: str | None = None, date: str | None = None
+    spark: SparkSession, data_dir: str, symbol: str | None = None, date: str | None = None, required: bool = False
 ) -> DataFrame:
     """Summarize the stored trades per symbol and day: count, prices, volume, value, buys and sells."""
     if (symbol is None) != (date is None):
         raise ValueError("give both a symbol and a date, or neither")
     trades = read_table(spark, data_dir, "market_trades")
-    return daily_summary(trades) if symbol is None else summary_of_day(trades, symbol, date)
+    return daily_summary(trades) if symbol is None else summary_of_day(trades, symbol, date, required)

@@ -1,4 +1,4 @@
-"""Upkeep of the history tables: removing replays, backfilling, upserting and exporting."""
+"""Upkeep of the history tables: removing replays, backfilling, sorting, upserting and exporting."""
 
 from dataclasses import dataclass
 
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from marketfeed import schemas
 from marketfeed.functions.times import date_text
 from marketfeed.plans.ingestion.records import decode_records
-from marketfeed.plans.store.layout import as_stored_trades
+from marketfeed.plans.store.layout import TRADE_KEY, as_stored_trades
 from marketfeed.sources import files
-from marketfeed.sources.scratch import cached, new_folder
+from marketfeed.sources.scratch import materialize, new_folder, scratch_scope, written
 from marketfeed.sources.tables import read_table
 from marketfeed.sources.trades import AMOUNTS, as_numbers, sound
 from marketfeed.sources.versions import KeyedTable, Versions
@@ -28,6 +28,11 @@ def without_replays(trades: DataFrame) -> DataFrame:
     return distinct.select(*TRADE_COLUMNS, "copies")
 
 
+def in_key_order(trades: DataFrame) -> DataFrame:
+    """The trades in sorted ranges of even size. A busy key spans as many of them as it needs."""
+    return trades.repartitionByRange(*TRADE_KEY).sortWithinPartitions(*TRADE_KEY)
+
+
 def missing_trades(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The sound trades among feed records that `stored` lacks, each once, as rows of `BACKFILLED_TRADES`.
 
@@ -66,9 +71,10 @@ def forecasts_by_trade_time(spark: SparkSession, path: str) -> KeyedTable:
 def upsert_by_day(forecasts: DataFrame, table: KeyedTable) -> None:
     """Apply forecasts to the table in one batch per day of scoring. Those without a trade time have no key."""
     table.create()
-    keyed = forecasts.where(F.col("time_text").isNotNull()).withColumn("day", date_text("predicted_at"))
-    # Sorted, so that each batch reads only its own stretch of the cache.
-    with cached(keyed.sortWithinPartitions("day")) as writes:
+    keyed = forecasts.where(F.col("time_text").isNotNull())
+    # Staged by day, so that each batch reads only its own files. The hash is a safe folder name for any text.
+    with scratch_scope():
+        writes = materialize(keyed.withColumn("day", F.xxhash64(date_text("predicted_at"))), "writes", "day")
         for (day,) in writes.select("day").distinct().collect():
             table.upsert(writes.where(F.col("day") == day))
 
@@ -85,17 +91,23 @@ class TradesExport(Versions):
         return self.spark.read.json(self.latest().path, schemas.MARKET_TRADES, mode="FAILFAST")
 
 
-def dedupe_replayed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_replayed_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the trades table anew without the copies that restarts left in it under new ids."""
-    path = new_folder(spark, "trades")
-    without_replays(read_table(spark, data_dir, "market_trades")).write.parquet(path)
-    return spark.read.schema(f"{schemas.MARKET_TRADES}, copies bigint").parquet(path)
+    distinct = without_replays(read_table(spark, data_dir, "market_trades"))
+    return written(distinct, output_dir or new_folder(spark, "trades"))
+
+
+def cluster_stored_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the trades table anew in key order, so that lookups by symbol or key skip nearly all of it."""
+    clustered = in_key_order(read_table(spark, data_dir, "market_trades"))
+    return written(clustered, output_dir or new_folder(spark, "trades"))
 
 
-def merge_feed_into_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_feed_into_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill a copy of the trades table from the feed, and count the old and new rows of each key."""
-    path = new_folder(spark, "trades")
-    read_table(spark, data_dir, "market_trades").write.parquet(path)
+    path = output_dir or new_folder(spark, "trades")
+    if not files.exists(spark, f"{path}/_SUCCESS"):
+        read_table(spark, data_dir, "market_trades").write.parquet(path)
     merged = backfill(read_table(spark, data_dir, "trade_feed"), path)
     return merged.groupBy("trade_partition").agg(
         F.count_if(F.isnull("feed_offset")).alias("kept_count"),
@@ -104,16 +116,16 @@ def merge_feed_into_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write forecasts into a table keyed by symbol and trade time, where the newest wins."""
-    table = forecasts_by_trade_time(spark, new_folder(spark, "forecasts"))
+    table = forecasts_by_trade_time(spark, output_dir or new_folder(spark, "forecasts"))
     upsert_by_day(read_table(spark, data_dir, "price_predictions"), table)
     others = [name for name in schemas.column_names(table.schema) if name not in table.keys]
     return table.read().select(*table.keys, *others)
 
 
-def export_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_market_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the whole trades table as JSON lines without loss, and return the export read back."""
-    export = TradesExport(spark, new_folder(spark, "export"))
+    export = TradesExport(spark, output_dir or new_folder(spark, "export"))
     export.replace(read_table(spark, data_dir, "market_trades"))
     return export.read()

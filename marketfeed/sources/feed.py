@@ -15,8 +15,6 @@ from marketfeed.sources.versions import AppendTable, Version
 
 FEED_PARTITIONS = 3
 
-# Every published batch has a range of offsets of its own.
-OFFSETS_PER_BATCH = 1 << 38
 # `monotonically_increasing_id` counts the rows of a task below this number.
 _ROWS_PER_TASK = 1 << 33
 
@@ -39,11 +37,9 @@ class FileFeed(AppendTable):
         """
         tasks = max(rows.rdd.getNumPartitions(), 1)
         number = F.monotonically_increasing_id() % _ROWS_PER_TASK * tasks + F.spark_partition_id()
-        too_many = F.raise_error("the batch has too many records for its range of offsets")
 
         def write(draft: Version) -> None:
-            offset = F.when(F.col("number") < OFFSETS_PER_BATCH, F.col("number") + draft.number * OFFSETS_PER_BATCH)
-            records = rows.withColumn("number", number).withColumn("feed_offset", offset.otherwise(too_many))
+            records = rows.withColumn("feed_offset", number + self._next_offset())
             filed = records.select(*schemas.column_names(self.schema), F.col("feed_partition").alias("partition"))
             filed.write.partitionBy("partition").parquet(draft.path)
 
@@ -53,6 +49,15 @@ class FileFeed(AppendTable):
         self.create()
         return stream_files(self.spark, self.path, schemas.TRADE_FEED, nested=True)
 
+    def _next_offset(self) -> int:
+        """Offsets rise from batch to batch, so the last batch that has records holds the greatest."""
+        reader = self.spark.read.schema("feed_offset bigint")
+        for version in reversed(self.published()):
+            (greatest,) = reader.parquet(version.path).agg(F.max("feed_offset")).first()
+            if greatest is not None:
+                return greatest + 1
+        return 0
+
 
 @dataclass(frozen=True)
 class KafkaFeed:

@@ -2,35 +2,40 @@
 
 import secrets
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # Joined inside the JVM: one call instead of one per entry.
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    names = (entry.rpartition("/")[2] for entry in listing.splitlines())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -45,6 +50,6 @@ def appending(rows: DataFrame) -> DataFrameWriter:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is still free."""
-    file_system, location = _locate(spark, source)
-    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, location = locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")

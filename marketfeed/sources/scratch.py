@@ -3,13 +3,18 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketfeed.sources import files
+
+_OPEN_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -29,15 +34,34 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/marketfeed/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write rows as a new Parquet table, and return that table. It is an error if the folder exists."""
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Keep rows in a new folder within the shared one, until the `scratch_scope` or else the application ends.
 
     This cuts the lineage in a way that survives the loss of executors, and gives Spark the true
     size, by which it decides whether the rows may be broadcast.
     """
-    path = new_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    own_folder = new_folder(rows.sparkSession, name)
+    stored = written(rows, own_folder, partition_by)
+    file_system, location = files.locate(rows.sparkSession, own_folder)
+    if scope := _OPEN_SCOPE.get():
+        scope.callback(lambda: file_system.delete(location, True))
+    else:
+        file_system.deleteOnExit(location)
+    return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release what `materialize` makes inside the block, so that endless streams don't fill the shared folder."""
+    with ExitStack() as scope:
+        scope.callback(_OPEN_SCOPE.reset, _OPEN_SCOPE.set(scope))
+        yield
 
 
 @contextmanager

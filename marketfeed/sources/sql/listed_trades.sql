@@ -1,3 +1,3 @@
 SELECT t.*, i.asset
 FROM sound_trades t
-JOIN instruments i USING (exchange, symbol)
+JOIN listings i USING (exchange, symbol)

@@ -14,13 +14,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return read_files(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
+def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet file or folder as just the declared columns, however it is partitioned."""
+    return spark.read.schema(schema).parquet(path).selectExpr(*schemas.column_names(schema))
+
+
 def stream_files(spark: SparkSession, path: str, schema: str, nested: bool = False) -> DataFrame:
     """Stream a Parquet file, or a folder that files arrive in. A backlog is taken in bounded batches.
 
@@ -31,4 +36,4 @@ def stream_files(spark: SparkSession, path: str, schema: str, nested: bool = Fal
         path = f"{path[:-1]}[{path[-1]}]"
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path, recursiveFileLookup=nested)
+    return reader.parquet(path, recursiveFileLookup=nested).selectExpr(*schemas.column_names(schema))

@@ -35,8 +35,12 @@ def sound(trades: DataFrame) -> DataFrame:
 
 
 def listed(trades: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The listed trades, with their `asset`. Spark broadcasts the listings after checking their size."""
-    return trades.join(instruments.select("exchange", "symbol", "asset"), ["exchange", "symbol"])
+    """The listed trades, with their `asset`. A market that is listed twice goes by its first entry.
+
+    Spark broadcasts the listings after checking their size.
+    """
+    listings = instruments.groupBy("exchange", "symbol").agg(F.min_by("asset", "instrument_id").alias("asset"))
+    return trades.join(listings, ["exchange", "symbol"])
 
 
 def sound_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def spot_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listed(sound_trades(spark, data_dir), read_table(spark, data_dir, "instruments"))
+    return sound(listed(read_table(spark, data_dir, "market_trades"), read_table(spark, data_dir, "instruments")))
 
 
 def listed_liquidations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,16 +100,16 @@ class LiveSummary(StreamJob):
         return self.summary.read()
 
 
-def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the ticker: the latest price of each symbol on each venue."""
-    return Ticker(spark).catch_up(stream_table(spark, data_dir, "trade_events"))
+    return Ticker(spark, output_dir).catch_up(stream_table(spark, data_dir, "trade_events"))
 
 
-def stream_minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain live one-minute candles per venue and symbol that late events correct."""
-    return LiveCandles(spark).catch_up(stream_table(spark, data_dir, "trade_events"))
+    return LiveCandles(spark, output_dir).catch_up(stream_table(spark, data_dir, "trade_events"))
 
 
-def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the daily summary per symbol up to date from the feed."""
-    return LiveSummary(spark).catch_up(stream_table(spark, data_dir, "trade_feed"))
+    return LiveSummary(spark, output_dir).catch_up(stream_table(spark, data_dir, "trade_feed"))

@@ -86,6 +86,6 @@ def _changed_features(events: DataFrame, label: str) -> DataFrame:
     return rows.where(F.col("is_changed") & F.col("price_lag_5").isNotNull())
 
 
-def stream_continuous_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_continuous_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute the rolling features on the live stream, so that no batch loses its first rows."""
-    return ContinuousFeatures(spark).catch_up(stream_table(spark, data_dir, "trade_events"))
+    return ContinuousFeatures(spark, output_dir).catch_up(stream_table(spark, data_dir, "trade_events"))

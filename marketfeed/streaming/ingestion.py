@@ -8,7 +8,7 @@ from marketfeed.plans.ingestion.messages import QUARANTINED_MESSAGES, events_of,
 from marketfeed.plans.ingestion.records import JSON_KEYS, decode_records, encode_events
 from marketfeed.plans.store.summary import daily_summary
 from marketfeed.sources.feed import Feed, FileFeed
-from marketfeed.sources.scratch import cached
+from marketfeed.sources.scratch import cached, new_folder
 from marketfeed.sources.tables import stream_table
 from marketfeed.sources.versions import AppendTable
 from marketfeed.streaming.job import StreamJob
@@ -40,15 +40,16 @@ class MessageIngestion(StreamJob):
         return self.feed.read()
 
 
-def ingest_venue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_venue_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw messages of five venues into one feed of trade events, and return the feed decoded."""
-    feed = MessageIngestion(spark).catch_up(stream_table(spark, data_dir, "venue_messages"))
+    feed = MessageIngestion(spark, output_dir).catch_up(stream_table(spark, data_dir, "venue_messages"))
     return decode_records(feed).select("msg_id", "pos", F.col("record_key").cast("string"), *JSON_KEYS)
 
 
-def messages_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def messages_to_daily_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole path: raw messages to the feed, the feed to the trades table, and that to the summary."""
-    ingestion = MessageIngestion(spark)
+    folder = output_dir or new_folder(spark, "messages-to-trades")
+    ingestion = MessageIngestion(spark, f"{folder}/ingesting")
     ingestion.catch_up(stream_table(spark, data_dir, "venue_messages"))
-    trades = TradesEtl(spark).catch_up(ingestion.feed.stream())
+    trades = TradesEtl(spark, f"{folder}/storing").catch_up(ingestion.feed.stream())
     return daily_summary(trades.where(F.col("time_text").isNotNull()))

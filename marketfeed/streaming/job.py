@@ -3,13 +3,14 @@
 import logging
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketfeed.sources.scratch import new_folder
+from marketfeed.sources.scratch import new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -43,20 +44,26 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, rows: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
-        """Process the stream in the background: at the given pace until stopped, or else just what has arrived."""
+    @contextmanager
+    def running(self, rows: DataFrame, every_seconds: float | None = None) -> Iterator[StreamingQuery]:
+        """Process the stream until the block ends: at the given pace, or else just what has arrived."""
         pace = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
         writer = self.prepare(rows).writeStream.foreachBatch(self._take).trigger(**pace)
-        return writer.start(
+        stream = writer.start(
             outputMode=self.output_mode,
             # Active streams need different names, even those of one kind.
             queryName=f"{self.name}-{zlib.crc32(self.folder.encode()):08x}",
             checkpointLocation=f"{self.folder}/progress",
         )
+        try:
+            yield stream
+        finally:
+            stream.stop()
 
     def catch_up(self, rows: DataFrame) -> DataFrame:
         """Process all that has arrived, and return the result."""
-        await_all([self.start(rows)])
+        with self.running(rows) as stream:
+            stream.awaitTermination()
         return self.read()
 
     def _take(self, batch: DataFrame, number: int) -> None:
@@ -65,16 +72,12 @@ class StreamJob(ABC):
             log.info("%s: batch %d has no rows", self.name, number)
             return
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.write(batch, f"{number}-of-{stream_id}")
-
-
-def await_all(streams: Sequence[StreamingQuery]) -> None:
-    """Wait for all streams to end. If one fails, stop the others and raise its error."""
-    try:
-        running = list(streams)
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(_POLL_SECONDS)]
-    finally:
-        for stream in streams:
-            if stream.isActive:
-                stream.stop()
+        with scratch_scope():
+            self.write(batch, f"{number}-of-{stream_id}")
+
+
+def await_all(streams: Iterable[StreamingQuery]) -> None:
+    """Wait for all streams to end, and raise the error of the first that fails."""
+    active = list(streams)
+    while active:
+        active = [stream for stream in active if not stream.awaitTermination(_POLL_SECONDS)]

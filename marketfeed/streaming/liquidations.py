@@ -108,13 +108,13 @@ class LiquidationEchoes(_LiquidationJob):
         return self.echoes.read()
 
 
-def stream_liquidation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_liquidation_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert when an asset is liquidated heavily on several venues within five minutes."""
-    job = LiquidationAlerts(spark, read_table(spark, data_dir, "instruments"))
+    job = LiquidationAlerts(spark, read_table(spark, data_dir, "instruments"), output_dir)
     return job.catch_up(stream_table(spark, data_dir, "trade_events"))
 
 
-def stream_liquidation_echoes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_liquidation_echoes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match each live liquidation with the next one of its asset on another venue, to see how stress spreads."""
-    job = LiquidationEchoes(spark, read_table(spark, data_dir, "instruments"))
+    job = LiquidationEchoes(spark, read_table(spark, data_dir, "instruments"), output_dir)
     return job.catch_up(stream_table(spark, data_dir, "trade_events"))

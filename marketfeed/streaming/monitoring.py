@@ -90,11 +90,11 @@ class HotSymbols(StreamJob):
         return counters.where(F.col("record_key").isNotNull() & may_be_hot)
 
 
-def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor the feed: count the records, rejects and symbols of every 30 seconds."""
-    return FeedCounts(spark).catch_up(stream_table(spark, data_dir, "trade_feed"))
+    return FeedCounts(spark, output_dir).catch_up(stream_table(spark, data_dir, "trade_feed"))
 
 
-def approx_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_symbols(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find in the feed, with little memory, the symbols that carry a large share of all records."""
-    return HotSymbols(spark).catch_up(stream_table(spark, data_dir, "trade_feed"))
+    return HotSymbols(spark, output_dir).catch_up(stream_table(spark, data_dir, "trade_feed"))

@@ -12,12 +12,11 @@ from marketfeed.plans.forecasting.features import FEATURES, SCORING_INTERVAL, li
 from marketfeed.plans.forecasting.model import DEFAULT_SETTINGS, ModelRegistry, ModelSettings, PublishedModel, forecasts
 from marketfeed.plans.forecasting.training import train_and_publish
 from marketfeed.plans.ingestion.records import decode_records
-from marketfeed.plans.store.layout import TradesTable
+from marketfeed.plans.store.layout import PredictionsTable, TradesTable
 from marketfeed.sources.ledger import Ledger
 from marketfeed.sources.scratch import new_folder
 from marketfeed.sources.tables import read_table, stream_table
 from marketfeed.sources.trades import AMOUNTS, as_numbers
-from marketfeed.sources.versions import KeyedTable
 from marketfeed.streaming.job import StreamJob
 from marketfeed.streaming.revisions import revising
 
@@ -26,10 +25,6 @@ log = logging.getLogger(__name__)
 # The horizon that forecasts are published under. The model itself looks five trades ahead.
 NOMINAL_MINUTES = 5
 
-LIVE_FORECASTS = (
-    "feed_partition int, feed_offset bigint, symbol string, exchange string, time_text string, current_price double, "
-    "predicted_price double, predicted_in_minutes int, predicted_at timestamp, model_version int"
-)
 _SEEN_RECORDS = f"feed_partition int, feed_offset bigint, produced_at timestamp, {schemas.EVENT}"
 
 
@@ -55,7 +50,7 @@ class PriceScoring(StreamJob):
         self.first_model = self._loaded = first_model
         place = ["feed_partition", "feed_offset"]
         self.records = Ledger(spark, f"{self.folder}/records", _SEEN_RECORDS, place, "produced_at", repeats=False)
-        self.predictions = KeyedTable(spark, f"{self.folder}/predictions", LIVE_FORECASTS, ["symbol", *place])
+        self.predictions = PredictionsTable(spark, f"{self.folder}/predictions")
         self.predictions.create()
 
     def current_model(self) -> PublishedModel | None:
@@ -138,9 +133,12 @@ class Retraining(StreamJob):
         return self.history.withColumns(as_numbers(self.history, *AMOUNTS)).select(columns).unionByName(stored)
 
 
-def stream_score_prices(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def stream_score_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train a first model, score the live feed with it, and return the predictions table."""
-    registry = ModelRegistry(spark, new_folder(spark, "models"))
+    folder = output_dir or new_folder(spark, "forecasting")
+    registry = ModelRegistry(spark, f"{folder}/models")
     first_model = train_and_publish(read_table(spark, data_dir, "market_trades"), registry, settings)
-    scoring = PriceScoring(spark, registry, first_model)
+    scoring = PriceScoring(spark, registry, first_model, f"{folder}/scoring")
     return scoring.catch_up(stream_table(spark, data_dir, "trade_feed")).drop("model_version")

@@ -1,4 +1,4 @@
 SELECT event_id, asset, exchange, trade_time, turnover
 FROM sound_events
-JOIN instruments USING (exchange, symbol)
+JOIN listings USING (exchange, symbol)
 WHERE exchange IN ('Binance', 'bybit', 'okx')

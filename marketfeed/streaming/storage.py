@@ -98,16 +98,16 @@ class RecordCopier(StreamJob):
         return self.items.read().drop("produced_at")
 
 
-def stream_trades_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trades_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed into the trades table, adding notional value, normalized time and storage keys."""
-    return TradesEtl(spark).catch_up(stream_table(spark, data_dir, "trade_feed")).drop("produced_at")
+    return TradesEtl(spark, output_dir).catch_up(stream_table(spark, data_dir, "trade_feed")).drop("produced_at")
 
 
-def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn an at-least-once event stream into a table that holds each event exactly once."""
-    return EventDeduplication(spark).catch_up(stream_table(spark, data_dir, "trade_events"))
+    return EventDeduplication(spark, output_dir).catch_up(stream_table(spark, data_dir, "trade_events"))
 
 
-def copy_identified_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_identified_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy feed records that carry an id into a keyed table as they are; the last write for an id wins."""
-    return RecordCopier(spark).catch_up(stream_table(spark, data_dir, "trade_feed"))
+    return RecordCopier(spark, output_dir).catch_up(stream_table(spark, data_dir, "trade_feed"))
