@@ -29,6 +29,12 @@ def sample_market() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_market() -> str:
+    """Ten times the sample: enough rows to tell a model's skill from luck."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_market(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_market(tmp_path_factory.mktemp("odd-market"))
@@ -39,6 +45,11 @@ def empty_market(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty-market"))
 
 
+@pytest.fixture(params=["sample_market", "odd_market"])
+def market(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def small_blocks(spark: SparkSession) -> Iterator[None]:
     """Make a few dozen rows a long series, so that small inputs take the path of huge ones."""

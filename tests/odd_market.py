@@ -36,6 +36,7 @@ def write_odd_market(folder: Path, seed: int = 7) -> str:
     rng.shuffle(fills)
     events = [_event(rng, number, fill) for number, fill in enumerate(fills)]
     listings = [(exchange, form.format(asset), asset) for asset in ASSETS for exchange, form in SYMBOL_FORMS.items()]
+    listings += [("KRAKEN", "BTC-USD", "BTC"), ("okx", "ETH-USDT-SWAP", "WETH")]
     requests = [("Binance", "forceOrder", None), ("Binance", "forceOrder", "BTCUSDT"), ("okx", "books", None)]
     requests += [("kraken", "trade", "BTC/USD"), ("kraken", "trade", "BTC-USD"), ("coinbase", "trade", "ETH/USD")] * 2
     return write_tables(
@@ -47,7 +48,7 @@ def write_odd_market(folder: Path, seed: int = 7) -> str:
         venue_messages=[_message(rng, number) for number in range(2000)],
         instruments=[
             {"instrument_id": number, "exchange": exchange, "symbol": symbol, "asset": asset, "quote_currency": "USD"}
-            for number, (exchange, symbol, asset) in enumerate([*listings, ("KRAKEN", "BTC-USD", "BTC")])
+            for number, (exchange, symbol, asset) in enumerate(listings)
         ],
         subscriptions=[
             {"subscription_id": number, "exchange": exchange, "channel": channel, "symbol": symbol}

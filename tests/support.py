@@ -1,9 +1,12 @@
 """Building input tables, running SQL over them, and comparing results."""
 
 import datetime
+import inspect
+import io
+import json
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from marketfeed import catalog, schemas
+from marketfeed.plans.forecasting.model import ModelSettings
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -27,6 +31,9 @@ ROUNDING_STEPS = {"avg_price": 1e-4, "total_volume": 1e-4, "total_notional": 1e-
 
 MIDNIGHT = datetime.datetime(2026, 3, 4, tzinfo=datetime.UTC)
 
+# For tests of what happens around a model. `test_training` also fits one of the full size.
+SMALL_MODEL = ModelSettings(trees=3)
+
 
 def at(seconds: float) -> datetime.datetime:
     return MIDNIGHT + datetime.timedelta(seconds=seconds)
@@ -44,6 +51,14 @@ def stored_trade(number: int, seconds: float, price: float, **others: str | None
     return {"trade_id": f"t{number:06d}", "trade_partition": key, **amounts, **row, **others}
 
 
+def feed_record(offset: int, seconds: float, price: float | None, **others: object) -> dict:
+    """A well-formed row of `trade_feed`, unless `others` says otherwise about its event."""
+    event = {"exchange": "kraken", "symbol": "BTC-USD", "side": "buy", "price": price, "quantity": 1.0}
+    event |= {"timestamp": iso(seconds), **others}
+    place = {"feed_offset": offset, "feed_partition": 0, "produced_at": at(seconds)}
+    return {**place, "record_key": str(event["symbol"]).encode(), "record_value": json.dumps(event).encode()}
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     columns = [column.split() for column in schemas.TABLES[name].split(",")]
     return pa.Table.from_pylist(list(rows), pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns]))
@@ -51,17 +66,47 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Make a data folder. The tables that are not given are empty."""
-    folder.mkdir(exist_ok=True)
     for name in schemas.TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        deliver(str(folder), name, tables.get(name, []))
     return str(folder)
 
 
+def deliver(data_dir: str, name: str, rows: Iterable[dict] | pa.Table) -> None:
+    """Add a file to a table. It appears whole, as a running stream needs it to."""
+    folder = Path(data_dir, f"{name}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def input_table(data_dir: str, name: str) -> pa.Table:
+    return pq.read_table(f"{data_dir}/{name}.parquet")
+
+
+def run_job(name: str, spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+    """Run a job by its name, with a `SMALL_MODEL` if it trains any."""
+    job = catalog.jobs()[name]
+    if "settings" in inspect.signature(job).parameters:
+        options["settings"] = SMALL_MODEL
+    return job(spark, data_dir, **options)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def stated_result(name: str, data_dir: str) -> pa.Table:
+    """What a job returns according to its SQL."""
+    return run_sql(f"SELECT * FROM {name}", data_dir)
+
+
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """Run a DuckDB query that reads a data folder's tables or the library's SQL definitions."""
     with duckdb.connect() as database:
         for name in schemas.TABLES:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+            database.from_arrow(input_table(data_dir, name)).create(name)
         return database.sql(catalog.standalone_sql(query)).to_arrow_table()
 
 
