@@ -45,36 +45,17 @@ def closes(trades: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
     return trades.groupBy(*keys, interval).agg(closing_price().alias("close"))
 
 
-def candles(trades: DataFrame, group: Sequence[str], order: Sequence[str] = TRADE_ORDER) -> DataFrame:
-    """One candle for each group of trades, opened and closed by the first and last in `order`."""
-    return _finished(_combined(_as_candle_parts(trades, order), *group))
-
-
-def candle_pyramid(trades: DataFrame) -> DataFrame:
-    """Each symbol's candles at all `RESOLUTIONS`. Trades are read once; longer candles come from the minutes."""
-    minute = interval_start("trade_time", MINUTE).alias("minute")
-    minutes = _combined(_as_candle_parts(trades, TRADE_ORDER), "symbol", minute)
-    periods = [
-        record(resolution=F.lit(name), candle_start=interval_start("minute", length))
-        for name, length in RESOLUTIONS.items()
-    ]
-    in_periods = minutes.select("*", F.inline(F.array(*periods)))
-    return _finished(_combined(in_periods, "symbol", "resolution", "candle_start"))
-
-
-def _as_candle_parts(trades: DataFrame, order: Sequence[str]) -> DataFrame:
+def candle_parts(trades: DataFrame, group: Sequence[ColumnOrName], order: Sequence[str] = TRADE_ORDER) -> DataFrame:
+    """What each group of trades contributes to a candle, which the first and last in `order` open and close."""
     price, placed = F.col("price"), F.struct(*order, "price")
-    parts = {"first": placed, "last": placed, "high_price": price, "low_price": price}
-    return trades.withColumns({**parts, "volume": F.col("quantity"), "trade_count": F.lit(1)})
-
-
-def _combined(parts: DataFrame, *group: ColumnOrName) -> DataFrame:
-    return parts.groupBy(*group).agg(*[combine(name).alias(name) for name, combine in _CANDLE_PARTS.items()])
+    extremes = {"first": placed, "last": placed, "high_price": price, "low_price": price}
+    return _combined(trades.withColumns({**extremes, "volume": F.col("quantity"), "trade_count": F.lit(1)}), group)
 
 
-def _finished(parts: DataFrame) -> DataFrame:
-    return parts.select(
-        *[name for name in parts.columns if name not in _CANDLE_PARTS],
+def candles(parts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One candle for each group of `candle_parts`."""
+    return _combined(parts, group).select(
+        *group,
         F.col("first.price").alias("open_price"),
         "high_price",
         "low_price",
@@ -85,6 +66,20 @@ def _finished(parts: DataFrame) -> DataFrame:
     )
 
 
+def _combined(parts: DataFrame, group: Sequence[ColumnOrName]) -> DataFrame:
+    return parts.groupBy(*group).agg(*[combine(name).alias(name) for name, combine in _CANDLE_PARTS.items()])
+
+
+def candle_pyramid(trades: DataFrame) -> DataFrame:
+    """Each symbol's candles at all `RESOLUTIONS`. Trades are read once; longer candles come from the minutes."""
+    minutes = candle_parts(trades, ["symbol", interval_start("trade_time", MINUTE).alias("minute")])
+    periods = [
+        record(resolution=F.lit(name), candle_start=interval_start("minute", length))
+        for name, length in RESOLUTIONS.items()
+    ]
+    return candles(minutes.select("*", F.inline(F.array(*periods))), ["symbol", "resolution", "candle_start"])
+
+
 def tape(trades: DataFrame) -> DataFrame:
     """Listed trades of all venues, numbered in time order within their asset, with its running turnover."""
     kind = F.when(is_liquidation(), "liquidation").otherwise("trade")

@@ -48,7 +48,6 @@ class TradesTable(Ledger):
     schema: str = STORED_TRADES
     keys: Sequence[str] = TRADE_KEY
     time: str = "produced_at"
-    repeats: bool = False
 
     def day(self) -> Column:
         """Keys that end in anything but a date share one partition, so bad times can't litter the table."""

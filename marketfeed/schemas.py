@@ -1,5 +1,7 @@
 """Declared schemas of the tables that the jobs read and write, as DDL text."""
 
+import re
+
 VENUE_MESSAGES = "msg_id bigint, venue string, received_at timestamp, payload string"
 
 TRADE_FEED = "feed_offset bigint, feed_partition int, produced_at timestamp, record_key binary, record_value binary"
@@ -36,5 +38,5 @@ TABLES = {
 
 
 def column_names(schema: str) -> list[str]:
-    """The column names of a schema without nested types."""
-    return [column.split()[0] for column in schema.split(",")]
+    """The names of a schema's columns, without those of the fields of its structs."""
+    return [column.split()[0] for column in re.sub("<.*?>", "", schema).split(",")]

@@ -1,6 +1,5 @@
 """A plain Parquet table, partitioned by day, that holds each key once however often it is delivered."""
 
-import datetime
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -30,8 +29,8 @@ class Ledger:
     schema: str
     keys: Sequence[str]
     time: str
-    # Whether one batch may hold a key several times. Ruling it out saves a shuffle.
-    repeats: bool = True
+    # Whether one batch may hold a key several times, which costs a shuffle.
+    repeats: bool = False
 
     def day(self) -> Column:
         """The partition that a row belongs to."""
@@ -40,17 +39,21 @@ class Ledger:
     def create(self) -> None:
         files.make_folder(self.spark, self.path)
 
+    def days(self) -> list[str]:
+        """The days that have rows, as text."""
+        return [name.removeprefix("day=") for name in files.list_names(self.spark, self.path)]
+
     def is_empty(self) -> bool:
-        return not files.list_names(self.spark, self.path)
+        return not self.days()
 
-    def read(self, days: Collection[datetime.date | str | None] | None = None) -> DataFrame:
+    def read(self, days: Collection[str | None] | None = None) -> DataFrame:
         """The rows of the given days, or of all."""
-        names = files.list_names(self.spark, self.path)
+        found = self.days()
         if days is not None:
-            names = sorted({f"day={day or _NO_DAY}" for day in days}.intersection(names))
-        if not names:
+            found = sorted({day or _NO_DAY for day in days}.intersection(found))
+        if not found:
             return small_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{name}" for name in names])
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/day={day}" for day in found])
 
     def around(self, rows: DataFrame, reach: int = 0) -> DataFrame:
         """Stored rows, among them all whose time is within `reach` microseconds of one of `rows`."""

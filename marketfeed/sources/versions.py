@@ -18,7 +18,8 @@ from marketfeed.schemas import column_names
 from marketfeed.sources import files
 from marketfeed.sources.scratch import small_table
 
-_COMPACTED = "compacted"
+# Every so many batches, a keyed table writes the winners of all of them as one version.
+FOLD_SIZES = (64, 4096)
 
 
 class Version(NamedTuple):
@@ -65,8 +66,8 @@ class Versions:
 class _Table(Versions):
     schema: str
 
-    def _write(self, rows: DataFrame, label: str | None) -> Version:
-        return self.publish(lambda draft: rows.select(column_names(self.schema)).write.parquet(draft.path), label)
+    def _write(self, rows: DataFrame, label: str | None) -> None:
+        self.publish(lambda draft: rows.select(column_names(self.schema)).write.parquet(draft.path), label)
 
 
 class AppendTable(_Table):
@@ -99,28 +100,45 @@ class KeyedTable(_Table):
     """A table with one row per key. An upsert writes only its own rows, and reading picks the winners.
 
     The row with the greatest `precedence` columns wins, in whatever order batches come. Without
-    such columns the latest batch wins, and a batch may hold each key only once.
+    such columns the latest batch wins, and a batch may hold each key only once. Batches are folded
+    as they pile up, so a read opens few folders although the whole table is never rewritten.
     """
 
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    fold_sizes: Sequence[int] = FOLD_SIZES
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        rows = rows.select(column_names(self.schema))
-        winners = latest_by_key(rows, self.keys, self.precedence) if self.precedence else rows
-        self.publish(lambda draft: winners.withColumn("_version", F.lit(draft.number)).write.parquet(draft.path), label)
+        def write(draft: Version) -> None:
+            batch = rows.select(*column_names(self.schema), F.lit(draft.number).alias("_version"))
+            folded = self._paths(draft.number - 1, after=draft.number - self._batches_in(draft.number))
+            if folded:
+                batch = batch.unionByName(self._stored(folded))
+            (self._winners(batch) if folded or self.precedence else batch).write.parquet(draft.path)
+
+        self.publish(write, label)
 
     def read(self) -> DataFrame:
-        versions = self.published()
-        base = max((version.number for version in versions if version.label == _COMPACTED), default=1)
-        paths = [version.path for version in versions if version.number >= base]
-        if not paths:
+        latest = self.latest()
+        if not latest:
             return small_table(self.spark, self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, _version int").parquet(*paths)
-        if len(paths) > 1:
-            rows = latest_by_key(rows, self.keys, [*self.precedence, "_version"])
-        return rows.drop("_version")
-
-    def compact(self) -> None:
-        """Fold all batches so far into one, from which later reads start."""
-        self.upsert(self.read(), _COMPACTED)
+        paths = self._paths(latest.number)
+        rows = self._stored(paths)
+        return (self._winners(rows) if len(paths) > 1 else rows).drop("_version")
+
+    def _batches_in(self, number: int) -> int:
+        return max((size for size in self.fold_sizes if number % size == 0), default=1)
+
+    def _paths(self, number: int, after: int = 0) -> list[str]:
+        """The fewest versions that hold the batches up to `number`."""
+        wanted = set()
+        while number > after:
+            wanted.add(number)
+            number -= self._batches_in(number)
+        return [version.path for version in self.published() if version.number in wanted]
+
+    def _stored(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, _version int").parquet(*paths)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, self.keys, [*self.precedence, "_version"])

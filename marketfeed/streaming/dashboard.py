@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketfeed.functions.times import MINUTE, interval_start
 from marketfeed.operators.keyed import top_per_key
 from marketfeed.plans.ingestion.records import decode_records
-from marketfeed.plans.markets.prices import candles
+from marketfeed.plans.markets.prices import candle_parts, candles
 from marketfeed.plans.store.layout import as_stored_trades
 from marketfeed.plans.store.summary import DAILY_SUMMARY, daily_summary
 from marketfeed.schemas import column_names
@@ -15,12 +15,17 @@ from marketfeed.sources.tables import stream_table
 from marketfeed.sources.trades import EVENT_ORDER, sound
 from marketfeed.sources.versions import KeyedTable, SnapshotTable
 from marketfeed.streaming.job import StreamJob
-from marketfeed.streaming.revisions import revising
+from marketfeed.streaming.revisions import SeenEvents, revising
 
 MARKET = ("exchange", "symbol")
 
 _QUOTES = "exchange string, symbol string, event_id bigint, trade_time timestamp, price double"
-_FILLS = f"{_QUOTES}, quantity double, turnover double"
+_FILL = "exchange string, symbol string, trade_time timestamp, price double, quantity double, turnover double"
+_PLACED_PRICE = "struct<trade_time: timestamp, event_id: bigint, price: double>"
+_CANDLE_PARTS = (
+    f"batch string, exchange string, symbol string, minute_start timestamp, first {_PLACED_PRICE}, "
+    f"last {_PLACED_PRICE}, high_price double, low_price double, volume double, turnover double, trade_count bigint"
+)
 _CANDLES = (
     "exchange string, symbol string, minute_start timestamp, open_price double, high_price double, "
     "low_price double, close_price double, volume double, vwap double, trade_count bigint"
@@ -54,22 +59,27 @@ class Ticker(StreamJob):
 
 
 class LiveCandles(StreamJob):
-    """One-minute candles per venue and symbol. A late event corrects its candle, however late it is."""
+    """One-minute candles per venue and symbol. A late event corrects its candle, however late it is.
+
+    Each batch leaves its part of every candle that it touches, and candles are merged from these.
+    """
 
     name = "live-candles"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.fills = Ledger(spark, f"{self.folder}/fills", _FILLS, ["event_id"], "trade_time")
-        self.candles = KeyedTable(spark, f"{self.folder}/candles", _CANDLES, [*MARKET, "minute_start"])
+        key = [*MARKET, "minute_start"]
+        self.seen = SeenEvents(spark, f"{self.folder}/events", _FILL)
+        self.parts = Ledger(spark, f"{self.folder}/parts", _CANDLE_PARTS, [*key, "batch"], "minute_start")
+        self.candles = KeyedTable(spark, f"{self.folder}/candles", _CANDLES, key)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return sound(rows).select(column_names(_FILLS))
+        return sound(rows).drop("side", "time_text")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        with revising(self.fills, batch, MARKET, MINUTE) as revision:
-            fills = revision.context().withColumn("minute_start", interval_start("trade_time", MINUTE))
-            self.candles.upsert(candles(fills, self.candles.keys, EVENT_ORDER), label)
+        new = self.seen.admit(batch, label).withColumn("minute_start", interval_start("trade_time", MINUTE))
+        with revising(self.parts, candle_parts(new, self.parts.keys, EVENT_ORDER), MARKET, MINUTE) as revision:
+            self.candles.upsert(candles(revision.context(), self.candles.keys), label)
 
     def read(self) -> DataFrame:
         return self.candles.read()

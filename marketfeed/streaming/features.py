@@ -4,55 +4,54 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import named
+from marketfeed.functions.times import utc_day
 from marketfeed.operators.keyed import top_per_key
 from marketfeed.operators.series import Series
 from marketfeed.plans.forecasting.features import MEMORY, ROLLING_FEATURES, rolling_features
 from marketfeed.schemas import column_names
-from marketfeed.sources.ledger import Ledger
 from marketfeed.sources.scratch import materialize
 from marketfeed.sources.tables import stream_table
 from marketfeed.sources.trades import sound
 from marketfeed.sources.versions import KeyedTable, SnapshotTable
 from marketfeed.streaming.job import StreamJob
+from marketfeed.streaming.revisions import SeenEvents
 
 ARRIVAL_ORDER = ("received_at", "event_id")
 
-_EVENT = "event_id bigint, symbol string, price double, quantity double"
-# `batch` is the label of the batch that brought an event first.
-_SEEN_EVENTS = f"{_EVENT}, side string, received_at timestamp, batch string"
-_FEATURES = ", ".join([_EVENT, *[f"{name} double" for name in ROLLING_FEATURES]])
+_FILL = "symbol string, price double, quantity double"
+_FEATURES = ", ".join(["event_id bigint", _FILL, *[f"{name} double" for name in ROLLING_FEATURES]])
 
 
 class ContinuousFeatures(StreamJob):
     """The features of every event, by its symbol's events in order of arrival.
 
-    Normally a batch continues each series, and needs only the symbol's last few events, which are
-    kept in `tails`. If it brings events from before those, the symbol's neighbouring events are
-    fetched from the ledger, and the features of those that follow are corrected.
+    Normally a batch continues each series, and needs only what is kept in `tails`: the last few
+    events of each symbol and day. If it brings events from before a symbol's last, their neighbours
+    are fetched from the days since then, and the features of those that follow are corrected.
     """
 
     name = "continuous-features"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.events = Ledger(spark, f"{self.folder}/events", _SEEN_EVENTS, ["event_id"], "received_at")
-        self.tails = SnapshotTable(spark, f"{self.folder}/tails", _SEEN_EVENTS)
+        self.seen = SeenEvents(spark, f"{self.folder}/events", f"{_FILL}, side string")
+        self.tails = SnapshotTable(spark, f"{self.folder}/tails", self.seen.ledger.schema)
         self.features = KeyedTable(spark, f"{self.folder}/features", _FEATURES, ["symbol", "event_id"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return sound(rows).select(*column_names(_EVENT), "side", "received_at")
+        return sound(rows).select(*ARRIVAL_ORDER, *column_names(_FILL), "side")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.events.insert(batch.withColumn("batch", F.lit(label)))
-        new = self.events.around(batch).where(F.col("batch") == label)
+        new = self.seen.admit(batch, label)
         self.features.upsert(_changed_features(new.unionByName(self._neighbours(new, label)), label), label)
-        self.tails.replace(_last_few(new.unionByName(self.tails.read())), label)
+        known = new.unionByName(self.tails.read()).withColumn("day", utc_day("received_at"))
+        self.tails.replace(_last_few(known, "day"), label)
 
     def read(self) -> DataFrame:
         return self.features.read()
 
     def _neighbours(self, new: DataFrame, label: str) -> DataFrame:
-        """The events of earlier batches that lie within `MEMORY` events of a new one, and maybe a few more."""
+        """The events of earlier batches that lie within `MEMORY` events of a new one, and maybe some more."""
         tails = self.tails.read()
         if not self.tails.latest():
             return tails
@@ -60,19 +59,22 @@ class ContinuousFeatures(StreamJob):
         spans = new.groupBy("symbol").agg(*named(first=F.min(position), last=F.max(position)))
         ends = tails.groupBy("symbol").agg(F.max(position).alias("end"))
         overtaken = materialize(spans.join(ends, "symbol").where(F.col("first") < F.col("end")), "overtaken")
-        if overtaken.isEmpty():
+        (since,) = overtaken.agg(utc_day(F.min("first.received_at"))).first()
+        if not since:
             return tails
 
-        stored = self.events.read().where(F.col("batch") != label).join(overtaken, "symbol")
+        ledger = self.seen.ledger
+        recent = ledger.read([day for day in ledger.days() if day >= str(since)]).where(F.col("batch") != label)
+        stored = tails.where(utc_day("received_at") < since).unionByName(recent).join(overtaken, "symbol")
         before = _last_few(stored.where(position < F.col("first")))
         among = stored.where(position.between(F.col("first"), F.col("last")))
-        after = top_per_key(stored.where(position > F.col("last")), ["symbol"], ARRIVAL_ORDER, MEMORY, "_place")
-        fetched = before.unionByName(among).unionByName(after.drop("_place")).select(tails.columns)
-        return tails.join(overtaken, "symbol", "left_anti").unionByName(fetched)
+        after = top_per_key(stored.where(position > F.col("last")), ["symbol"], ARRIVAL_ORDER, MEMORY, "_rank")
+        fetched = before.unionByName(among).unionByName(after.drop("_rank")).select(tails.columns)
+        return materialize(tails.join(overtaken, "symbol", "left_anti").unionByName(fetched), "neighbours")
 
 
-def _last_few(events: DataFrame) -> DataFrame:
-    return top_per_key(events, ["symbol"], list(map(F.desc, ARRIVAL_ORDER)), MEMORY, "_place").drop("_place")
+def _last_few(events: DataFrame, *within: str) -> DataFrame:
+    return top_per_key(events, ["symbol", *within], list(map(F.desc, ARRIVAL_ORDER)), MEMORY, "_rank").drop("_rank")
 
 
 def _changed_features(events: DataFrame, label: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import named
 from marketfeed.functions.markets import LIQUIDATION_EXCHANGES, is_liquidation, venue_flag
-from marketfeed.functions.times import MINUTE, SECOND, micros_between, shift
+from marketfeed.functions.times import MINUTE, SECOND, interval_start, micros_between, shift
 from marketfeed.operators.asof import asof_join
 from marketfeed.schemas import column_names
 from marketfeed.sources.ledger import Ledger
@@ -13,24 +13,36 @@ from marketfeed.sources.tables import read_table, stream_table
 from marketfeed.sources.trades import EVENT_ORDER, listed, sound
 from marketfeed.sources.versions import KeyedTable
 from marketfeed.streaming.job import StreamJob
-from marketfeed.streaming.revisions import revising
+from marketfeed.streaming.revisions import SeenEvents, revising
 
 ALERT_MINUTES = 5
 ALERT_VENUES = 2
 ALERT_TURNOVER = 100_000.0
 ECHO_WITHIN = 10 * SECOND
 
-_LIQUIDATION = "event_id bigint, asset string, exchange string, trade_time timestamp"
+_PLACE = "asset string, exchange string, trade_time timestamp"
+_LIQUIDATION = f"event_id bigint, {_PLACE}"
+_MINUTE_TOTALS = (
+    "batch string, asset string, minute_start timestamp, liquidation_count bigint, venues int, turnover double"
+)
 _ALERTS = "asset string, window_start timestamp, liquidation_count bigint, venue_count int, turnover double"
 _ECHOES = f"{_LIQUIDATION}, echo_event_id bigint, echo_exchange string, delay_micros bigint"
 
 
-def heavy_windows(liquidations: DataFrame) -> DataFrame:
-    """The windows, one starting at every minute, in which an asset passes both thresholds of an alert."""
+def minute_totals(liquidations: DataFrame) -> DataFrame:
+    """Each asset's liquidations per minute, with the `venue_flag` of every exchange among them."""
+    totals = named(liquidation_count=F.count("*"), venues=F.bit_or(venue_flag()), turnover=F.sum("turnover"))
+    return liquidations.groupBy("asset", interval_start("trade_time", MINUTE).alias("minute_start")).agg(*totals)
+
+
+def heavy_windows(minutes: DataFrame) -> DataFrame:
+    """From `minute_totals`, the windows in which an asset passes both thresholds. One starts at every minute."""
     totals = named(
-        liquidation_count=F.count("*"), venue_count=F.bit_count(F.bit_or(venue_flag())), turnover=F.sum("turnover")
+        liquidation_count=F.sum("liquidation_count"),
+        venue_count=F.bit_count(F.bit_or("venues")),
+        turnover=F.sum("turnover"),
     )
-    windows = liquidations.groupBy("asset", F.window("trade_time", f"{ALERT_MINUTES} minutes", "1 minute")).agg(*totals)
+    windows = minutes.groupBy("asset", F.window("minute_start", f"{ALERT_MINUTES} minutes", "1 minute")).agg(*totals)
     heavy = windows.where((F.col("venue_count") >= ALERT_VENUES) & (F.col("turnover") >= ALERT_TURNOVER))
     return heavy.withColumn("window_start", F.col("window.start")).select(column_names(_ALERTS))
 
@@ -58,17 +70,15 @@ def with_echoes(liquidations: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 class _LiquidationJob(StreamJob):
-    """A job over the sound, listed liquidations of the event stream, which it keeps in a ledger."""
+    """A job over the sound, listed liquidations of the event stream."""
 
     def __init__(self, spark: SparkSession, instruments: DataFrame, folder: str | None):
         super().__init__(spark, folder)
         self.instruments = instruments
-        schema = f"{_LIQUIDATION}, turnover double"
-        self.liquidations = Ledger(spark, f"{self.folder}/liquidations", schema, ["event_id"], "trade_time")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        known = listed(sound(rows.where(is_liquidation())), self.instruments)
-        return known.select(column_names(self.liquidations.schema))
+        liquidations = sound(listed(rows.where(is_liquidation()), self.instruments))
+        return liquidations.select(*column_names(_LIQUIDATION), "turnover", "received_at")
 
 
 class LiquidationAlerts(_LiquidationJob):
@@ -78,11 +88,15 @@ class LiquidationAlerts(_LiquidationJob):
 
     def __init__(self, spark: SparkSession, instruments: DataFrame, folder: str | None = None):
         super().__init__(spark, instruments, folder)
+        self.seen = SeenEvents(spark, f"{self.folder}/events", f"{_PLACE}, turnover double")
+        totals_key = ["asset", "minute_start", "batch"]
+        self.minutes = Ledger(spark, f"{self.folder}/minutes", _MINUTE_TOTALS, totals_key, "minute_start")
         self.alerts = KeyedTable(spark, f"{self.folder}/alerts", _ALERTS, ["asset", "window_start"])
 
     def write(self, batch: DataFrame, label: str) -> None:
         reach = ALERT_MINUTES - 1
-        with revising(self.liquidations, batch, ["asset"], MINUTE) as revision:
+        totals = minute_totals(self.seen.admit(batch, label)).withColumn("batch", F.lit(label))
+        with revising(self.minutes, totals, ["asset"], MINUTE) as revision:
             windows = heavy_windows(revision.context(reach))
             self.alerts.upsert(revision.leading_up(windows, "window_start", reach), label)
 
@@ -97,10 +111,11 @@ class LiquidationEchoes(_LiquidationJob):
 
     def __init__(self, spark: SparkSession, instruments: DataFrame, folder: str | None = None):
         super().__init__(spark, instruments, folder)
+        self.events = Ledger(spark, f"{self.folder}/events", _LIQUIDATION, ["event_id"], "trade_time", repeats=True)
         self.echoes = KeyedTable(spark, f"{self.folder}/echoes", _ECHOES, ["asset", "trade_time", "event_id"])
 
     def write(self, batch: DataFrame, label: str) -> None:
-        with revising(self.liquidations, batch, ["asset"], ECHO_WITHIN) as revision:
+        with revising(self.events, batch, ["asset"], ECHO_WITHIN) as revision:
             nearby = revision.context(reach=1)
             self.echoes.upsert(with_echoes(revision.leading_up(nearby, "trade_time", reach=1), nearby), label)
 

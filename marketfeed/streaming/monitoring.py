@@ -40,7 +40,7 @@ class FeedCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         tally_key = ["batch_start", "symbol", "batch"]
-        self.tallies = Ledger(spark, f"{self.folder}/tallies", _TALLIES, tally_key, "batch_start", repeats=False)
+        self.tallies = Ledger(spark, f"{self.folder}/tallies", _TALLIES, tally_key, "batch_start")
         self.counts = KeyedTable(spark, f"{self.folder}/counts", _COUNTS, ["batch_start"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """Exact results for events that come late, out of order or more than once.
 
 A watermark would bound the state by dropping late events, and without one Spark's state only grows.
-So these jobs keep their events in a `Ledger` instead. After each batch they compute anew just the
-clock intervals that it touched, from the ledger's rows in and around them, and upsert the outcome.
+So these jobs keep what they must remember in a `Ledger` instead: the events themselves or, where
+results can be merged, each batch's totals. After a batch they compute anew just the clock intervals
+that it touched, from the ledger's rows in and around them, and upsert the outcome.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfeed.functions.times import interval_start
@@ -60,3 +61,22 @@ def revising(ledger: Ledger, batch: DataFrame, keys: Sequence[str], length: int)
     with cached(batch):
         ledger.insert(batch)
         yield Revision(ledger, keys, length, batch)
+
+
+class SeenEvents:
+    """Tells new events from redelivered ones. `details` are the columns to keep besides id and arrival.
+
+    A redelivery repeats the event's first `received_at`, so a batch is compared only with the events
+    that arrived at the same times, however late they were.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, details: str):
+        # `batch` is the label of the batch that brought an event first.
+        schema = f"event_id bigint, received_at timestamp, batch string, {details}"
+        self.ledger = Ledger(spark, path, schema, ["event_id"], "received_at", repeats=True)
+
+    def admit(self, batch: DataFrame, label: str) -> DataFrame:
+        """The events that this batch is the first to bring, each once. A replay gets the same ones."""
+        is_first = self.ledger.is_empty()
+        self.ledger.insert(batch.withColumn("batch", F.lit(label)))
+        return self.ledger.read() if is_first else self.ledger.around(batch).where(F.col("batch") == label)

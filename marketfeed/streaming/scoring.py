@@ -49,7 +49,7 @@ class PriceScoring(StreamJob):
         self.registry = registry
         self.first_model = self._loaded = first_model
         place = ["feed_partition", "feed_offset"]
-        self.records = Ledger(spark, f"{self.folder}/records", _SEEN_RECORDS, place, "produced_at", repeats=False)
+        self.records = Ledger(spark, f"{self.folder}/records", _SEEN_RECORDS, place, "produced_at")
         self.predictions = PredictionsTable(spark, f"{self.folder}/predictions")
         self.predictions.create()
 

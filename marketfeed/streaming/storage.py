@@ -60,7 +60,8 @@ class EventDeduplication(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.events = Ledger(spark, f"{self.folder}/events", schemas.TRADE_EVENTS, ["event_id"], "received_at")
+        path = f"{self.folder}/events"
+        self.events = Ledger(spark, path, schemas.TRADE_EVENTS, ["event_id"], "received_at", repeats=True)
 
     def write(self, batch: DataFrame, label: str) -> None:
         self.events.insert(batch)

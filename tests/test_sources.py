@@ -75,18 +75,16 @@ def test_readers_never_see_an_unfinished_version(spark, tmp_path, kind, write):
 
 
 @pytest.mark.parametrize("precedence, winner", [((), 2), (["value"], 9)])
-def test_upserts_before_and_after_compaction(spark, tmp_path, precedence, winner):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], precedence)
-    table.upsert(pairs(spark, ("a", 9), (None, 1)))
-    table.upsert(pairs(spark, ("a", 5), (None, 3), ("b", None)))
-    table.compact()
-    table.upsert(pairs(spark, ("a", 2)))
-    assert_same(table.read(), [("a", winner), (None, 3), ("b", None)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+def test_upserts_are_folded_as_they_pile_up(spark, tmp_path, precedence, winner):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], precedence, fold_sizes=(2, 4))
+    for number, value in enumerate([1, 9, 5, 3, 8, 4, 2]):
+        table.upsert(pairs(spark, ("a", value), (None, number), (str(number), None)))
+    assert_same(table.read(), [("a", winner), (None, 6), *[(str(number), None) for number in range(7)]])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
 def test_a_ledger_holds_each_key_once(spark, tmp_path):
-    ledger = Ledger(spark, str(tmp_path), TIMED, ["key"], "time")
+    ledger = Ledger(spark, str(tmp_path), TIMED, ["key"], "time", repeats=True)
     old, new, keyless = ("a", at(-900_000)), ("b", at(1)), (None, at(2))
     for batch in ([old, old, keyless], [new], [], [old, keyless, new]):
         ledger.insert(spark.createDataFrame(batch, TIMED))

@@ -15,6 +15,7 @@ from marketfeed.sources.ledger import Ledger
 from marketfeed.sources.tables import BATCH_BYTES_SETTING, stream_table
 from marketfeed.streaming.storage import TradesEtl
 from tests.support import (
+    MIDNIGHT,
     assert_same,
     deliver,
     feed_record,
@@ -95,9 +96,13 @@ def test_hot_symbols_stay_within_their_error_bounds(spark, tmp_path):
     assert all(0 <= counts[key.decode()] - estimate <= 20 for key, estimate, _ in reported)
 
 
-def test_features_carry_over_between_batches_that_arrive_in_order(spark, odd_market, tmp_path):
+@pytest.mark.parametrize("late", [0, 9], ids=["in order", "with stragglers from just after midnight"])
+def test_features_carry_over_between_batches(spark, odd_market, tmp_path, late):
     events = input_table(odd_market, "trade_events").sort_by([("received_at", "ascending"), ("event_id", "ascending")])
-    for part in np.array_split(np.arange(len(events)), [1200, 1203]):
+    midnight = sum(received_at < MIDNIGHT for received_at in events["received_at"].to_pylist())
+    stragglers = np.arange(midnight, midnight + late)
+    first, second, third = np.array_split(np.delete(np.arange(len(events)), stragglers), [2400, 2403])
+    for part in (first, second, [*stragglers, *third]):
         deliver(f"{tmp_path}/data", "trade_events", events.take(part))
     with settings(spark, {BATCH_BYTES_SETTING: "1"}):
         features = run_job("stream_continuous_features", spark, f"{tmp_path}/data", output_dir=f"{tmp_path}/output")
