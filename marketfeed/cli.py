@@ -9,6 +9,7 @@ from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketfeed import catalog, schemas
@@ -28,13 +29,13 @@ _OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Exits with 1 if a lookup finds nothing, and with 2 if the request is refused."""
+    """Exits with 1 if a lookup finds nothing, and with 2 if the request is refused or its input is missing."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketfeed").setLevel(logging.INFO)
     try:
         options.command(SparkSession.getActiveSession() or build_session(options.master), options)
-    except (NotFound, ValueError) as error:
+    except (NotFound, ValueError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1 if isinstance(error, NotFound) else 2
     return 0

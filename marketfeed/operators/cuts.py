@@ -25,13 +25,13 @@ PLACE = "_place"
 
 # The least size of a block. On large data blocks grow, to a few per shuffle partition.
 BLOCK_ROWS_SETTING = "spark.marketfeed.blockRows"
-DEFAULT_BLOCK_ROWS = 65_536
-BLOCKS_PER_PARTITION = 4
+DEFAULT_BLOCK_ROWS = 32_768
+BLOCKS_PER_PARTITION = 8
 MOST_CUTS = 16_384
 PROBES_PER_BLOCK = 128
 
 # An input of no more bytes than one block of such rows is not worth probing.
-TYPICAL_ROW_BYTES = 128
+TYPICAL_ROW_BYTES = 256
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 

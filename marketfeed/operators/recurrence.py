@@ -3,11 +3,13 @@
 No window function can express these, so a small numpy rule steps through the rows, while Spark
 divides, sorts and streams them. The blocks of a long series run side by side, each from a guessed
 state. A block is run again while the state it started from differs from the one its predecessor
-ended in. Rules that reset or forget settle in two or three passes. Where a state survives whole
-blocks, those are taken in turn, so the result is right for any rule.
+ended in, so the result is exact for any rule.
+
+Rules that reset or forget settle in two or three passes. Copies of one row can keep them from doing
+either, but lead them into a cycle, from which the end of such a block follows without a pass.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, pairwise
@@ -20,12 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketfeed.functions.columns import named
 from marketfeed.operators.cuts import BLOCK
 from marketfeed.operators.series import Series
 from marketfeed.sources.scratch import cached
 
 EVENT_COUNT = "event_count"
 
+# A block of equal values whose cycle doesn't show within so many rows is run like any other.
+CYCLE_SEARCH_ROWS = 16_384
+
 State = tuple[float, ...]
 BlockId = tuple[str, int]
 
@@ -33,6 +39,11 @@ _EXITS = "key string, block int, state array<double>, events bigint"
 _ARROW_EXITS = {"key": pa.string(), "block": pa.int32(), "state": pa.list_(pa.float64()), "events": pa.int64()}
 
 
+class Progress(NamedTuple):
+    state: State
+    events: int = 0
+
+
 @dataclass(frozen=True)
 class Recurrence:
     """A rule with a state of doubles, none of them NaN."""
@@ -42,95 +53,131 @@ class Recurrence:
     step: Callable[[np.ndarray, State], np.ndarray]
     # From rows of state to whether each is an event, such as a signal. Events get numbered.
     is_event: Callable[[np.ndarray], np.ndarray] | None = None
-    # The relative difference up to which two states are the same but for rounding.
-    rounding: float = 0.0
-
-    def is_same(self, one: State, another: State) -> bool:
-        return np.allclose(one, another, rtol=self.rounding, atol=0)
-
-
-class _Progress(NamedTuple):
-    state: State
-    events: int = 0
-
 
-def run_recurrence(rows: DataFrame, key: str, order: tuple[str, ...], value: str, rule: Recurrence) -> DataFrame:
+    @property
+    def outset(self) -> Progress:
+        return Progress(tuple(self.start.values()))
+
+    def advance(self, values: np.ndarray, before: Progress) -> tuple[np.ndarray, np.ndarray]:
+        """The state and the number of events after each value."""
+        states = self.step(values, before.state)
+        events = self.is_event(states) if self.is_event else np.zeros(len(states), bool)
+        return states, before.events + np.cumsum(events)
+
+    def after_copies(self, value: float, copies: int, before: Progress) -> Progress | None:
+        """The progress after many equal values, by whole turns of their cycle; None if none is found."""
+        states, counts = self.advance(np.full(min(copies, CYCLE_SEARCH_ROWS), value), before)
+        if len(states) == copies:
+            return Progress(tuple(states[-1].tolist()), int(counts[-1]))
+        repeats = np.flatnonzero((states[:-1] == states[-1]).all(axis=1))
+        if not repeats.size:
+            return None
+        cycle_start = repeats[-1]
+        turns, rest = divmod(copies - 1 - cycle_start, len(states) - 1 - cycle_start)
+        events = counts[cycle_start + rest] + turns * (counts[-1] - counts[cycle_start])
+        return Progress(tuple(states[cycle_start + rest].tolist()), int(events))
+
+
+def run_recurrence(rows: DataFrame, key: str, order: Sequence[str], value: str, rule: Recurrence) -> DataFrame:
     """Add the rule's state after each row, and `EVENT_COUNT`, the key's events up to and including it.
 
     `key` is a text column and `value` a double column, both without nulls.
     """
-    series = Series.of(rows, [key], order)
-    entries = _settle(series, value, rule)
+    series, walk = Series.of(rows, [key], order), _Walk(key, value, rule)
     schema = StructType(list(rows.schema))
     for name in rule.start:
         schema.add(name, "double")
-    add_states = partial(_add_states, key=key, value=value, rule=rule, entries=entries)
+    add_states = partial(walk.add_states, entries=_settle(series, walk))
     return _in_block_order(series).select(*rows.columns, BLOCK).mapInArrow(add_states, schema.add(EVENT_COUNT, "long"))
 
 
+@dataclass(frozen=True)
+class _Walk:
+    """What runs in the tasks: it takes the rule through sorted batches, each block from its entry."""
+
+    key: str
+    value: str
+    rule: Recurrence
+
+    def find_exits(self, batches: Iterator[pa.RecordBatch], entries: dict) -> Iterator[pa.RecordBatch]:
+        progress = dict(entries)
+        walked = {block for batch in batches for block, _, _ in self._through(batch, progress)}
+        if walked:
+            exits = [{"key": name, "block": block, **progress[name, block]._asdict()} for name, block in walked]
+            yield pa.RecordBatch.from_pylist(exits, pa.schema(_ARROW_EXITS))
+
+    def add_states(self, batches: Iterator[pa.RecordBatch], entries: dict) -> Iterator[pa.RecordBatch]:
+        progress = dict(entries)
+        for batch in batches:
+            _, states, counts = zip(*self._through(batch, progress))
+            added = (*np.concatenate(states).T, np.concatenate(counts))
+            result = batch.drop_columns(BLOCK)
+            for name, column in zip((*self.rule.start, EVENT_COUNT), added):
+                result = result.append_column(name, pa.array(column))
+            yield result
+
+    def _through(self, batch: pa.RecordBatch, progress: dict) -> Iterator[tuple[BlockId, np.ndarray, np.ndarray]]:
+        """Advance `progress` through one batch. Yields each block's states and event counts."""
+        keys, blocks, values = batch[self.key], batch[BLOCK].to_numpy(), batch[self.value].to_numpy()
+        changes = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False) | (blocks[1:] != blocks[:-1])
+        for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            block = (keys[first].as_py(), int(blocks[first]))
+            states, counts = self.rule.advance(values[first:end], progress.get(block, self.rule.outset))
+            progress[block] = Progress(tuple(states[-1].tolist()), int(counts[-1]))
+            yield block, states, counts
+
+
 def _in_block_order(series: Series) -> DataFrame:
     block = [*series.cuts.keys, BLOCK]
     return series.blocks.repartition(*block).sortWithinPartitions(*block, *series.cuts.order)
 
 
-def _settle(series: Series, value: str, rule: Recurrence) -> dict[BlockId, _Progress]:
+def _settle(series: Series, walk: _Walk) -> dict[BlockId, Progress]:
     """The true progress at the entry of each block that continues a series: one entry per cut."""
-    [key] = series.cuts.keys
     leading = [(name, block) for block, (name,) in enumerate(series.cuts.cut_keys())]
     if not leading:
         return {}
+    divided = _in_block_order(series.where(series.cuts.is_divided()))
+    with cached(divided.select(walk.key, BLOCK, walk.value)) as blocks:
+        exits = _agreeing_exits(blocks, leading, walk)
 
-    fresh = _Progress(tuple(rule.start.values()))
-    entries = dict.fromkeys(leading, fresh)
-    exits: dict[BlockId, _Progress] = {}
-    with cached(_in_block_order(series.where(series.cuts.is_divided())).select(key, BLOCK, value)) as blocks:
-        due = leading
-        for passes in count(1):
-            find_exits = partial(_find_exits, key=key, value=value, rule=rule, entries=entries)
-            rerun = blocks.where(F.col(BLOCK).isin([block for _, block in due])).mapInArrow(find_exits, _EXITS)
-            exits |= {(row.key, row.block): _Progress(tuple(row.state), row.events) for row in rerun.collect()}
-
-            implied = {(name, block): exits.get((name, block - 1), fresh).state for name, block in leading}
-            stale = {block for block in leading if not rule.is_same(implied[block], entries[block].state)}
-            if not stale:
-                break
-            # Once a second guess has failed too, a block waits for its predecessor instead of guessing on.
-            due = [(name, block) for name, block in stale if passes == 1 or (name, block - 1) not in stale]
-            entries = entries | {block: _Progress(implied[block]) for block in due}
-
-    settled: dict[BlockId, _Progress] = {}
+    entries: dict[BlockId, Progress] = {}
     for name, block in leading:
         state, events = exits[name, block]
-        settled[name, block + 1] = _Progress(state, settled.get((name, block), fresh).events + events)
-    return settled
-
-
-def _walk(batch: pa.RecordBatch, key: str, value: str, rule: Recurrence, progress: dict[BlockId, _Progress]):
-    """Step through one sorted batch, advancing `progress`. Yields each block's states and event counts."""
-    keys, blocks, values = batch[key], batch[BLOCK].to_numpy(), batch[value].to_numpy()
-    changes = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False) | (blocks[1:] != blocks[:-1])
-    for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
-        block = (keys[first].as_py(), int(blocks[first]))
-        state, events = progress.get(block, _Progress(tuple(rule.start.values())))
-        states = rule.step(values[first:end], state)
-        counts = events + np.cumsum(rule.is_event(states) if rule.is_event else np.zeros(len(states), bool))
-        progress[block] = _Progress(tuple(states[-1].tolist()), int(counts[-1]))
-        yield block, states, counts
-
-
-def _find_exits(batches: Iterator[pa.RecordBatch], key: str, value: str, rule: Recurrence, entries: dict):
-    progress = dict(entries)
-    walked = {block for batch in batches for block, _, _ in _walk(batch, key, value, rule, progress)}
-    if walked:
-        rows = [{"key": name, "block": block, **progress[name, block]._asdict()} for name, block in walked]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema(_ARROW_EXITS))
-
-
-def _add_states(batches: Iterator[pa.RecordBatch], key: str, value: str, rule: Recurrence, entries: dict):
-    progress = dict(entries)
-    for batch in batches:
-        _, states, counts = zip(*_walk(batch, key, value, rule, progress))
-        batch = batch.drop_columns(BLOCK)
-        for name, column in zip((*rule.start, EVENT_COUNT), (*np.concatenate(states).T, np.concatenate(counts))):
-            batch = batch.append_column(name, pa.array(column))
-        yield batch
+        entries[name, block + 1] = Progress(state, entries.get((name, block), walk.rule.outset).events + events)
+    return entries
+
+
+def _agreeing_exits(blocks: DataFrame, leading: list[BlockId], walk: _Walk) -> dict[BlockId, Progress]:
+    """The final state and the own events of the `leading` blocks, once each starts where the last one ends."""
+    rule, copies = walk.rule, _blocks_of_copies(blocks, walk)
+    entries, exits, due = dict.fromkeys(leading, rule.outset), {}, leading
+    for passes in count(1):
+        rerun = blocks.where(F.col(BLOCK).isin([number for _, number in due]))
+        found = rerun.mapInArrow(partial(walk.find_exits, entries=entries), _EXITS).collect()
+        exits |= {(row.key, row.block): Progress(tuple(row.state), row.events) for row in found}
+
+        due, doubtful = [], set()
+        for block in leading:
+            previous = (block[0], block[1] - 1)
+            entry = Progress(exits.get(previous, rule.outset).state)
+            if entry == entries[block]:
+                continue
+            if block in copies and (shortcut := rule.after_copies(*copies[block], entry)):
+                entries[block], exits[block] = entry, shortcut
+                continue
+            doubtful.add(block)
+            # Once a second guess has failed too, a block waits for its predecessor instead of guessing on.
+            if passes == 1 or previous not in doubtful:
+                entries[block] = entry
+                due.append(block)
+        if not due:
+            break
+    return exits
+
+
+def _blocks_of_copies(blocks: DataFrame, walk: _Walk) -> dict[BlockId, tuple[float, int]]:
+    """The value and the length of each block whose values are all equal."""
+    figures = named(low=F.min(walk.value), high=F.max(walk.value), length=F.count("*"))
+    uniform = blocks.groupBy(walk.key, BLOCK).agg(*figures).where(F.col("low") == F.col("high"))
+    return {(name, block): (value, length) for name, block, value, _, length in uniform.collect()}

@@ -1,5 +1,7 @@
 """From the stream of raw venue messages to the event feed, and on to the daily summary."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from marketfeed.sources.versions import AppendTable
 from marketfeed.streaming.job import StreamJob
 from marketfeed.streaming.storage import TradesEtl
 
+log = logging.getLogger(__name__)
+
 # In a folder, each record also names the message and the fill it came from.
 TRACED_FEED = f"{schemas.TRADE_FEED}, msg_id bigint, pos int"
 
@@ -35,6 +39,7 @@ class MessageIngestion(StreamJob):
         with cached(batch):
             self.quarantine.append(rejects_of(batch), label)
             self.feed.append(encode_events(events_of(batch)), label)
+        log.info("%s: batch %s was published", self.name, label)
 
     def read(self) -> DataFrame:
         return self.feed.read()

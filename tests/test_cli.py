@@ -27,6 +27,8 @@ def test_exit_codes(odd_market, tmp_path, capsys):
     assert main(["lookup", f"{tmp_path}/no-such-home", "health"]) == 1
     assert main(["run", "list_trades", odd_market, "--limit", "1001"]) == 2
     assert "between 1 and 1000" in capsys.readouterr().err
+    assert main(["run", "list_trades", f"{tmp_path}/no-such-data"]) == 2
+    assert "no-such-data" in capsys.readouterr().err
 
 
 def test_from_raw_messages_to_a_lookup(spark, sample_market, tmp_path, capsys):

@@ -4,6 +4,7 @@ import itertools
 import random
 import statistics
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from marketfeed.operators.components import connected_components
 from marketfeed.operators.correlation import correlation_matrix
 from marketfeed.operators.cuts import BLOCK
 from marketfeed.operators.frequent import merge_counts
-from marketfeed.operators.recurrence import EVENT_COUNT, Recurrence, run_recurrence
+from marketfeed.operators.recurrence import CYCLE_SEARCH_ROWS, EVENT_COUNT, Progress, Recurrence, run_recurrence
 from marketfeed.operators.series import Running, Series, Span
 from marketfeed.operators.trailing import over_trailing
 from tests.brute_force import clipped
@@ -114,6 +115,33 @@ def test_a_recurrence_that_never_forgets_is_still_exact(spark, small_blocks):
     assert_same(states.select("id", "total", EVENT_COUNT), expected)
 
 
+def counting_to(limit: int) -> Recurrence:
+    """Adds up the values modulo `limit`. Reaching 0 is an event."""
+    return Recurrence(
+        start={"total": 0.0},
+        step=lambda values, state: (state[0] + np.cumsum(values))[:, None] % limit,
+        is_event=lambda states: states[:, 0] == 0,
+    )
+
+
+@pytest.mark.parametrize("copies", [1, CYCLE_SEARCH_ROWS, CYCLE_SEARCH_ROWS + 1, 10**12, 10**12 + 3])
+def test_copies_are_passed_by_whole_turns_of_their_cycle(copies):
+    turns, total = divmod(3 + copies, 7)
+    assert counting_to(7).after_copies(1.0, copies, Progress((3.0,))) == Progress((total,), turns)
+
+
+def test_a_cycle_that_is_too_long_is_not_guessed_at():
+    assert counting_to(10**6).after_copies(1.0, 10**7, Progress((0.0,))) is None
+
+
+def test_a_series_of_copies_settles_without_a_pass_per_block(spark, small_blocks):
+    rows = spark.createDataFrame([("hot", at(0), number, 1.0) for number in range(1, 1000)], TICK)
+    with mock.patch.object(type(rows), "mapInArrow", autospec=True, side_effect=type(rows).mapInArrow) as passes:
+        states = run_recurrence(rows, "key", ORDER, "value", counting_to(7))
+    assert passes.call_count == 2
+    assert_same(states.select("id", EVENT_COUNT, "total"), [(number, *divmod(number, 7)) for number in range(1, 1000)])
+
+
 @pytest.mark.parametrize("most_levels", [10_000, 20], ids=["inside tasks", "by repeated aggregation"])
 def test_sigma_clipping(spark, most_levels):
     rng = random.Random(3)
