@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketfeed.functions.columns import ColumnOrName, as_column
+from marketfeed.functions.columns import ColumnOrName, as_column, once
 from marketfeed.functions.numbers import parse_number
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
@@ -81,5 +81,5 @@ def number_at(value: Column, path: str) -> Column:
 
 def amount_at(value: Column, path: str, if_missing: float | None = None) -> Column:
     """A JSON number or a string that spells one. An explicit null is no amount."""
-    amount = parse_number(text_at(value, path))
+    amount = once(text_at(value, path), parse_number)
     return amount if if_missing is None else F.coalesce(amount, F.when(~has(value, path), if_missing))

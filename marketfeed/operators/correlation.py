@@ -57,7 +57,8 @@ def correlation_matrix(panel: DataFrame, series_count: int, tile_series: int = T
     merges = dict.fromkeys(_SUMS, F.sum) | _EXTREMES
     totals = moments.groupBy("left", "right").agg(*[merge(name).alias(name) for name, merge in merges.items()])
     n, x, y, xx, yy, xy = map(F.col, _SUMS)
-    coefficient = F.try_divide(xy - x * y / n, F.sqrt((xx - x * x / n) * (yy - y * y / n)))
+    spreads = F.greatest((xx - x * x / n) * (yy - y * y / n), F.lit(0.0))
+    coefficient = F.try_divide(xy - x * y / n, F.sqrt(spreads))
     both_vary = (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
     figures = named(period_count=n.cast("bigint"), correlation=F.when(both_vary, _bounded(coefficient)))
     return totals.select("left", "right", *figures)

@@ -3,7 +3,8 @@
 Both kinds are read as rows of `schemas.TRADE_FEED`.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from marketfeed.sources.tables import stream_files
 from marketfeed.sources.versions import AppendTable, Version
 
 FEED_PARTITIONS = 3
+# A topic has few partitions and one may hold a dominant symbol, so each is read in pieces of this size.
+KAFKA_RECORDS_PER_TASK = 500_000
 
 # `monotonically_increasing_id` counts the rows of a task below this number.
 _ROWS_PER_TASK = 1 << 33
@@ -68,6 +71,8 @@ class KafkaFeed:
     topic: str
     # Where a reader without recorded progress begins: "earliest" or "latest".
     start: str = "earliest"
+    # Further options of the connector, such as those for authentication.
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Publish records at least once: a topic can't recognize a replayed batch by its label."""
@@ -87,10 +92,17 @@ class KafkaFeed:
             "subscribe": self.topic,
             "startingOffsets": self.start,
             "failOnDataLoss": "false",
+            "maxRecordsPerPartition": str(KAFKA_RECORDS_PER_TASK),
+            **self.options,
         }
 
     def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, "kafka.enable.idempotence": "true"}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "topic": self.topic,
+            "kafka.enable.idempotence": "true",
+            **self.options,
+        }
 
 
 Feed = FileFeed | KafkaFeed

@@ -122,6 +122,7 @@ def test_kafka_records_and_options(spark):
     assert_same(records, spark.createDataFrame([(7, 2, at(0), b"k", b"v")], schemas.TRADE_FEED))
     assert as_kafka_records(records).first().asDict() == {"key": b"k", "value": b"v"}
 
-    feed = KafkaFeed(spark, "example.invalid:9092", "trades", start="latest")
-    assert {"subscribe": "trades", "startingOffsets": "latest"}.items() <= feed.read_options().items()
-    assert {"topic": "trades", "kafka.enable.idempotence": "true"}.items() <= feed.write_options().items()
+    secure = {"kafka.security.protocol": "SSL"}
+    feed = KafkaFeed(spark, "example.invalid:9092", "trades", start="latest", options=secure)
+    assert {"subscribe": "trades", "startingOffsets": "latest", **secure}.items() <= feed.read_options().items()
+    assert {"topic": "trades", "kafka.enable.idempotence": "true", **secure}.items() <= feed.write_options().items()
