@@ -5,14 +5,15 @@ divides, sorts and streams them. The blocks of a long series run side by side, e
 state. A block is run again while the state it started from differs from the one its predecessor
 ended in, so the result is exact for any rule.
 
-Rules that reset or forget settle in two or three passes. Copies of one row can keep them from doing
-either, but lead them into a cycle, from which the end of such a block follows without a pass.
+This takes as many passes as a wrong state survives blocks, which is few for rules that reset or
+forget. Copies of one row can keep a rule from doing either, but lead it into a cycle, from which the
+end of such a block follows without a pass.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -152,27 +153,21 @@ def _agreeing_exits(blocks: DataFrame, leading: list[BlockId], walk: _Walk) -> d
     """The final state and the own events of the `leading` blocks, once each starts where the last one ends."""
     rule, copies = walk.rule, _blocks_of_copies(blocks, walk)
     entries, exits, due = dict.fromkeys(leading, rule.outset), {}, leading
-    for passes in count(1):
-        rerun = blocks.where(F.col(BLOCK).isin([number for _, number in due]))
+    while due:
+        rerun = blocks.where(f"{BLOCK} IN ({', '.join(str(number) for _, number in due)})")
         found = rerun.mapInArrow(partial(walk.find_exits, entries=entries), _EXITS).collect()
         exits |= {(row.key, row.block): Progress(tuple(row.state), row.events) for row in found}
 
-        due, doubtful = [], set()
+        due = []
         for block in leading:
-            previous = (block[0], block[1] - 1)
-            entry = Progress(exits.get(previous, rule.outset).state)
+            entry = Progress(exits.get((block[0], block[1] - 1), rule.outset).state)
             if entry == entries[block]:
                 continue
+            entries[block] = entry
             if block in copies and (shortcut := rule.after_copies(*copies[block], entry)):
-                entries[block], exits[block] = entry, shortcut
-                continue
-            doubtful.add(block)
-            # Once a second guess has failed too, a block waits for its predecessor instead of guessing on.
-            if passes == 1 or previous not in doubtful:
-                entries[block] = entry
+                exits[block] = shortcut
+            else:
                 due.append(block)
-        if not due:
-            break
     return exits
 
 

@@ -4,10 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from marketfeed.operators.cuts import BLOCK_ROWS_SETTING
 from marketfeed.session import build_session
 from tests.odd_market import write_odd_market
-from tests.support import settings, write_tables
+from tests.support import SMALL_BLOCKS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,13 +44,12 @@ def empty_market(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty-market"))
 
 
-@pytest.fixture(params=["sample_market", "odd_market"])
+@pytest.fixture(scope="module", params=["sample_market", "odd_market"])
 def market(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
 def small_blocks(spark: SparkSession) -> Iterator[None]:
-    """Make a few dozen rows a long series, so that small inputs take the path of huge ones."""
-    with settings(spark, {BLOCK_ROWS_SETTING: "8"}):
+    with settings(spark, SMALL_BLOCKS):
         yield

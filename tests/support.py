@@ -5,6 +5,7 @@ import inspect
 import io
 import json
 import math
+import threading
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -15,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from marketfeed import catalog, schemas
+from marketfeed.operators.cuts import BLOCK_ROWS_SETTING
 from marketfeed.plans.forecasting.model import ModelSettings
 
 ARROW_TYPES = {
@@ -33,6 +35,10 @@ MIDNIGHT = datetime.datetime(2026, 3, 4, tzinfo=datetime.UTC)
 
 # For tests of what happens around a model. `test_training` also fits one of the full size.
 SMALL_MODEL = ModelSettings(trees=3)
+# Makes a few dozen rows a long series, so that small inputs take the path of huge ones.
+SMALL_BLOCKS = {BLOCK_ROWS_SETTING: "8"}
+
+_STDOUT_LOCK = threading.Lock()
 
 
 def at(seconds: float) -> datetime.datetime:
@@ -92,7 +98,7 @@ def run_job(name: str, spark: SparkSession, data_dir: str, **options: object) ->
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 
