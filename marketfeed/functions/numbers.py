@@ -37,6 +37,11 @@ def is_positive(number: ColumnOrName) -> Column:
     return (number > 0) & (number < math.inf)
 
 
+def clamped(number: ColumnOrName, limit: float) -> Column:
+    """A number that is not null, held between `-limit` and `limit`."""
+    return F.greatest(F.least(number, F.lit(limit)), F.lit(-limit))
+
+
 def relative_change(new: ColumnOrName, old: ColumnOrName) -> Column:
     return as_column(new) / as_column(old) - 1
 

@@ -47,11 +47,17 @@ def linear_return_models(examples: DataFrame, least_rows: int = 30) -> DataFrame
 
 
 def _direction_signals() -> dict[str, Column]:
-    """Where the price stands against its recent past, squashed to between -1 and 1."""
+    """Where the price stands against its recent past, squashed to between -1 and 1.
+
+    Each distance is measured twice: in typical moves, and in the symbol's own current volatility.
+    """
     past = ("price_lag_1", "price_lag_3", "price_lag_5", "rolling_avg_5", "rolling_avg_10")
-    moves = {f"above_{name}": F.try_divide("price", name) - 1 for name in past}
-    moves["unrest"] = F.try_divide("volatility_5", "price")
-    return {name: F.coalesce(F.tanh(move / TYPICAL_MOVE), F.lit(0.0)) for name, move in moves.items()}
+    price, volatility = F.col("price"), F.col("volatility_5")
+    ratios = {"unrest": (volatility, price * TYPICAL_MOVE)}
+    for name in past:
+        ratios[f"moves_above_{name}"] = (price - F.col(name), F.col(name) * TYPICAL_MOVE)
+        ratios[f"deviations_above_{name}"] = (price - F.col(name), volatility)
+    return {name: F.coalesce(F.tanh(F.try_divide(*ratio)), F.lit(0.0)) for name, ratio in ratios.items()}
 
 
 def up_probabilities(examples: DataFrame) -> DataFrame:

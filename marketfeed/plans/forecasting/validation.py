@@ -46,7 +46,7 @@ def stored_examples(trades: DataFrame) -> DataFrame:
 
 def split_off_last_day(examples: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
     """The examples before the last day that has any, and those of that day."""
-    (last_day,) = examples.agg(utc_day(F.max(time))).first()
+    (last_day,) = examples.agg(utc_day(F.max(time)).cast("string")).first()
     is_earlier = utc_day(time) < F.lit(last_day)
     return examples.where(is_earlier), examples.where(~is_earlier)
 
@@ -68,10 +68,10 @@ def walk_forward(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
     """Test each day with a model fitted to the examples whose label was known before that day began."""
 
     def test(day: datetime.date) -> dict | None:
-        known = examples.where(utc_day("label_ts") < day)
+        known = examples.where(utc_day("label_ts") < day.isoformat())
         if known.count() < LEAST_TRAIN_ROWS:
             return None
-        predicted = fit_price_model(known, settings).transform(examples.where(utc_day("ts") == day))
+        predicted = fit_price_model(known, settings).transform(examples.where(utc_day("ts") == day.isoformat()))
         return {"test_day": day, **_assessment(known, predicted)}
 
     days = sorted(day for (day,) in examples.select(utc_day("ts")).distinct().collect())

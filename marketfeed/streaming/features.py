@@ -59,12 +59,12 @@ class ContinuousFeatures(StreamJob):
         spans = new.groupBy("symbol").agg(*named(first=F.min(position), last=F.max(position)))
         ends = tails.groupBy("symbol").agg(F.max(position).alias("end"))
         overtaken = materialize(spans.join(ends, "symbol").where(F.col("first") < F.col("end")), "overtaken")
-        (since,) = overtaken.agg(utc_day(F.min("first.received_at"))).first()
+        (since,) = overtaken.agg(utc_day(F.min("first.received_at")).cast("string")).first()
         if not since:
             return tails
 
         ledger = self.seen.ledger
-        recent = ledger.read([day for day in ledger.days() if day >= str(since)]).where(F.col("batch") != label)
+        recent = ledger.read([day for day in ledger.days() if day >= since]).where(F.col("batch") != label)
         stored = tails.where(utc_day("received_at") < since).unionByName(recent).join(overtaken, "symbol")
         before = _last_few(stored.where(position < F.col("first")))
         among = stored.where(position.between(F.col("first"), F.col("last")))

@@ -133,6 +133,7 @@ def test_a_failed_write_fails_the_batch_which_is_then_taken_again(spark, odd_mar
 def test_the_copier_reports_what_it_skips(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "marketfeed")
     records = [feed_record(1, 1, 1.0, id=7), feed_record(2, 0, 2.0, id="7"), feed_record(3, 0, 3.0, ID=7)]
+    # Cut-off values that are made up for the test.
     records += [feed_record(offset, 0, 4.0) | {"record_value": b'{"id": 7'} for offset in (4, 5)]
     copied = run_job("copy_identified_records", spark, write_tables(tmp_path, trade_feed=records))
     assert rows_of(copied) == [("7", 0, 1, records[0]["record_value"].decode())]
