@@ -1,51 +1,61 @@
-"""As-of join: pair each row with the nearest row of another table, before or after it."""
+"""As-of matching: pair each row with the nearest candidate row before or after it.
+
+Rows and candidates are sorted into one series, along which the nearest candidate is carried. No
+pairs are formed, so the cost is that of one sort however dense the rows are.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketfeed.functions.columns import ColumnOrName, named
+from marketfeed.functions.columns import ColumnOrName, as_column, named
+from marketfeed.functions.times import micros_between
 from marketfeed.operators.series import Running, Series, Span
 
 
-def asof_join(
-    rows: DataFrame,
-    candidates: DataFrame,
-    keys: Sequence[str],
-    *,
-    at: ColumnOrName,
-    row_id: str,
-    candidate_order: tuple[str, str],
-    forward: bool = False,
-    within: int | None = None,
-) -> DataFrame:
-    """Add the struct `match`: the candidate of the same keys that is nearest to the time `at`.
-
-    `candidate_order` names the candidates' time and id. The match is the last candidate in that
-    order at or before `at`, or with `forward` the first at or after it. It is null if there is
-    none, or if it is more than `within` microseconds away. It holds all the candidate's columns
-    but the keys.
-
-    Both tables are merged into one series, along which the nearest candidate is carried. No pairs
-    are formed, so the cost is that of one sort however dense the rows are.
+@dataclass(frozen=True)
+class AsOf:
+    """How a row finds its `match`, a struct of the `order` and `details` of a candidate with the same keys.
+
+    `order` names the candidates' time and id. The match is the last candidate in that order at or
+    before the time asked for, or with `forward` the first at or after it. It is null if there is
+    none, or if it is more than `within` microseconds away.
     """
-    time, candidate_id = candidate_order
-    details = [name for name in candidates.columns if name not in (*keys, *candidate_order)]
 
-    def placed(when: ColumnOrName, identifier: str, is_row: bool) -> list[Column]:
+    keys: Sequence[str]
+    order: tuple[str, str]
+    details: Sequence[str]
+    forward: bool = False
+    within: int | None = None
+
+    def join(self, rows: DataFrame, candidates: DataFrame, at: ColumnOrName, row_id: str) -> DataFrame:
+        """Give `rows` their match in another table, as of the time `at`."""
+        offered = candidates.select(*self.keys, *self.order, *self.details, F.lit(False).alias("_asks"))
+        merged = rows.withColumn("_asks", F.lit(True)).unionByName(offered, allowMissingColumns=True)
+        return self._matched(merged, F.col("_asks"), at, rows.columns, F.xxhash64(row_id, self.order[1]))
+
+    def among(self, rows: DataFrame, asks: Column, at: ColumnOrName) -> DataFrame:
+        """The rows for which `asks` holds, with their match among the others. This spares a second scan."""
+        return self._matched(rows, asks, at, rows.columns, F.xxhash64(self.order[1]))
+
+    def _matched(self, merged: DataFrame, asks: Column, at: ColumnOrName, kept: list[str], spread: Column) -> DataFrame:
+        time = self.order[0]
         # At equal times candidates come first in the direction of travel. The hashed id only lets
-        # a crowded instant be divided; ties are decided by the struct's own order.
-        return named(_at=when, _turn=F.lit(is_row != forward), _spread=F.xxhash64(identifier))
-
-    offer = F.struct(time, candidate_id, *details).alias("_offer")
-    offered = candidates.select(*keys, *placed(time, candidate_id, False), offer)
-    merged = rows.select("*", *placed(at, row_id, True)).unionByName(offered, allowMissingColumns=True)
-    nearest = Running.min("_offer", Span.ONWARD) if forward else Running.max("_offer")
-    series = Series.of(merged, keys, ["_at", "_turn", "_spread"]).running(match=nearest)
-    matched = series.rows.where(F.col("_offer").isNull())
-
-    match = F.col("match")
-    if within is not None:
-        match = F.when(F.abs(F.unix_micros(match[time]) - F.unix_micros("_at")) <= within, match)
-    return matched.select(*rows.columns, match.alias("match"))
+        # a crowded instant be divided; ties are decided by the order of the offered structs.
+        place = {
+            "_at": F.when(asks, as_column(at)).otherwise(F.col(time)),
+            "_turn": asks != self.forward,
+            "_spread": spread,
+        }
+        own = {name: F.when(asks, F.col(name)) for name in kept if name not in self.keys}
+        offer = F.when(~asks, F.struct(*self.order, *self.details))
+        entries = merged.select(*self.keys, *named(**place, **own, _offer=offer))
+
+        nearest = Running.min("_offer", Span.ONWARD) if self.forward else Running.max("_offer")
+        matched = Series.of(entries, self.keys, list(place)).running(match=nearest).rows.where(F.isnull("_offer"))
+        match = F.col("match")
+        if self.within is not None:
+            match = F.when(F.abs(micros_between("_at", match[time])) <= self.within, match)
+        return matched.select(*kept, match.alias("match"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketfeed.functions.columns import named
 from marketfeed.functions.numbers import relative_change
 from marketfeed.functions.times import MINUTE, shift
-from marketfeed.operators.asof import asof_join
+from marketfeed.operators.asof import AsOf
 from marketfeed.operators.series import Running
 from marketfeed.operators.trailing import over_trailing
 from marketfeed.sources.trades import TRADE_ORDER, sound_trades
@@ -15,15 +15,9 @@ from marketfeed.sources.trades import TRADE_ORDER, sound_trades
 def clock_labels(trades: DataFrame, horizon: int = 5 * MINUTE) -> DataFrame:
     """Give each trade the first trade of its symbol that is at least `horizon` later, if there is one."""
     priced = trades.select("trade_id", "symbol", "trade_time", "price")
-    labelled = asof_join(
-        priced,
-        priced,
-        ["symbol"],
-        at=shift("trade_time", horizon),
-        row_id="trade_id",
-        candidate_order=TRADE_ORDER,
-        forward=True,
-    )
+    in_both_roles = priced.withColumn("asks", F.explode(F.lit([True, False])))
+    next_trade = AsOf(["symbol"], TRADE_ORDER, ["price"], forward=True)
+    labelled = next_trade.among(in_both_roles, F.col("asks"), at=shift("trade_time", horizon))
     label = named(
         label_time="match.trade_time", label_price="match.price", label_return=relative_change("match.price", "price")
     )

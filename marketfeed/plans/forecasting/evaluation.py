@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketfeed.functions.columns import named, with_parsed
 from marketfeed.functions.numbers import all_finite, relative_change
 from marketfeed.functions.times import MINUTE, event_time, shift, utc_day
-from marketfeed.operators.asof import asof_join
+from marketfeed.operators.asof import AsOf
 from marketfeed.plans.forecasting.model import error_metrics, rmse
 from marketfeed.plans.store.lookups import all_predictions
 from marketfeed.sources.trades import TRADE_ORDER, as_numbers, sound_trades
@@ -21,16 +21,10 @@ def _timed(forecasts: DataFrame) -> DataFrame:
 def with_outcomes(forecasts: DataFrame, trades: DataFrame, horizon: int = 5 * MINUTE) -> DataFrame:
     """The usable forecasts with `actual`, their symbol's last price within `horizon` after the scored trade."""
     priced = with_parsed(_timed(forecasts), **as_numbers(forecasts, *_PRICES)).where(all_finite(*_PRICES))
-    matched = asof_join(
-        priced.select("symbol", "predicted_at", "trade_time", *_PRICES),
-        trades.select("symbol", *TRADE_ORDER, "price"),
-        ["symbol"],
-        at=shift("trade_time", horizon),
-        row_id="predicted_at",
-        candidate_order=TRADE_ORDER,
-        # The scored trade's own instant is no outcome.
-        within=horizon - 1,
-    )
+    needed = priced.select("symbol", "predicted_at", "trade_time", *_PRICES)
+    # The scored trade's own instant is no outcome.
+    last_trade = AsOf(["symbol"], TRADE_ORDER, ["price"], within=horizon - 1)
+    matched = last_trade.join(needed, trades, at=shift("trade_time", horizon), row_id="predicted_at")
     return matched.withColumn("actual", F.col("match.price")).where(F.col("actual").isNotNull()).drop("match")
 
 

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import named, with_parsed
@@ -42,27 +42,32 @@ def outages(messages: DataFrame, longer_than: int = 2 * MINUTE) -> DataFrame:
         lambda in_order: {"gap_end": F.lead("start_time").over(in_order)}
     )
     gaps = following.rows.where(F.col("gap_end").isNotNull()).withColumnRenamed("end_time", "gap_start")
-    counted = _count_between(gaps.select("venue", "gap_start", "gap_end"), messages)
+    counted = _count_between(gaps.select("venue", "gap_start", "gap_end"), messages, longer_than)
     gap_seconds = micros_between("gap_start", "gap_end") / SECOND
     return counted.select("venue", "gap_start", "gap_end", gap_seconds.alias("gap_seconds"), "other_messages")
 
 
-def _count_between(gaps: DataFrame, messages: DataFrame) -> DataFrame:
+def _count_between(gaps: DataFrame, messages: DataFrame, least_gap: int) -> DataFrame:
     """Add `other_messages`: the running message count just before a gap's end, less that at its start."""
+
+    def position(time: str) -> Column:
+        return F.unix_micros(time) * 4
+
     # `turn` puts an end ahead of the messages of its own instant, and a start behind them.
-    edges = gaps.selectExpr("*", "stack(2, gap_end, -1, gap_start, 1) AS (at, turn)")
+    turns = gaps.selectExpr("*", "stack(2, gap_end, -1, gap_start, 1) AS (at, turn)")
+    edges = turns.withColumn("position", position("at") + F.col("turn"))
 
-    # Exact times matter only in the minutes that hold an edge. All others shrink to one row before the shuffle.
-    edge_minutes = edges.select(interval_start("at", MINUTE).alias("edge_minute")).distinct()
-    minute = interval_start("received_at", MINUTE)
-    at = F.when(F.col("edge_minute").isNull(), minute).otherwise(F.col("received_at"))
-    arrivals = messages.join(edge_minutes, minute == F.col("edge_minute"), "left").groupBy(at.alias("at")).count()
+    # An interval of one least gap holds at most two edges per venue. All its messages between the
+    # same two edges get one position, so they shrink to one row before the shuffle.
+    marked = edges.groupBy(interval_start("at", least_gap).alias("start")).agg(F.collect_set("position").alias("edges"))
+    placed = messages.withColumn("start", interval_start("received_at", least_gap)).join(marked, "start", "left")
+    last_edge = F.array_max(F.filter("edges", lambda edge: edge < position("received_at")))
+    arrivals = placed.groupBy(F.coalesce(last_edge + 1, position("start")).alias("position")).count()
 
-    merged = edges.unionByName(arrivals.withColumn("turn", F.lit(0)), allowMissingColumns=True)
-    timeline = merged.withColumn("position", F.unix_micros("at") * 3 + F.col("turn"))
+    timeline = edges.unionByName(arrivals, allowMissingColumns=True)
     counted = Series.of(materialize(timeline, "arrivals"), [], ["position"]).running(so_far=Running.sum("count")).rows
     between = F.sum(-F.col("turn") * F.coalesce("so_far", F.lit(0)))
-    return counted.where(F.col("turn") != 0).groupBy(gaps.columns).agg(between.alias("other_messages"))
+    return counted.where(F.isnotnull("turn")).groupBy(gaps.columns).agg(between.alias("other_messages"))
 
 
 def partition_loads(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from marketfeed.functions.columns import named
 from marketfeed.functions.markets import is_liquidation, is_spot, normalized_side, venue_flag
 from marketfeed.functions.numbers import basis_points, relative_change
 from marketfeed.functions.times import HOUR, MINUTE, SECOND, interval_start, shift, utc_day
-from marketfeed.operators.asof import asof_join
+from marketfeed.operators.asof import AsOf
 from marketfeed.operators.clock import activity_runs, over_clock
 from marketfeed.operators.keyed import top_per_key
 from marketfeed.sources.trades import TRADE_ORDER, listed_liquidations, listed_trades, sound_trades
@@ -62,22 +62,17 @@ def cascades(liquidations: DataFrame, gap: int = 30 * SECOND, least_count: int =
 
 def price_impacts(trades: DataFrame, horizon: int = MINUTE) -> DataFrame:
     """For each liquidation among listed trades, its asset's last spot price in the `horizon` before and after."""
-    liquidations = trades.where(is_liquidation()).select("trade_id", "asset", "trade_time", "turnover")
-    # Both prices are looked up in one pass: the latest at the liquidation, and the latest a horizon later.
-    quoted = asof_join(
-        liquidations.withColumn("ahead", F.explode(F.lit([0, horizon]))),
-        trades.where(is_spot()).select("asset", *TRADE_ORDER, "price"),
-        ["asset"],
-        at=shift("trade_time", F.col("ahead")),
-        row_id="trade_id",
-        candidate_order=TRADE_ORDER,
-        within=horizon,
-    )
+    liquidation = ["trade_id", "asset", "trade_time", "turnover"]
+    # A liquidation asks twice: for the latest price at its own time, and for the latest a horizon later.
+    ahead = F.when(is_liquidation(), F.lit([0, horizon])).when(is_spot(), F.lit([None]))
+    entries = trades.select(*liquidation, "price", F.explode(ahead).alias("ahead"))
+    latest_trade = AsOf(["asset"], TRADE_ORDER, ["price"], within=horizon)
+    quoted = latest_trade.among(entries, asks=F.isnotnull("ahead"), at=shift("trade_time", F.col("ahead")))
     prices = named(
         price_before=F.max(F.when(F.col("ahead") == 0, F.col("match.price"))),
         price_after=F.max(F.when(F.col("match.trade_time") > F.col("trade_time"), F.col("match.price"))),
     )
-    impacts = quoted.groupBy(liquidations.columns).agg(*prices)
+    impacts = quoted.groupBy(liquidation).agg(*prices)
     return impacts.withColumn("impact_bps", basis_points("price_after", "price_before"))
 
 

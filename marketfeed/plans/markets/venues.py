@@ -7,7 +7,7 @@ from marketfeed.functions.columns import named, record
 from marketfeed.functions.markets import EXCHANGES, SPOT_EXCHANGES
 from marketfeed.functions.numbers import basis_points, log_return
 from marketfeed.functions.times import MINUTE, SECOND, interval_start, micros_between, shift, utc_day
-from marketfeed.operators.asof import asof_join
+from marketfeed.operators.asof import AsOf
 from marketfeed.operators.clock import over_clock
 from marketfeed.operators.correlation import correlation
 from marketfeed.plans.markets.prices import closes, closing_price
@@ -46,23 +46,16 @@ def minute_spreads(trades: DataFrame) -> DataFrame:
 
 def price_gaps(trades: DataFrame, within: int = 5 * SECOND, least_bps: float = 10.0) -> DataFrame:
     """The spot trades that lie `least_bps` or more from the other spot venue's latest price."""
-    one, another = SPOT_EXCHANGES
-    other_exchange = F.when(F.col("exchange") == one, another).otherwise(one)
     needed = trades.select("trade_id", "symbol", "exchange", "trade_time", "price")
-    paired = asof_join(
-        needed.withColumn("other_exchange", other_exchange),
-        needed.withColumnRenamed("exchange", "other_exchange"),
-        ["symbol", "other_exchange"],
-        at="trade_time",
-        row_id="trade_id",
-        candidate_order=TRADE_ORDER,
-        within=within,
-    )
+    # A trade enters the series of both venues: as a candidate in its own, and to ask in the other.
+    on_both = needed.withColumn("venue", F.explode(F.lit(list(SPOT_EXCHANGES))))
+    latest_trade = AsOf(["symbol", "venue"], TRADE_ORDER, ["price"], within=within)
+    paired = latest_trade.among(on_both, asks=F.col("venue") != F.col("exchange"), at="trade_time")
     comparison = named(
         other_trade_id="match.trade_id",
         other_price="match.price",
         gap_bps=basis_points("price", "match.price"),
-        buy_exchange=F.expr("if(price < match.price, exchange, other_exchange)"),
+        buy_exchange=F.expr("if(price < match.price, exchange, venue)"),
     )
     return paired.select(*needed.columns, *comparison).where(F.abs("gap_bps") >= least_bps)
 

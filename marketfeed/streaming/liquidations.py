@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketfeed.functions.columns import named
 from marketfeed.functions.markets import LIQUIDATION_EXCHANGES, is_liquidation, venue_flag
 from marketfeed.functions.times import MINUTE, SECOND, interval_start, micros_between, shift
-from marketfeed.operators.asof import asof_join
+from marketfeed.operators.asof import AsOf
 from marketfeed.schemas import column_names
 from marketfeed.sources.ledger import Ledger
 from marketfeed.sources.tables import read_table, stream_table
@@ -47,23 +47,15 @@ def heavy_windows(minutes: DataFrame) -> DataFrame:
     return heavy.withColumn("window_start", F.col("window.start")).select(column_names(_ALERTS))
 
 
-def with_echoes(liquidations: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Give each liquidation the next candidate of its asset on another venue, within `ECHO_WITHIN`."""
-    offers = candidates.select("asset", *EVENT_ORDER, F.col("exchange").alias("echo_exchange"))
-    other_venues = F.array_remove(F.lit(list(LIQUIDATION_EXCHANGES)), F.col("echo_exchange"))
-    matched = asof_join(
-        liquidations.select(column_names(_LIQUIDATION)),
-        offers.withColumn("exchange", F.explode(other_venues)),
-        ["asset", "exchange"],
-        at=shift("trade_time", 1),
-        row_id="event_id",
-        candidate_order=EVENT_ORDER,
-        forward=True,
-        within=ECHO_WITHIN - 1,
-    )
+def with_echoes(liquidations: DataFrame) -> DataFrame:
+    """Give each liquidation the next one of its asset on another venue, within `ECHO_WITHIN`."""
+    # A liquidation enters the series of all venues: to ask in its own, and as a candidate in the others.
+    on_all = liquidations.withColumn("venue", F.explode(F.lit(list(LIQUIDATION_EXCHANGES))))
+    next_one = AsOf(["asset", "venue"], EVENT_ORDER, ["exchange"], forward=True, within=ECHO_WITHIN - 1)
+    matched = next_one.among(on_all, asks=F.col("venue") == F.col("exchange"), at=shift("trade_time", 1))
     echo = named(
         echo_event_id="match.event_id",
-        echo_exchange="match.echo_exchange",
+        echo_exchange="match.exchange",
         delay_micros=micros_between("trade_time", "match.trade_time"),
     )
     return matched.select(*column_names(_LIQUIDATION), *echo)
@@ -116,8 +108,8 @@ class LiquidationEchoes(_LiquidationJob):
 
     def write(self, batch: DataFrame, label: str) -> None:
         with revising(self.events, batch, ["asset"], ECHO_WITHIN) as revision:
-            nearby = revision.context(reach=1)
-            self.echoes.upsert(with_echoes(revision.leading_up(nearby, "trade_time", reach=1), nearby), label)
+            echoes = with_echoes(revision.context(reach=1))
+            self.echoes.upsert(revision.leading_up(echoes, "trade_time", reach=1), label)
 
     def read(self) -> DataFrame:
         return self.echoes.read()

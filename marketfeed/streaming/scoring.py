@@ -12,9 +12,9 @@ from marketfeed.plans.forecasting.features import FEATURES, SCORING_INTERVAL, li
 from marketfeed.plans.forecasting.model import DEFAULT_SETTINGS, ModelRegistry, ModelSettings, PublishedModel, forecasts
 from marketfeed.plans.forecasting.training import train_and_publish
 from marketfeed.plans.ingestion.records import decode_records
-from marketfeed.plans.store.layout import PredictionsTable, TradesTable
+from marketfeed.plans.store.layout import LIVE_FORECASTS, PredictionsTable, TradesTable
 from marketfeed.sources.ledger import Ledger
-from marketfeed.sources.scratch import new_folder
+from marketfeed.sources.scratch import cached, new_folder
 from marketfeed.sources.tables import read_table, stream_table
 from marketfeed.sources.trades import AMOUNTS, as_numbers
 from marketfeed.streaming.job import StreamJob
@@ -38,31 +38,30 @@ class PriceScoring(StreamJob):
 
     name = "price-scoring"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        registry: ModelRegistry,
-        first_model: PublishedModel | None = None,
-        folder: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, registry: ModelRegistry, folder: str | None = None):
         super().__init__(spark, folder)
         self.registry = registry
-        self.first_model = self._loaded = first_model
+        self._first: PublishedModel | None = None
+        self._loaded: PublishedModel | None = None
         place = ["feed_partition", "feed_offset"]
         self.records = Ledger(spark, f"{self.folder}/records", _SEEN_RECORDS, place, "produced_at")
         self.predictions = PredictionsTable(spark, f"{self.folder}/predictions")
         self.predictions.create()
 
+    def start_with(self, model: PublishedModel | None) -> None:
+        """Take a model that is at hand as the first one, without loading it."""
+        self._first = self._loaded = model
+
     def current_model(self) -> PublishedModel | None:
         """The newest model, loaded once per version; the first one for as long as the newest can't be loaded."""
         try:
             latest = self.registry.latest()
             if latest and not (self._loaded and self._loaded.version == latest.number):
                 self._loaded = self.registry.load()
-                self.first_model = self.first_model or self._loaded
+                self._first = self._first or self._loaded
         except (PySparkException, Py4JJavaError, LookupError, ValueError) as error:
             log.warning("%s: the newest model can't be loaded, so the first one is used: %s", self.name, error)
-            return self.first_model
+            return self._first
         return self._loaded
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -71,26 +70,29 @@ class PriceScoring(StreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         current = self.current_model()
         with revising(self.records, batch, ["symbol"], SCORING_INTERVAL) as revision:
-            if current:
-                self.predictions.upsert(_scored(live_features(revision.context()), current), label)
-                log.info("%s: batch %s was scored with model %d", self.name, label, current.version)
-            else:
+            if not current:
                 log.warning("%s: batch %s was not scored, as there is no model yet", self.name, label)
+                return
+            with cached(_scored(live_features(revision.context()), current)) as scored:
+                changes, made = scored.agg(F.count("*"), F.count("predicted_price")).first()
+                if changes:
+                    self.predictions.upsert(scored, label)
+        log.info("%s: batch %s gave %d forecasts by model %d", self.name, label, made, current.version)
 
     def read(self) -> DataFrame:
-        return self.predictions.read().where(F.col("predicted_price").isNotNull())
+        return self.predictions.read()
 
 
 def _scored(features: DataFrame, current: PublishedModel) -> DataFrame:
     """A late record can spoil the features of those after it. Their null forecasts withdraw the earlier ones."""
-    return forecasts(current.model, features.fillna(0.0, list(FEATURES))).withColumns(
-        {
-            "predicted_price": F.when(F.col("is_scorable"), F.col("predicted_price")),
-            "predicted_in_minutes": F.lit(NOMINAL_MINUTES),
-            "predicted_at": F.current_timestamp(),
-            "model_version": F.lit(current.version),
-        }
-    )
+    details = {
+        "predicted_price": F.when(F.col("is_scorable"), F.col("predicted_price")),
+        "predicted_in_minutes": F.lit(NOMINAL_MINUTES),
+        "predicted_at": F.current_timestamp(),
+        "model_version": F.lit(current.version),
+    }
+    predicted = forecasts(current.model, features.fillna(0.0, list(FEATURES)))
+    return predicted.withColumns(details).select(schemas.column_names(LIVE_FORECASTS))
 
 
 class Retraining(StreamJob):
@@ -138,7 +140,6 @@ def stream_score_prices(
 ) -> DataFrame:
     """Train a first model, score the live feed with it, and return the predictions table."""
     folder = output_dir or new_folder(spark, "forecasting")
-    registry = ModelRegistry(spark, f"{folder}/models")
-    first_model = train_and_publish(read_table(spark, data_dir, "market_trades"), registry, settings)
-    scoring = PriceScoring(spark, registry, first_model, f"{folder}/scoring")
+    scoring = PriceScoring(spark, ModelRegistry(spark, f"{folder}/models"), f"{folder}/scoring")
+    scoring.start_with(train_and_publish(read_table(spark, data_dir, "market_trades"), scoring.registry, settings))
     return scoring.catch_up(stream_table(spark, data_dir, "trade_feed")).drop("model_version")

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketfeed.functions.times import DAY, HOUR, SECOND
-from marketfeed.operators.asof import asof_join
+from marketfeed.operators.asof import AsOf
 from marketfeed.operators.clipping import sigma_clip
 from marketfeed.operators.clock import activity_runs, over_clock
 from marketfeed.operators.components import connected_components
@@ -83,9 +83,11 @@ def test_asof_join_finds_the_nearest_candidate(spark, small_blocks, forward, wit
         return (min if forward else max)(eligible, default=(None, None))[1]
 
     tables = [spark.createDataFrame(each, TICK) for each in (rows, candidates)]
-    options = {"candidate_order": ORDER, "forward": forward, "within": within and within * SECOND}
-    joined = asof_join(*tables, ["key"], at="time", row_id="id", **options)
-    assert_same(joined.select("id", F.col("match.id").alias("other")), [(row[2], nearest(*row[:2])) for row in rows])
+    as_of = AsOf(["key"], ORDER, [], forward, within and within * SECOND)
+    as_one_table = tables[0].withColumn("asks", F.lit(True)).union(tables[1].withColumn("asks", F.lit(False)))
+    expected = [(row[2], nearest(*row[:2])) for row in rows]
+    for matched in (as_of.join(*tables, at="time", row_id="id"), as_of.among(as_one_table, F.col("asks"), at="time")):
+        assert_same(matched.select("id", F.col("match.id").alias("other")), expected)
 
 
 def test_trailing_frames_include_both_ends(spark, small_blocks):
