@@ -1,7 +1,7 @@
 """A generative model of voters that are neither accurate nor independent.
 
-Given the hidden label, the voters form a tree in which each depends on one other (Chow and Liu, 1968).
-Expectation-maximisation learns the tree and its probabilities together, so voters that fire together
+Given the hidden label, the voters form trees in which each depends on one other (Chow and Liu, 1968).
+Expectation-maximisation learns the trees and their probabilities together, so voters that fire together
 for the same reason are not counted twice.
 """
 
@@ -9,16 +9,21 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from marketfeed.llm.logistic import logit, sigmoid
+
 # Before any data, a voter counts as firing on these shares of the label it votes for and of the other, in so many rows.
 PRIOR_HIT_RATE, PRIOR_FALSE_RATE, PRIOR_ROWS = 0.3, 0.005, 2.0
 PRIOR_POSITIVE_SHARE = 0.1
+# The correlation from which two voters are linked, in the first and in the last iteration. Links that are
+# allowed too early would explain away the very agreement that shows the label.
+LINKING_CORRELATIONS = (0.95, 0.2)
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """`firing[label, voter, fired]` is the chance that a voter fires, given whether its parent did.
 
-    The root is its own parent, and ignores it. `accuracies` is how often each voter is right when it
+    A root is its own parent, and ignores it. `accuracies` is how often each voter is right when it
     fires, and `correlations` is what remains between voters once the label is known.
     """
 
@@ -32,26 +37,30 @@ class LabelModel:
         """For each row of 0s and 1s, one per voter, the chance that its label is 1."""
         chances = self.firing[:, np.arange(len(self.parents)), fired[:, self.parents].astype(int)]
         negative, positive = np.log(np.where(fired, chances, 1 - chances)).sum(axis=2)
-        log_odds = positive - negative + np.log(self.positive_share / (1 - self.positive_share))
-        return (1 + np.tanh(log_odds / 2)) / 2
+        return sigmoid(positive - negative + logit(self.positive_share))
 
 
 def fit_label_model(
-    fired: np.ndarray, labels: np.ndarray, counts: np.ndarray, votes_for: np.ndarray, first_guess: np.ndarray, iterations: int = 30
+    fired: np.ndarray,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    votes_for: np.ndarray,
+    first_guess: np.ndarray,
+    iterations: int = 200,
 ) -> LabelModel:
     """Row i of `fired` occurred `counts[i]` times with the label `labels[i]`, which is NaN if unknown.
 
-    `votes_for` has the label that each voter stands for, and `first_guess` a belief to start from for each row.
+    `votes_for` has the label that each voter stands for, and `first_guess` a label to start from for each row.
     """
-    beliefs = first_guess
-    for _ in range(iterations):
+    beliefs = np.where(first_guess, 0.7, 0.05)
+    for least_correlation in np.linspace(*LINKING_CORRELATIONS, iterations):
         beliefs = np.where(np.isnan(labels), beliefs, labels)
-        model = _most_likely(fired.astype(int), np.stack([1 - beliefs, beliefs]) * counts, votes_for)
+        model = _most_likely(fired.astype(int), np.stack([1 - beliefs, beliefs]) * counts, votes_for, least_correlation)
         beliefs = model.posterior(fired)
     return model
 
 
-def _most_likely(fired: np.ndarray, weights: np.ndarray, votes_for: np.ndarray) -> LabelModel:
+def _most_likely(fired: np.ndarray, weights: np.ndarray, votes_for: np.ndarray, least_correlation: float) -> LabelModel:
     """The model for rows that have each label with the given weights."""
     voters, states = np.arange(fired.shape[1]), np.eye(2)[fired]
     prior = np.where(votes_for == np.arange(2)[:, None], PRIOR_HIT_RATE, PRIOR_FALSE_RATE)
@@ -62,14 +71,15 @@ def _most_likely(fired: np.ndarray, weights: np.ndarray, votes_for: np.ndarray)
     alone, rows = together[:, :, :, 0].sum(axis=3), weights.sum(axis=1) + PRIOR_ROWS
     independent = np.einsum("yis,yjt,y->yisjt", alone, alone, 1 / rows)
 
-    parents = _spanning_tree((together * np.log(together / independent)).sum(axis=(0, 2, 4)))
-    with_parent = together.transpose(0, 1, 3, 2, 4)[:, voters, parents]
-    firing = with_parent[:, :, 1] / with_parent.sum(axis=2)
-    firing[:, 0] = (alone[:, 0, 1] / rows)[:, None]
-
     variances = (alone.prod(axis=2) / rows[:, None]).sum(axis=0)
     correlations = (together - independent)[:, :, 1, :, 1].sum(axis=0) / np.sqrt(np.outer(variances, variances))
     np.fill_diagonal(correlations, 1)
+
+    parents = _spanning_tree(correlations)
+    parents = np.where(correlations[voters, parents] >= least_correlation, parents, voters)
+    with_parent = together.transpose(0, 1, 3, 2, 4)[:, voters, parents]
+    firing = with_parent[:, :, 1] / with_parent.sum(axis=2)
+    firing[:, parents == voters] = (alone[:, parents == voters, 1] / rows[:, None])[:, :, None]
     accuracies = alone[votes_for, voters, 1] / alone[:, :, 1].sum(axis=0)
     positive_share = (weights[1].sum() + PRIOR_POSITIVE_SHARE * PRIOR_ROWS) / (weights.sum() + PRIOR_ROWS)
     return LabelModel(positive_share, parents, firing, accuracies, correlations)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import once, record
 from marketfeed.llm.frames import whole_text
+from marketfeed.llm.logistic import SparseRows, fit_logistic, logit, sigmoid
 from marketfeed.llm.pii_labelers import CONTEXT_CHARACTERS, FINDERS, KINDS, LABELERS, Finder
 
 # A span on which all labelers abstain is personal data this often.
@@ -53,8 +54,8 @@ def fit_span_model(documents: DataFrame) -> SpanModel:
     verdicts, counts = (np.array([row[column] for row in patterns], float) for column in (2, 3))
 
     reliabilities, beliefs = estimate_reliabilities(features[:, : len(LABELERS)], verdicts, counts)
-    start = np.concatenate([_logit(reliabilities), np.zeros(len(_TRAITS)), np.full(len(KINDS), _logit(PRIOR))])
-    weights = _fit_logistic(np.hstack([features, kinds]), beliefs, counts, start).tolist()
+    start = np.concatenate([logit(reliabilities), np.zeros(len(_TRAITS)), np.full(len(KINDS), logit(PRIOR))])
+    weights = fit_logistic(SparseRows.of(np.hstack([features, kinds])), beliefs, counts, start, RIDGE).tolist()
     names = [labeler.__name__ for labeler in LABELERS]
     biases = dict(zip(KINDS, weights[-len(KINDS) :]))
     return SpanModel(dict(zip(names, reliabilities.tolist())), weights[: -len(KINDS)], biases)
@@ -93,36 +94,18 @@ def estimate_reliabilities(votes: np.ndarray, verdicts: np.ndarray, counts: np.n
     """How often each labeler's vote is right, and how likely each row of votes is personal data.
 
     Row i occurred `counts[i]` times. Its truth is `verdicts[i]`, or unknown where that is NaN.
+    A lone vote on an unknown span says nothing about its labeler, and so isn't counted.
     """
+    counts = counts * (~np.isnan(verdicts) | (np.count_nonzero(votes, axis=1) > 1))
     reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
     for _ in range(_ITERATIONS):
-        beliefs = np.where(np.isnan(verdicts), _sigmoid(_logit(PRIOR) + votes @ _logit(reliabilities)), verdicts)
+        beliefs = np.where(np.isnan(verdicts), sigmoid(logit(PRIOR) + votes @ logit(reliabilities)), verdicts)
         right = (counts * beliefs) @ (votes > 0) + (counts * (1 - beliefs)) @ (votes < 0)
         estimates = (right + PRIOR_RELIABILITY * PRIOR_VOTES) / (counts @ (votes != 0) + PRIOR_VOTES)
         reliabilities = np.clip(estimates, *RELIABILITY_RANGE)
     return reliabilities, beliefs
 
 
-def _fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression on soft targets, by Newton steps that are cut to unit length."""
-    weights = start
-    for _ in range(_ITERATIONS):
-        chances = _sigmoid(features @ weights)
-        slope = features.T @ (counts * (chances - targets)) + RIDGE * (weights - start)
-        curvature = (features.T * (counts * chances * (1 - chances))) @ features + RIDGE * np.eye(len(start))
-        step = np.linalg.solve(curvature, slope)
-        weights = weights - step / max(1, np.linalg.norm(step))
-    return weights
-
-
-def _logit(chance: np.ndarray | float) -> np.ndarray:
-    return np.log(chance / (1 - chance))
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
-
-
 # What the classifier sees of a span besides the votes.
 _TRAITS = (
     lambda span: F.length(span.value) >= 24,

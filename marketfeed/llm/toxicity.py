@@ -12,16 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from marketfeed.llm.batches import Batches, per_worker, text_chunks
 from marketfeed.llm.frames import stored, texts_by_id
 from marketfeed.llm.label_model import LabelModel, fit_label_model
+from marketfeed.llm.logistic import SparseRows, fit_logistic, logit, sigmoid
 from marketfeed.llm.toxicity_voters import (
     CALM_PATTERNS,
     HEATED_PATTERNS,
@@ -33,15 +30,16 @@ from marketfeed.llm.toxicity_voters import (
     sorted_distinct,
 )
 from marketfeed.llm.words import string_hashes
-from marketfeed.sources.scratch import cached, scratch_scope
+from marketfeed.sources.scratch import scratch_scope
 
-HASHED_FEATURES = 1 << 16
+HASHED_FEATURES = 1 << 18
 BEGINNING_LENGTH = 5
 # The classifier's penalty on squared weights, in documents.
 RIDGE = 0.5
 
-_FEATURES = len(VOTERS) + HASHED_FEATURES
-_EXAMPLES_PER_TASK = 2000
+# The features are a constant, the voters, and then the hashed ones.
+_FIRST_HASHED = 1 + len(VOTERS)
+_FEATURES = _FIRST_HASHED + HASHED_FEATURES
 
 
 @dataclass(frozen=True)
@@ -51,17 +49,21 @@ class ToxicityModel:
     lexicons: dict[str, list[str]]
     label_model: LabelModel
     weights: np.ndarray
-    intercept: float
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_examples: int = 20_000
+    documents: DataFrame,
+    labels: DataFrame,
+    max_labelled: int = 20_000,
+    max_examples: int = 10_000,
+    max_entries: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn from all `documents`, and from `labels`, which has `toxic` as 0 or 1 for some `doc_id`s.
 
     Lexicons are learned from, and the label model is anchored by, a sample of at most `max_labelled`
-    labelled documents. The classifier is fitted on a sample of at most `max_examples` documents.
-    Both samples go by a hash of the id. The voters' statistics cover every row.
+    labelled documents. The classifier is fitted on a sample of at most `max_examples` documents
+    with `max_entries` features in all. Both samples go by a hash of the id. The voters' statistics
+    cover every row.
 
     Null labels and labels without a document are ignored, and of an id's conflicting labels 1 wins.
     Without labels, the fixed voters teach alone. Without documents, every score is the prior.
@@ -70,11 +72,11 @@ def fit_toxicity(
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     with scratch_scope():
         anchors = stored(_sample(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), max_labelled), "anchors")
-        lexicons = learn_lexicons(_with_texts(anchors, texts))
+        lexicons = learn_lexicons(stored(_with_texts(anchors, texts), "labelled"))
         label_model = _fit_voters(texts.join(F.broadcast(anchors), "doc_id", "left"), lexicons)
         chosen = _sample(texts.select("doc_id").distinct(), max_examples).join(F.broadcast(anchors), "doc_id", "left")
         examples = _with_texts(stored(chosen, "example-ids"), texts)
-        return ToxicityModel(lexicons, label_model, *_fit_classifier(examples, lexicons, label_model))
+        return ToxicityModel(lexicons, label_model, _fit_classifier(examples, lexicons, label_model, max_entries))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -86,9 +88,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            _, owners, features, values = _features(chunk["text"], shipped().lexicons)
-            log_odds = np.bincount(owners, shipped().weights[features] * values, len(chunk)) + shipped().intercept
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": np.exp(-np.logaddexp(0, -log_odds))})
+            _, features = _features(chunk["text"], shipped().lexicons)
+            scores = sigmoid(_as_matrix(features).times(shipped().weights))
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
 
     return texts_by_id(documents).mapInArrow(score, "doc_id long, score double")
 
@@ -98,10 +100,8 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _with_texts(sample: DataFrame, texts: DataFrame) -> DataFrame:
-    """A stored sample with one text for each id, in partitions that don't depend on the cluster."""
-    found = texts.join(F.broadcast(sample), "doc_id").groupBy(*sample.columns).agg(F.max("text").alias("text"))
-    partitions = 1 + sample.count() // _EXAMPLES_PER_TASK
-    return stored(found.repartition(partitions, "doc_id").sortWithinPartitions("doc_id"), "sampled-texts")
+    """A bounded sample with one text for each id."""
+    return texts.join(F.broadcast(sample), "doc_id").groupBy(*sample.columns).agg(F.max("text").alias("text"))
 
 
 def _fit_voters(texts: DataFrame, lexicons: dict[str, list[str]]) -> LabelModel:
@@ -121,53 +121,44 @@ def _fit_voters(texts: DataFrame, lexicons: dict[str, list[str]]) -> LabelModel:
     return fit_label_model(fired, labels, counts, votes_toxic.astype(int), fired[:, shows_abuse].any(axis=1))
 
 
-def _features(texts: pa.Array, lexicons: dict[str, list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The votes, and the sorted entries (text, feature, value) of a sparse matrix.
-
-    A voter that fires has the value 1, and a text's hashed features together have length 1.
-    """
+def _features(texts: pa.Array, lexicons: dict[str, list[str]]) -> tuple[np.ndarray, pa.Array]:
+    """The votes, and for each text the list of the features that it has."""
     words = plain_words(texts)
     fired, (owners, codes) = cast_votes(texts, words, lexicons), distinct_uses(words)
-    voting_texts, voters = np.nonzero(fired)
+    voting_texts, voters = np.nonzero(np.insert(fired, 0, True, axis=1))
     entries = [voting_texts << 32 | voters]
     for terms in (words.vocabulary, pc.utf8_slice_codeunits(words.vocabulary, 0, BEGINNING_LENGTH)):
-        slots = len(VOTERS) + (string_hashes(terms) % HASHED_FEATURES).astype(np.int64)
+        slots = _FIRST_HASHED + (string_hashes(terms) % HASHED_FEATURES).astype(np.int64)
         entries.append(owners << 32 | slots[codes])
-    owners, features = np.divmod(sorted_distinct(np.concatenate(entries)), 1 << 32)
-    return fired, owners, features, np.where(features < len(VOTERS), 1, np.bincount(owners)[owners] ** -0.5)
+    ordered = sorted_distinct(np.concatenate(entries))
+    offsets = np.searchsorted(ordered, np.arange(len(texts) + 1) << 32)
+    return fired, pa.ListArray.from_arrays(offsets, ordered.astype(np.int32))
+
+
+def _as_matrix(features: pa.Array) -> SparseRows:
+    """The constant and the voters have the value 1, and a text's hashed features together have about length 1."""
+    rows, columns = pc.list_parent_indices(features).to_numpy(), pc.list_flatten(features).to_numpy()
+    values = np.where(columns < _FIRST_HASHED, 1, (np.bincount(rows) ** -0.5)[rows])
+    return SparseRows(rows, columns, values, (len(features), _FEATURES))
 
 
 def _fit_classifier(
-    examples: DataFrame, lexicons: dict[str, list[str]], label_model: LabelModel
-) -> tuple[np.ndarray, float]:
-    """Weights and intercept. Each example counts for both labels, in proportion to its posterior."""
-    size = examples.count()
-    if not size:
-        return np.zeros(_FEATURES), float(np.log(label_model.positive_share / (1 - label_model.positive_share)))
+    examples: DataFrame, lexicons: dict[str, list[str]], label_model: LabelModel, max_entries: int
+) -> np.ndarray:
+    """The weights that best give each example's label, or else its posterior."""
 
     def featurise(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            fired, owners, features, values = _features(chunk["text"], lexicons)
+            fired, features = _features(chunk["text"], lexicons)
             belief = pc.coalesce(chunk["toxic"].cast(pa.float64()), pa.array(label_model.posterior(fired)))
-            yield pa.record_batch({"belief": belief, "features": _sparse_vectors(len(chunk), owners, features, values)})
-
-    featured = examples.mapInArrow(featurise, StructType().add("belief", "double").add("features", VectorUDT()))
-    belief = F.greatest(F.lit(1e-4), F.least("belief", F.lit(1 - 1e-4)))
-    both = featured.select("features", F.posexplode(F.array(1 - belief, belief)).alias("label", "weight"))
-    with cached(both) as training:
-        regression = LogisticRegression(weightCol="weight", regParam=RIDGE / size, standardization=False, maxIter=60)
-        fitted = regression.fit(training)
-    return fitted.coefficients.toArray(), fitted.intercept
-
-
-def _sparse_vectors(count: int, owners: np.ndarray, features: np.ndarray, values: np.ndarray) -> pa.Array:
-    """Matrix rows in the layout of Spark's sparse vectors."""
-    offsets = np.searchsorted(owners, np.arange(count + 1))
-    fields = [
-        np.zeros(count, np.int8),
-        np.full(count, _FEATURES, np.int32),
-        pa.ListArray.from_arrays(offsets, features.astype(np.int32)),
-        pa.ListArray.from_arrays(offsets, values),
-    ]
-    layout = to_arrow_type(VectorUDT())
-    return pa.StructArray.from_arrays(fields, layout.names).cast(layout)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "belief": belief, "features": features})
+
+    featured = stored(examples.mapInArrow(featurise, "doc_id long, belief double, features array<int>"), "examples")
+    draws = sorted(featured.select(F.xxhash64("doc_id"), F.size("features")).collect())
+    if (fitting := np.searchsorted(np.cumsum([size for _, size in draws]), max_entries, side="right")) < len(draws):
+        featured = featured.where(F.xxhash64("doc_id") < draws[fitting][0])
+    sample = featured.toArrow().sort_by("doc_id")
+    start = np.zeros(_FEATURES)
+    start[0] = logit(label_model.positive_share)
+    matrix = _as_matrix(sample["features"].combine_chunks())
+    return fit_logistic(matrix, sample["belief"].to_numpy(), np.ones(len(sample)), start, RIDGE)

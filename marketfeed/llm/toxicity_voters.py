@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketfeed.llm.batches import Batches, binary_array, flat_bytes, text_chunks
@@ -39,7 +39,7 @@ CALM_PATTERNS = {
 }
 # The lexicons that are learned from labelled texts, by the least share of toxic ones among those with a stem.
 LEARNED_LEXICONS = {"sure_stems": 0.9, "likely_stems": 0.0}
-# Texts with two different words of any lexicon, and texts in which such words are at least this dense.
+# Texts with two different words of any lexicon, and texts in which those beyond the first are this dense.
 SUMMARIES, DENSE_SHARE = ("several_hits", "dense_hits"), 1 / 250
 
 VOTERS = (*ABUSIVE_LEXICONS, *LEARNED_LEXICONS, *SUMMARIES, *ABUSIVE_PATTERNS, *HEATED_PATTERNS, *CALM_PATTERNS)
@@ -84,7 +84,7 @@ def cast_votes(texts: pa.Array, words: Words, learned: dict[str, list[str]]) ->
 
     votes = [per_text(owners[_matching(words.vocabulary.take(codes), stems)]) > 0 for stems in lexicons]
     different = per_text(sorted_distinct(owners << 32 | codes) >> 32)
-    votes += [different > 1, different > DENSE_SHARE * words.counts]
+    votes += [different > 1, different > 1 + DENSE_SHARE * words.counts]
     for pattern in {**ABUSIVE_PATTERNS, **HEATED_PATTERNS, **CALM_PATTERNS}.values():
         votes.append(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False))
     return np.stack(votes, axis=1)
@@ -103,9 +103,9 @@ def learn_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
     def count_hits(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             hits = np.zeros((len(chunk), len(stems)), np.uint8)
-            for found, owners, codes, forms in _stem_uses(chunk["text"]):
+            for found, owners, codes, forms in _stem_uses(plain_words(chunk["text"])):
                 places = pc.index_in(found, stems).fill_null(-1).to_numpy()[codes]
-                hits[owners[places >= 0], places[places >= 0]] = np.minimum(forms[places >= 0], _HITS_WANTED)
+                hits[owners[places >= 0], places[places >= 0]] = np.minimum(forms[places >= 0], 255)
             yield pa.record_batch({"hits": binary_array(hits.ravel(), np.arange(len(chunk) + 1) * len(stems))})
 
     lexicons: dict[str, list[str]] = {name: [] for name in LEARNED_LEXICONS}
@@ -121,8 +121,11 @@ def learn_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
         if gains[best := gains.argmax()] == 0:
             break
         name = next(name for name, least in LEARNED_LEXICONS.items() if precisions[best] >= least)
-        lexicons[name].append(candidates[best].stem)
-        wanted, merits[best] = wanted - useful[:, best], 0
+        lexicons[name].append(chosen := candidates[best].stem)
+        wanted = wanted - useful[:, best]
+        # The words of this stem no longer count for longer or shorter stems of the same words.
+        related = [chosen.startswith(row.stem) or row.stem.startswith(chosen) for row in candidates]
+        hits[:, related] -= np.minimum(hits[:, related], hits[:, [best]])
     return lexicons
 
 
@@ -133,9 +136,8 @@ def _matching(words: pa.Array, stems: list[str]) -> np.ndarray:
     return pc.match_substring_regex(words, f"^(?:{pattern})").to_numpy(zero_copy_only=False)
 
 
-def _stem_uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+def _stem_uses(words: Words) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
     """Per length: the stems, and for each text and stem in it their numbers and how many different words have it."""
-    words = plain_words(texts)
     owners, codes = distinct_uses(words)
     ended = pc.binary_join_element_wise(words.vocabulary, "", "$")
     lengths = pc.utf8_length(ended).to_numpy()[codes]
@@ -146,17 +148,23 @@ def _stem_uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarr
         yield stems.dictionary, *np.divmod(uses, 1 << 32), forms
 
 
-def _candidate_stems(labelled: DataFrame) -> list:
-    """Rows of `(stem, precision)` for the stems that are most telling of toxic texts."""
+def _candidate_stems(labelled: DataFrame) -> list[Row]:
+    """Rows of `(stem, precision)` for the stems that are most telling of toxic texts.
+
+    A long text has most stems by chance, so it weighs less the further a stem is from being dense in it.
+    """
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            is_toxic = chunk["toxic"].to_numpy() == 1
-            for stems, owners, codes, _ in _stem_uses(chunk["text"]):
-                texts, toxic = (np.bincount(some, minlength=len(stems)) for some in (codes, codes[is_toxic[owners]]))
-                yield pa.record_batch({"stem": stems, "texts": texts, "toxic": toxic}).filter(texts > 0)
-
-    counts = labelled.mapInArrow(count, "stem string, texts long, toxic long").groupBy("stem")
-    rated = counts.agg(F.sum("toxic").alias("toxic"), (F.sum("toxic") / (F.sum("texts") + 1)).alias("precision"))
+            words, labels = plain_words(chunk["text"]), chunk["toxic"].to_numpy()
+            for stems, owners, codes, forms in _stem_uses(words):
+                weights = np.minimum(forms / (DENSE_SHARE * words.counts[owners]), 1)
+                terms = {"toxic": labels[owners], "weight": weights, "toxic_weight": weights * labels[owners]}
+                sums = {name: np.bincount(codes, term, len(stems)).astype(float) for name, term in terms.items()}
+                yield pa.record_batch({"stem": stems, **sums}).filter(sums["weight"] > 0)
+
+    counts = labelled.mapInArrow(count, "stem string, toxic double, weight double, toxic_weight double")
+    precision = F.sum("toxic_weight") / (F.sum("weight") + 1)
+    rated = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), precision.alias("precision"))
     telling = rated.where((F.col("toxic") >= MIN_TOXIC_TEXTS) & (F.col("precision") >= MIN_PRECISION))
     return telling.orderBy(F.desc(F.col("toxic") * F.col("precision") ** 2), F.desc("stem")).take(MAX_CANDIDATE_STEMS)
