@@ -1,131 +1,124 @@
 """Calculations in which every row depends on the result of the row before it.
 
-No window function can express these, so a small numpy rule steps through the rows, while Spark
-divides, sorts and streams them. The blocks of a long series run side by side, each from a guessed
-state. A block is run again while the state it started from differs from the one its predecessor
-ended in, so the result is exact for any rule.
-
-This takes as many passes as a wrong state survives blocks, which is few for rules that reset or
-forget. Copies of one row can keep a rule from doing either, but lead it into a cycle, from which the
-end of such a block follows without a pass.
+No window function can express these, so a small vectorized rule works through the rows, while Spark
+divides, sorts and streams them. A long series is read twice, however many blocks it has:
+
+1. All blocks, side by side, boil their rows down to short *digests*. A digest tells where any state
+   would end up after its rows.
+2. Each series' digests are chained, which gives the true state at the entry of every block.
+3. All blocks, side by side, run from their true states.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketfeed.functions.columns import named
 from marketfeed.operators.cuts import BLOCK
 from marketfeed.operators.series import Series
-from marketfeed.sources.scratch import cached
-
-EVENT_COUNT = "event_count"
+from marketfeed.schemas import column_names
 
-# A block of equal values whose cycle doesn't show within so many rows is run like any other.
-CYCLE_SEARCH_ROWS = 16_384
+# One digest stands for about this many rows at most, which bounds a task's memory.
+DIGEST_ROWS = 1 << 17
 
-State = tuple[float, ...]
+# The empty state is the one before a series' first row.
+State = Sequence[float]
+Digest = Sequence[np.ndarray]
 BlockId = tuple[str, int]
 
-_EXITS = "key string, block int, state array<double>, events bigint"
-_ARROW_EXITS = {"key": pa.string(), "block": pa.int32(), "state": pa.list_(pa.float64()), "events": pa.int64()}
+_DOUBLES = pa.list_(pa.float64())
 
 
-class Progress(NamedTuple):
-    state: State
-    events: int = 0
+class Recurrence(ABC):
+    """A rule over consecutive values, with a state of a few doubles."""
 
+    @property
+    @abstractmethod
+    def columns(self) -> str:
+        """The names and types of what it adds to each row."""
 
-@dataclass(frozen=True)
-class Recurrence:
-    """A rule with a state of doubles, none of them NaN."""
+    @abstractmethod
+    def advance(self, values: np.ndarray, state: State) -> tuple[list[np.ndarray], State]:
+        """The added columns for one or more values, and the state after them."""
 
-    start: dict[str, float]
-    # From consecutive input values and the state before them, to one row of state after each.
-    step: Callable[[np.ndarray, State], np.ndarray]
-    # From rows of state to whether each is an event, such as a signal. Events get numbered.
-    is_event: Callable[[np.ndarray], np.ndarray] | None = None
+    @abstractmethod
+    def digest(self, values: np.ndarray) -> Digest:
+        """What `skip` needs to know of one or more values."""
 
-    @property
-    def outset(self) -> Progress:
-        return Progress(tuple(self.start.values()))
-
-    def advance(self, values: np.ndarray, before: Progress) -> tuple[np.ndarray, np.ndarray]:
-        """The state and the number of events after each value."""
-        states = self.step(values, before.state)
-        events = self.is_event(states) if self.is_event else np.zeros(len(states), bool)
-        return states, before.events + np.cumsum(events)
-
-    def after_copies(self, value: float, copies: int, before: Progress) -> Progress | None:
-        """The progress after many equal values, by whole turns of their cycle; None if none is found."""
-        states, counts = self.advance(np.full(min(copies, CYCLE_SEARCH_ROWS), value), before)
-        if len(states) == copies:
-            return Progress(tuple(states[-1].tolist()), int(counts[-1]))
-        repeats = np.flatnonzero((states[:-1] == states[-1]).all(axis=1))
-        if not repeats.size:
-            return None
-        cycle_start = repeats[-1]
-        turns, rest = divmod(copies - 1 - cycle_start, len(states) - 1 - cycle_start)
-        events = counts[cycle_start + rest] + turns * (counts[-1] - counts[cycle_start])
-        return Progress(tuple(states[cycle_start + rest].tolist()), int(events))
+    @abstractmethod
+    def skip(self, digest: Digest, state: State) -> State:
+        """The state that `advance` would reach over the digested values."""
 
 
 def run_recurrence(rows: DataFrame, key: str, order: Sequence[str], value: str, rule: Recurrence) -> DataFrame:
-    """Add the rule's state after each row, and `EVENT_COUNT`, the key's events up to and including it.
-
-    `key` is a text column and `value` a double column, both without nulls.
-    """
+    """Add the rule's columns. `key` is a text column and `value` a double column, both without nulls."""
     series, walk = Series.of(rows, [key], order), _Walk(key, value, rule)
-    schema = StructType(list(rows.schema))
-    for name in rule.start:
-        schema.add(name, "double")
-    add_states = partial(walk.add_states, entries=_settle(series, walk))
-    return _in_block_order(series).select(*rows.columns, BLOCK).mapInArrow(add_states, schema.add(EVENT_COUNT, "long"))
+    schema = StructType([*rows.schema, *StructType.fromDDL(rule.columns)])
+    add_columns = partial(walk.add_columns, entries=_entry_states(series, walk))
+    return _in_block_order(series).select(*rows.columns, BLOCK).mapInArrow(add_columns, schema)
 
 
 @dataclass(frozen=True)
 class _Walk:
-    """What runs in the tasks: it takes the rule through sorted batches, each block from its entry."""
+    """What runs in the tasks, each over sorted batches."""
 
     key: str
     value: str
     rule: Recurrence
 
-    def find_exits(self, batches: Iterator[pa.RecordBatch], entries: dict) -> Iterator[pa.RecordBatch]:
-        progress = dict(entries)
-        walked = {block for batch in batches for block, _, _ in self._through(batch, progress)}
-        if walked:
-            exits = [{"key": name, "block": block, **progress[name, block]._asdict()} for name, block in walked]
-            yield pa.RecordBatch.from_pylist(exits, pa.schema(_ARROW_EXITS))
-
-    def add_states(self, batches: Iterator[pa.RecordBatch], entries: dict) -> Iterator[pa.RecordBatch]:
-        progress = dict(entries)
+    def digests(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretches = (stretch for batch in batches for stretch in self._stretches(batch))
+        for (key, block), own in groupby(stretches, itemgetter(0)):
+            for number, values in enumerate(_joined(map(itemgetter(1), own), DIGEST_ROWS)):
+                digest = pa.array([[np.asarray(part, float) for part in self.rule.digest(values)]], pa.list_(_DOUBLES))
+                yield pa.record_batch({"key": [key], "block": [block], "number": [number], "digest": digest})
+
+    def exits(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digests = (row for batch in batches for row in zip(batch["key"], batch["block"], batch["digest"]))
+        states: dict[str, State] = {}
+        for (key, block), own in groupby(digests, lambda row: (row[0].as_py(), row[1].as_py())):
+            for *_, digest in own:
+                states[key] = self.rule.skip([part.values.to_numpy() for part in digest.values], states.get(key, ()))
+            yield pa.record_batch({"key": [key], "block": [block], "state": pa.array([states[key]], _DOUBLES)})
+
+    def add_columns(self, batches: Iterable[pa.RecordBatch], entries: dict[BlockId, State]) -> Iterator[pa.RecordBatch]:
+        states = dict(entries)
         for batch in batches:
-            _, states, counts = zip(*self._through(batch, progress))
-            added = (*np.concatenate(states).T, np.concatenate(counts))
+            parts = []
+            for block, values in self._stretches(batch):
+                added, states[block] = self.rule.advance(values, states.get(block, ()))
+                parts.append(added)
             result = batch.drop_columns(BLOCK)
-            for name, column in zip((*self.rule.start, EVENT_COUNT), added):
-                result = result.append_column(name, pa.array(column))
+            for name, column in zip(column_names(self.rule.columns), zip(*parts)):
+                result = result.append_column(name, pa.array(np.concatenate(column)))
             yield result
 
-    def _through(self, batch: pa.RecordBatch, progress: dict) -> Iterator[tuple[BlockId, np.ndarray, np.ndarray]]:
-        """Advance `progress` through one batch. Yields each block's states and event counts."""
+    def _stretches(self, batch: pa.RecordBatch) -> Iterator[tuple[BlockId, np.ndarray]]:
+        """The values of each block in the batch."""
         keys, blocks, values = batch[self.key], batch[BLOCK].to_numpy(), batch[self.value].to_numpy()
         changes = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False) | (blocks[1:] != blocks[:-1])
         for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
-            block = (keys[first].as_py(), int(blocks[first]))
-            states, counts = self.rule.advance(values[first:end], progress.get(block, self.rule.outset))
-            progress[block] = Progress(tuple(states[-1].tolist()), int(counts[-1]))
-            yield block, states, counts
+            yield (keys[first].as_py(), int(blocks[first])), values[first:end]
+
+
+def _joined(arrays: Iterable[np.ndarray], length: int) -> Iterator[np.ndarray]:
+    """The same values in arrays that reach `length`, but for the last."""
+    held: list[np.ndarray] = []
+    for array in arrays:
+        held.append(array)
+        if sum(map(len, held)) >= length:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
 
 
 def _in_block_order(series: Series) -> DataFrame:
@@ -133,46 +126,12 @@ def _in_block_order(series: Series) -> DataFrame:
     return series.blocks.repartition(*block).sortWithinPartitions(*block, *series.cuts.order)
 
 
-def _settle(series: Series, walk: _Walk) -> dict[BlockId, Progress]:
-    """The true progress at the entry of each block that continues a series: one entry per cut."""
-    leading = [(name, block) for block, (name,) in enumerate(series.cuts.cut_keys())]
-    if not leading:
+def _entry_states(series: Series, walk: _Walk) -> dict[BlockId, State]:
+    """The state at the entry of each block that continues a series: at most two for each cut."""
+    if not series.cuts:
         return {}
-    divided = _in_block_order(series.where(series.cuts.is_divided()))
-    with cached(divided.select(walk.key, BLOCK, walk.value)) as blocks:
-        exits = _agreeing_exits(blocks, leading, walk)
-
-    entries: dict[BlockId, Progress] = {}
-    for name, block in leading:
-        state, events = exits[name, block]
-        entries[name, block + 1] = Progress(state, entries.get((name, block), walk.rule.outset).events + events)
-    return entries
-
-
-def _agreeing_exits(blocks: DataFrame, leading: list[BlockId], walk: _Walk) -> dict[BlockId, Progress]:
-    """The final state and the own events of the `leading` blocks, once each starts where the last one ends."""
-    rule, copies = walk.rule, _blocks_of_copies(blocks, walk)
-    entries, exits, due = dict.fromkeys(leading, rule.outset), {}, leading
-    while due:
-        rerun = blocks.where(f"{BLOCK} IN ({', '.join(str(number) for _, number in due)})")
-        found = rerun.mapInArrow(partial(walk.find_exits, entries=entries), _EXITS).collect()
-        exits |= {(row.key, row.block): Progress(tuple(row.state), row.events) for row in found}
-
-        due = []
-        for block in leading:
-            entry = Progress(exits.get((block[0], block[1] - 1), rule.outset).state)
-            if entry == entries[block]:
-                continue
-            entries[block] = entry
-            if block in copies and (shortcut := rule.after_copies(*copies[block], entry)):
-                exits[block] = shortcut
-            else:
-                due.append(block)
-    return exits
-
-
-def _blocks_of_copies(blocks: DataFrame, walk: _Walk) -> dict[BlockId, tuple[float, int]]:
-    """The value and the length of each block whose values are all equal."""
-    figures = named(low=F.min(walk.value), high=F.max(walk.value), length=F.count("*"))
-    uniform = blocks.groupBy(walk.key, BLOCK).agg(*figures).where(F.col("low") == F.col("high"))
-    return {(name, block): (value, length) for name, block, value, _, length in uniform.collect()}
+    divided = _in_block_order(series.where(series.cuts.is_divided())).select(walk.key, BLOCK, walk.value)
+    digests = divided.mapInArrow(walk.digests, "key string, block long, number long, digest array<array<double>>")
+    in_order = digests.repartition("key").sortWithinPartitions("key", "block", "number")
+    exits = in_order.mapInArrow(walk.exits, "key string, block long, state array<double>").collect()
+    return {(key, block + 1): state for key, block, state in exits}

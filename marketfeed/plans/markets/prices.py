@@ -1,16 +1,15 @@
 """The trade tape, and the candles and bars that are cut from it."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import ColumnOrName, named, record
 from marketfeed.functions.markets import is_liquidation, normalized_side
 from marketfeed.functions.times import DAY, HOUR, MINUTE, interval_start
-from marketfeed.operators.recurrence import EVENT_COUNT, Recurrence, State, run_recurrence
+from marketfeed.operators.recurrence import run_recurrence
+from marketfeed.operators.runs import ENDS_RUN, RUN_NO, SumRuns
 from marketfeed.operators.series import Running, Series
 from marketfeed.sources.scratch import new_folder, written
 from marketfeed.sources.trades import TRADE_ORDER, listed_trades, sound_trades, spot_trades
@@ -91,25 +90,18 @@ def tape(trades: DataFrame) -> DataFrame:
 
 def bars(trades: DataFrame, size: float = 50_000.0) -> DataFrame:
     """Each symbol's trades in bars. A bar closes with the trade that brings its turnover to `size`."""
-
-    def fill(turnovers: np.ndarray, state: State) -> np.ndarray:
-        totals = accumulate(turnovers.tolist(), lambda bar, more: more if bar >= size else bar + more, initial=state[0])
-        return np.fromiter(totals, float)[1:, None]
-
-    rule = Recurrence({"filled": 0.0}, fill, is_event=lambda states: states[:, 0] >= size)
     needed = trades.select("symbol", *TRADE_ORDER, "price", "turnover")
-    filled = run_recurrence(needed, "symbol", TRADE_ORDER, "turnover", rule)
-    bar_no = F.col(EVENT_COUNT) + F.when(F.col("filled") >= size, 0).otherwise(1)
+    filled = run_recurrence(needed, "symbol", TRADE_ORDER, "turnover", SumRuns(size))
     figures = named(
         start_time=F.min("trade_time"),
         end_time=F.max("trade_time"),
         open_price=opening_price(),
         close_price=closing_price(),
         trade_count=F.count("*"),
-        turnover=F.max("filled"),
-        complete=F.max("filled") >= size,
+        turnover=F.max("total"),
+        complete=F.bool_or(ENDS_RUN),
     )
-    return filled.groupBy("symbol", bar_no.alias("bar_no")).agg(*figures)
+    return filled.groupBy("symbol", F.col(RUN_NO).alias("bar_no")).agg(*figures)
 
 
 def ohlc_candles(spark: SparkSession, data_dir: str) -> DataFrame:

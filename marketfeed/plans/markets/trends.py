@@ -1,9 +1,7 @@
 """Where prices are heading: moving averages, momentum signals, order flow and the day's movers."""
 
 import math
-from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,8 +10,10 @@ from marketfeed.functions.markets import normalized_side
 from marketfeed.functions.numbers import relative_change
 from marketfeed.functions.times import MINUTE, interval_start, utc_day
 from marketfeed.operators.keyed import top_per_key
-from marketfeed.operators.recurrence import EVENT_COUNT, Recurrence, State, run_recurrence
+from marketfeed.operators.recurrence import run_recurrence
+from marketfeed.operators.runs import ENDS_RUN, RUN_NO, RangeRuns
 from marketfeed.operators.series import Running, Series, Span
+from marketfeed.operators.smoothing import Smoothing
 from marketfeed.plans.markets.prices import closing_price, opening_price
 from marketfeed.sources.trades import TRADE_ORDER, sound_trades, spot_trades
 
@@ -22,48 +22,23 @@ _PRICED_TRADE = ("trade_id", "symbol", "trade_time", "price")
 
 def moving_averages(trades: DataFrame, fast_span: int = 12, slow_span: int = 26) -> DataFrame:
     """Two exponential averages of each symbol's price. A new trade has the weight 2 / (span + 1)."""
-
-    def smooth(prices: np.ndarray, average: float, span: int) -> np.ndarray:
-        weight = 2 / (span + 1)
-        # Prices are above zero, so an average of zero means that this is the first trade.
-        start = average or float(prices[0])
-        averages = accumulate(prices.tolist(), lambda last, price: last + weight * (price - last), initial=start)
-        return np.fromiter(averages, float)[1:]
-
-    def step(prices: np.ndarray, state: State) -> np.ndarray:
-        return np.column_stack([smooth(prices, *each) for each in zip(state, (fast_span, slow_span))])
-
-    rule = Recurrence({"ema_fast": 0.0, "ema_slow": 0.0}, step)
-    return run_recurrence(trades.select(*_PRICED_TRADE), "symbol", TRADE_ORDER, "price", rule).drop(EVENT_COUNT)
+    rule = Smoothing({"ema_fast": 2 / (fast_span + 1), "ema_slow": 2 / (slow_span + 1)})
+    return run_recurrence(trades.select(*_PRICED_TRADE), "symbol", TRADE_ORDER, "price", rule)
 
 
 def drift_signals(trades: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """A two-sided CUSUM filter: the trades at which the log returns since the last signal pass `threshold`."""
-
-    def step(prices: np.ndarray, state: State) -> np.ndarray:
-        previous, rise, fall = state
-        states = []
-        for price in prices.tolist():
-            if rise > threshold or fall < -threshold:
-                rise = fall = 0.0
-            ratio = price / (previous or price)
-            change = math.log(ratio) if ratio else -math.inf
-            previous, rise, fall = price, max(0.0, rise + change), min(0.0, fall + change)
-            states.append((previous, rise, fall))
-        return np.array(states)
-
-    def is_signal(states: np.ndarray) -> np.ndarray:
-        return (states[:, 1] > threshold) | (states[:, 2] < -threshold)
-
-    rule = Recurrence({"last_price": 0.0, "rise": 0.0, "fall": 0.0}, step, is_signal)
-    drifting = run_recurrence(trades.select(*_PRICED_TRADE), "symbol", TRADE_ORDER, "price", rule)
-    is_up = F.col("rise") > threshold
+    """A two-sided CUSUM filter: the trades at which the log returns since the last signal pass `threshold`.
+
+    The filter's rise is the log return from the lowest price since then, and its fall that from the highest.
+    """
+    runs = run_recurrence(trades.select(*_PRICED_TRADE), "symbol", TRADE_ORDER, "price", RangeRuns(math.exp(threshold)))
+    is_up = F.col("price") == F.col("high")
     signal = named(
-        signal_no=EVENT_COUNT,
+        signal_no=RUN_NO,
         direction=F.when(is_up, "up").otherwise("down"),
-        drift=F.when(is_up, F.col("rise")).otherwise(F.col("fall")),
+        drift=F.log("price") - F.log(F.when(is_up, F.col("low")).otherwise(F.col("high"))),
     )
-    return drifting.where(is_up | (F.col("fall") < -threshold)).select("trade_id", "symbol", "trade_time", *signal)
+    return runs.where(ENDS_RUN).select("trade_id", "symbol", "trade_time", *signal)
 
 
 def crossovers(trades: DataFrame, up_above: float = 1.0005, down_below: float = 0.9995) -> DataFrame:
