@@ -4,84 +4,52 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import named
 from marketfeed.sources.scratch import materialize
 
-# A group with more distinct values than this is never gathered in one task.
-MOST_LEVELS_PER_TASK = 20_000
 
-
-def sigma_clip(
-    rows: DataFrame, keys: Sequence[str], value: str, deviations: float, most_levels: int = MOST_LEVELS_PER_TASK
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, deviations: float) -> DataFrame:
     """Per group, drop all values more than `deviations` sample deviations from the mean, until none is.
 
     Returns the keys, `row_count`, `kept_count`, the `mean` of what is kept, and the `rounds` that
-    dropped something. Equal values share their fate, so the work is done on value counts. Groups
-    with few distinct values are finished inside a task; the others by repeated Spark aggregations.
+    dropped something. Values are finite and of one sign. Equal values share their fate, so the work is
+    done on value counts. What a group keeps is always one range, so the state between rounds is two
+    bounds, and no group is ever gathered.
     """
     keys = list(keys)
-    counted = rows.groupBy(*keys, F.col(value).alias("level")).agg(F.count("*").alias("weight"))
-    levels = materialize(counted, "levels")
-    large = levels.groupBy(keys).count().where(F.col("count") > most_levels).select(keys)
-    if large.isEmpty():
-        return _clip_in_tasks(levels, keys, deviations)
-    large = materialize(large, "large-groups")
-    small_results = _clip_in_tasks(levels.join(large, keys, "left_anti"), keys, deviations)
-    return small_results.unionByName(_clip_in_passes(levels.join(large, keys, "left_semi"), keys, deviations))
-
-
-def _clip_in_tasks(levels: DataFrame, keys: list[str], deviations: float) -> DataFrame:
-    @F.pandas_udf("kept_count bigint, mean double, rounds int")
-    def clip(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        outcomes = [_clip(*group, deviations) for group in zip(values, weights)]
-        return pd.DataFrame(outcomes, columns=["kept_count", "mean", "rounds"])
-
-    ascending = F.sort_array(F.collect_list(F.struct("level", "weight")))
-    groups = levels.groupBy(keys).agg(*named(row_count=F.sum("weight"), levels=ascending))
-    return groups.withColumn("outcome", clip("levels.level", "levels.weight")).select(*keys, "row_count", "outcome.*")
-
-
-def _clip(values: np.ndarray, weights: np.ndarray, deviations: float) -> tuple[int, float, int]:
-    passes = 0
-    while len(values) > 1:
-        kept = weights.sum()
-        mean = values @ weights / kept
-        distances = np.abs(values - mean)
-        outlying = distances > deviations * np.sqrt(distances**2 @ weights / (kept - 1))
-        if not outlying.any():
-            return kept, mean, passes
-        values, weights, passes = values[~outlying], weights[~outlying], passes + 1
-    return weights[0], values[0], passes
-
-
-def _clip_in_passes(levels: DataFrame, keys: list[str], deviations: float) -> DataFrame:
-    """What a group keeps is always one range of values, so the state between passes is two bounds."""
+    levels = materialize(rows.groupBy(*keys, F.col(value).alias("level")).agg(F.count("*").alias("weight")), "levels")
     low, high, mean, reach = map(F.col, ("low", "high", "mean", "reach"))
-    active = levels.groupBy(keys).agg(*named(row_count=F.sum("weight"), low=F.min("level"), high=F.max("level")))
-    results = []
-    for passes in count():
-        kept = levels.join(active, keys).where(F.col("level").between(low, high))
+    clips = (low < mean - reach) | (high > mean + reach)
+    bounds = named(floor=F.greatest(low, mean - reach), ceiling=F.least(high, mean + reach))
+
+    kept, results = levels.withColumn("row_count", F.lit(None).cast("bigint")), []
+    for rounds in count():
         fitted = materialize(_fit(kept, keys, deviations), "clipping")
-        clips = (low < high) & ((low < mean - reach) | (high > mean + reach)) & ~F.isnan(reach)
         finished = fitted.where(~clips).select(*keys, "row_count", "kept_count", "mean")
-        results.append(finished.withColumn("rounds", F.lit(passes)))
-        narrowed = named(low=F.greatest(low, mean - reach), high=F.least(high, mean + reach))
-        active = fitted.where(clips).select(*keys, "row_count", *narrowed)
+        results.append(finished.withColumn("rounds", F.lit(rounds)))
+        active = fitted.where(clips).select(*keys, "row_count", *bounds)
         if active.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, results)
+            return reduce(DataFrame.unionByName, results)
+        kept = levels.join(active, keys).where("level BETWEEN floor AND ceiling")
 
 
 def _fit(levels: DataFrame, keys: list[str], deviations: float) -> DataFrame:
-    """Each group's range and mean, and the `reach` around the mean within which values are kept."""
-    level, weight = F.col("level"), F.col("weight")
-    means = materialize(levels.groupBy(keys).agg((F.sum(level * weight) / F.sum(weight)).alias("mean")), "means")
-    deviation = F.sqrt(F.try_divide(F.sum((level - F.col("mean")) ** 2 * weight), F.sum(weight) - 1))
-    figures = named(kept_count=F.sum(weight), reach=deviations * deviation, low=F.min(level), high=F.max(level))
-    return levels.join(means, keys).groupBy(*keys, "row_count", "mean").agg(*figures)
+    """Each group's range and mean, and the `reach` around the mean within which values are kept.
+
+    Moments are taken of a value's place in its range, from 0 to 1, so that no square overflows.
+    """
+    ranges = levels.groupBy(keys).agg(*named(low=F.min("level"), high=F.max("level")))
+    weight, width = F.col("weight"), F.col("high") - F.col("low")
+    place = F.coalesce(F.try_divide(F.col("level") - F.col("low"), width), F.lit(0.0))
+    kept, total, squares = F.sum(weight), F.sum(place * weight), F.sum(place * place * weight)
+    variance = F.greatest(F.try_divide(squares - total * total / kept, kept - 1), F.lit(0.0))
+    figures = named(
+        row_count=F.coalesce(F.max("row_count"), kept),
+        kept_count=kept,
+        mean=F.col("low") + total / kept * width,
+        reach=deviations * F.sqrt(variance) * width,
+    )
+    return levels.join(ranges, keys).groupBy(*keys, "low", "high").agg(*figures)

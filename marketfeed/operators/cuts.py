@@ -9,7 +9,6 @@ and the end of the rows that the previous block needs to see. A row's *place* is
 marks at or before it.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from marketfeed.functions.columns import ColumnOrName, with_parsed
-from marketfeed.sources.scratch import input_bytes
 
 BLOCK = "_block"
 PLACE = "_place"
@@ -30,9 +28,6 @@ BLOCKS_PER_PARTITION = 8
 MOST_CUTS = 16_384
 PROBES_PER_BLOCK = 128
 
-# An input of no more bytes than one block of such rows is not worth probing.
-TYPICAL_ROW_BYTES = 256
-
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -55,9 +50,6 @@ class Cuts:
         """
         conf = rows.sparkSession.conf
         block_rows = int(conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        if input_bytes(rows) <= block_rows * TYPICAL_ROW_BYTES:
-            return cls(keys, order)
-
         per_block = max(min(PROBES_PER_BLOCK, block_rows), before + after + 1)
         most_cuts = min(BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MOST_CUTS)
         probes = _probe(rows, [*keys, *order], share=per_block / block_rows, most=most_cuts * per_block)
@@ -76,10 +68,6 @@ class Cuts:
     def __bool__(self) -> bool:
         return bool(self.marks)
 
-    def cut_keys(self) -> list[tuple]:
-        """For each cut `i`, the key of the series that it divides into the blocks `i` and `i + 1`."""
-        return [tuple(json.loads(mark).get(key) for key in self.keys) for mark in self.marks[1::3]]
-
     def is_divided(self) -> Column:
         """Whether a row belongs to a series with cuts."""
         return _key_hash(self.keys).isin(list(self.key_hashes))

@@ -78,9 +78,3 @@ def small_table(spark: SparkSession, schema: str, rows: Iterable[dict] = ()) ->
     """A handful of rows, such as a job's report, as a DataFrame. Missing values are null."""
     columns = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(columns)), columns)
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that `rows` reads, without running a job. Sources of unknown size count as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))

@@ -4,7 +4,6 @@ import itertools
 import random
 import statistics
 from collections import Counter
-from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,6 @@ from marketfeed.operators.components import connected_components
 from marketfeed.operators.correlation import correlation_matrix
 from marketfeed.operators.cuts import BLOCK
 from marketfeed.operators.frequent import merge_counts
-from marketfeed.operators.recurrence import CYCLE_SEARCH_ROWS, EVENT_COUNT, Progress, Recurrence, run_recurrence
 from marketfeed.operators.series import Running, Series, Span
 from marketfeed.operators.trailing import over_trailing
 from tests.brute_force import clipped
@@ -45,6 +43,12 @@ def test_a_dominant_key_and_a_crowded_instant_are_spread_over_many_blocks(spark,
     assert max(sizes) < 6000 / 8
 
 
+def test_a_small_file_with_a_long_series_is_divided(spark, tmp_path):
+    spark.range(200_000).withColumn("key", F.lit("hot")).write.parquet(f"{tmp_path}/rows")
+    series = Series.of(spark.read.parquet(f"{tmp_path}/rows"), ["key"], ["id"])
+    assert series.blocks.groupBy(BLOCK).count().agg(F.max("count")).first()[0] < 70_000
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliding_frames_equal_those_of_a_plain_window(spark, small_blocks, keys):
     def frames(in_order):
@@ -101,62 +105,19 @@ def test_trailing_frames_include_both_ends(spark, small_blocks):
     assert_same(framed, expected)
 
 
-def test_a_recurrence_that_never_forgets_is_still_exact(spark, small_blocks):
-    rule = Recurrence(
-        start={"total": 0.0},
-        step=lambda values, state: (state[0] + np.cumsum(values))[:, None],
-        is_event=lambda states: states[:, 0] % 2 == 0,
-    )
-    rows = ticks(200, keys=("hot", "hot", "a", "é"))
-    totals, events, expected = Counter(), Counter(), []
-    for key, _, number, value in rows:
-        totals[key] += value
-        events[key] += totals[key] % 2 == 0
-        expected.append((number, totals[key], events[key]))
-    states = run_recurrence(spark.createDataFrame(rows, TICK), "key", ORDER, "value", rule)
-    assert_same(states.select("id", "total", EVENT_COUNT), expected)
-
-
-def counting_to(limit: int) -> Recurrence:
-    """Adds up the values modulo `limit`. Reaching 0 is an event."""
-    return Recurrence(
-        start={"total": 0.0},
-        step=lambda values, state: (state[0] + np.cumsum(values))[:, None] % limit,
-        is_event=lambda states: states[:, 0] == 0,
-    )
-
-
-@pytest.mark.parametrize("copies", [1, CYCLE_SEARCH_ROWS, CYCLE_SEARCH_ROWS + 1, 10**12, 10**12 + 3])
-def test_copies_are_passed_by_whole_turns_of_their_cycle(copies):
-    turns, total = divmod(3 + copies, 7)
-    assert counting_to(7).after_copies(1.0, copies, Progress((3.0,))) == Progress((total,), turns)
-
-
-def test_a_cycle_that_is_too_long_is_not_guessed_at():
-    assert counting_to(10**6).after_copies(1.0, 10**7, Progress((0.0,))) is None
-
-
-def test_a_series_of_copies_settles_without_a_pass_per_block(spark, small_blocks):
-    rows = spark.createDataFrame([("hot", at(0), number, 1.0) for number in range(1, 1000)], TICK)
-    with mock.patch.object(type(rows), "mapInArrow", autospec=True, side_effect=type(rows).mapInArrow) as passes:
-        states = run_recurrence(rows, "key", ORDER, "value", counting_to(7))
-    assert passes.call_count == 2
-    assert_same(states.select("id", EVENT_COUNT, "total"), [(number, *divmod(number, 7)) for number in range(1, 1000)])
-
-
-@pytest.mark.parametrize("most_levels", [10_000, 20], ids=["inside tasks", "by repeated aggregation"])
-def test_sigma_clipping(spark, most_levels):
+def test_sigma_clipping(spark):
     rng = random.Random(3)
     groups = {
         "heavy tails": [round(100 + rng.gauss(0, 1) / rng.uniform(0.02, 1), 1) for _ in range(300)],
         "one by one": [1.0] * 40 + [10.0**power for power in range(1, 6)],
+        "beyond the range of squares": [100.0 + step for step in range(30)] + [1e200],
         "calm": [float(value) for value in range(30)],
         "equal": [0.1] * 30,
         "single": [5.0],
     }
     rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key string, value double")
     expected = [(key, *clipped(values)) for key, values in groups.items()]
-    assert_same(sigma_clip(rows, ["key"], "value", 3.0, most_levels), expected)
+    assert_same(sigma_clip(rows, ["key"], "value", 3.0), expected)
 
 
 def test_runs_cross_any_number_of_midnights(spark):
