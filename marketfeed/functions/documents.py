@@ -7,6 +7,7 @@ never fails.
 """
 
 import operator
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,11 +16,9 @@ from pyspark.sql import functions as F
 from marketfeed.functions.columns import ColumnOrName, as_column, once
 from marketfeed.functions.numbers import parse_number
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
-_END_MARK = "end of document"
-
-# How Spark names the types of strings and integers. Integers beyond 64 bits become decimals.
-_STRING_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))$"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "maxNumLen": str(2**31 - 1)}
+# Drawn at random, so that no text can supply it.
+_END_MARK = secrets.token_hex(8)
 
 
 def parse_document(text: ColumnOrName) -> Column:
@@ -69,9 +68,14 @@ def string_at(value: Column, path: str) -> Column:
     return F.when(_type_at(value, path) == "STRING", text_at(value, path))
 
 
-def identifier_at(value: Column, path: str) -> Column:
-    """A string's content or an integer's digits; null for fractions too."""
-    return F.when(_type_at(value, path).rlike(_STRING_OR_INTEGER), text_at(value, path))
+def identifier_at(value: Column, text: ColumnOrName, key: str) -> Column:
+    """A top-level string's content or an integer's digits; null for fractions too.
+
+    Digits are taken from the document's `text`, since a parsed value holds only 38 of them.
+    """
+    token = F.from_json(as_column(text), f"`{key}` string", STRICT_JSON)[key]
+    digits = F.when(token == "-0", "0").when(token.rlike(r"^-?[0-9]+\z"), token)
+    return F.when(has(value, key), F.coalesce(string_at(value, key), digits))
 
 
 def number_at(value: Column, path: str) -> Column:

@@ -77,11 +77,17 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return per_message.groupBy(fill).agg(*figures)
 
 
-def parse_and_quarantine(messages: DataFrame, folder: str | None, venues: Collection[str] = tuple(VENUES)) -> DataFrame:
-    """Run `parse_messages` once, and add the rejected messages to the table `quarantine` in `folder`."""
+def parse_and_quarantine(
+    messages: DataFrame, folder: str | None, venues: Collection[str] = tuple(VENUES), keep_ignored: bool = False
+) -> DataFrame:
+    """Run `parse_messages` once, and add the rejected messages to the table `quarantine` in `folder`.
+
+    Messages that have neither fills nor a fault, such as heartbeats, are left out unless they are asked for.
+    """
     spark = messages.sparkSession
     quarantine = AppendTable(spark, f"{folder or new_folder(spark, 'parsing')}/quarantine", QUARANTINED_MESSAGES)
-    parsed = materialize(parse_messages(messages, venues), "parsed-messages")
+    is_wanted = F.lit(keep_ignored) | (F.size("fills") > 0) | F.col("reason").isNotNull()
+    parsed = materialize(parse_messages(messages, venues).where(is_wanted), "parsed-messages")
     quarantine.append(rejects_of(parsed))
     return parsed
 
@@ -125,7 +131,7 @@ def parse_coinbase_trades(spark: SparkSession, data_dir: str, output_dir: str |
 def quarantine_venue_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every raw message, and keep the rejected ones for repair."""
     messages = read_table(spark, data_dir, "venue_messages")
-    return outcomes_of(parse_and_quarantine(messages, output_dir))
+    return outcomes_of(parse_and_quarantine(messages, output_dir, keep_ignored=True))
 
 
 def distinct_venue_fills(spark: SparkSession, data_dir: str) -> DataFrame:

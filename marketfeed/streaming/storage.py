@@ -83,7 +83,7 @@ class RecordCopier(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         document = F.col("document")
         parsed = with_parsed(rows.withColumn("item", utf8_text("record_value")), document=parse_document("item"))
-        identified = parsed.withColumn("record_id", identifier_at(document, "id"))
+        identified = parsed.withColumn("record_id", identifier_at(document, "item", "id"))
         outcome = named(item=F.when(F.col("record_id").isNotNull(), F.col("item")), is_json=document.isNotNull())
         return identified.select("record_id", *self.items.precedence, *outcome)
 

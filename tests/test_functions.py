@@ -81,7 +81,6 @@ def test_only_one_whole_json_value_is_a_document(spark):
     "accessor, readings",
     [
         (documents.string_at, {'"1.5"': "1.5"}),
-        (documents.identifier_at, {'"1.5"': "1.5", "7": "7", "12345678901234567890": "12345678901234567890"}),
         (documents.number_at, {"7": 7.0, "7.0": 7.0, "NaN": math.nan, "12345678901234567890": 1.2345678901234567e19}),
         (
             documents.amount_at,
@@ -93,3 +92,18 @@ def test_accessors_give_null_for_values_of_another_kind(spark, accessor, reading
     values = ['"1.5"', "7", "7.0", "NaN", "12345678901234567890", "null", "true", "[1]", "{}"]
     cases = {f'{{"K": "9", "k": {value}}}': readings.get(value) for value in values} | {'{"K": "9"}': None}
     assert_maps(spark, lambda text: accessor(documents.parse_document(text), "k"), cases)
+
+
+def test_an_identifier_is_a_string_or_an_integer_of_any_length(spark):
+    readings = {str(number): str(number) for number in (7, 12345678901234567890, 2**128 - 1, -(10**1200))}
+    readings |= {'"1.5"': "1.5", "-0": "0"}
+    readings |= dict.fromkeys(["7.0", "7e0", f"{10**40}.5", "NaN", "null", "true", "[1]", "{}"])
+    cases = {f'{{"K": "9", "n": NaN, "k": {value} }}': reading for value, reading in readings.items()}
+    cases |= {'{"K": "9"}': None, '[{"k": 1}]': None, '{"k":7}': "7"}
+    assert_maps(spark, lambda text: documents.identifier_at(documents.parse_document(text), text, "k"), cases)
+
+
+def test_a_text_cannot_pass_for_a_document_by_ending_the_list_around_it(spark):
+    # Crafted payloads that are made up for the test.
+    cases = {'{"k": 1}': True, '{"k": 1},"end of document"] junk': False, '{"k": 1}] junk': False}
+    assert_maps(spark, lambda text: documents.parse_document(text).isNotNull(), cases)
