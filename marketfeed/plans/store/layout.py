@@ -1,12 +1,13 @@
 """The two tables that the streams fill: the trades with their keys and derived columns, and the forecasts."""
 
+import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketfeed.functions.markets import key_date, notional_value, partition_key, trade_key
+from marketfeed.functions.markets import KEY_SEPARATOR, key_date, notional_value, partition_key, trade_key
 from marketfeed.functions.times import stored_time
 from marketfeed.schemas import column_names
 from marketfeed.sources.ledger import Ledger
@@ -55,8 +56,9 @@ class TradesTable(Ledger):
         return F.when(date.try_cast("date").cast("string") == date, date.try_cast("date"))
 
     def under_date(self, date: str) -> DataFrame:
-        """The partitions that can hold a key that ends in `date`."""
-        return self.read([date, None])
+        """The one partition that can hold a key that ends in `date`."""
+        day = date.rpartition(KEY_SEPARATOR)[2]
+        return self.read([day] if day in self.days() or _is_date(day) else [None])
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,14 @@ class PredictionsTable(KeyedTable):
     schema: str = LIVE_FORECASTS
     # A record's place is key enough. With the symbol in it, lookups by symbol are filtered at the scan.
     keys: Sequence[str] = ("symbol", "feed_partition", "feed_offset")
+    buckets: int = 16
 
-    def read(self) -> DataFrame:
-        return super().read().where(F.col("predicted_price").isNotNull())
+    def read(self, first_key: str | None = None) -> DataFrame:
+        return super().read(first_key).where(F.col("predicted_price").isNotNull())
+
+
+def _is_date(text: str) -> bool:
+    try:
+        return datetime.date.fromisoformat(text).isoformat() == text
+    except ValueError:
+        return False

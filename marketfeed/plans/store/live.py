@@ -44,10 +44,16 @@ class LiveLookups:
 
     def forecasts(self, symbol: str | None = None) -> DataFrame:
         """A symbol's 50 newest forecasts, newest first, or without a symbol all forecasts."""
-        forecasts = self.predictions_table.read()
+        forecasts = self.predictions_table.read(symbol)
         return forecasts if symbol is None else newest_forecasts(forecasts, symbol, required=True).orderBy("recency")
 
     def health(self) -> DataFrame:
-        """Whether both tables can be read and hold rows."""
-        readers = {"trades": self.trades_table.read, "predictions": self.predictions_table.read}
-        return health_report(self.trades_table.spark, readers)
+        """Whether both tables can be read and hold rows.
+
+        Only file footers are read, so a forecast that was made again counts again until its batch is folded.
+        """
+        counters = {
+            "trades": lambda: self.trades_table.read().count(),
+            "predictions": lambda: self.predictions_table.unmerged().count(),
+        }
+        return health_report(self.trades_table.spark, counters)

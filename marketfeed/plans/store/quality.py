@@ -1,12 +1,13 @@
 """Checking the stored tables, and cleaning the trades for use."""
 
 import logging
+import operator
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import with_parsed
@@ -22,16 +23,23 @@ log = logging.getLogger(__name__)
 # The stored value is rounded to cents.
 NOTIONAL_TOLERANCE = 0.01
 
+_ATTRIBUTES = ("symbol", "exchange", "side", "time_text")
+
 
 def clean(trades: DataFrame) -> DataFrame:
     """The trades that have all attributes and whose amounts are numbers, with those as doubles."""
-    complete = trades.dropna(subset=["symbol", "exchange", "side", "time_text"])
+    complete = trades.dropna(subset=list(_ATTRIBUTES))
     typed = with_parsed(complete, **as_numbers(trades, *AMOUNTS))
     # Not `dropna`, which would take NaN for missing.
     numeric = typed.where(" AND ".join(f"{name} IS NOT NULL" for name in AMOUNTS))
     return numeric.select("trade_id", "symbol", "exchange", "side", *AMOUNTS, "time_text")
 
 
+def is_clean(trades: DataFrame) -> Column:
+    """Whether `clean` keeps a row of `trades`."""
+    return reduce(operator.and_, map(F.isnotnull, [*_ATTRIBUTES, *as_numbers(trades, *AMOUNTS).values()]))
+
+
 def faults(trades: DataFrame) -> DataFrame:
     """One row for each rule of the trades table that a trade breaks."""
     typed = with_parsed(trades, has_time=event_time("time_text").isNotNull(), **as_numbers(trades, *AMOUNTS))
@@ -50,18 +58,18 @@ def faults(trades: DataFrame) -> DataFrame:
     return typed.select("trade_id", broken.alias("fault")).where(F.col("fault").isNotNull())
 
 
-def health_report(spark: SparkSession, readers: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+def health_report(spark: SparkSession, counters: dict[str, Callable[[], int]]) -> DataFrame:
     """Whether each table is 'healthy', 'empty' or 'unavailable'. A fault in one doesn't hide the others."""
 
     def check(name: str) -> dict:
         try:
-            row_count = readers[name]().count()
+            row_count = counters[name]()
         except (PySparkException, Py4JJavaError, OSError) as error:
             log.error("table %s cannot be read: %s", name, error)
             return {"table_name": name, "status": "unavailable"}
         return {"table_name": name, "row_count": row_count, "status": "healthy" if row_count else "empty"}
 
-    return small_table(spark, "table_name string, row_count bigint, status string", map(check, readers))
+    return small_table(spark, "table_name string, row_count bigint, status string", map(check, counters))
 
 
 def clean_stored_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +84,8 @@ def audit_stored_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report whether the trades and the forecasts can be read and hold rows."""
-    names = ("market_trades", "price_predictions")
-    return health_report(spark, {name: partial(read_table, spark, data_dir, name) for name in names})
+
+    def count(name: str) -> int:
+        return read_table(spark, data_dir, name).count()
+
+    return health_report(spark, {name: partial(count, name) for name in ("market_trades", "price_predictions")})

@@ -1,5 +1,6 @@
 """Upkeep of the history tables: removing replays, backfilling, sorting, upserting and exporting."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from marketfeed.sources import files
 from marketfeed.sources.scratch import materialize, new_folder, scratch_scope, written
 from marketfeed.sources.tables import read_table
 from marketfeed.sources.trades import AMOUNTS, as_numbers, sound
-from marketfeed.sources.versions import KeyedTable, Versions
+from marketfeed.sources.versions import KeyedTable
 
 TRADE_COLUMNS = schemas.column_names(schemas.MARKET_TRADES)
 
@@ -72,23 +73,43 @@ def upsert_by_day(forecasts: DataFrame, table: KeyedTable) -> None:
     """Apply forecasts to the table in one batch per day of scoring. Those without a trade time have no key."""
     table.create()
     keyed = forecasts.where(F.col("time_text").isNotNull())
-    # Staged by day, so that each batch reads only its own files. The hash is a safe folder name for any text.
+    # Staged by day, so that each batch reads only its own files. Times that name no day share one batch.
     with scratch_scope():
-        writes = materialize(keyed.withColumn("day", F.xxhash64(date_text("predicted_at"))), "writes", "day")
-        for (day,) in writes.select("day").distinct().collect():
-            table.upsert(writes.where(F.col("day") == day))
+        writes = materialize(keyed.withColumn("day", date_text("predicted_at").try_cast("date")), "writes", "day")
+        for (day,) in writes.select(F.col("day").cast("string")).distinct().orderBy("day").collect():
+            table.upsert(writes.where(F.col("day").eqNullSafe(day)))
 
 
 @dataclass(frozen=True)
-class TradesExport(Versions):
-    """A folder of JSON lines for other systems. Each export is a new version, which takes the last one's place."""
+class TradesExport:
+    """A folder of JSON lines for other systems, which any reader can take as it is.
+
+    A new export is written out of sight first, and then takes the place of the last one. That one is
+    not deleted, but kept under `_exports`, which readers skip for its name. A folder that holds
+    anything but an export is refused.
+    """
+
+    spark: SparkSession
+    path: str
 
     def replace(self, trades: DataFrame) -> None:
+        history, current = f"{self.path}/_exports", files.list_names(self.spark, self.path)
+        is_export = files.exists(self.spark, history) and all(name.startswith("part-") for name in current)
+        if current and not is_export:
+            raise ValueError(f"{self.path} holds files that are no export of trades")
+        attempt = f"{history}/{uuid.uuid4().hex}"
         items = trades.select([F.col(name).cast("string") for name in TRADE_COLUMNS])
-        self.publish(lambda draft: items.write.json(draft.path, ignoreNullFields=False))
+        items.write.json(f"{attempt}/new", ignoreNullFields=False)
+        self._move(self.path, f"{attempt}/replaced")
+        self._move(f"{attempt}/new", self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.json(self.latest().path, schemas.MARKET_TRADES, mode="FAILFAST")
+        return self.spark.read.json(self.path, schemas.MARKET_TRADES, mode="FAILFAST")
+
+    def _move(self, source: str, target: str) -> None:
+        files.make_folder(self.spark, target)
+        for name in files.list_names(self.spark, source):
+            files.rename(self.spark, f"{source}/{name}", f"{target}/{name}")
 
 
 def dedupe_replayed_trades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

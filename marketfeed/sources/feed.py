@@ -4,19 +4,28 @@ Both kinds are read as rows of `schemas.TRADE_FEED`.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfeed import schemas
 from marketfeed.functions.columns import named
+from marketfeed.sources.scratch import small_table
 from marketfeed.sources.tables import stream_files
-from marketfeed.sources.versions import AppendTable, Version
+from marketfeed.sources.versions import AppendTable, SnapshotTable, Version
 
 FEED_PARTITIONS = 3
 # A topic has few partitions and one may hold a dominant symbol, so each is read in pieces of this size.
 KAFKA_RECORDS_PER_TASK = 500_000
+# A backlog is taken in batches of this size.
+KAFKA_RECORDS_PER_BATCH = 200_000_000
+# In milliseconds: new partitions and leaders are noticed within 30 s, and a lost broker is retried every 1 to 5 s.
+KAFKA_CONNECTION = {
+    "kafka.metadata.max.age.ms": "30000",
+    "kafka.reconnect.backoff.ms": "1000",
+    "kafka.reconnect.backoff.max.ms": "5000",
+}
 
 # `monotonically_increasing_id` counts the rows of a task below this number.
 _ROWS_PER_TASK = 1 << 33
@@ -50,12 +59,23 @@ class FileFeed(AppendTable):
 
     def stream(self) -> DataFrame:
         self.create()
-        return stream_files(self.spark, self.path, schemas.TRADE_FEED, nested=True)
+        return stream_files(self.spark, self.path, self.schema, nested=True)
+
+    def stream_from_end(self, bookmark: str) -> DataFrame:
+        """The records published from now on.
+
+        The first call notes the feed's end in the folder `bookmark`, and later ones keep to that. So a
+        reader that is restarted misses nothing that was published while it was down.
+        """
+        start = SnapshotTable(self.spark, bookmark, "feed_offset bigint")
+        if not start.latest():
+            start.replace(small_table(self.spark, start.schema, [{"feed_offset": self._next_offset()}]))
+        return self.stream().where(F.col("feed_offset") >= start.read().first().feed_offset)
 
     def _next_offset(self) -> int:
         """Offsets rise from batch to batch, so the last batch that has records holds the greatest."""
         reader = self.spark.read.schema("feed_offset bigint")
-        for version in reversed(self.published()):
+        for version in self.newest_first():
             (greatest,) = reader.parquet(version.path).agg(F.max("feed_offset")).first()
             if greatest is not None:
                 return greatest + 1
@@ -85,6 +105,10 @@ class KafkaFeed:
     def stream(self) -> DataFrame:
         return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options()).load())
 
+    def stream_from_end(self, bookmark: str) -> DataFrame:
+        """The records published from now on. Spark notes the topic's end with the reader's progress."""
+        return replace(self, start="latest").stream()
+
     def read_options(self) -> dict[str, str]:
         # Records that expired before they were read are gone either way; the stream warns and goes on.
         return {
@@ -93,6 +117,8 @@ class KafkaFeed:
             "startingOffsets": self.start,
             "failOnDataLoss": "false",
             "maxRecordsPerPartition": str(KAFKA_RECORDS_PER_TASK),
+            "maxOffsetsPerTrigger": str(KAFKA_RECORDS_PER_BATCH),
+            **KAFKA_CONNECTION,
             **self.options,
         }
 
@@ -101,6 +127,7 @@ class KafkaFeed:
             "kafka.bootstrap.servers": self.servers,
             "topic": self.topic,
             "kafka.enable.idempotence": "true",
+            **KAFKA_CONNECTION,
             **self.options,
         }
 

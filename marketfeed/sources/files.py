@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
 import secrets
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +18,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of some paths on one file system that exist."""
+    if not paths:
+        return []
+    file_system, as_path = locate(spark, paths[0])[0], spark._jvm.org.apache.hadoop.fs.Path
+    return [path for path in paths if file_system.exists(as_path(path))]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.isFile(location)
@@ -49,7 +58,7 @@ def appending(rows: DataFrame) -> DataFrameWriter:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is still free."""
+    """Give a file or folder a name that is still free."""
     file_system, location = locate(spark, source)
     if exists(spark, target) or not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")

@@ -1,27 +1,43 @@
-"""A plain Parquet table, partitioned by day, that holds each key once however often it is delivered."""
+"""A plain Parquet table, partitioned by day and hour, that holds each key once however often it is delivered."""
 
-from collections.abc import Collection, Sequence
+import operator
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfeed.functions.times import DAY, shift, utc_day
+from marketfeed.functions.times import DAY, HOUR, interval_start, utc_day
 from marketfeed.schemas import column_names
 from marketfeed.sources import files
 from marketfeed.sources.scratch import small_table
 
+# A batch with rows in more hours of one day is a backfill. It writes that day whole, rather than many small files.
+MOST_LIVE_HOURS = 12
+
 # Spark's folder name for a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_SLOTS = {"day": DAY, "hour": HOUR}
+
+
+class _Span(NamedTuple):
+    """The first and last time, in microseconds, of a batch's rows in one partition and hour."""
+
+    day: str
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class Ledger:
     """Immutable rows: all deliveries of a key are equal, so they share their `time` and their day.
 
-    A batch is therefore compared only with the stored rows of its own days and time span. Neither
-    the cost of a batch nor any state in memory grows with the table, and no row is ever too late.
-    A batch that failed halfway is completed by inserting it again.
+    Within a day's folder, each hour of `time` has a *slot*. A batch opens only the slots that it has
+    rows in, so its cost depends on how many batches an hour has, and not on the age of the table.
+    No row is ever too late. A batch that failed halfway is completed by inserting it again.
     """
 
     spark: SparkSession
@@ -51,31 +67,69 @@ class Ledger:
         found = self.days()
         if days is not None:
             found = sorted({day or _NO_DAY for day in days}.intersection(found))
-        if not found:
-            return small_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/day={day}" for day in found])
+        return self._scan(f"{self.path}/day={day}" for day in found)
 
     def around(self, rows: DataFrame, reach: int = 0) -> DataFrame:
         """Stored rows, among them all whose time is within `reach` microseconds of one of `rows`."""
-        if reach > DAY:
-            raise ValueError("the reach may be one day at most")
-        if self.is_empty():
-            return self.read()
-        times = F.array_distinct(F.array(shift(self.time, -reach), self.time, shift(self.time, reach)))
-        micros = F.unix_micros(self.time)
-        extent = F.collect_set(F.coalesce(self.day().cast("string"), F.lit(_NO_DAY))), F.min(micros), F.max(micros)
-        days, first, last = rows.withColumn(self.time, F.explode(times)).agg(*extent).first()
-        bounds = [F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last)]
-        return self.read(days).where(F.col(self.time).between(*bounds))
+        if reach > HOUR:
+            raise ValueError("the reach may be one hour at most")
+        return self.read() if self.is_empty() else self._within(self._spans(rows, reach))
 
     def insert(self, rows: DataFrame) -> None:
         """Store the rows whose keys are new. `rows` is read twice."""
-        new = rows.select(column_names(self.schema))
+        spans, new = self._spans(rows), rows.select(column_names(self.schema))
         if self.repeats:
             new = new.dropDuplicates(list(self.keys))
         if not self.is_empty():
-            stored = self.around(rows)
+            stored = self._within(spans)
             new = new.join(stored, [new[key].eqNullSafe(stored[key]) for key in self.keys], "left_anti")
         # Sorted files let lookups by key skip most row groups.
-        in_key_order = new.withColumn("day", self.day()).sortWithinPartitions("day", *self.keys)
-        files.appending(in_key_order).partitionBy("day").parquet(self.path)
+        placed = new.withColumn("day", self.day()).withColumn("slot", self._slot(spans))
+        in_key_order = placed.sortWithinPartitions("day", "slot", *self.keys)
+        files.appending(in_key_order).partitionBy("day", "slot").parquet(self.path)
+
+    def _day_name(self) -> Column:
+        return F.coalesce(self.day().cast("string"), F.lit(_NO_DAY))
+
+    def _number_of(self, length: int) -> Column:
+        """Which hour or day since the epoch a row's time lies in."""
+        return F.round(F.unix_micros(interval_start(self.time, length)) / length).cast("bigint")
+
+    def _spans(self, rows: DataFrame, reach: int = 0) -> list[_Span]:
+        own, hour = F.col("_micros"), F.unix_micros(interval_start(self.time, HOUR))
+        reached = F.explode(F.array_distinct(F.array(*(F.timestamp_micros(own + step) for step in (-reach, 0, reach)))))
+        widened = rows.withColumn("_micros", F.unix_micros(self.time)).withColumn(self.time, reached)
+        extent = F.min(F.greatest(own - reach, hour)), F.max(F.least(own + reach, hour + (HOUR - 1)))
+        spans = widened.groupBy(hour, self._day_name()).agg(*extent).collect()
+        return [_Span(*span) for _, *span in sorted(spans)]
+
+    def _slot(self, spans: Iterable[_Span]) -> Column:
+        hours = Counter(f"{span.day}/{span.first // DAY}" for span in spans)
+        backfilled = [day for day, count in hours.items() if count > MOST_LIVE_HOURS]
+        is_backfill = F.concat_ws("/", self._day_name(), self._number_of(DAY)).isin(backfilled)
+        whole_day, hour = (F.concat_ws("-", F.lit(name), self._number_of(length)) for name, length in _SLOTS.items())
+        return F.when(is_backfill, whole_day).otherwise(hour)
+
+    def _within(self, spans: Sequence[_Span]) -> DataFrame:
+        slots = {
+            f"{self.path}/day={span.day}/slot={name}-{span.first // length}"
+            for span in spans
+            for name, length in _SLOTS.items()
+        }
+        moments = ([F.timestamp_micros(F.lit(bound)) for bound in bounds] for bounds in _merged(spans))
+        is_within = reduce(operator.or_, (F.col(self.time).between(*bounds) for bounds in moments), F.lit(False))
+        return self._scan(files.existing(self.spark, sorted(slots))).where(is_within)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if folders := list(folders):
+            return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        return small_table(self.spark, self.schema)
+
+
+def _merged(spans: Sequence[_Span], most: int = 16) -> list[tuple[int, int]]:
+    """At most `most` time ranges that cover the spans, and leave out the widest gaps between them."""
+    firsts, lasts = (sorted(getattr(span, end) for span in spans) for end in ("first", "last"))
+    gaps = [(before, after) for before, after in zip(lasts, firsts[1:]) if before < after]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1])
+    bounds = [*firsts[:1], *(bound for gap in widest for bound in gap), *lasts[-1:]]
+    return list(zip(bounds[::2], bounds[1::2]))

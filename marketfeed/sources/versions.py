@@ -6,11 +6,11 @@ Nothing is ever deleted; superseded versions are left to the storage's retention
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfeed.operators.keyed import latest_by_key
@@ -20,6 +20,8 @@ from marketfeed.sources.scratch import small_table
 
 # Every so many batches, a keyed table writes the winners of all of them as one version.
 FOLD_SIZES = (64, 4096)
+# Versions lie on shelves of this many, so that finding the newest lists the shelves and one of them.
+SHELF_SIZE = 512
 
 
 class Version(NamedTuple):
@@ -38,12 +40,15 @@ class Versions:
     def create(self) -> None:
         files.make_folder(self.spark, self.path)
 
+    def newest_first(self) -> Iterator[Version]:
+        for shelf in reversed(files.list_names(self.spark, self.path)):
+            yield from reversed(self._on_shelf(f"{self.path}/{shelf}"))
+
     def published(self) -> list[Version]:
-        names = ((name, *name.split("-", 1)) for name in files.list_names(self.spark, self.path))
-        return [Version(int(number), label, f"{self.path}/{name}") for name, number, label in names]
+        return sorted(self.newest_first())
 
     def latest(self) -> Version | None:
-        return max(self.published(), default=None)
+        return next(self.newest_first(), None)
 
     def publish(self, write: Callable[[Version], None], label: str | None = None) -> Version:
         """Let `write` fill the next version.
@@ -57,10 +62,19 @@ class Versions:
         attempt = uuid.uuid4().hex
         draft = Version(latest.number + 1 if latest else 1, label or attempt, f"{self.path}/_draft-{attempt}")
         write(draft)
-        final = draft._replace(path=f"{self.path}/{draft.number:010d}-{draft.label}")
+        shelf = self._shelf_of(draft.number)
+        final = draft._replace(path=f"{shelf}/{draft.number:010d}-{draft.label}")
+        files.make_folder(self.spark, shelf)
         files.rename(self.spark, draft.path, final.path)
         return final
 
+    def _shelf_of(self, number: int) -> str:
+        return f"{self.path}/{number // SHELF_SIZE:07d}"
+
+    def _on_shelf(self, shelf: str) -> list[Version]:
+        names = ((name, *name.split("-", 1)) for name in files.list_names(self.spark, shelf))
+        return [Version(int(number), label, f"{shelf}/{name}") for name, number, label in names]
+
 
 @dataclass(frozen=True)
 class _Table(Versions):
@@ -102,11 +116,14 @@ class KeyedTable(_Table):
     The row with the greatest `precedence` columns wins, in whatever order batches come. Without
     such columns the latest batch wins, and a batch may hold each key only once. Batches are folded
     as they pile up, so a read opens few folders although the whole table is never rewritten.
+
+    With `buckets`, files are divided by a hash of the first key column, and a lookup opens only its own.
     """
 
     keys: Sequence[str]
     precedence: Sequence[str] = ()
     fold_sizes: Sequence[int] = FOLD_SIZES
+    buckets: int = 0
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         def write(draft: Version) -> None:
@@ -114,18 +131,38 @@ class KeyedTable(_Table):
             folded = self._paths(draft.number - 1, after=draft.number - self._batches_in(draft.number))
             if folded:
                 batch = batch.unionByName(self._stored(folded))
-            (self._winners(batch) if folded or self.precedence else batch).write.parquet(draft.path)
+            if folded or self.precedence:
+                batch = self._winners(batch)
+            if self.buckets:
+                dealt = batch.withColumn("bucket", self._bucket(F.col(self.keys[0]))).hint("rebalance", "bucket")
+                dealt.sortWithinPartitions("bucket", *self.keys).write.partitionBy("bucket").parquet(draft.path)
+            else:
+                batch.write.parquet(draft.path)
 
         self.publish(write, label)
 
-    def read(self) -> DataFrame:
-        latest = self.latest()
-        if not latest:
-            return small_table(self.spark, self.schema)
-        paths = self._paths(latest.number)
+    def read(self, first_key: str | None = None) -> DataFrame:
+        """All rows, or those with the given value in the first key column."""
+        paths = self._current_paths()
+        if first_key is not None and self.buckets:
+            (bucket,) = self.spark.range(1).select(self._bucket(F.lit(first_key))).first()
+            paths = files.existing(self.spark, [f"{path}/bucket={bucket}" for path in paths])
         rows = self._stored(paths)
+        if first_key is not None:
+            rows = rows.where(F.col(self.keys[0]) == first_key)
         return (self._winners(rows) if len(paths) > 1 else rows).drop("_version")
 
+    def unmerged(self) -> DataFrame:
+        """The stored rows, also those that were replaced since the last fold. Counting them reads only footers."""
+        return self._stored(self._current_paths()).drop("_version")
+
+    def _bucket(self, first_key: Column) -> Column:
+        return F.pmod(F.xxhash64(first_key), F.lit(self.buckets))
+
+    def _current_paths(self) -> list[str]:
+        latest = self.latest()
+        return self._paths(latest.number) if latest else []
+
     def _batches_in(self, number: int) -> int:
         return max((size for size in self.fold_sizes if number % size == 0), default=1)
 
@@ -135,10 +172,14 @@ class KeyedTable(_Table):
         while number > after:
             wanted.add(number)
             number -= self._batches_in(number)
-        return [version.path for version in self.published() if version.number in wanted]
+        shelves = sorted(set(map(self._shelf_of, wanted)))
+        return [version.path for shelf in shelves for version in self._on_shelf(shelf) if version.number in wanted]
 
     def _stored(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, _version int").parquet(*paths)
+        schema = f"{self.schema}, _version int"
+        if not paths:
+            return small_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, [*self.precedence, "_version"])

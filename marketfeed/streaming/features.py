@@ -26,8 +26,8 @@ class ContinuousFeatures(StreamJob):
     """The features of every event, by its symbol's events in order of arrival.
 
     Normally a batch continues each series, and needs only what is kept in `tails`: the last few
-    events of each symbol and day. If it brings events from before a symbol's last, their neighbours
-    are fetched from the days since then, and the features of those that follow are corrected.
+    events of each symbol, and its very first. If it brings events from before a symbol's last, their
+    neighbours are fetched from the days around them, and the features of those that follow are corrected.
     """
 
     name = "continuous-features"
@@ -44,8 +44,8 @@ class ContinuousFeatures(StreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         new = self.seen.admit(batch, label)
         self.features.upsert(_changed_features(new.unionByName(self._neighbours(new, label)), label), label)
-        known = new.unionByName(self.tails.read()).withColumn("day", utc_day("received_at"))
-        self.tails.replace(_last_few(known, "day"), label)
+        known = new.unionByName(self.tails.read())
+        self.tails.replace(_last_few(known).unionByName(_first_few(known, 1)).distinct(), label)
 
     def read(self) -> DataFrame:
         return self.features.read()
@@ -57,24 +57,38 @@ class ContinuousFeatures(StreamJob):
             return tails
         position = F.struct(*ARRIVAL_ORDER)
         spans = new.groupBy("symbol").agg(*named(first=F.min(position), last=F.max(position)))
-        ends = tails.groupBy("symbol").agg(F.max(position).alias("end"))
+        ends = tails.groupBy("symbol").agg(*named(first_day=utc_day(F.min("received_at")), end=F.max(position)))
         overtaken = materialize(spans.join(ends, "symbol").where(F.col("first") < F.col("end")), "overtaken")
-        (since,) = overtaken.agg(utc_day(F.min("first.received_at")).cast("string")).first()
-        if not since:
+        if overtaken.isEmpty():
             return tails
 
-        ledger = self.seen.ledger
-        recent = ledger.read([day for day in ledger.days() if day >= since]).where(F.col("batch") != label)
-        stored = tails.where(utc_day("received_at") < since).unionByName(recent).join(overtaken, "symbol")
+        stored = self._reaching_back(overtaken, label)
         before = _last_few(stored.where(position < F.col("first")))
         among = stored.where(position.between(F.col("first"), F.col("last")))
-        after = top_per_key(stored.where(position > F.col("last")), ["symbol"], ARRIVAL_ORDER, MEMORY, "_rank")
-        fetched = before.unionByName(among).unionByName(after.drop("_rank")).select(tails.columns)
+        after = _first_few(stored.where(position > F.col("last")), MEMORY)
+        fetched = before.unionByName(among).unionByName(after).select(tails.columns)
         return materialize(tails.join(overtaken, "symbol", "left_anti").unionByName(fetched), "neighbours")
 
+    def _reaching_back(self, overtaken: DataFrame, label: str) -> DataFrame:
+        """The overtaken symbols' stored events, from enough days that each has `MEMORY` before its `first`, or all."""
+        days = self.seen.ledger.days()
+        (since,) = overtaken.agg(utc_day(F.min("first.received_at")).cast("string")).first()
+        recent = [day for day in days if day >= since]
+        while True:
+            stored = self.seen.ledger.read(recent).where(F.col("batch") != label).join(overtaken, "symbol")
+            earlier = stored.where(F.struct(*ARRIVAL_ORDER) < F.col("first")).groupBy("symbol").count()
+            lacking = overtaken.join(earlier.where(F.col("count") >= MEMORY), "symbol", "left_anti")
+            if recent == days or lacking.where(F.col("first_day") < recent[0]).isEmpty():
+                return stored
+            recent = days[-2 * len(recent) :]
+
+
+def _first_few(events: DataFrame, count: int) -> DataFrame:
+    return top_per_key(events, ["symbol"], ARRIVAL_ORDER, count, "_rank").drop("_rank")
+
 
-def _last_few(events: DataFrame, *within: str) -> DataFrame:
-    return top_per_key(events, ["symbol", *within], list(map(F.desc, ARRIVAL_ORDER)), MEMORY, "_rank").drop("_rank")
+def _last_few(events: DataFrame) -> DataFrame:
+    return top_per_key(events, ["symbol"], list(map(F.desc, ARRIVAL_ORDER)), MEMORY, "_rank").drop("_rank")
 
 
 def _changed_features(events: DataFrame, label: str) -> DataFrame:

@@ -2,19 +2,22 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketfeed import schemas
-from marketfeed.sources import files
+from marketfeed.plans.ingestion.records import decode_records
+from marketfeed.plans.store.layout import TradesTable, as_stored_trades
+from marketfeed.sources import files, versions
 from marketfeed.sources.feed import FileFeed, KafkaFeed, as_kafka_records, from_kafka_records
 from marketfeed.sources.ledger import Ledger
 from marketfeed.sources.scratch import materialize, scratch_scope, shared_folder
 from marketfeed.sources.tables import read_files
 from marketfeed.sources.versions import AppendTable, KeyedTable, SnapshotTable
-from tests.support import arrow_table, assert_same, at, feed_record, rows_of
+from tests.support import arrow_table, assert_same, at, feed_record, plan_of, rows_of
 
 PAIRS = "key string, value int"
 TIMED = "key string, time timestamp"
@@ -97,7 +100,49 @@ def test_a_batch_is_compared_only_with_the_days_around_it(spark, tmp_path):
     ledger.insert(spark.createDataFrame(rows, TIMED))
     nearby = ledger.around(spark.createDataFrame(rows[2:3], TIMED), reach=4_000_000)
     assert rows_of(nearby) == rows[1:3]
-    assert {Path(file).parent.name for file in nearby.inputFiles()} == {"day=2026-03-03", "day=2026-03-04"}
+    assert {Path(file).parents[1].name for file in nearby.inputFiles()} == {"day=2026-03-03", "day=2026-03-04"}
+
+
+def test_a_batch_opens_no_more_files_as_hours_and_days_pass(spark, tmp_path):
+    table, opened = TradesTable(spark, str(tmp_path)), []
+    for hour in (20, 21, 22, 23, 24, 25, 26, 27):
+        now, late = hour * 3600 + 5, hour * 3600 - 100_000
+        records = [feed_record(3 * hour, now, 1.0), feed_record(3 * hour + 1, now, 1.0, timestamp="no time")]
+        records.append(feed_record(3 * hour + 2, late, 1.0) | {"produced_at": at(now)})
+        decoded = decode_records(spark.createDataFrame(arrow_table("trade_feed", records)))
+        batch = materialize(as_stored_trades(decoded), "batch")
+        table.insert(batch)
+        opened.append(len(table.around(batch).inputFiles()))
+    assert opened == [3] * 8
+    assert [table.under_date(date).count() for date in ("2026-03-05", "no time", "2020-01-01")] == [4, 8, 0]
+
+
+def test_a_backfill_writes_whole_days_that_later_batches_still_find(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), TIMED, ["key"], "time")
+    rows = [(str(hour), at(hour * 3600)) for hour in range(-24, 24)]
+    for batch in (rows, [rows[0], rows[-1]]):
+        ledger.insert(spark.createDataFrame(batch, TIMED).coalesce(1))
+    assert_same(ledger.read(), rows)
+    assert len(ledger.read().inputFiles()) == 2
+
+
+def test_the_newest_version_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "SHELF_SIZE", 4)
+    folder = versions.Versions(spark, str(tmp_path))
+    for _ in range(18):
+        folder.publish(lambda draft: Path(draft.path).mkdir())
+    assert [version.number for version in folder.published()] == list(range(1, 19))
+    with mock.patch.object(files, "list_names", side_effect=files.list_names) as listings:
+        assert folder.latest().number == 18 and listings.call_count == 2
+
+
+def test_a_lookup_by_key_skips_the_files_of_other_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], fold_sizes=(2,), buckets=8)
+    for value in range(3):
+        table.upsert(pairs(spark, *((key, value) for key in "abcdefghijkl")))
+    assert rows_of(table.read("c")) == [("c", 2)] and table.read().count() == 12
+    assert len(table.read("c").inputFiles()) == 2 < len(table.read().inputFiles()) / 4
+    assert "Exchange" not in plan_of(table.unmerged())
 
 
 def test_an_append_leaves_out_what_a_killed_application_had_staged(spark, tmp_path):
@@ -125,4 +170,6 @@ def test_kafka_records_and_options(spark):
     secure = {"kafka.security.protocol": "SSL"}
     feed = KafkaFeed(spark, "example.invalid:9092", "trades", start="latest", options=secure)
     assert {"subscribe": "trades", "startingOffsets": "latest", **secure}.items() <= feed.read_options().items()
+    limits = {"maxOffsetsPerTrigger", "kafka.metadata.max.age.ms", "kafka.reconnect.backoff.ms"}
+    assert limits < feed.read_options().keys()
     assert {"topic": "trades", "kafka.enable.idempotence": "true", **secure}.items() <= feed.write_options().items()

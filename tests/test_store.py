@@ -1,7 +1,6 @@
 """Lookups in the stored tables, and their upkeep."""
 
 import json
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,12 +88,21 @@ def test_an_export_is_all_text_and_replaces_the_last_one(spark, sample_market, o
     exported = upkeep.export_market_trades(spark, odd_market, str(tmp_path))
     assert_same(exported, read_table(spark, odd_market, "market_trades"))
 
-    folder = Path(upkeep.TradesExport(spark, str(tmp_path)).latest().path)
-    items = [json.loads(line) for file in folder.glob("*.json") for line in file.read_bytes().splitlines()]
+    for recursively in (False, True):
+        assert_same(spark.read.json(str(tmp_path), recursiveFileLookup=recursively).select(exported.columns), exported)
+
+    items = [json.loads(line) for file in tmp_path.glob("*.json") for line in file.read_bytes().splitlines()]
     assert {tuple(item) for item in items} == {tuple(upkeep.TRADE_COLUMNS)}
     assert {type(value) for item in items for value in item.values()} == {str, type(None)}
 
 
+def test_an_export_refuses_a_folder_with_other_files(spark, odd_market, tmp_path):
+    (tmp_path / "part-0.json").write_text("{}")
+    with pytest.raises(ValueError, match="no export"):
+        upkeep.export_market_trades(spark, odd_market, str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["part-0.json"]
+
+
 def test_clustered_files_hold_disjoint_ranges_of_even_size(spark, odd_market, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         upkeep.cluster_stored_trades(spark, odd_market, f"{tmp_path}/trades")

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from marketfeed.sources import files
 from marketfeed.sources.ledger import Ledger
 from marketfeed.sources.tables import BATCH_BYTES_SETTING, stream_table
+from marketfeed.streaming.features import ContinuousFeatures
 from marketfeed.streaming.storage import TradesEtl
 from tests.support import (
     MIDNIGHT,
@@ -108,6 +109,8 @@ def test_features_carry_over_between_batches(spark, odd_market, tmp_path, late):
         features = run_job("stream_continuous_features", spark, f"{tmp_path}/data", output_dir=f"{tmp_path}/output")
     assert len(list(tmp_path.glob("output/progress/commits/[0-9]*"))) == 3
     assert_same(features, stated_result("stream_continuous_features", odd_market))
+    tails = ContinuousFeatures(spark, f"{tmp_path}/output").tails.read()
+    assert max(count for _, count in tails.groupBy("symbol").count().collect()) == 11
 
 
 def test_a_feed_that_is_delivered_again_adds_no_trade(spark, odd_market, tmp_path):
