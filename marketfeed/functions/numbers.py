@@ -12,6 +12,8 @@ from marketfeed.functions.columns import ColumnOrName, as_column
 # Narrower than Spark's cast, which would also take "1.5d" and hexadecimal text.
 NUMBER_TEXT = r"(?i)^ *[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity) *\z"
 
+_SAFE_EXPONENT = 448
+
 
 def parse_number(text: ColumnOrName) -> Column:
     """The double that a text spells, or null if it is no number. NaN and infinities are numbers."""
@@ -37,9 +39,12 @@ def is_positive(number: ColumnOrName) -> Column:
     return (number > 0) & (number < math.inf)
 
 
-def clamped(number: ColumnOrName, limit: float) -> Column:
-    """A number that is not null, held between `-limit` and `limit`."""
-    return F.greatest(F.least(number, F.lit(limit)), F.lit(-limit))
+def overflow_guard(magnitude: float | None) -> float:
+    """A factor for numbers up to `magnitude`, after which their squares can be summed without overflow.
+
+    It is a power of two, which changes no digit, and is 1 for all but absurdly large numbers.
+    """
+    return math.ldexp(1.0, min(0, _SAFE_EXPONENT - math.frexp(magnitude or 0.0)[1]))
 
 
 def relative_change(new: ColumnOrName, old: ColumnOrName) -> Column:

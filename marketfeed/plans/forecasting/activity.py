@@ -1,5 +1,7 @@
 """Models of market activity: the next minute's liquidations, and the regime that an hour is in."""
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -21,6 +23,7 @@ from marketfeed.sources.trades import listed_trades, sound_trades
 # A liquidation's weight in `heat` falls by the factor e over this time, so a cascade still under way stands out.
 COOLING_TIME = 10 * SECOND
 
+_SHRINKING = 2.0**-560
 _LIQUIDATION_FORECASTS = (
     "asset string, minute_start timestamp, liquidation_count bigint, next_count bigint, forecast_count double"
 )
@@ -68,25 +71,36 @@ def liquidation_forecasts(trades: DataFrame) -> DataFrame:
 
 def regimes(trades: DataFrame, count: int = 4, seed: int = 42) -> DataFrame:
     """Cluster the hours in which a symbol traded more than once by k-means, on three standardized logs."""
+    # Where a turnover or a ratio is beyond the range of doubles, its log is still found from the parts.
+    shrunk = F.sum((F.col("price") * _SHRINKING) * (F.col("quantity") * _SHRINKING))
     profile = {
         "log_trades": F.log(F.count("*")),
-        "log_turnover": F.log(F.sum("turnover")),
-        "log_range": F.log1p(basis_points(F.max("price"), F.min("price"))),
+        "log_turnover": _first_finite(
+            F.log(F.sum("turnover")),
+            F.log(shrunk) - 2 * math.log(_SHRINKING),
+            F.max(F.log("price") + F.log("quantity")),
+        ),
+        "log_range": _first_finite(
+            F.log1p(basis_points(F.max("price"), F.min("price"))),
+            F.log(F.max("price")) - F.log(F.min("price")) + math.log(10_000),
+        ),
     }
     profiled = trades.groupBy("symbol", interval_start("trade_time", HOUR).alias("hour_start")).agg(*named(**profile))
     hours = materialize(profiled.where(F.col("log_trades") > 0), "hours")
-    # An hour whose sums overflow has no position. It stays out of the fit, and joins the first regime.
-    has_position = all_finite(*profile)
-    if not any(hours.where(has_position).agg(*map(varies, profile)).first()):
+    if not any(hours.agg(*map(varies, profile)).first()):
         return hours.withColumn("regime", F.lit(0))
 
     stages = [
-        VectorAssembler(inputCols=list(profile), outputCol="unscaled", handleInvalid="keep"),
+        VectorAssembler(inputCols=list(profile), outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         KMeans(k=count, seed=seed, initSteps=4, maxIter=50, tol=0.005),
     ]
-    clustered = Pipeline(stages=stages).fit(hours.where(has_position)).transform(hours)
-    return clustered.select(*hours.columns, F.when(has_position, F.col("prediction")).otherwise(0).alias("regime"))
+    clustered = Pipeline(stages=stages).fit(hours).transform(hours)
+    return clustered.select(*hours.columns, F.col("prediction").alias("regime"))
+
+
+def _first_finite(*numbers: Column) -> Column:
+    return F.coalesce(*(F.when(all_finite(number), number) for number in numbers))
 
 
 def forecast_liquidations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import named
-from marketfeed.plans.forecasting.features import FEATURES, scoring_features, training_features
+from marketfeed.plans.forecasting.features import FEATURES, scoring_features, training_set
+from marketfeed.sources.tables import read_table
 
 # A bin that one side leaves empty counts as holding this many rows, which keeps the index finite.
 EMPTY_BIN_ROWS = 0.5
@@ -39,4 +40,4 @@ def drift(training: DataFrame, live: DataFrame) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each feature how far the scored feed has drifted from the training set."""
-    return drift(training_features(spark, data_dir), scoring_features(spark, data_dir))
+    return drift(training_set(read_table(spark, data_dir, "market_trades")), scoring_features(spark, data_dir))

@@ -4,6 +4,7 @@ Both come from one definition, `rolling_features`, so that training and scoring
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from marketfeed.functions.numbers import all_finite
 from marketfeed.functions.times import SECOND, interval_start, live_model_time, model_time
 from marketfeed.operators.series import Series
 from marketfeed.plans.ingestion.records import decode_records
-from marketfeed.plans.store.quality import clean
+from marketfeed.plans.store.quality import clean, is_clean
 from marketfeed.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -70,17 +71,23 @@ def history_features(trades: DataFrame) -> DataFrame:
 
 
 def training_set(trades: DataFrame) -> DataFrame:
-    """The rows of `history_features` with a finite label. Logs how many trades were lost to their times."""
-    unreadable = clean(trades.where(model_time("time_text").isNull())).count()
-    log.log(logging.WARNING if unreadable else logging.INFO, "%d trades left out for unreadable times", unreadable)
+    """The rows of `history_features` with a finite label."""
     return history_features(trades).where(all_finite("label"))
 
 
-def live_features(decoded: DataFrame) -> DataFrame:
+def count_trades(trades: DataFrame) -> int:
+    """The number of stored rows. The same pass finds, and logs, how many clean ones are lost to their times."""
+    is_lost = F.when(model_time("time_text").isNull(), is_clean(trades))
+    stored, lost = trades.agg(F.count("*"), F.count_if(is_lost)).first()
+    log.log(logging.WARNING if lost else logging.INFO, "%d trades left out for unreadable times", lost)
+    return stored
+
+
+def live_features(decoded: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     """The features of decoded feed records that have `WARM_UP` records before them in their interval.
 
     Records without a time or an amount keep their place in the series. `is_scorable` tells whether a
-    record has a time and all its features.
+    record has a time and all its features. Records of one time go by `origin`, then by their place in the feed.
     """
     derived = {
         "batch_start": interval_start("produced_at", SCORING_INTERVAL),
@@ -88,7 +95,7 @@ def live_features(decoded: DataFrame) -> DataFrame:
         "notional_value": notional_value(),
     }
     records = decoded.where(F.col("symbol").isNotNull()).withColumns(derived)
-    order = ["ts", "time_text", "feed_partition", "feed_offset"]
+    order = ["ts", "time_text", *origin, "feed_partition", "feed_offset"]
     series = Series.of(records, ["symbol", "batch_start"], order, before=MEMORY).sliding(
         lambda in_order: rolling_features(in_order) | {"_far_back": F.lag("feed_offset", WARM_UP).over(in_order)}
     )
@@ -98,7 +105,9 @@ def live_features(decoded: DataFrame) -> DataFrame:
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training set: per-symbol lags, changes, rolling statistics and the price five trades ahead."""
-    return training_set(read_table(spark, data_dir, "market_trades")).drop("label_ts")
+    trades = read_table(spark, data_dir, "market_trades")
+    count_trades(trades)
+    return training_set(trades).drop("label_ts")
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:

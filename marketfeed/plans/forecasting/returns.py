@@ -1,21 +1,38 @@
 """Models of the next five trades' return. Unlike prices, returns are comparable between symbols."""
 
+import logging
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import named
 from marketfeed.functions.numbers import relative_change
+from marketfeed.functions.times import utc_day
 from marketfeed.operators.correlation import spans_plane
-from marketfeed.plans.forecasting.features import training_features
+from marketfeed.plans.forecasting.features import training_set
+from marketfeed.plans.forecasting.model import mae, rmse, side_by_side
 from marketfeed.plans.forecasting.validation import split_off_last_day
 from marketfeed.schemas import column_names
-from marketfeed.sources.scratch import materialize, small_table
+from marketfeed.sources.scratch import materialize, new_folder, small_table
+from marketfeed.sources.tables import read_table
+from marketfeed.sources.versions import SnapshotTable
+
+log = logging.getLogger(__name__)
+
+LEAST_RETURN_ROWS = 500
+RETURN_ERRORS = "test_day date, test_rows bigint, rmse double, mae double, naive_rmse double, naive_mae double"
 
 _DIRECTIONS = "trade_id string, symbol string, went_up boolean, up_probability double"
+_RETURN_FORECASTS = (
+    "trade_id string, symbol string, test_day date, price double, log_return double, "
+    "predicted_return double, predicted_price double"
+)
 
 # Relative moves of about this size are told apart; far greater ones, such as bad prints, all look alike.
 TYPICAL_MOVE = 0.01
@@ -77,11 +94,61 @@ def up_probabilities(examples: DataFrame) -> DataFrame:
     return scored.withColumn("up_probability", vector_to_array("probability")[1]).select(column_names(_DIRECTIONS))
 
 
+def return_forecasts(examples: DataFrame) -> DataFrame:
+    """Forecast each day's log returns by a ridge regression on all whose outcome was known before that day.
+
+    Days with fewer than `LEAST_RETURN_ROWS` to learn from are left out. The price follows from the
+    return, and so is always above zero.
+    """
+    spark, log_price = examples.sparkSession, F.log("price")
+    # How far the price is from the middle of the last three: a bad print is taken back in full.
+    median_price = F.sort_array(F.array("price", "price_lag_1", "price_lag_3"))[1]
+    misprint = F.coalesce(F.log(median_price) - log_price, F.lit(0.0))
+    signals = _direction_signals() | {"side_numeric": F.col("side_numeric"), "misprint": misprint}
+    facts = named(test_day=utc_day("ts"), label_day=utc_day("label_ts"), log_return=F.log("label") - log_price)
+    priced = examples.where((F.col("price") > 0) & (F.col("label") > 0))
+    rows = materialize(priced.select("trade_id", "symbol", "price", *facts, *named(**signals)), "returns")
+    rows = VectorAssembler(inputCols=list(signals), outputCol="features").transform(rows)
+
+    def forecast(day: str) -> DataFrame | None:
+        known = rows.where(F.col("label_day") < day)
+        if known.count() < LEAST_RETURN_ROWS:
+            return None
+        model = LinearRegression(labelCol="log_return", predictionCol="predicted_return", regParam=1e-4).fit(known)
+        tested = model.transform(rows.where(F.col("test_day") == day))
+        priced = tested.withColumn("predicted_price", F.col("price") * F.exp("predicted_return"))
+        return priced.select(column_names(_RETURN_FORECASTS))
+
+    days = [day for (day,) in rows.select(F.col("test_day").cast("string")).distinct().collect()]
+    tested_days = [tested for tested in side_by_side(spark, forecast, days) if tested is not None]
+    return reduce(DataFrame.union, tested_days, small_table(spark, _RETURN_FORECASTS))
+
+
+def return_errors(forecasts: DataFrame) -> DataFrame:
+    """Per test day, the errors of `return_forecasts` beside those of forecasting no change."""
+    errors = {
+        f"{prefix}{measure.__name__}": measure(forecast, "log_return")
+        for prefix, forecast in (("", "predicted_return"), ("naive_", F.lit(0.0)))
+        for measure in (rmse, mae)
+    }
+    return forecasts.groupBy("test_day").agg(*named(test_rows=F.count("*"), **errors))
+
+
+def forecast_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast log returns on unseen days, and keep each day's errors beside those of no change."""
+    forecasts = return_forecasts(training_set(read_table(spark, data_dir, "market_trades")))
+    report = SnapshotTable(spark, output_dir or new_folder(spark, "return-errors"), RETURN_ERRORS)
+    report.replace(return_errors(forecasts))
+    for day in sorted(report.read().collect()):
+        log.info("errors of the return forecasts: %s", day.asDict())
+    return forecasts
+
+
 def symbol_return_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one small linear model per symbol that forecasts its return from its recent price changes."""
-    return linear_return_models(training_features(spark, data_dir))
+    return linear_return_models(training_set(read_table(spark, data_dir, "market_trades")))
 
 
 def price_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the probability that a symbol's price is higher five trades later, and test it on the last day."""
-    return up_probabilities(training_features(spark, data_dir))
+    return up_probabilities(training_set(read_table(spark, data_dir, "market_trades")))

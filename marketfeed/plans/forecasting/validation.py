@@ -91,7 +91,7 @@ def tune(examples: DataFrame, registry: ModelRegistry, settings: ModelSettings =
     results = side_by_side(spark, lambda model: _assessment(known, model.transform(unseen)), models)
     # Of equal errors the first wins, which is the simpler model. A saved model carries its settings.
     best = min(range(len(grid)), key=lambda index: results[index]["rmse"])
-    registry.save(models[best])
+    registry.save(models[best], results[best])
     reports = [
         {**choice, **result, "validation_rows": result["test_rows"], "is_best": index == best}
         for index, (choice, result) in enumerate(zip(grid, results))
