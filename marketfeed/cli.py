@@ -1,12 +1,10 @@
-"""The command line: run one job, run the whole service, or look something up in the service's tables."""
+"""The command line: run one job or a standing service, or look something up in the service's tables."""
 
 import argparse
 import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
-from dataclasses import replace
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -18,10 +16,12 @@ from marketfeed.plans.store.live import LiveLookups
 from marketfeed.plans.store.lookups import NotFound
 from marketfeed.session import build_session
 from marketfeed.sources import files
-from marketfeed.sources.feed import FileFeed, KafkaFeed
-from marketfeed.sources.tables import read_files, stream_files
-from marketfeed.streaming.ingestion import TRACED_FEED, MessageIngestion
+from marketfeed.sources.feed import Feed, FileFeed, KafkaFeed
+from marketfeed.sources.tables import read_files, read_table, stream_files, stream_table
+from marketfeed.streaming.consumers import StandingConsumers
+from marketfeed.streaming.ingestion import TRACED_FEED
 from marketfeed.streaming.job import await_all
+from marketfeed.streaming.platform import Platform
 from marketfeed.streaming.service import Locations, Pace, Service
 
 # The kinds of parameter that become options, and how their text is read.
@@ -54,18 +54,19 @@ def _parser() -> argparse.ArgumentParser:
         if "settings" in inspect.signature(job).parameters:
             _add_options(command, ModelSettings)
 
-    service = commands.add_parser("service", help="store and score a feed, and retrain the model, until stopped")
-    service.add_argument("home", help="the folder of the tables, the models and the progress")
-    source = service.add_mutually_exclusive_group()
-    source.add_argument("--feed", help="the folder of the feed (default: HOME/feed)")
-    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="a Kafka topic as the feed")
+    service = _standing_parser(commands, "service", "store and score a feed, and retrain the model", "HOME/feed")
     service.add_argument("--messages", help="a folder in which raw venue messages arrive, to publish to the feed")
     service.add_argument("--history", help="an older trades table to train on as well")
-    service.add_argument("--once", action="store_true", help="stop when all that has arrived is processed")
     service.set_defaults(command=_run_service)
     for group in (Pace, ModelSettings):
         _add_options(service, group)
 
+    purpose = "keep the copied records, the ticker, the candles and the alerts up to date"
+    consumers = _standing_parser(commands, "consumers", purpose, "the table trade_feed")
+    consumers.add_argument("data_dir", help="the folder of the tables in which records and events arrive")
+    consumers.add_argument("--batch-seconds", type=float, default=Pace.batch_seconds, help="default: %(default)s")
+    consumers.set_defaults(command=_run_consumers)
+
     lookup = commands.add_parser("lookup", help="query the tables of a service")
     lookup.add_argument("home", help="the folder that the service was given")
     questions = lookup.add_subparsers(required=True, metavar="WHAT")
@@ -75,6 +76,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _standing_parser(commands, name: str, purpose: str, default_feed: str) -> argparse.ArgumentParser:
+    """A command that follows a feed."""
+    parser = commands.add_parser(name, help=f"{purpose}, until stopped")
+    parser.add_argument("home", help="the folder of all that is written, and of the progress")
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--feed", help=f"the folder of the feed (default: {default_feed})")
+    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="a Kafka topic as the feed")
+    parser.add_argument(
+        "--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for the connector"
+    )
+    parser.add_argument("--once", action="store_true", help="stop when all that has arrived is processed")
+    return parser
+
+
 def _result_parser(commands, name: str, function: Callable) -> argparse.ArgumentParser:
     """A command for a function that returns rows."""
     summary = inspect.getdoc(function).splitlines()[0]
@@ -127,24 +142,27 @@ def _look_up(question: Callable[..., DataFrame], spark: SparkSession, options: a
     _deliver(question(lookups, **_chosen(question, options)), options)
 
 
+def _chosen_feed(spark: SparkSession, options: argparse.Namespace) -> Feed | None:
+    if options.kafka:
+        return KafkaFeed(spark, *options.kafka, options=dict(options.kafka_option))
+    return FileFeed(spark, options.feed, TRACED_FEED) if options.feed else None
+
+
 def _run_service(spark: SparkSession, options: argparse.Namespace) -> None:
-    pace = None if options.once else Pace(**_chosen(Pace, options))
     history = read_files(spark, options.history, schemas.MARKET_TRADES) if options.history else None
-    service = Service(spark, Locations.under(options.home), history, ModelSettings(**_chosen(ModelSettings, options)))
-    if options.kafka:
-        feed = KafkaFeed(spark, *options.kafka)
-        # A topic's backlog is stored, but only what arrives from now on is worth a forecast.
-        live = replace(feed, start="latest").stream() if pace else None
-    else:
-        feed, live = FileFeed(spark, options.feed or f"{options.home}/feed", TRACED_FEED), None
-
-    with ExitStack() as started:
-        streams = []
-        if options.messages:
-            ingestion = MessageIngestion(spark, f"{options.home}/ingesting", feed)
-            messages = stream_files(spark, options.messages, schemas.VENUE_MESSAGES)
-            streams.append(started.enter_context(ingestion.running(messages, pace.batch_seconds if pace else None)))
-        if not pace:
-            await_all(streams)
-        streams += started.enter_context(service.running(feed.stream(), pace, live)).values()
-        await_all(streams)
+    messages = stream_files(spark, options.messages, schemas.VENUE_MESSAGES) if options.messages else None
+    settings = ModelSettings(**_chosen(ModelSettings, options))
+    platform = Platform(spark, options.home, _chosen_feed(spark, options), history, settings)
+    if options.once:
+        platform.catch_up(messages)
+        return
+    with platform.running(messages, Pace(**_chosen(Pace, options))) as streams:
+        await_all(streams.values())
+
+
+def _run_consumers(spark: SparkSession, options: argparse.Namespace) -> None:
+    feed, events = _chosen_feed(spark, options), stream_table(spark, options.data_dir, "trade_events")
+    records = feed.stream() if feed else stream_table(spark, options.data_dir, "trade_feed")
+    consumers = StandingConsumers(spark, options.home, read_table(spark, options.data_dir, "instruments"))
+    with consumers.running(records, events, None if options.once else options.batch_seconds) as streams:
+        await_all(streams.values())

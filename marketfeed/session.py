@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 # Results never depend on these settings, only speed does.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Each stream has a pool of its own, so a long retraining can't starve the others.
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has the statistics that let time filters skip row groups.

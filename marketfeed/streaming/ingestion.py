@@ -19,7 +19,8 @@ from marketfeed.streaming.storage import TradesEtl
 log = logging.getLogger(__name__)
 
 # In a folder, each record also names the message and the fill it came from.
-TRACED_FEED = f"{schemas.TRADE_FEED}, msg_id bigint, pos int"
+ORIGIN = "msg_id bigint, pos int"
+TRACED_FEED = f"{schemas.TRADE_FEED}, {ORIGIN}"
 
 
 class MessageIngestion(StreamJob):

@@ -3,8 +3,8 @@
 import logging
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +67,45 @@ class StreamJob(ABC):
         return self.read()
 
     def _take(self, batch: DataFrame, number: int) -> None:
+        context = batch.sparkSession.sparkContext
+        context.setLocalProperty("spark.scheduler.pool", self.name)
         # A batch that updates Spark's state has to be read in full, and only once.
         if self.output_mode == "append" and batch.isEmpty():
             log.info("%s: batch %d has no rows", self.name, number)
             return
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream_id = context.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
             self.write(batch, f"{number}-of-{stream_id}")
 
 
+Streams = dict[StreamJob, StreamingQuery]
+
+
+@contextmanager
+def running_together(inputs: Mapping[StreamJob, DataFrame], every_seconds: float | None = None) -> Iterator[Streams]:
+    """Keep several jobs `running` until the block ends, each on its input and with its own progress."""
+    with ExitStack() as started:
+        streams = {job: started.enter_context(job.running(rows, every_seconds)) for job, rows in inputs.items()}
+        for stream in streams.values():
+            log.info("stream %s: %s", stream.name, stream.status["message"])
+        yield streams
+
+
+def await_first_turn(stream: StreamingQuery) -> None:
+    """Wait until a stream has processed its first batch, or has found that there is none yet."""
+    while not (stream.lastProgress or stream.status["message"].startswith("Waiting")):
+        if stream.awaitTermination(_POLL_SECONDS):
+            return
+
+
+def await_arrived(streams: Iterable[StreamingQuery]) -> None:
+    """Wait until each stream in turn has processed all that has arrived. They stay up."""
+    for stream in streams:
+        # The first wait may be ended by a look at the source that began just before the last arrival.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+
+
 def await_all(streams: Iterable[StreamingQuery]) -> None:
     """Wait for all streams to end, and raise the error of the first that fails."""
     active = list(streams)

@@ -34,17 +34,20 @@ class PriceScoring(StreamJob):
     A record's features come from its symbol's records of the same 30 seconds. When more of those
     arrive in a later batch, the interval is scored again; so the features never depend on how the
     feed was batched. Records that arrive while there is no model at all are not scored.
+
+    `origin` declares further columns of the feed that tell the order of records with the same time.
     """
 
     name = "price-scoring"
 
-    def __init__(self, spark: SparkSession, registry: ModelRegistry, folder: str | None = None):
+    def __init__(self, spark: SparkSession, registry: ModelRegistry, folder: str | None = None, origin: str = ""):
         super().__init__(spark, folder)
         self.registry = registry
+        self._origin = schemas.column_names(origin) if origin else []
         self._first: PublishedModel | None = None
         self._loaded: PublishedModel | None = None
-        place = ["feed_partition", "feed_offset"]
-        self.records = Ledger(spark, f"{self.folder}/records", _SEEN_RECORDS, place, "produced_at")
+        schema, place = ", ".join(filter(None, [_SEEN_RECORDS, origin])), ["feed_partition", "feed_offset"]
+        self.records = Ledger(spark, f"{self.folder}/records", schema, place, "produced_at")
         self.predictions = PredictionsTable(spark, f"{self.folder}/predictions")
         self.predictions.create()
 
@@ -53,19 +56,25 @@ class PriceScoring(StreamJob):
         self._first = self._loaded = model
 
     def current_model(self) -> PublishedModel | None:
-        """The newest model, loaded once per version; the first one for as long as the newest can't be loaded."""
-        try:
-            latest = self.registry.latest()
-            if latest and not (self._loaded and self._loaded.version == latest.number):
-                self._loaded = self.registry.load()
+        """The newest model, loaded once per version; the first one for as long as the newest can't be loaded.
+
+        After a restart, the first one is the newest that can be.
+        """
+        for version in self.registry.newest_first():
+            try:
+                if not (self._loaded and self._loaded.version == version.number):
+                    self._loaded = self.registry.load(version)
                 self._first = self._first or self._loaded
-        except (PySparkException, Py4JJavaError, LookupError, ValueError) as error:
-            log.warning("%s: the newest model can't be loaded, so the first one is used: %s", self.name, error)
-            return self._first
-        return self._loaded
+                return self._loaded
+            except (PySparkException, Py4JJavaError, LookupError, TypeError, ValueError) as error:
+                log.warning("%s: model %d can't be loaded, so an older is used: %s", self.name, version.number, error)
+                if self._first:
+                    break
+        return self._first
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return decode_records(rows).where(F.col("symbol").isNotNull()).select(schemas.column_names(_SEEN_RECORDS))
+        decoded = decode_records(rows).where(F.col("symbol").isNotNull())
+        return decoded.select(schemas.column_names(self.records.schema))
 
     def write(self, batch: DataFrame, label: str) -> None:
         current = self.current_model()
@@ -73,7 +82,7 @@ class PriceScoring(StreamJob):
             if not current:
                 log.warning("%s: batch %s was not scored, as there is no model yet", self.name, label)
                 return
-            with cached(_scored(live_features(revision.context()), current)) as scored:
+            with cached(_scored(live_features(revision.context(), self._origin), current)) as scored:
                 changes, made = scored.agg(F.count("*"), F.count("predicted_price")).first()
                 if changes:
                     self.predictions.upsert(scored, label)
@@ -98,8 +107,8 @@ def _scored(features: DataFrame, current: PublishedModel) -> DataFrame:
 class Retraining(StreamJob):
     """Publishes a new model whenever its turn comes and trades were stored since the last one.
 
-    It is a stream over the files of the trades table, so Spark provides the timer, the progress and
-    the error reporting. Every model is trained from scratch, on `history` and the whole table.
+    It is a stream over the files of the trades table, so Spark provides the timer and the progress.
+    Every model is trained from scratch, on `history` and the whole table.
     """
 
     name = "retraining"
@@ -121,7 +130,12 @@ class Retraining(StreamJob):
         return self.spark.readStream.schema("trade_id string").parquet(self.trades.path, recursiveFileLookup=True)
 
     def retrain(self) -> PublishedModel | None:
-        return train_and_publish(self.read(), self.registry, self.settings)
+        """Publish a new model. A failure is logged and leaves the current one, so it stops no stream."""
+        try:
+            return train_and_publish(self.read(), self.registry, self.settings)
+        except Exception:
+            log.exception("%s: training failed; the current model stays until the next turn", self.name)
+            return None
 
     def write(self, batch: DataFrame, label: str) -> None:
         self.retrain()
