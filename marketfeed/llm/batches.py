@@ -22,6 +22,8 @@ def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[pa.Record
         filled = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
         for start, end in pairwise(run_bounds(filled // size)):
             yield batch.slice(start, end - start)
+            # Arrow would keep the memory that a slice needed, and a worker outlives many tasks.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
