@@ -28,6 +28,7 @@ GRID_WIDTH = 6.5
 STRANGERS_PER_BUCKET = 0.1
 
 _HASHED_AT_ONCE = 1024
+_TILE_COLUMNS = ("tile", "table", "side", "node", "copies")
 _LINKS = "node long, n_links long, partner long"
 
 
@@ -140,7 +141,7 @@ def _links(tiles: DataFrame, hashing: HashTables, threshold: float) -> DataFrame
     def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile"):
             components, offsets, norms = _rescaled(rows["embedding"])
-            tile, table, side, node, copies = (rows[name].to_numpy() for name in ("tile", "table", "side", "node", "copies"))
+            tile, table, side, node, copies = (rows[name].to_numpy() for name in _TILE_COLUMNS)
             found = []
             for start, end in pairwise(run_bounds(tile, table, np.diff(offsets)).tolist()):
                 matrix = components[offsets[start] : offsets[end]].reshape(end - start, -1)

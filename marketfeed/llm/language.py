@@ -24,7 +24,8 @@ from marketfeed.sources.scratch import scratch_scope
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 MAX_ORDER = 6
-RAW_BITS_PER_BYTE = 8.0
+# A text of a word or two may take this many bits more than its bytes have, and still be in the language.
+SPARE_BITS = 24
 
 # Stands before every text as its first context. UTF-8 never uses this byte.
 _START = 0xFF
@@ -87,13 +88,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose text is in a language of the model.
 
-    A text is rejected if it is `und`, if no language reaches `min_score`, or if even the best
-    language can't code it in fewer bits than its bytes have, as happens with a foreign script.
+    A text is rejected if it is null or has no letter, if no language reaches `min_score`, or if even
+    the best language needs more bits than its bytes have, as happens with a foreign script. A model
+    without any language has no grounds to reject a text with letters.
     """
+    if not model.grams:
+        return documents.where(_has_letter())
     name = spare_name(documents, "verdict")
+    # A generator keeps the filter from being pushed into the verdict, which would then be computed twice.
     judged = documents.select("*", F.explode(F.array(_verdict(documents.sparkSession, model))).alias(name))
-    verdict = F.col(name)
-    return judged.where((verdict.score >= min_score) & (verdict.bits_per_byte < RAW_BITS_PER_BYTE)).drop(name)
+    excess_bits = (F.col(name).bits_per_byte - 8) * F.octet_length("text")
+    return judged.where((F.col(name).score >= min_score) & (excess_bits <= SPARE_BITS)).drop(name)
 
 
 class ContextTree:
@@ -126,6 +131,10 @@ class ContextTree:
         return -np.log2(chances)
 
 
+def _has_letter() -> Column:
+    return whole_text().rlike(r"\p{L}")
+
+
 def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
     """The struct `(lang_pred, score, bits_per_byte)` for the `text` column."""
     unknown = record(lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0), bits_per_byte=F.lit(None).cast("double"))
@@ -150,7 +159,7 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
         language = F.element_at(F.lit(list(model.grams)), F.array_position(bits, least).cast("int"))
         return record(lang_pred=language, score=1 / odds, bits_per_byte=least / F.octet_length(whole_text()))
 
-    return F.when(whole_text().rlike(r"\p{L}"), once(code_lengths(whole_text()), best_of)).otherwise(unknown)
+    return F.when(_has_letter(), once(code_lengths(whole_text()), best_of)).otherwise(unknown)
 
 
 def _longest_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -81,7 +81,8 @@ def nearest_neighbours(index: BitIndex, queries: DataFrame, k: int = 10, confide
     def search(blocks: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(blocks) or not len(asked):
             return _NEAREST.empty_table()
-        centre, ids, radii, alignments = (blocks[name][0].values.to_numpy() for name in ("centre", "ids", "radii", "alignments"))
+        lists = blocks.select(["centre", "ids", "radii", "alignments"])
+        centre, ids, radii, alignments = (column[0].values.to_numpy() for column in lists.columns)
         originals = np.frombuffer(blocks["originals"][0].as_buffer()).reshape(len(ids), -1)
         codes = np.frombuffer(blocks["codes"][0].as_buffer(), np.uint8).reshape(len(ids), -1)
         query_ids, points = asked["vec_id"].to_numpy(), as_matrix(asked["embedding"])

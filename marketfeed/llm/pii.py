@@ -90,7 +90,9 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
     return documents.withColumn("text", F.coalesce(redacted, "text"))
 
 
-def estimate_reliabilities(votes: np.ndarray, verdicts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate_reliabilities(
+    votes: np.ndarray, verdicts: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """How often each labeler's vote is right, and how likely each row of votes is personal data.
 
     Row i occurred `counts[i]` times. Its truth is `verdicts[i]`, or unknown where that is NaN.
@@ -160,10 +162,10 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
     """Running sums or maxima of an array of non-negative numbers, in log n passes of doubling reach."""
 
     def widen(partial: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        return F.transform(partial, lambda own, index: combine(own, F.coalesce(F.get(partial, index - reach), F.lit(0))))
+        reach, zero = F.pow(2, step).cast("int"), F.lit(0)
+        return F.transform(partial, lambda own, index: combine(own, F.coalesce(F.get(partial, index - reach), zero)))
 
-    return once(numbers, lambda all: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(all) + 1))), all, widen))
+    return once(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own) + 1))), own, widen))
 
 
 def _accepted(text: Column, model: SpanModel) -> Column:
@@ -175,7 +177,8 @@ def _accepted(text: Column, model: SpanModel) -> Column:
         return F.coalesce(span.verdict, F.aggregate(terms, biases[span.kind], lambda total, term: total + term) > 0)
 
     def sortable(span: Column) -> Column:
-        return record(start=span.start, shortness=-span.end, is_added=span.verdict.isNull(), kind=span.kind, end=span.end)
+        order = {"start": span.start, "shortness": -span.end, "is_added": span.verdict.isNull()}
+        return record(**order, kind=span.kind, end=span.end)
 
     def placed(spans: Column, reaches: Column) -> Column:
         def place(span: Column, index: Column) -> Column:

@@ -96,10 +96,11 @@ def _is_iban(value: Column) -> Column:
 
 
 _DIGIT, _MAILBOX, _CAPITALISED = "[0-9]", "[A-Za-z0-9._%+-]", r"\p{Lu}\p{Ll}++"
+_LABEL, _YEAR = "[A-Za-z0-9-]++", "(?:19|20)[0-9]{2}"
 _SPELLED_AT, _SPELLED_DOT = r"[\[(]at[\])]", r"(?: ?[\[(]dot[\])] ?|\.)"
 
 FINDERS = (
-    Finder("email", "@", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", F.isnotnull, True),
+    Finder("email", "@", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_LABEL}(?:\.{_LABEL})++", F.isnotnull, True),
     Finder("ip", _DIGIT, r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _has_octets, True),
     Finder("card", _DIGIT, "[0-9](?:[ -]?[0-9]){12,}+", _is_card_number, True),
     Finder("phone", _DIGIT, r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15), True),
@@ -109,7 +110,7 @@ FINDERS = (
     Finder("secret", "(?i)passw", r"""(?<=(?i:password|passwd) ?[=:] ?["']?)[^\s"']{4,}+"""),
     Finder("iban", _DIGIT, "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?", _is_iban),
     Finder("ssn", _DIGIT, "[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?!-?[0-9])"),
-    Finder("birth_date", _DIGIT, "[0-9]{1,2}[./][0-9]{1,2}[./](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]"),
+    Finder("birth_date", _DIGIT, f"[0-3]?[0-9][./][0-3]?[0-9][./]{_YEAR}|{_YEAR}-[01][0-9]-[0-3][0-9]"),
     Finder("address", _DIGIT, rf"[0-9](?<![\w.-].)[0-9]{{0,4}}+(?: {_CAPITALISED}){{2,4}}+"),
     Finder("name", r"\p{Ll} \p{Lu}", rf"(?<!\p{{L}})(?!{_any_of(TITLES)} ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}+"),
 )

@@ -44,13 +44,18 @@ QUALIFY rank <= 10
 
 REPEATED_PASSAGES = r"""
 WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
-words AS (SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
+words AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
+),
 windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS passage
+    SELECT *, string_agg(word, ' ') OVER onward AS passage
     FROM words
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
 judged AS (SELECT *, place + 34 <= n_words AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM windows),
-marked AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM judged)
+marked AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM judged
+)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id)
@@ -62,11 +67,13 @@ WITH RECURSIVE lowered AS (
     SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
 ),
 split AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered),
-words AS (SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
+words AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
+),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER onward AS shingle
     FROM words
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY place <= greatest(n_words - 4, 1)
 ),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
@@ -77,6 +84,7 @@ links AS (
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
 ), {_COMPONENTS}
-SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(component, doc_id) AS component_id, doc_id = component_id AS kept
+SELECT doc_id, coalesce(size, 0) AS n_shingles,
+    coalesce(component, doc_id) AS component_id, doc_id = component_id AS kept
 FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN components ON doc_id = id
 """

@@ -102,7 +102,8 @@ class WindowCounter:
         keys = self._keys(words, starts[is_first])
         places, firsts, windows = _runs(words, starts[is_first], keys)
         data, offsets = flat_bytes(pc.binary_join_element_wise(words.vocabulary, "", " ").take(words.codes))
-        spaced, spans = data.tobytes(), zip(offsets[firsts].tolist(), offsets[firsts + windows + self._width - 1].tolist())
+        spaced = data.tobytes()
+        spans = zip(offsets[firsts].tolist(), offsets[firsts + windows + self._width - 1].tolist())
         yield addressed(firsts, windows, [self._pack(spaced[start : end - 1]) for start, end in spans], keys[places])
 
         _, firsts, windows = _runs(words, starts[is_repeated])

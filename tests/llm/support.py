@@ -14,7 +14,15 @@ CLASHING = """
     bucket component copies count digest gram group ids kept label n node partner position remains score span spans
     start text_hash toxic verdict word
 """.split()
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "42 + 7", "one", "ÄÖÜ x y \x1c \x00 😀 é ́İΣ", "﻿marked  twice\n"]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\n\x0b\x0c\r",
+    "42 + 7",
+    "one",
+    "ÄÖÜ\xa0x\u2003y \x1c \x00 😀 e\u0301 \u0301İΣ",
+    "\ufeffmarked  twice\n",
+]
 
 
 def prose(seed: object, words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
@@ -30,7 +38,9 @@ def ascii_lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
 
 
-def documents(spark: SparkSession, texts: Sequence, ids: Iterable | None = None, langs: Sequence | None = None) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Sequence, ids: Iterable | None = None, langs: Sequence | None = None
+) -> DataFrame:
     """Documents in three partitions, numbered from 0 unless ids are given, with many columns in the way."""
     columns = {
         "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),

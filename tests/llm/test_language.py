@@ -81,10 +81,11 @@ def test_ties_go_to_the_first_name(spark):
 def test_nothing_to_learn_or_to_identify(spark, training):
     nothing = documents(spark, [])
     assert tuples(identify_languages(documents(spark, ["text"]), fit_languages(nothing))) == [(0, "und", 0.0, None)]
+    assert tuples(keep_identified(documents(spark, ["text", "42"]), fit_languages(nothing)), "text") == [("text",)]
     assert identify_languages(nothing, fit_languages(training)).isEmpty()
 
 
 def test_held_out_accuracy(spark, sample_corpus):
-    found = queries.document_languages(spark, sample_corpus).join(queries.read(spark, sample_corpus, "documents"), "doc_id")
-    held_out = found.where("held_out").collect()
+    found = queries.document_languages(spark, sample_corpus).where("held_out")
+    held_out = found.join(queries.read(spark, sample_corpus, "documents"), "doc_id").collect()
     assert len(held_out) > 200 and np.mean([row.lang_pred == row.lang for row in held_out]) > 0.98

@@ -27,7 +27,8 @@ def shingles(text: str | None) -> set[str]:
 def plain_groups(texts: list, percent: int) -> list[tuple]:
     sets = list(map(shingles, texts))
     pairs = combinations((row for row, own in enumerate(sets) if own), 2)
-    links = [(a, b) for a, b in pairs if (100 + percent) * len(sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b]))]
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in pairs)
+    links = [(a, b) for a, b, common in overlaps if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)]
     return [(row, len(sets[row]), least, least == row) for row, least in enumerate(least_reachable(len(texts), links))]
 
 

@@ -13,11 +13,12 @@ from tests.llm.support import ODD_TEXTS, documents, tuples
 
 MASKED = {
     "😀 write to jo.doe@example.org, or 10.0.0.255.": "😀 write to [EMAIL], or [IP].",
-    "﻿pay 4111 1111 1111 1111﻿ or call +1 (555) 555-0100": "﻿pay [CARD]﻿ or call [PHONE]",
+    "\ufeffpay 4111 1111 1111 1111\ufeff or call +1 (555) 555-0100": "\ufeffpay [CARD]\ufeff or call [PHONE]",
     "+4222222222222 is both": "[PHONE] is both",
     "call me at 555-555-0142 or jo [at] example [dot] org": "call me at [PHONE] or [EMAIL]",
     'token = "0123456789abcdef0123456789abcdef", password: not-real': 'token = "[SECRET]", password: [SECRET]',
-    "SSN 123-45-6789, born on 01/02/1990, IBAN DE89 3704 0044 0532 0130 00": "SSN [SSN], born on [BIRTH_DATE], IBAN [IBAN]",
+    "SSN 123-45-6789, born on 01/02/1990": "SSN [SSN], born on [BIRTH_DATE]",
+    "pay into DE89 3704 0044 0532 0130 00": "pay into [IBAN]",
     "Dear Mary Miller, he lives at 12 Example Street now": "Dear [NAME], he lives at [ADDRESS] now",
 }
 CLEAN = [
@@ -46,20 +47,26 @@ PLAIN_RULES = {
 
 
 def base_spans(text: str) -> list[tuple]:
-    rules = PLAIN_RULES.items()
-    return [(kind, *found.span()) for kind, (pattern, check) in rules for found in re.finditer(pattern, text) if check(found[0])]
+    return [
+        (kind, *found.span())
+        for kind, (pattern, check) in PLAIN_RULES.items()
+        for found in re.finditer(pattern, text)
+        if check(found[0])
+    ]
 
 
 @pytest.fixture(scope="module", params=["sample", "nothing"])
 def model(request, spark, sample_corpus):
-    learned_from = queries.read(spark, sample_corpus, "documents") if request.param == "sample" else documents(spark, [])
-    return fit_span_model(learned_from)
+    sample = queries.read(spark, sample_corpus, "documents")
+    return fit_span_model(sample if request.param == "sample" else documents(spark, []))
 
 
 def test_base_spans_equal_plain_matching(spark, model):
-    parts = [*"0014259", *"...  --+(@@_a😀\n", "255", "256", "0007", "1.2.", "b.c", "a@b.c", "4111111111111111", "+49 30"]
+    parts = [*"0014259", *"...  --+(@@_a😀\n", "255", "256", "0007", "1.2.", "b.c"]
+    parts += ["a@b.c", "4111111111111111", "+49 30"]
     texts = ["".join(random.Random(seed).choices(parts, k=80)) for seed in range(400)]
-    found = [[span[:3] for span in spans if span.is_base] for _, spans in tuples(find_spans(documents(spark, texts), model))]
+    rows = tuples(find_spans(documents(spark, texts), model))
+    found = [[span[:3] for span in spans if span.is_base] for _, spans in rows]
     assert found == list(map(base_spans, texts))
     assert {kind for spans in found for kind, _, _ in spans} == PLAIN_RULES.keys()
 
@@ -74,7 +81,8 @@ def test_personal_data_is_masked_and_clean_text_left_alone(spark, model):
 def test_long_runs_many_spans_and_odd_ids(spark, model):
     runs = ["a" * 200_000 + " @", "1" * 200_000, "1 " * 100_000, "+1" + " " * 200_000]
     rows = documents(spark, [*runs, "x@y" + ".z" * 50_000, *["é a@b.co " * 20_000] * 2], [0, 1, 2, 3, None, 4, 4])
-    assert [text for _, text in tuples(redact(rows, model), "doc_id", "text")] == ["[EMAIL]", *runs, *["é [EMAIL] " * 20_000] * 2]
+    masked = [text for _, text in tuples(redact(rows, model), "doc_id", "text")]
+    assert masked == ["[EMAIL]", *runs, *["é [EMAIL] " * 20_000] * 2]
     assert find_spans(documents(spark, []), model).isEmpty()
 
 
@@ -91,7 +99,8 @@ def test_the_sample_is_searched_without_python_or_a_shuffle(spark, sample_corpus
     found = queries.personal_data(spark, sample_corpus)
     found.explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
-    for row, (_, text) in zip(tuples(found), tuples(queries.read(spark, sample_corpus, "documents"), "doc_id", "text"), strict=True):
+    texts = tuples(queries.read(spark, sample_corpus, "documents"), "doc_id", "text")
+    for row, (_, text) in zip(tuples(found), texts, strict=True):
         spans = [":".join(map(str, span)) for span in base_spans(text)]
         secrets = [f"secret:{found.start(1)}:{found.end(1)}" for found in re.finditer(r'(?i)token = "(\w+)"', text)]
         counts = [sum(span.startswith(kind) for span in spans) for kind in PLAIN_RULES]

@@ -45,7 +45,8 @@ def test_odd_ids_and_layout(spark):
     assert tuples(remove_repeats(rows, width=3)) == [*remains, (2, "own words stay ", 3, 0)]
     cleaned = without_repeats(rows, width=3)
     assert cleaned.columns == rows.columns
-    assert tuples(cleaned, "text", "remains") == [(text, "mine") for text in (None, "keep\n\nthis\tend", "own words stay ")]
+    left = (None, "keep\n\nthis\tend", "own words stay ")
+    assert tuples(cleaned, "text", "remains") == [(text, "mine") for text in left]
 
 
 def test_no_documents(spark):
@@ -71,4 +72,5 @@ def test_a_common_passage_crowds_no_bucket():
 
 
 def test_the_query_matches_its_sql(spark, sample_corpus):
-    assert tuples(queries.repeated_passages(spark, sample_corpus)) == stated(statements.REPEATED_PASSAGES, sample_corpus)
+    found = tuples(queries.repeated_passages(spark, sample_corpus))
+    assert found == stated(statements.REPEATED_PASSAGES, sample_corpus)

@@ -32,7 +32,7 @@ def test_copied_voters_are_found_out_and_counted_once():
 
 
 def test_labels_teach_a_new_stem_and_odd_rows_get_scores(spark):
-    texts = [rude(row, "zorpa", "Zorpen!", "zorpish", "zorpo") if row % 5 == 0 else prose(row, 40) for row in range(300)]
+    texts = [prose(row, 40) if row % 5 else rude(row, "zorpa", "Zorpen!", "zorpish", "zorpo") for row in range(300)]
     labels = [(row, int(row % 5 == 0)) for row in range(100)] + [(0, 0), (1, None), (None, 1), (9999, 1), (2, 0)]
     corpus = documents(spark, [*texts, *ODD_TEXTS], [*range(300), 7, 7, None, 301, 302, 303, 304])
     model = fit_toxicity(corpus, spark.createDataFrame(labels, LABELS))

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from marketfeed.llm import queries, statements
 from marketfeed.llm.embedding_dedup import HashTables, embedding_duplicates
