@@ -33,9 +33,49 @@ _DEPTHS = [MIN_DEPTH << doublings for doublings in range(TREES.bit_length())]
 _HOPELESS = 5
 
 
-def candidate_pairs(texts: DataFrame, threshold: float, region_rows: int = 1024) -> DataFrame:
-    """From stored `(node, copies, signature)` to `(node, partner, support)`, how often a pair was proposed."""
-    placed = stored(_placements(texts, region_rows), "placements")
+def place_in_trees(texts: DataFrame, region_rows: int) -> DataFrame:
+    """From stored `(node, copies, signature)` to a row for each `tree` in which a text is not alone.
+
+    The row has the text's `region`, whether that `is_crowded`, and the `typical` texts of its crowded branches.
+    """
+    root_bytes = MIN_DEPTH * DIGIT.itemsize
+    roots = (F.substring("signature", tree * root_bytes + 1, root_bytes) for tree in range(TREES))
+    entries = texts.select("node", F.posexplode(F.array(*roots)).alias("tree", "root"))
+    entries = entries.withColumn("root", F.xxhash64("tree", "root"))
+    shared = entries.join(entries.groupBy("root").count().where("count > 1"), "root")
+
+    # The more company a text has over all trees, the closer it is to the middle of its crowd.
+    members = shared.groupBy("node").agg(
+        F.sum("count").alias("company"), F.collect_list(F.struct("tree", "count")).alias("roots")
+    )
+    depths = F.when(F.col("count") > LEAF_SIZE, F.lit(_DEPTHS)).otherwise(F.lit(_DEPTHS[:1]))
+    branch = F.xxhash64("tree", _prefix(F.col("depth")))
+    paths = (
+        stored(members.join(texts, "node"), "members")
+        .select("*", F.inline("roots"))
+        .withColumn("depth", F.explode(depths))
+        .select("node", "company", "copies", "tree", "depth", branch.alias("branch"))
+    )
+    most_typical = F.min(F.struct(-F.col("company"), -F.col("copies"), "node")).node
+    branches = paths.groupBy("branch").agg(F.count("*").alias("size"), most_typical.alias("typical"))
+
+    size = F.col("size")
+    # Even equal signatures may be too many for one region. Each tree then deals them out in its own way.
+    region = F.xxhash64("branch", F.pmod(F.xxhash64("node", "tree"), F.ceil(size / region_rows)))
+    fitting_depth = F.when((size <= region_rows) | (F.col("depth") == DIGITS), F.col("depth"))
+    return (
+        paths.join(branches.where(size > 1), "branch")
+        .groupBy("node", "tree")
+        .agg(
+            F.coalesce(F.min_by(region, fitting_depth), F.xxhash64("node", "tree")).alias("region"),
+            F.min_by(size > LEAF_SIZE, fitting_depth).alias("is_crowded"),
+            F.collect_set(F.when(size > LEAF_SIZE, F.col("typical"))).alias("typical"),
+        )
+    )
+
+
+def candidate_pairs(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """From the stored result of `place_in_trees` to `(node, partner, support)`, how often a pair was proposed."""
     typical = placed.select("node", F.explode("typical").alias("partner")).where("node != partner")
     ordered = placed.join(texts, "node").select("region", "node", _prefix(F.lit(DIGITS)).alias("label"))
     least_agreement = threshold - _HOPELESS * (threshold * (1 - threshold) / DIGITS) ** 0.5
@@ -71,38 +111,3 @@ def _prefix(depth: Column) -> Column:
     """The first `depth` digits of `signature`, as `tree` reads it."""
     start = F.col("tree") * (MIN_DEPTH * DIGIT.itemsize) + 1
     return F.substring(F.concat("signature", "signature"), start, depth * DIGIT.itemsize)
-
-
-def _placements(texts: DataFrame, region_rows: int) -> DataFrame:
-    """For each tree in which a text is not alone: its `region`, and the `typical` texts of its crowded branches."""
-    root_bytes = MIN_DEPTH * DIGIT.itemsize
-    roots = [F.xxhash64(F.lit(tree), F.substring("signature", tree * root_bytes + 1, root_bytes)) for tree in range(TREES)]
-    entries = texts.select("node", F.posexplode(F.array(*roots)).alias("tree", "root"))
-    shared = entries.join(entries.groupBy("root").count().where("count > 1"), "root")
-
-    # The more company a text has over all trees, the closer it is to the middle of its crowd.
-    members = shared.groupBy("node").agg(
-        F.sum("count").alias("company"), F.collect_list(F.struct("tree", "count")).alias("roots")
-    )
-    depths = F.when(F.col("count") > LEAF_SIZE, F.lit(_DEPTHS)).otherwise(F.lit(_DEPTHS[:1]))
-    paths = (
-        stored(members.join(texts, "node"), "members")
-        .select("*", F.inline("roots"))
-        .withColumn("depth", F.explode(depths))
-        .select("node", "company", "copies", "tree", "depth", F.xxhash64("tree", _prefix(F.col("depth"))).alias("branch"))
-    )
-    most_typical = F.min(F.struct(-F.col("company"), -F.col("copies"), "node")).node
-    branches = paths.groupBy("branch").agg(F.count("*").alias("size"), most_typical.alias("typical"))
-
-    size = F.col("size")
-    # Even equal signatures may be too many for one region. Each tree then deals them out in its own way.
-    region = F.xxhash64("branch", F.pmod(F.xxhash64("node", "tree"), F.ceil(size / region_rows)))
-    fitting_depth = F.when((size <= region_rows) | (F.col("depth") == DIGITS), F.col("depth"))
-    return (
-        paths.join(branches.where(size > 1), "branch")
-        .groupBy("node", "tree")
-        .agg(
-            F.coalesce(F.min_by(region, fitting_depth), F.xxhash64("node", "tree")).alias("region"),
-            F.collect_set(F.when(size > LEAF_SIZE, F.col("typical"))).alias("typical"),
-        )
-    )

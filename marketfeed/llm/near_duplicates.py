@@ -4,20 +4,25 @@ Exact copies are folded first, so the forest holds each text once. Its candidate
 full shingle sets in two steps: first each text's best supported one, and then all that would still
 join different groups. No candidate that could change a group is skipped, yet a crowd of near copies
 costs about one comparison per text.
+
+In a crowded region of the forest, not all who link are neighbours. If such a region still has several
+groups, an exact sweep by matrix products of bounded size finds every link that is left in it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketfeed.llm.batches import Batches, binary_array, offsets_of, ranges, text_chunks
-from marketfeed.llm.forest import DIGIT, DIGITS, candidate_pairs
+from marketfeed.llm.forest import DIGIT, DIGITS, candidate_pairs, place_in_trees
 from marketfeed.llm.frames import components_of, spare_name, stored, stored_result, texts_by_id, whole_text
 from marketfeed.llm.words import gram_hashes, split_words
 
@@ -25,6 +30,7 @@ SHINGLE_WORDS = 5
 
 # Small enough for a chunk's shingles to stay in the processor's cache while all hash functions pass over them.
 _CHUNK_BYTES = 1 << 20
+_CELL_SHINGLES, _SHINGLES_AT_ONCE = 1 << 18, 1 << 11
 
 
 def duplicate_groups(documents: DataFrame, threshold: float = 0.8, region_rows: int = 1024, seed: int = 0) -> DataFrame:
@@ -40,10 +46,12 @@ def duplicate_groups(documents: DataFrame, threshold: float = 0.8, region_rows:
     return _groups(documents, threshold, region_rows, seed).drop("digest")
 
 
-def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, region_rows: int = 1024, seed: int = 0) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, threshold: float = 0.8, region_rows: int = 1024, seed: int = 0
+) -> DataFrame:
     """One unchanged row for each document that `duplicate_groups` keeps, and all rows without an id."""
-    name = spare_name(documents, "kept")
-    kept = _groups(documents, threshold, region_rows, seed).where("kept").select(F.struct("doc_id", "digest").alias(name))
+    name, groups = spare_name(documents, "kept"), _groups(documents, threshold, region_rows, seed)
+    kept = groups.where("kept").select(F.struct("doc_id", "digest").alias(name))
     is_kept = (F.col(name).doc_id == F.col("doc_id")) & (F.col(name).digest == _digest())
     survivors = documents.join(kept, is_kept, "left_semi").dropDuplicates(["doc_id"])
     return survivors.union(documents.where(F.col("doc_id").isNull()))
@@ -77,15 +85,13 @@ def _groups(documents: DataFrame, threshold: float, region_rows: int, seed: int)
 
     def group() -> DataFrame:
         sketches = stored(_sketches(texts, seed), "sketches")
-        worded = sketches.where("n_shingles > 0").groupBy("digest", "signature")
+        worded = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "signature")
         distinct = stored(worded.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "distinct-texts")
-        candidates = stored_result(lambda: candidate_pairs(distinct, threshold, region_rows), "candidates")
-        components = _confirmed_components(candidates, _involved_texts(texts, distinct, candidates), threshold)
+        components = _components(texts, distinct, threshold, region_rows)
         nodes = distinct.select("digest", "node").join(components, "node", "left")
         component = F.coalesce("component", "node", "doc_id")
-        return sketches.join(nodes, "digest", "left").select(
-            "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"), "digest"
-        )
+        verdict = component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+        return sketches.join(nodes, "digest", "left").select("doc_id", "n_shingles", *verdict, "digest")
 
     return stored_result(group, "duplicate-groups")
 
@@ -98,7 +104,7 @@ def _sketches(texts: DataFrame, seed: int) -> DataFrame:
             as_bytes = chunk["text"].cast(pa.binary()).to_numpy(zero_copy_only=False)
             sizes = pa.array([len(shingle_set(text)) for text in as_bytes], pa.int64())
             packed = binary_array(signatures(chunk["text"], seed).ravel(), np.arange(len(chunk) + 1) * DIGITS)
-            yield chunk.select(["doc_id", "digest"]).append_column("n_shingles", sizes).append_column("signature", packed)
+            yield chunk.drop_columns("text").append_column("n_shingles", sizes).append_column("signature", packed)
 
     schema = "doc_id long, digest binary, n_shingles long, signature binary"
     sketches = texts.withColumn("digest", _digest()).mapInArrow(sketch, schema)
@@ -115,8 +121,11 @@ def _involved_texts(texts: DataFrame, distinct: DataFrame, candidates: DataFrame
     return stored(found.drop("digest"), "involved-texts")
 
 
-def _confirmed_components(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """`(node, component)` for the nodes that confirmed candidates link."""
+def _components(all_texts: DataFrame, distinct: DataFrame, threshold: float, region_rows: int) -> DataFrame:
+    """`(node, component)` for the distinct texts that have a link."""
+    placed = stored(place_in_trees(distinct, region_rows), "placements")
+    candidates = stored(candidate_pairs(placed, distinct, threshold), "candidates")
+    texts = _involved_texts(all_texts, distinct, candidates)
     best = candidates.groupBy("node").agg(F.min(F.struct(-F.col("support"), "partner")).partner.alias("partner"))
     early = components_of(stored(_confirmed(best, texts, threshold), "early-links"))
 
@@ -126,26 +135,76 @@ def _confirmed_components(candidates: DataFrame, texts: DataFrame, threshold: fl
     grouped = candidates.join(group_of("node"), "node", "left").join(group_of("partner"), "partner", "left")
     groups = {f"{end}_group": F.coalesce(f"{end}_group", end) for end in ("node", "partner")}
     still_open = grouped.withColumns(groups).where("node_group != partner_group").drop("support")
-    bridges = _confirmed(still_open, texts, threshold).select(*groups).distinct().toDF("node", "partner")
-    late = components_of(stored(bridges, "late-links")).toDF("component", "merged")
-    # Each early group is named after one of its members, so only nodes without an early link are new here.
-    return early.join(late, "component", "full").select(
-        F.coalesce("node", "component").alias("node"), F.coalesce("merged", "component").alias("component")
-    )
+    crowds = placed.where("is_crowded").join(distinct, "node").join(early, "node", "left")
+    swept = _swept(crowds.withColumn("group", F.coalesce("component", "node")), texts, threshold)
+    bridges = swept.union(_confirmed(still_open, texts, threshold).select(*groups)).distinct()
+    late = components_of(stored(bridges, "late-links"))
+
+    merged = early.join(late.toDF("component", "merged"), "component", "left")
+    return late.join(early, "node", "left_anti").union(merged.select("node", F.coalesce("merged", "component")))
+
+
+def _are_similar(common: np.ndarray | int, sizes_together: np.ndarray | int, threshold: Fraction) -> np.ndarray | bool:
+    return threshold.denominator * common >= threshold.numerator * (sizes_together - common)
+
+
+def _exactly(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The rows of `pairs` whose `node` and `partner` are similar enough, in exact arithmetic."""
-    numerator, denominator = Fraction(str(threshold)).as_integer_ratio()
+    """The rows of `pairs` whose `node` and `partner` are similar enough."""
+    least = _exactly(threshold)
 
     @F.arrow_udf("boolean")
-    def are_similar(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        shingles, verdicts = lru_cache(maxsize=16)(shingle_set), []
-        for pair in zip(firsts.to_numpy(zero_copy_only=False), seconds.to_numpy(zero_copy_only=False)):
-            first, second = map(shingles, pair)
-            common = len(first & second)
-            verdicts.append(denominator * common >= numerator * (len(first) + len(second) - common))
+    def link(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        shingles, verdicts = lru_cache(maxsize=4)(shingle_set), []
+        for pair in zip(firsts, seconds):
+            first, second = (shingles(text.as_py()) for text in pair)
+            verdicts.append(_are_similar(len(first & second), len(first) + len(second), least))
         return pa.array(verdicts, pa.bool_())
 
     with_texts = pairs.join(texts.toDF("partner", "partner_text"), "partner").join(texts, "node")
-    return with_texts.where(are_similar("text", "partner_text")).select(*pairs.columns)
+    return with_texts.where(link("text", "partner_text")).select(*pairs.columns)
+
+
+def _swept(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """From `(region, node, n_shingles, group)` to the groups that link within a region, as `(node, partner)`.
+
+    A region is cut into cells, and a task takes two of them. Those of its largest group never meet each other.
+    """
+    least, whole = _exactly(threshold), Window.partitionBy("region")
+
+    def sweep(rows: pa.Table) -> pa.Table:
+        groups, sizes = rows["group"].to_numpy(), rows["n_shingles"].to_numpy()
+        links = _are_similar(_overlaps(rows["text"]), sizes[:, None] + sizes, least) & (groups[:, None] > groups)
+        return pa.table(list(np.unique(groups[np.argwhere(links)], axis=0).T), ["node", "partner"])
+
+    is_main, cell, other = F.col("is_main"), F.col("cell"), F.col("other")
+    filled = F.sum("n_shingles").over(whole.orderBy("is_main", "node")) / _CELL_SHINGLES
+    all_cells, outer_cells = (F.collect_set(cells).over(whole) for cells in (cell, F.when(~is_main, cell)))
+    tiles = (
+        members.withColumn("is_main", F.col("group") == F.mode("group", deterministic=True).over(whole))
+        .withColumn("cell", 2 * F.floor(filled) + is_main.cast("int"))
+        .withColumn("others", F.when(is_main, outer_cells).otherwise(all_cells))
+        .withColumn("other", F.explode("others"))
+        .select("node", "n_shingles", "group", F.xxhash64("region", F.sort_array(F.array(cell, other))).alias("tile"))
+    )
+    return tiles.join(texts, "node").groupBy("tile").applyInArrow(sweep, "node long, partner long")
+
+
+def _overlaps(texts: pa.ChunkedArray) -> np.ndarray:
+    """How many shingles each two different texts have in common."""
+    numbers: dict[tuple[bytes, ...], int] = defaultdict(count().__next__)
+    sets = [np.fromiter(map(numbers.__getitem__, shingle_set(text.as_py())), np.int64) for text in texts]
+    owners, shingles = np.repeat(np.arange(len(sets)), list(map(len, sets))), np.concatenate(sets)
+    is_shared = np.bincount(shingles) > 1
+    owners, columns = owners[is_shared[shingles]], (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]]
+
+    overlaps, width = np.zeros((len(sets), len(sets)), np.int64), np.count_nonzero(is_shared)
+    for start in range(0, width, _SHINGLES_AT_ONCE):
+        has = np.zeros((len(sets), min(_SHINGLES_AT_ONCE, width - start)), np.float32)
+        some = (columns >= start) & (columns < start + _SHINGLES_AT_ONCE)
+        has[owners[some], columns[some] - start] = 1
+        overlaps += (has @ has.T).astype(np.int64)
+    return overlaps

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketfeed.llm import queries, statements
+from marketfeed.llm import near_duplicates, queries, statements
 from marketfeed.llm.forest import LEAF_SIZE, prefix_neighbours
 from marketfeed.llm.near_duplicates import drop_near_duplicates, duplicate_groups, signatures
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, least_reachable, prose, stated, tuples, words_of
@@ -45,6 +45,16 @@ def test_groups_equal_brute_force_in_crowds_copies_and_chains(spark):
     assert tuples(duplicate_groups(documents(spark, texts), 0.85, region_rows=16)) == plain_groups(texts, 85)
 
 
+def test_no_link_is_lost_in_a_crowd_without_a_middle(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_CELL_SHINGLES", 5000)
+    shared, spots = prose("shared", 400).split(), range(5, 400, 10)
+    chosen = [random.Random(row).sample(spots, 6) for row in range(120)]
+    texts = [" ".join("other" if place in own else word for place, word in enumerate(shared)) for own in chosen]
+    expected = plain_groups(texts, 90)
+    assert 60 < sum(kept for *_, kept in expected) < 115
+    assert tuples(duplicate_groups(documents(spark, texts), 0.9)) == expected
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     text, other = prose(0, 100), prose(1, 100)
     texts = [text, text, edited(text, 2, 0), other, "same id", None, None, text]
