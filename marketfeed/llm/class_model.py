@@ -3,9 +3,11 @@
 A token's probability is that of its class after the classes before it, times that of the word within
 its class. Tokens are the words of a text with A-Z in lower case, and then one end.
 
-Classes are found by exchange clustering of *units*. Each of the most frequent words is a unit. All
-other words are too rare to be placed alone, and move together with those that have the same ending.
-So the clustering has a fixed size, yet it counts every token, and an unseen word has a class too.
+Classes are found by exchange clustering of *units*, in two steps. At first the most frequent words are
+units of their own, and all others move together with those that have the same ending. That problem
+has a fixed size, yet counts every token. Then each further word that occurs often enough leaves its
+ending and is exchanged by itself, all of them side by side on the executors (Uszkoreit and Brants,
+2008). Rare and unseen words keep the class of their ending.
 
 Every word keeps its exact count. The counts of frequent words are broadcast, and the others stay in
 a table that grows with the corpus and is joined, so no frequent word is ever a shuffle key.
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketfeed.llm.batches import Batches, offsets_of, per_worker, ranges, text_chunks
-from marketfeed.llm.exchange import exchange_classes
+from marketfeed.llm.exchange import ClassPairs, Company, exchange_classes
 from marketfeed.llm.frames import most_frequent, stored, texts_by_id, whole_text
 from marketfeed.llm.words import Words, split_words
 from marketfeed.sources.scratch import scratch_scope
@@ -36,6 +38,7 @@ MAX_BROADCAST_WORD_BYTES = 64
 # The end is unit 0 and class 0, and is also the history before a text's first word.
 _END = 0
 _CHUNK_BYTES = 8 << 20
+_EXCHANGED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -76,25 +79,31 @@ def fit_class_model(
     word_units: int = 2048,
     ending_units: int = 1024,
     sweeps: int = 6,
+    own_class_count: int = 30,
     broadcast_words: int = 1 << 19,
 ) -> ClassModel:
     """Learn from every whole `text`. Null is empty, and repeated rows count as often as they occur.
 
+    A word that occurs `own_class_count` times gets a class of its own choice, if it is broadcast.
     The driver holds `(word_units + ending_units)²` pair counts, `class_count ** order` transition
     counts, and at most `broadcast_words` words of bounded length.
     """
-    spark, texts = documents.sparkSession, documents.select(whole_text().alias("text"))
+    texts = documents.select(whole_text().alias("text"))
     vocabulary, ends = stored(_word_counts(texts), "vocabulary"), texts.count()
     is_short = F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES
     frequent = _ranked(most_frequent(vocabulary.where(is_short), broadcast_words), "word")
     rare = vocabulary.where(~is_short | (F.col("n") < frequent["n"][-1].as_py())) if len(frequent) else vocabulary
-    units, unit_words = _choose_units(vocabulary, frequent["word"][:word_units].combine_chunks(), ending_units)
+    endings = _commonest_endings(vocabulary, ending_units)
 
-    shipped = per_worker(spark, lambda units: units, units)
-    pairs = _gram_counts(texts, lambda words: shipped().of(words), len(units), 2)
+    words = frequent["word"].combine_chunks()
+    core = Units(words[:word_units], endings["ending"].combine_chunks())
+    pairs = _gram_counts(texts, _symbols(texts, core, np.arange(len(core))), len(core), 2)
     classes = exchange_classes(pairs, class_count, sweeps)
-    transitions = _gram_counts(texts, lambda words: classes[shipped().of(words)], class_count, order)
+    units = Units(words[: max(word_units, np.sum(frequent["n"].to_numpy() >= own_class_count))], core.endings)
+    classes = _exchanged_further(texts, core, units, classes, ClassPairs.of(pairs, classes, class_count))
+    transitions = _gram_counts(texts, _symbols(texts, units, classes), class_count, order)
 
+    unit_words = _words_per_unit(units, endings["n"].to_numpy(), vocabulary.count())
     class_tokens = transitions.reshape(-1, class_count).sum(axis=0)
     # Besides its words, the end's class has the end, and every other class has an unknown word.
     class_sizes = class_tokens + PSEUDO_COUNT * (np.bincount(classes, unit_words, class_count) + 1)
@@ -152,17 +161,67 @@ def _ranked(counts: DataFrame, key: str) -> pa.Table:
     return counts.toArrow().sort_by([("n", "descending"), (key, "ascending")])
 
 
-def _choose_units(vocabulary: DataFrame, words: pa.Array, ending_units: int) -> tuple[Units, np.ndarray]:
-    """The given words and the commonest endings as units, and how many distinct words each unit has."""
+def _commonest_endings(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """Endings, with the number `n` of distinct words that have each."""
     ending = F.substring(F.col("word").cast("binary"), -ENDING_BYTES, ENDING_BYTES).alias("ending")
     with scratch_scope():
         by_ending = stored(vocabulary.groupBy(ending).agg(F.count("*").alias("n")), "endings")
-        endings = _ranked(most_frequent(by_ending, ending_units), "ending")
-    units = Units(words, endings["ending"].combine_chunks())
-    sizes = endings["n"].to_numpy()
-    own_units = np.bincount(Units(words[:0], units.endings).of(words) - 1, minlength=len(sizes) + 1)
-    with_ending = np.append(sizes, vocabulary.count() - sizes.sum()) - own_units
-    return units, np.concatenate([[0], np.ones(len(words)), with_ending])
+        return _ranked(most_frequent(by_ending, limit), "ending")
+
+
+def _words_per_unit(units: Units, with_ending: np.ndarray, distinct_words: int) -> np.ndarray:
+    endings_of_own_units = Units(units.words[:0], units.endings).of(units.words) - 1
+    with_ending = np.append(with_ending, distinct_words - with_ending.sum())
+    remaining = with_ending - np.bincount(endings_of_own_units, minlength=len(with_ending))
+    return np.concatenate([[0], np.ones(len(units.words)), remaining])
+
+
+def _symbols(texts: DataFrame, units: Units, by_unit: np.ndarray) -> Callable[[pa.Array], np.ndarray]:
+    """For tasks over `texts`: from words to the entries of their units."""
+    shipped = per_worker(texts.sparkSession, lambda *tables: tables, units, by_unit)
+
+    def symbols_of(words: pa.Array) -> np.ndarray:
+        units, by_unit = shipped()
+        return by_unit[units.of(words)]
+
+    return symbols_of
+
+
+def _exchanged_further(
+    texts: DataFrame, core: Units, units: Units, classes: np.ndarray, between: ClassPairs
+) -> np.ndarray:
+    """From the classes of `core` to those of `units`, whose further words each move to their best class."""
+    first, class_count = 1 + len(core.words), len(between.counts)
+    classes = np.insert(classes, first, classes[core.of(units.words[len(core.words) :])])
+    # A word has a cell for each class that may follow it, for each that may precede it, and for itself.
+    end, cells = 1 + len(units.words), 2 * class_count + 1
+    shipped = per_worker(texts.sparkSession, lambda *tables: tables, units, classes)
+
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        units, classes = shipped()
+        for words in map(_words, text_chunks(batches)):
+            left, right = np.divmod(_grams(words, units.of(words.vocabulary), len(units), 2), len(units))
+            of_left = left * cells + np.where(left == right, cells - 1, classes[right])
+            of_right = (right * cells + class_count + classes[left])[left != right]
+            seen = np.concatenate([of_left, of_right])
+            distinct, counts = np.unique(seen[(seen >= first * cells) & (seen < end * cells)], return_counts=True)
+            yield pa.record_batch({"cell": distinct, "n": counts})
+
+    def exchange(rows: pa.Table) -> pa.Table:
+        moving, places = np.unique(rows["cell"].to_numpy() // cells, return_inverse=True)
+        counts = np.zeros((len(moving), cells))
+        counts[places, rows["cell"].to_numpy() % cells] = rows["n"]
+        companies = map(Company, counts[:, :class_count], counts[:, class_count:-1], counts[:, -1])
+        owns = shipped()[1][moving]
+        best = [between.without_unit(company, own).best_class(company) for company, own in zip(companies, owns)]
+        return pa.table({"unit": moving, "class": best})
+
+    companies = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    lots = companies.withColumn("lot", F.floor(F.col("cell") / (cells * _EXCHANGED_AT_ONCE))).groupBy("lot")
+    with scratch_scope():
+        moves = stored(lots.applyInArrow(exchange, "unit long, class long"), "moves").toArrow()
+    classes[moves["unit"].to_numpy()] = moves["class"].to_numpy()
+    return classes
 
 
 def _grams(words: Words, symbols: np.ndarray, base: int, order: int) -> np.ndarray:
@@ -183,7 +242,8 @@ def _gram_counts(texts: DataFrame, symbols_of: Callable[[pa.Array], np.ndarray],
         yield from pa.table({"gram": seen.astype(np.int32), "n": counts[seen]}).to_batches(1 << 18)
 
     totals = texts.mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["gram"].to_numpy(), totals["n"].to_numpy(), base**order).astype(float).reshape([base] * order)
+    dense = np.bincount(totals["gram"].to_numpy(), totals["n"].to_numpy(), base**order)
+    return dense.astype(float, copy=False).reshape([base] * order)
 
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:

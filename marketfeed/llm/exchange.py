@@ -1,69 +1,80 @@
-"""The exchange algorithm for word classes (Kneser and Ney, 1993; Martin, Liermann and Ney, 1998)."""
+"""The exchange algorithm for word classes (Kneser and Ney, 1993; Martin, Liermann and Ney, 1998).
+
+It makes a class bigram model as likely as it can by moving one unit at a time. Unit 0 stays alone in class 0.
+"""
+
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 
+class Company(NamedTuple):
+    """How often a unit is followed and preceded by other units of each class, and how often by itself."""
+
+    following: np.ndarray
+    preceding: np.ndarray
+    repeats: float
+
+
+@dataclass(frozen=True)
+class ClassPairs:
+    """`counts[a, b]` is how often class b followed class a."""
+
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, pairs: np.ndarray, classes: np.ndarray, class_count: int) -> "ClassPairs":
+        membership = np.eye(class_count)[classes]
+        return cls(membership.T @ pairs @ membership)
+
+    def with_unit(self, company: Company, target: int, times: int = 1) -> "ClassPairs":
+        counts = self.counts.copy()
+        counts[target] += times * company.following
+        counts[:, target] += times * company.preceding
+        counts[target, target] += times * company.repeats
+        return ClassPairs(counts)
+
+    def without_unit(self, company: Company, own: int) -> "ClassPairs":
+        return self.with_unit(company, own, times=-1)
+
+    def best_class(self, company: Company) -> int:
+        """Where a unit that is in no class makes the likelihood greatest."""
+        following, preceding, repeats = company
+        within, totals = self.counts.diagonal(), self.counts.sum(axis=1) + preceding
+        rows = _growth(self.counts[:, following > 0], following[following > 0]).sum(axis=1)
+        columns = _growth(self.counts[preceding > 0], preceding[preceding > 0, None]).sum(axis=0)
+        # A class's own cell lies in both its row and its column, and takes both increases at once.
+        own_cell = _growth(within + following, preceding + repeats) - _growth(within, preceding)
+        gains = rows + columns + own_cell - 2 * _growth(totals, following.sum() + repeats)
+        return 1 + int(np.argmax(gains[1:]))
+
+
 def exchange_classes(pairs: np.ndarray, class_count: int, sweeps: int) -> np.ndarray:
-    """Classes that make a class bigram model likely, where `pairs[u, v]` is how often unit v followed u.
+    """The class of each unit, where `pairs[u, v]` is how often unit v followed u.
 
-    Unit 0 stays alone in class 0. Each other unit in turn moves to the class where the likelihood
-    is greatest, until a sweep moves none or `sweeps` are done. The likelihood never falls.
+    Each unit in turn moves to its best class, until a sweep moves none or `sweeps` are done.
     """
     frequencies = pairs.sum(axis=0)
     by_frequency = 1 + np.argsort(-frequencies[1:], kind="stable")
     classes = np.zeros(len(pairs), np.int64)
     classes[by_frequency] = 1 + np.arange(len(by_frequency)) % (class_count - 1)
-    membership = np.eye(class_count)[classes]
-    between, totals = membership.T @ pairs @ membership, frequencies @ membership
+    between = ClassPairs.of(pairs, classes, class_count)
 
     for _ in range(sweeps):
         before = classes.copy()
         for unit in by_frequency[frequencies[by_frequency] > 0]:
-            own, repeats = classes[unit], pairs[unit, unit]
-            following, preceding = (np.bincount(classes, counts, class_count) for counts in (pairs[unit], pairs[:, unit]))
-            following[own] -= repeats
-            preceding[own] -= repeats
-            counts = (following, preceding, repeats, frequencies[unit])
-            _add(between, totals, own, *(-count for count in counts))
-            classes[unit] = 1 + np.argmax(_gains(between, totals, *counts)[1:])
-            _add(between, totals, classes[unit], *counts)
+            itself = pairs[unit, unit] * (np.arange(class_count) == classes[unit])
+            sides = (np.bincount(classes, counts, class_count) - itself for counts in (pairs[unit], pairs[:, unit]))
+            company = Company(*sides, pairs[unit, unit])
+            others = between.without_unit(company, classes[unit])
+            classes[unit] = others.best_class(company)
+            between = others.with_unit(company, classes[unit])
         if np.array_equal(classes, before):
             break
     return classes
 
 
-def _add(
-    between: np.ndarray,
-    totals: np.ndarray,
-    target: int,
-    following: np.ndarray,
-    preceding: np.ndarray,
-    repeats: float,
-    frequency: float,
-) -> None:
-    between[target] += following
-    between[:, target] += preceding
-    between[target, target] += repeats
-    totals[target] += frequency
-
-
-def _gains(
-    between: np.ndarray,
-    totals: np.ndarray,
-    following: np.ndarray,
-    preceding: np.ndarray,
-    repeats: float,
-    frequency: float,
-) -> np.ndarray:
-    """By how much the log-likelihood changes if a unit that is in no class joins each of them."""
-    now, within = _x_log_x(between), between.diagonal()
-    rows = (_x_log_x(between + following) - now).sum(axis=1)
-    columns = (_x_log_x(between + preceding[:, None]) - now).sum(axis=0)
-    # A class's own cell lies in both its row and its column, and takes both increases at once.
-    counted_apart = _x_log_x(within + following) + _x_log_x(within + preceding) - now.diagonal()
-    own_cell = _x_log_x(within + following + preceding + repeats) - counted_apart
-    return rows + columns + own_cell - 2 * (_x_log_x(totals + frequency) - _x_log_x(totals))
-
-
-def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+def _growth(counts: np.ndarray, more: np.ndarray | float) -> np.ndarray:
+    """By how much n log n grows."""
+    return (counts + more) * np.log(np.maximum(counts + more, 1)) - counts * np.log(np.maximum(counts, 1))

@@ -46,6 +46,13 @@ def test_classes_are_parts_of_speech_and_order_matters(spark):
     assert right.base_score == pytest.approx(wrong.base_score) and right.perplexity < wrong.perplexity / 10
 
 
+def test_further_words_leave_the_class_of_their_ending(spark):
+    training = [*SENTENCES, *["the rings runs a cat brings"] * 35, "the cat stings"]
+    model = fit_class_model(documents(spark, training), class_count=4, word_units=10)
+    cat, sings, rings, brings = model.classes[model.units.of(pa.array(["cat", "sings", "rings", "brings"]))]
+    assert rings == cat != sings == brings and "stings" not in model.units.words.to_pylist()
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 12, 10_000])
 def test_scores_equal_plain_counting(spark, broadcast_words):
     training = [*SENTENCES, *ODD_TEXTS, prose(0, 400, "abcé"), "The CAT " + "x" * 500]
