@@ -32,6 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _TABLES = "doc_id long, text string, last_tokens array<int>, ids array<int>"
 _ID_LISTS = pa.list_(pa.int32())
+_DECODED_AT_ONCE = 128
 
 
 class Vocabulary:
@@ -153,14 +154,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     by_rank = [vocabulary.tokens.get(rank) for rank in range(max(vocabulary.tokens) + 1)]
     tokens = per_worker(encoded.sparkSession, pa.array, [token and token.encode("latin-1") for token in by_rank])
 
-    @F.arrow_udf("binary")
-    def decoded(ids: pa.Array) -> pa.Array:
+    def spell(ids: pa.Array) -> pa.Array:
         spelled = tokens().take(ids.flatten())
         if spelled.null_count:
             raise ValueError("an id is not in the vocabulary")
         data, offsets = flat_bytes(spelled)
         return binary_array(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
 
+    @F.arrow_udf("binary")
+    def decoded(ids: pa.Array) -> pa.Array:
+        starts = range(0, len(ids), _DECODED_AT_ONCE)
+        return pa.concat_arrays([spell(ids.slice(start, _DECODED_AT_ONCE)) for start in starts])
+
     return encoded.withColumn("decoded", decoded("ids"))
 
 
