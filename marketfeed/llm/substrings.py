@@ -49,6 +49,9 @@ def remove_repeats(documents: DataFrame, width: int = 35) -> DataFrame:
     of a passage go, also those within one document. Kept words keep the white space before them,
     and a text that loses nothing is unchanged; null stays null and has no words. Rows with a null
     or repeated id are documents like any other, so a repeated row repeats all its passages.
+
+    `documents` is read several times, and a retried task must find its rows in the same order. So it
+    should be a stored table.
     """
     return _with_remains(documents.select("doc_id", "text"), width, "remains").select("doc_id", "remains.*")
 

@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from marketfeed.llm import queries
 from marketfeed.llm.packing import TOKEN
-from tests.llm.support import documents, prose, tuples
+from tests.llm.support import ODD_TEXTS, documents, prose, tuples
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
@@ -34,6 +34,17 @@ def test_changed_texts_are_counted_anew(spark, stage):
     assert result.dtypes == rows.dtypes and count == len(changed) < 141 and broken_count == 8
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_keeps_clean_ones(spark, name, stage):
+    texts = [prose("long", 40_000), "tied text", "tied text", *ODD_TEXTS * 2]
+    rows = documents(spark, texts, [0, 1, 2, *[None, 3, 4, 5, 6, 7, 8] * 2], ["xx", *[None] * 16])
+    result = stage(spark, rows, "")
+    if name == "packing":
+        assert tuples(result.where("start = 0"), "doc_id") == tuples(rows, "doc_id")
+    else:
+        assert result.dtypes == rows.dtypes and tuples(result.where("doc_id < 2")) == tuples(rows.where("doc_id < 2"))
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
