@@ -98,7 +98,8 @@ class Ledger:
     def _spans(self, rows: DataFrame, reach: int = 0) -> list[_Span]:
         own, hour = F.col("_micros"), F.unix_micros(interval_start(self.time, HOUR))
         reached = F.explode(F.array_distinct(F.array(*(F.timestamp_micros(own + step) for step in (-reach, 0, reach)))))
-        widened = rows.withColumn("_micros", F.unix_micros(self.time)).withColumn(self.time, reached)
+        timed = rows.dropna(subset=self.time)
+        widened = timed.withColumn("_micros", F.unix_micros(self.time)).withColumn(self.time, reached)
         extent = F.min(F.greatest(own - reach, hour)), F.max(F.least(own + reach, hour + (HOUR - 1)))
         spans = widened.groupBy(hour, self._day_name()).agg(*extent).collect()
         return [_Span(*span) for _, *span in sorted(spans)]

@@ -12,8 +12,7 @@ from marketfeed.streaming.consumers import StandingConsumers, changes
 from marketfeed.streaming.job import await_arrived
 from marketfeed.streaming.platform import Platform
 from marketfeed.streaming.service import Pace
-from tests.support import SMALL_MODEL, at, deliver, feed_record, iso, rows_of, write_tables
-from tests.test_streams import forget_last_commits
+from tests.support import SMALL_MODEL, at, deliver, feed_record, forget_last_commits, iso, rows_of, write_tables
 
 
 def messages(ids: range, seconds: float) -> list[dict]:

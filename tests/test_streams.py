@@ -20,6 +20,7 @@ from tests.support import (
     assert_same,
     deliver,
     feed_record,
+    forget_last_commits,
     input_table,
     rows_of,
     run_job,
@@ -45,14 +46,6 @@ STREAMED_TABLES = {
 }
 
 
-def forget_last_commits(folder: Path) -> None:
-    """Leave the progress as it is when a stream stops between a batch's write and its commit."""
-    for commits in folder.rglob("commits"):
-        last = max(int(file.name) for file in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink()
-
-
 def run_with_mishaps(name: str, spark, market: str, table: str, folder: Path):
     """Deliver a table in three shuffled parts. The second batch fails halfway, and the third runs twice."""
     data_dir, output_dir = write_tables(folder / "data"), folder / "output"
