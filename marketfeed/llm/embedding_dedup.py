@@ -5,6 +5,9 @@ shifted at random and rounded down to a grid. Only ids are shuffled to find the
 shared, and only their members are compared, by exact cosine. A crowded bucket is divided into cells,
 whose pairs are matrix products of bounded size. No pair leaves a task: it reports a count of links
 per vector, and just enough links to connect what belongs together.
+
+Two vectors within half the linking angle of one point are sure to link. So the *core* of a crowd of
+near copies, those that lie that close to its mean, is counted without comparing its members at all.
 """
 
 import math
@@ -20,14 +23,17 @@ from pyspark.sql import functions as F
 
 from marketfeed.llm.batches import Batches, run_bounds, whole_groups
 from marketfeed.llm.frames import components_of, stored, stored_result
-from marketfeed.llm.vectors import flat_components, one_per_id
+from marketfeed.llm.vectors import dot, flat_components, one_per_id, unit
 
 # The grid's width in units of the greatest distance that links. About here, the fewest tables are needed.
 GRID_WIDTH = 6.5
 # How many unrelated vectors a vector meets in one table, on average.
 STRANGERS_PER_BUCKET = 0.1
+# A bucket with more vectors is searched for a core.
+CROWD_SIZE = 32
 
 _HASHED_AT_ONCE = 1024
+_ROUNDING = 1e-9
 _TILE_COLUMNS = ("tile", "table", "side", "node", "copies")
 _LINKS = "node long, n_links long, partner long"
 
@@ -76,8 +82,8 @@ def embedding_duplicates(
 
     An `embedding` that is null, empty, zero or not finite links with nothing, nor do vectors of
     different lengths. Rows that share an id are one vector, the least usable one, and rows without
-    an id are left out. Exact copies cost nothing, but counting the links of n near copies takes n²
-    products, spread evenly over tasks of `cell_rows` by `cell_rows`.
+    an id are left out. The work is linear in exact copies and in tight near copies. Only a crowd too
+    loose for a core has its pairs multiplied out, over tasks of `cell_rows` by `cell_rows`.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie strictly between 0 and 1")
@@ -87,8 +93,10 @@ def embedding_duplicates(
         copies = rows.dropna().groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         distinct = stored(copies, "distinct-vectors")
         hashing = HashTables.sized_for(distinct.count(), threshold, miss_rate, seed)
-        tiles = stored(_tiles(distinct, hashing, cell_rows), "tiles").join(distinct, "node")
-        links = stored(_links(tiles, hashing, threshold), "links")
+        entries = stored(_shared_buckets(distinct, hashing), "entries")
+        cores = stored(_cores(entries.where(F.col("count") > CROWD_SIZE), distinct, threshold), "cores")
+        tiles = _tiles(entries.join(cores.select("node", "core"), "node", "left"), cell_rows).join(distinct, "node")
+        links = stored(_links(tiles, hashing, threshold).unionByName(_links_in_cores(cores)), "links")
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         nodes = distinct.join(degrees, "node", "left").join(components_of(links), "node", "left")
         component = F.coalesce("component", "node", "vec_id")
@@ -108,8 +116,8 @@ def _collision_chance(distance: float, width: float) -> float:
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) / ratio * math.expm1(-ratio * ratio / 2)
 
 
-def _tiles(distinct: DataFrame, hashing: HashTables, cell_rows: int) -> DataFrame:
-    """`(tile, table, side, node)`. In a tile, side 0 is compared with itself, or side 1 with side 2."""
+def _shared_buckets(distinct: DataFrame, hashing: HashTables) -> DataFrame:
+    """`(bucket, node, table, count)` for every table in which a vector is not alone."""
 
     def hash_all(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,10 +133,45 @@ def _tiles(distinct: DataFrame, hashing: HashTables, cell_rows: int) -> DataFram
 
     hashed = distinct.mapInArrow(hash_all, "node long, buckets array<long>")
     entries = stored(hashed, "buckets").select("node", F.posexplode("buckets").alias("table", "bucket"))
-    shared = entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket")
-    cells, own, other = F.ceil(F.col("count") / cell_rows), F.col("own"), F.col("other")
-    paired = shared.select(
-        "*", F.pmod(F.xxhash64("node"), cells).alias("own"), F.explode(F.sequence(F.lit(0), cells - 1)).alias("other")
+    return entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket")
+
+
+def _cores(crowded: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """`(core, node, copies)`. A vector is in one core at most, and links with all others in it."""
+    # A crowd fills many buckets. It is named after the largest, which most members of the others are in too.
+    homes = crowded.groupBy("node").agg(F.max_by("bucket", F.struct("count", "bucket")).alias("home"))
+    names = crowded.join(homes, "node").groupBy("bucket").agg(F.mode("home", deterministic=True)).toDF("home", "core")
+    named = homes.join(names, "home").join(distinct, "node")
+    members = stored(named.select("core", "node", "copies", unit(F.col("embedding")).alias("unit")), "crowds")
+
+    sums = members.select("core", F.posexplode("unit")).groupBy("core", "pos").agg(F.sum("col").alias("total"))
+    means = sums.groupBy("core").agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).total.alias("mean"))
+    closeness = dot(F.col("unit"), F.col("mean"))
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
+    centred = members.join(stored(means.withColumn("mean", unit(F.col("mean"))), "means"), "core")
+    return centred.where(closeness >= half_angle_cosine).select("core", "node", "copies")
+
+
+def _links_in_cores(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.min("node").alias("partner"), F.sum("copies").alias("total"))
+    return cores.join(totals, "core").select("node", "partner", (F.col("total") - F.col("copies")).alias("n_links"))
+
+
+def _tiles(entries: DataFrame, cell_rows: int) -> DataFrame:
+    """`(tile, table, side, node)`. In a tile, side 0 is compared with itself, or side 1 with side 2.
+
+    A bucket's largest core has the *inner* cells, which meet only the outer ones.
+    """
+    in_cores = entries.dropna(subset="core").groupBy("bucket", "core").agg(F.count("*").alias("size"))
+    largest = in_cores.groupBy("bucket").agg(F.max(F.struct("size", "core")).alias("largest"))
+    is_inner, inner_rows = F.col("core") == F.col("largest.core"), F.coalesce("largest.size", F.lit(0))
+    inner, outer = F.ceil(inner_rows / cell_rows), F.ceil((F.col("count") - inner_rows) / cell_rows)
+    draw, own, other = F.xxhash64("node"), F.col("own"), F.col("other")
+    paired = (
+        entries.join(largest, "bucket", "left")
+        .where(outer > 0)
+        .withColumn("own", F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
     )
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     side = F.when(own == other, 0).when(own < other, 1).otherwise(2)

@@ -6,14 +6,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketfeed.functions.columns import once
 from marketfeed.llm.batches import offsets_of
 
 
+def _magnitude(vector: Column) -> Column:
+    """The greatest absolute component. NaN sorts above infinity, so it shows both."""
+    return F.greatest(F.array_max(vector), -F.array_min(vector))
+
+
+def dot(first: Column, second: Column) -> Column:
+    return F.aggregate(F.zip_with(first, second, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+
+def unit(vector: Column) -> Column:
+    """A finite vector at length 1, in double precision. A zero vector gives nulls."""
+
+    def divided(components: Column, divisor: Column) -> Column:
+        return once(divisor.cast("double"), lambda by: F.transform(components, lambda x: F.try_divide(x, by)))
+
+    return once(divided(vector, _magnitude(vector)), lambda scaled: divided(scaled, F.sqrt(dot(scaled, scaled))))
+
+
 def usable_embedding() -> Column:
     """The `embedding` column; null where it is empty, zero, or has a null or non-finite component."""
-    embedding = F.col("embedding")
-    # NaN sorts above infinity, so the greatest magnitude shows both.
-    magnitude = F.greatest(F.array_max(embedding), -F.array_min(embedding))
+    embedding, magnitude = F.col("embedding"), _magnitude(F.col("embedding"))
     is_complete = F.size(F.array_compact(embedding)) == F.size(embedding)
     return F.when(is_complete & (magnitude > 0) & (magnitude < float("inf")), embedding)
 

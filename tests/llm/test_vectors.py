@@ -1,8 +1,9 @@
 import math
+from unittest import mock
 
 import numpy as np
 
-from marketfeed.llm import queries, statements
+from marketfeed.llm import embedding_dedup, queries, statements
 from marketfeed.llm.embedding_dedup import HashTables, embedding_duplicates
 from marketfeed.llm.neighbours import build_index, distance_bounds, nearest_neighbours
 from tests.llm.support import least_reachable, stated, tuples, vectors
@@ -17,7 +18,7 @@ def units(rows: np.ndarray) -> np.ndarray:
 def test_links_equal_brute_force_in_crowds_copies_and_chains(spark):
     random = np.random.default_rng(1)
     lone = units(random.standard_normal((150, 32)))
-    crowd = lone[0] + 0.04 * random.standard_normal((120, 32))
+    crowd = lone[0] + random.choice([0.02, 0.04], (120, 1)) * random.standard_normal((120, 32))
     turns = np.arange(12)[:, None] * 0.25
     chain = np.cos(turns) * np.eye(32)[0] + np.sin(turns) * np.eye(32)[1]
     rows = random.permutation(np.vstack([lone, crowd, chain, np.tile(crowd[3], (60, 1)), 7 * lone[5:8]]))
@@ -28,6 +29,21 @@ def test_links_equal_brute_force_in_crowds_copies_and_chains(spark):
     assert tuples(found) == [(row, linked[row].sum(), least[row], least[row] == row) for row in range(len(rows))]
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
+    random = np.random.default_rng(5)
+    rows = np.vstack([1 + 0.05 * random.standard_normal((3000, 32)), random.standard_normal((50, 32))])
+    compared, compare = [], embedding_dedup._links
+
+    def counting(tiles, *settings):
+        compared.append(tiles.count())
+        return compare(tiles, *settings)
+
+    with mock.patch.object(embedding_dedup, "_links", counting):
+        found = tuples(embedding_duplicates(vectors(spark, rows), cell_rows=16), "n_links", "component_id")
+    assert found == [(0, row) for row in range(3000, 3050)] + [(2999, 0)] * 3000
+    assert compared[0] < len(rows)
+
+
 def test_odd_vectors_link_as_documented(spark):
     at_threshold, just_below = [19.0, 5, 3, 2, 1], [19.0, -5, -3, -2, -1.001]
     rows = [[1.0, 0, 0, 0, 0], at_threshold, just_below, [1e300, 1e300], [1e-300, 1e-300], [1.0, 1, 0], *UNUSABLE * 2]
