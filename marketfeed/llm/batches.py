@@ -22,8 +22,12 @@ def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[pa.Record
         filled = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
         for start, end in pairwise(run_bounds(filled // size)):
             yield batch.slice(start, end - start)
-            # Arrow would keep the memory that a slice needed, and a worker outlives many tasks.
-            pa.default_memory_pool().release_unused()
+            release_memory()
+
+
+def release_memory() -> None:
+    """Arrow would keep the memory that a step needed, and a worker outlives many tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
@@ -60,7 +64,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, and their offsets. Nulls are empty."""
-    values = values.cast(pa.large_binary()).fill_null(b"")
+    values = values.cast(pa.large_binary())
+    if values.null_count:
+        values = values.fill_null(b"")
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -72,6 +78,14 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def places_among(distinct: pa.Array, many: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The place of each distinct value among many, or -1. Only the few are put in a hash table."""
+    wanted_at = pc.index_in(many, distinct).fill_null(-1).to_numpy()
+    places = np.full(len(distinct), -1)
+    places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+    return places
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: object) -> Callable[[], Built]:
     """Broadcast arguments of bounded size. In a task, the result gives `build(*arguments)`, made once per worker."""
     shipped = spark.sparkContext.broadcast({"arguments": cloudpickle.dumps(arguments)})
@@ -96,9 +110,7 @@ class Memo:
         self._keys, self._values = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def lookup(self, distinct: pa.Array) -> pa.Array:
-        wanted_at = pc.index_in(self._keys, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        places = places_among(distinct, self._keys)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._keys) + np.arange(len(new))
         values = pa.concat_arrays([self._values, self._compute(new.to_numpy(zero_copy_only=False).tolist())])

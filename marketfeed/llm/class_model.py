@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketfeed.llm.batches import Batches, offsets_of, per_worker, ranges, text_chunks
+from marketfeed.llm.batches import Batches, offsets_of, per_worker, places_among, text_chunks
 from marketfeed.llm.exchange import ClassPairs, Company, exchange_classes
 from marketfeed.llm.frames import most_frequent, stored, texts_by_id, whole_text
 from marketfeed.llm.words import Words, split_words
@@ -37,7 +37,7 @@ MAX_BROADCAST_WORD_BYTES = 64
 
 # The end is unit 0 and class 0, and is also the history before a text's first word.
 _END = 0
-_CHUNK_BYTES = 8 << 20
+_COUNTED_AT_ONCE = 8 << 20
 _EXCHANGED_AT_ONCE = 1024
 
 
@@ -52,9 +52,11 @@ class Units:
         return len(self.words) + len(self.endings) + 2
 
     def of(self, words: pa.Array) -> np.ndarray:
+        """The units of distinct words."""
         endings = pc.binary_slice(words.cast(pa.binary()), -ENDING_BYTES, 1 << 30)
         by_ending = pc.index_in(endings, self.endings).fill_null(len(self.endings))
-        return 1 + pc.coalesce(pc.index_in(words, self.words), pc.add(by_ending, len(self.words))).to_numpy()
+        own = places_among(words, self.words)
+        return 1 + np.where(own >= 0, own, len(self.words) + by_ending.to_numpy())
 
 
 @dataclass(frozen=True)
@@ -151,7 +153,7 @@ def _words(chunk: pa.RecordBatch) -> Words:
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for words in map(_words, text_chunks(batches, 2 * _CHUNK_BYTES)):
+        for words in map(_words, text_chunks(batches, _COUNTED_AT_ONCE)):
             yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
 
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -200,11 +202,14 @@ def _exchanged_further(
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         units, classes = shipped()
         for words in map(_words, text_chunks(batches)):
-            left, right = np.divmod(_grams(words, units.of(words.vocabulary), len(units), 2), len(units))
-            of_left = left * cells + np.where(left == right, cells - 1, classes[right])
-            of_right = (right * cells + class_count + classes[left])[left != right]
-            seen = np.concatenate([of_left, of_right])
-            distinct, counts = np.unique(seen[(seen >= first * cells) & (seen < end * cells)], return_counts=True)
+            # Every text closes with the end, which so also precedes the first word of the next.
+            right = _grams(words, units.of(words.vocabulary), len(units), 1)
+            left = np.roll(right, 1)
+            of_left = np.flatnonzero((left >= first) & (left < end))
+            of_right = np.flatnonzero((right >= first) & (right < end) & (left != right))
+            following = np.where(left[of_left] == right[of_left], cells - 1, classes[right[of_left]])
+            seen = left[of_left] * cells + following, right[of_right] * cells + class_count + classes[left[of_right]]
+            distinct, counts = np.unique(np.concatenate(seen), return_counts=True)
             yield pa.record_batch({"cell": distinct, "n": counts})
 
     def exchange(rows: pa.Table) -> pa.Table:
@@ -226,22 +231,28 @@ def _exchanged_further(
 
 def _grams(words: Words, symbols: np.ndarray, base: int, order: int) -> np.ndarray:
     """For every token, ends included, its symbol and those of its history as the digits of one number."""
-    stream = np.insert(symbols[words.codes].astype(np.int64), words.offsets[1:], _END)
-    places = ranges(np.zeros_like(words.counts), words.counts + 1)
-    return sum(np.where(places >= back, np.roll(stream, back), _END) * base**back for back in range(order))
+    earlier = np.insert(symbols.astype(np.int64)[words.codes], words.offsets[1:], _END)
+    grams, firsts = earlier, offsets_of(words.counts + 1)[:-1]
+    for _ in range(order - 1):
+        earlier = np.roll(earlier, 1)
+        earlier[firsts] = _END
+        earlier *= base
+        grams += earlier
+    return grams
 
 
 def _gram_counts(texts: DataFrame, symbols_of: Callable[[pa.Array], np.ndarray], base: int, order: int) -> np.ndarray:
     """How often each sequence of `order` symbols occurs in all texts, as an array with an axis for each."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(base**order, np.int64)
-        for words in map(_words, text_chunks(batches)):
-            np.add.at(counts, _grams(words, symbols_of(words.vocabulary), base, order), 1)
-        seen = np.flatnonzero(counts)
-        yield from pa.table({"gram": seen.astype(np.int32), "n": counts[seen]}).to_batches(1 << 18)
-
-    totals = texts.mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+        for batch in batches:
+            counts = np.zeros(base**order, np.int32)
+            for words in map(_words, text_chunks([batch])):
+                np.add.at(counts, _grams(words, symbols_of(words.vocabulary), base, order), np.int32(1))
+            seen = np.flatnonzero(counts).astype(np.int32)
+            yield from pa.table({"gram": seen, "n": counts[seen]}).to_batches(1 << 18)
+
+    totals = texts.mapInArrow(count, "gram int, n int").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     dense = np.bincount(totals["gram"].to_numpy(), totals["n"].to_numpy(), base**order)
     return dense.astype(float, copy=False).reshape([base] * order)
 
@@ -261,10 +272,10 @@ def _score_parts(texts: DataFrame, model: ClassModel) -> DataFrame:
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         units, classes, log_classes, frequent = shipped()
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             words = _words(chunk)
             owners, distinct = words.owners(), max(1, len(words.vocabulary))
-            counts = frequent["n"].take(pc.index_in(words.vocabulary, frequent["word"])).fill_null(0).to_numpy()
+            counts = np.append(frequent["n"], 0)[places_among(words.vocabulary, frequent["word"])]
             is_rare = (counts == 0)[words.codes]
             log_counts = np.where(counts > 0, np.log10(counts + PSEUDO_COUNT), 0)[words.codes]
             grams = _grams(words, classes[units.of(words.vocabulary)], len(log_classes), log_classes.ndim)
