@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import once, record
-from marketfeed.llm.batches import CHUNK_BYTES, Batches, flat_bytes, per_worker
+from marketfeed.llm.batches import Batches, flat_bytes, per_worker, release_memory
 from marketfeed.llm.frames import spare_name, stored, whole_text
 from marketfeed.sources.scratch import scratch_scope
 
@@ -29,6 +29,7 @@ SPARE_BITS = 24
 
 # Stands before every text as its first context. UTF-8 never uses this byte.
 _START = 0xFF
+_STRETCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -147,8 +148,8 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
     def code_lengths(texts: pa.Array) -> pa.Array:
         bits = np.zeros((len(texts), len(trees())))
         for owners, starts, grams in _longest_grams(texts, order):
-            encoded = pa.array(grams).dictionary_encode()
-            distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+            distinct, _ = np.unique(grams, return_counts=True)
+            places = pc.index_in(grams, pa.array(distinct)).to_numpy()
             for language, tree in enumerate(trees()):
                 bits[owners, language] += np.add.reduceat(tree.code_lengths(distinct)[places], starts)
         return pa.FixedSizeListArray.from_arrays(bits.ravel(), len(trees())).cast(pa.list_(pa.float64()))
@@ -168,19 +169,19 @@ def _longest_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np
     Yields the numbers of the texts in the stretch, where each one's grams start, and the grams.
     """
     data, offsets = flat_bytes(texts)
-    padded = np.insert(data, np.repeat(offsets[:-1], order), _START)
-    done = 0
-    for start in range(0, len(padded) - order, CHUNK_BYTES):
-        stretch = padded[start : start + CHUNK_BYTES + order]
-        grams = np.ones(len(stretch) - order, np.int64)
+    for start in range(0, len(data), _STRETCH_BYTES):
+        first, end = max(0, start - order), min(start + _STRETCH_BYTES, len(data))
+        text_starts = offsets[(offsets > first) & (offsets < end)] - first
+        padded = np.insert(data[first:end], np.repeat([0, *text_starts], order), _START)
+        grams = np.ones(len(padded) - order, np.int64)
         for place in range(order + 1):
             grams <<= 8
-            grams |= stretch[place : place + len(grams)]
-        grams = grams[stretch[order:] != _START]
-        bounds = np.clip(offsets - done, 0, len(grams))
+            grams |= padded[place : place + len(grams)]
+        grams = grams[padded[order:] != _START][start - first :]
+        bounds = np.clip(offsets, start, end) - start
         owners = np.flatnonzero(np.diff(bounds))
-        done += len(grams)
         yield owners, bounds[owners], grams
+        release_memory()
 
 
 def _ending(grams: np.ndarray, size: np.ndarray | int) -> np.ndarray:
