@@ -41,7 +41,7 @@ def _fit(levels: DataFrame, keys: list[str], deviations: float) -> DataFrame:
 
     Moments are taken of a value's place in its range, from 0 to 1, so that no square overflows.
     """
-    ranges = levels.groupBy(keys).agg(*named(low=F.min("level"), high=F.max("level")))
+    ranges = materialize(levels.groupBy(keys).agg(*named(low=F.min("level"), high=F.max("level"))), "ranges")
     weight, width = F.col("weight"), F.col("high") - F.col("low")
     place = F.coalesce(F.try_divide(F.col("level") - F.col("low"), width), F.lit(0.0))
     kept, total, squares = F.sum(weight), F.sum(place * weight), F.sum(place * place * weight)
