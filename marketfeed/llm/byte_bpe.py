@@ -70,6 +70,11 @@ class Vocabulary:
                 return True
         return False
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each rank; null for a rank that has no token."""
+        tokens = map(self.tokens.get, range(max(self.tokens) + 1))
+        return pa.array([token and token.encode("latin-1") for token in tokens])
+
     def _parts_of(self, token: str, rank: int) -> tuple[int, int]:
         for cut in range(1, len(token)):
             left, right = self.ranks.get(token[:cut], rank), self.ranks.get(token[cut:], rank)
@@ -82,8 +87,8 @@ class PrefixEncoder:
     """Fills and reads the tables of last tokens."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.split = regex.compile(vocabulary.pattern).findall
-        self.memo = Memo(self._packed_ids)
+        self._split = regex.compile(vocabulary.pattern).findall
+        self._memo = Memo(self._packed_ids)
         self._stay_apart = lru_cache(1 << 17)(vocabulary.stay_apart)
         self._sizes = {rank: len(token) for rank, token in vocabulary.tokens.items()}
         self._longest = max(self._sizes.values())
@@ -109,9 +114,17 @@ class PrefixEncoder:
             end -= self._sizes[table[end]]
         return ids[::-1]
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. A piece that was seen before isn't encoded again."""
+        split = map(self._split, texts.to_numpy(zero_copy_only=False))
+        pieces = listed_words(pa.concat_arrays([pa.array([some], pa.list_(pa.string())) for some in split]))
+        data, offsets = flat_bytes(self._memo.lookup(pieces.vocabulary).take(pieces.codes))
+        ids = data.view(np.int32)
+        return pa.ListArray.from_arrays(offsets[pieces.offsets] // ids.itemsize, ids)
+
     def revise(self, text: str, table: list[int], new_text: str) -> list[int]:
         """The table of `new_text`, computed only from its first changed byte to its last changed piece."""
-        old, new = ([piece.encode() for piece in self.split(version)] for version in (text, new_text))
+        old, new = ([piece.encode() for piece in self._split(version)] for version in (text, new_text))
         same_start = len(commonprefix([old, new]))
         same_end = len(commonprefix([old[same_start:][::-1], new[same_start:][::-1]]))
         head, tail = sum(map(len, old[:same_start])), sum(map(len, old[len(old) - same_end :]))
@@ -136,12 +149,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode_all(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            split = map(encoder().split, chunk["text"].to_numpy(zero_copy_only=False))
-            pieces = listed_words(pa.concat_arrays([pa.array([some], pa.list_(pa.string())) for some in split]))
-            data, offsets = flat_bytes(encoder().memo.lookup(pieces.vocabulary).take(pieces.codes))
-            ids = data.view(np.int32)
-            lists = pa.ListArray.from_arrays(offsets[pieces.offsets] // ids.itemsize, ids)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": lists})
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": encoder().encode(chunk["text"])})
 
     return texts_by_id(documents).mapInArrow(encode_all, "doc_id long, ids array<int>")
 
@@ -151,24 +159,29 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     An id that is not in the vocabulary is an error.
     """
-    by_rank = [vocabulary.tokens.get(rank) for rank in range(max(vocabulary.tokens) + 1)]
-    tokens = per_worker(encoded.sparkSession, pa.array, [token and token.encode("latin-1") for token in by_rank])
-
-    def spell(ids: pa.Array) -> pa.Array:
-        spelled = tokens().take(ids.flatten())
-        if spelled.null_count:
-            raise ValueError("an id is not in the vocabulary")
-        data, offsets = flat_bytes(spelled)
-        return binary_array(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
+    spellings = per_worker(encoded.sparkSession, lambda spellings: spellings, vocabulary.spellings())
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
         starts = range(0, len(ids), _DECODED_AT_ONCE)
-        return pa.concat_arrays([spell(ids.slice(start, _DECODED_AT_ONCE)) for start in starts])
+        return pa.concat_arrays([_spelled(ids.slice(start, _DECODED_AT_ONCE), spellings()) for start in starts])
 
     return encoded.withColumn("decoded", decoded("ids"))
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The result of `encode` and then `decode`, from one Python worker per task instead of two."""
+    encoder = _shipped(documents, vocabulary)
+    spellings = per_worker(documents.sparkSession, lambda spellings: spellings, vocabulary.spellings())
+
+    def there_and_back(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            ids = encoder().encode(chunk["text"])
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "decoded": _spelled(ids, spellings())})
+
+    return texts_by_id(documents).mapInArrow(there_and_back, "doc_id long, ids array<int>, decoded binary")
+
+
 def prefix_tables(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Like `encode`, for texts that will change: also `text`, and `last_tokens` with an entry per byte."""
     unwritten = {"text": F.lit(""), "last_tokens": F.array().cast("array<int>")}
@@ -195,5 +208,13 @@ def revise(tables: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return versions.mapInArrow(revise_all, _TABLES)
 
 
+def _spelled(ids: pa.Array, spellings: pa.Array) -> pa.Array:
+    tokens = spellings.take(ids.flatten())
+    if tokens.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    data, offsets = flat_bytes(tokens)
+    return binary_array(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
+
+
 def _shipped(rows: DataFrame, vocabulary: Vocabulary) -> Callable[[], PrefixEncoder]:
     return per_worker(rows.sparkSession, PrefixEncoder, vocabulary)

@@ -73,7 +73,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded to byte-level tokens and decoded again, as digests of both."""
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))
-    return byte_bpe.decode(byte_bpe.encode(read(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return byte_bpe.round_trip(read(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
