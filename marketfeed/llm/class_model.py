@@ -87,7 +87,7 @@ def fit_class_model(
     """Learn from every whole `text`. Null is empty, and repeated rows count as often as they occur.
 
     A word that occurs `own_class_count` times gets a class of its own choice, if it is broadcast.
-    The driver holds `(word_units + ending_units)²` pair counts, `class_count ** order` transition
+    Fitting collects `(word_units + ending_units)²` pair counts, `class_count ** order` transition
     counts, and at most `broadcast_words` words of bounded length.
     """
     texts = documents.select(whole_text().alias("text"))
