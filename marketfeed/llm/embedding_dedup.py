@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketfeed.llm.batches import Batches, run_bounds, whole_groups
-from marketfeed.llm.frames import components_of, stored, stored_result
+from marketfeed.llm.frames import components_of, join_summary, stored, stored_result
 from marketfeed.llm.vectors import dot, flat_components, one_per_id, unit
 
 # The grid's width in units of the greatest distance that links. About here, the fewest tables are needed.
@@ -133,7 +133,7 @@ def _shared_buckets(distinct: DataFrame, hashing: HashTables) -> DataFrame:
 
     hashed = distinct.mapInArrow(hash_all, "node long, buckets array<long>")
     entries = stored(hashed, "buckets").select("node", F.posexplode("buckets").alias("table", "bucket"))
-    return entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket")
+    return join_summary(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket")
 
 
 def _cores(crowded: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
@@ -141,20 +141,20 @@ def _cores(crowded: DataFrame, distinct: DataFrame, threshold: float) -> DataFra
     # A crowd fills many buckets. It is named after the largest, which most members of the others are in too.
     homes = crowded.groupBy("node").agg(F.max_by("bucket", F.struct("count", "bucket")).alias("home"))
     names = crowded.join(homes, "node").groupBy("bucket").agg(F.mode("home", deterministic=True)).toDF("home", "core")
-    named = homes.join(names, "home").join(distinct, "node")
+    named = join_summary(homes, names, "home").join(distinct, "node")
     members = stored(named.select("core", "node", "copies", unit(F.col("embedding")).alias("unit")), "crowds")
 
     sums = members.select("core", F.posexplode("unit")).groupBy("core", "pos").agg(F.sum("col").alias("total"))
     means = sums.groupBy("core").agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).total.alias("mean"))
     closeness = dot(F.col("unit"), F.col("mean"))
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
-    centred = members.join(stored(means.withColumn("mean", unit(F.col("mean"))), "means"), "core")
+    centred = join_summary(members, means.withColumn("mean", unit(F.col("mean"))), "core")
     return centred.where(closeness >= half_angle_cosine).select("core", "node", "copies")
 
 
 def _links_in_cores(cores: DataFrame) -> DataFrame:
     totals = cores.groupBy("core").agg(F.min("node").alias("partner"), F.sum("copies").alias("total"))
-    return cores.join(totals, "core").select("node", "partner", (F.col("total") - F.col("copies")).alias("n_links"))
+    return join_summary(cores, totals, "core").selectExpr("node", "partner", "total - copies AS n_links")
 
 
 def _tiles(entries: DataFrame, cell_rows: int) -> DataFrame:
@@ -168,7 +168,7 @@ def _tiles(entries: DataFrame, cell_rows: int) -> DataFrame:
     inner, outer = F.ceil(inner_rows / cell_rows), F.ceil((F.col("count") - inner_rows) / cell_rows)
     draw, own, other = F.xxhash64("node"), F.col("own"), F.col("other")
     paired = (
-        entries.join(largest, "bucket", "left")
+        join_summary(entries, largest, "bucket", "left")
         .where(outer > 0)
         .withColumn("own", F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))

@@ -47,6 +47,15 @@ def stored_result(compute: Callable[[], DataFrame], name: str) -> DataFrame:
         return outside.run(stored, compute(), name)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by their own key, however many share one.
+
+    Joined directly, the aggregate would pin each key to one task. Once it is stored, Spark broadcasts
+    it if it is small, and otherwise splits the rows of a dominant key over many tasks.
+    """
+    return rows.join(stored(summary, "summary"), key, how)
+
+
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows with the greatest `n`. Rows of nearly equal `n` are taken all or not at all.
 
