@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketfeed.llm.batches import Batches, flat_bytes, whole_groups
-from marketfeed.llm.frames import stored
+from marketfeed.llm.frames import join_summary, stored
 
 DIGIT = np.dtype("<u2")
 # Texts with a similarity of 0.8 share the first six digits in none of 32 trees with a chance of 6e-5.
@@ -42,7 +42,7 @@ def place_in_trees(texts: DataFrame, region_rows: int) -> DataFrame:
     roots = (F.substring("signature", tree * root_bytes + 1, root_bytes) for tree in range(TREES))
     entries = texts.select("node", F.posexplode(F.array(*roots)).alias("tree", "root"))
     entries = entries.withColumn("root", F.xxhash64("tree", "root"))
-    shared = entries.join(entries.groupBy("root").count().where("count > 1"), "root")
+    shared = join_summary(entries, entries.groupBy("root").count().where("count > 1"), "root")
 
     # The more company a text has over all trees, the closer it is to the middle of its crowd.
     members = shared.groupBy("node").agg(
@@ -64,7 +64,7 @@ def place_in_trees(texts: DataFrame, region_rows: int) -> DataFrame:
     region = F.xxhash64("branch", F.pmod(F.xxhash64("node", "tree"), F.ceil(size / region_rows)))
     fitting_depth = F.when((size <= region_rows) | (F.col("depth") == DIGITS), F.col("depth"))
     return (
-        paths.join(branches.where(size > 1), "branch")
+        join_summary(paths, branches.where(size > 1), "branch")
         .groupBy("node", "tree")
         .agg(
             F.coalesce(F.min_by(region, fitting_depth), F.xxhash64("node", "tree")).alias("region"),

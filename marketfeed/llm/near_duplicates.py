@@ -132,7 +132,7 @@ def _components(all_texts: DataFrame, distinct: DataFrame, threshold: float, reg
     def group_of(end: str) -> DataFrame:
         return early.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
 
-    grouped = candidates.join(group_of("node"), "node", "left").join(group_of("partner"), "partner", "left")
+    grouped = candidates.join(group_of("partner"), "partner", "left").join(group_of("node"), "node", "left")
     groups = {f"{end}_group": F.coalesce(f"{end}_group", end) for end in ("node", "partner")}
     still_open = grouped.withColumns(groups).where("node_group != partner_group").drop("support")
     crowds = placed.where("is_crowded").join(distinct, "node").join(early, "node", "left")
