@@ -6,25 +6,20 @@ tree of the bins' free room finds the first bin that fits in logarithmic time (J
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from marketfeed.llm.batches import Batches, Memo, binary_array, flat_bytes, offsets_of, per_worker, ranges, text_chunks
+from marketfeed.llm.batches import Batches, binary_array, offsets_of, per_worker, ranges, text_chunks
 from marketfeed.llm.frames import part_count, texts_by_id
-from marketfeed.llm.words import split_words
+from marketfeed.llm.token_ids import TextTokenizer
 
 TOKEN = np.dtype("<u4")
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = "One two,\n\tthree  4"
-
 
 def pack_documents(
     documents: DataFrame,
@@ -40,7 +35,7 @@ def pack_documents(
     `ids` (little-endian unsigned 32-bit integers), and the piece's `sequence_id` and `offset`.
     Only documents longer than a sequence are cut. A group holds about `group_bytes` of text.
 
-    The tokenizer must drop white space, so that each distinct word is tokenised only once.
+    `tokenizer_file` is any definition for the `tokenizers` library; its truncation and padding are ignored.
     A null or empty text is just `end_id`. Rows with a null or repeated `doc_id` are each packed.
     Pieces of equal length are placed in the order of `doc_id`. No documents give no rows.
     """
@@ -91,18 +86,12 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.nda
 
 def _pieces(documents: DataFrame, definition: str, end_id: int, capacity: int) -> DataFrame:
     """The pieces of all documents, with a `salt` that is 0 unless it has to spread a repeated id."""
-    tokenizer = Tokenizer.from_str(definition)
-    by_word = flat_bytes(_tokenize(tokenizer, _SPACING_PROBE.split()))[0].view(TOKEN)
-    if by_word.tolist() != tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids:
-        raise ValueError("packing needs a tokenizer that drops white space")
-    memo = per_worker(documents.sparkSession, _word_memo, definition)
+    tokenizer = per_worker(documents.sparkSession, TextTokenizer, definition)
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            words = split_words(chunk["text"])
-            data, word_offsets = flat_bytes(memo().lookup(words.vocabulary).take(words.codes))
-            ends = word_offsets[words.offsets] // TOKEN.itemsize
-            ids, totals = np.insert(data.view(TOKEN), ends[1:], end_id), np.diff(ends) + 1
+            text_ids, ends = tokenizer().encode(chunk["text"])
+            ids, totals = np.insert(text_ids.astype(TOKEN), ends[1:], end_id), np.diff(ends) + 1
             counts = -(-totals // capacity)
             owners = np.repeat(np.arange(len(chunk)), counts)
             starts = ranges(np.zeros_like(counts), counts) * capacity
@@ -121,18 +110,3 @@ def _pieces(documents: DataFrame, definition: str, end_id: int, capacity: int) -
 
     numbered = texts_by_id(documents).withColumn("position", F.monotonically_increasing_id())
     return numbered.mapInArrow(cut, f"{PIECES}, salt long")
-
-
-def _word_memo(definition: str) -> Memo:
-    return Memo(partial(_tokenize, Tokenizer.from_str(definition)))
-
-
-def _tokenize(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    """The packed ids of each word."""
-    ids, counts = [], np.zeros(len(words), np.int64)
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        counts[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-    return binary_array(np.array(ids, TOKEN), offsets_of(counts))

@@ -2,7 +2,6 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -14,9 +13,9 @@ from tests.llm.support import ODD_TEXTS, documents, prose, tuples
 TOKENIZER = queries.tokenizer_file(queries.PACKING_TOKENIZER)
 
 
-def expected_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
-    encodings = Tokenizer.from_file(TOKENIZER).encode_batch([text or "" for _, text in rows], add_special_tokens=False)
-    sequences = [np.array([*encoding.ids, 2], TOKEN) for encoding in encodings]
+def expected_pieces(rows: list[tuple], capacity: int, tokenizer: str = TOKENIZER, end_id: int = 2) -> list[tuple]:
+    encodings = Tokenizer.from_file(tokenizer).encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    sequences = [np.array([*encoding.ids, end_id], TOKEN) for encoding in encodings]
     return tuples(
         (doc_id, start, len(ids), ids[start : start + capacity].tobytes())
         for (doc_id, _), ids in zip(rows, sequences)
@@ -62,10 +61,15 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
     assert [row.piece_offsets for row in sequences] == [[0, 5], [0]]
 
 
-def test_no_documents_and_an_unfit_tokenizer(spark):
+def test_no_documents(spark):
     assert pack_documents(documents(spark, []), TOKENIZER, end_id=2).isEmpty()
-    with pytest.raises(ValueError, match="white space"):
-        pack_documents(documents(spark, []), queries.tokenizer_file("byte_bpe_50k.json"), end_id=2)
+
+
+def test_a_tokenizer_that_keeps_white_space_and_an_end_beyond_its_ids(spark):
+    texts, tokenizer = [*ODD_TEXTS, "Two  spaces,\n\nthen", prose(0, 3000)], queries.tokenizer_file("byte_bpe_50k.json")
+    pieces = pack_documents(documents(spark, texts), tokenizer, end_id=70_000, capacity=64)
+    expected = expected_pieces(list(enumerate(texts)), 64, tokenizer, end_id=70_000)
+    assert tuples(pieces, "doc_id", "start", "doc_tokens", "ids") == expected
 
 
 def test_the_sample_is_packed_with_little_padding(spark, sample_corpus):
