@@ -124,21 +124,30 @@ class Retraining(StreamJob):
     ):
         super().__init__(spark, folder)
         self.registry, self.trades, self.history, self.settings = registry, trades, history, settings
+        self._trades_learned: int | None = None
 
     def new_trades(self) -> DataFrame:
         """The stream to start this job on. It takes any backlog as one batch."""
         return self.spark.readStream.schema("trade_id string").parquet(self.trades.path, recursiveFileLookup=True)
 
-    def retrain(self) -> PublishedModel | None:
-        """Publish a new model. A failure is logged and leaves the current one, so it stops no stream."""
+    def retrain(self, if_grown: bool = False) -> PublishedModel | None:
+        """Publish a new model. A failure is logged and leaves the current one, so it stops no stream.
+
+        With `if_grown`, nothing is done if this job's last model has seen all stored trades.
+        """
         try:
-            return train_and_publish(self.read(), self.registry, self.settings)
+            stored = self.trades.read().count()
+            if if_grown and stored == self._trades_learned:
+                return None
+            published = train_and_publish(self.read(), self.registry, self.settings)
+            self._trades_learned = stored
+            return published
         except Exception:
             log.exception("%s: training failed; the current model stays until the next turn", self.name)
             return None
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.retrain()
+        self.retrain(if_grown=True)
 
     def read(self) -> DataFrame:
         """The trades that the next model would be trained on."""
