@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketfeed.llm.batches import Batches, binary_array, offsets_of, per_worker, ranges, text_chunks
+from marketfeed.llm.batches import Batches, binary_array, flat_bytes, offsets_of, per_worker, ranges, text_chunks
 from marketfeed.llm.frames import part_count, texts_by_id
 from marketfeed.llm.token_ids import TextTokenizer
 
@@ -47,7 +47,8 @@ def pack_documents(
         rows = rows.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "start", "ids"))])
         bins, offsets = first_fit(rows["length"].to_pylist(), capacity)
         sequences = pa.array((rows["group"][0].as_py() << 32) + bins)
-        return rows.drop("group").append_column("sequence_id", sequences).append_column("offset", pa.array(offsets))
+        whole = rows.drop(["group", "ids"]).append_column("ids", _widened(rows["ids"], rows["length"].to_numpy()))
+        return whole.append_column("sequence_id", sequences).append_column("offset", pa.array(offsets))
 
     dealt = pieces.withColumn("group", group).drop("salt").groupBy("group")
     return dealt.applyInArrow(pack, f"{PIECES}, sequence_id long, offset long")
@@ -85,13 +86,17 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.nda
 
 
 def _pieces(documents: DataFrame, definition: str, end_id: int, capacity: int) -> DataFrame:
-    """The pieces of all documents, with a `salt` that is 0 unless it has to spread a repeated id."""
+    """The pieces of all documents, with a `salt` that is 0 unless it has to spread a repeated id.
+
+    For the shuffle, `ids` are only as wide as the vocabulary needs.
+    """
     tokenizer = per_worker(documents.sparkSession, TextTokenizer, definition)
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
+        narrow = np.promote_types(tokenizer().id_type, np.min_scalar_type(TOKEN.type(end_id)))
         for chunk in text_chunks(batches):
             text_ids, ends = tokenizer().encode(chunk["text"])
-            ids, totals = np.insert(text_ids.astype(TOKEN), ends[1:], end_id), np.diff(ends) + 1
+            ids, totals = np.insert(text_ids.astype(narrow), ends[1:], end_id), np.diff(ends) + 1
             counts = -(-totals // capacity)
             owners = np.repeat(np.arange(len(chunk)), counts)
             starts = ranges(np.zeros_like(counts), counts) * capacity
@@ -110,3 +115,9 @@ def _pieces(documents: DataFrame, definition: str, end_id: int, capacity: int) -
 
     numbered = texts_by_id(documents).withColumn("position", F.monotonically_increasing_id())
     return numbered.mapInArrow(cut, f"{PIECES}, salt long")
+
+
+def _widened(ids: pa.ChunkedArray, lengths: np.ndarray) -> pa.Array:
+    """The ids of pieces as `TOKEN`s, whatever width they travelled in."""
+    data, _ = flat_bytes(ids.combine_chunks())
+    return binary_array(data.view(f"u{len(data) // lengths.sum()}").astype(TOKEN), offsets_of(lengths))

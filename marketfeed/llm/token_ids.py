@@ -1,14 +1,14 @@
 """The token ids of many texts at once, by any tokenizer of the `tokenizers` library."""
 
 import re
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from marketfeed.llm.batches import Memo, binary_array, flat_bytes, offsets_of
+from marketfeed.llm.batches import Memo, flat_bytes, offsets_of
 from marketfeed.llm.words import split_words
 
 # A plain word is a stem of Latin-1 letters, and at most one mark.
@@ -28,9 +28,10 @@ class TextTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._spellings = {code: self._spelling(chr(code)) for code in range(256) if _STEM.match(chr(code))}
-        self._memo = Memo(self._packed_ids)
+        self._memo = Memo(lambda words: pa.array(map(self._packed_ids, words), pa.binary()))
         probe = pa.array([_PROBE])
         self.goes_by_word = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
@@ -50,16 +51,13 @@ class TextTokenizer:
         data, offsets = flat_bytes(pc.binary_join_element_wise(packed[:count], packed[count:], b"").take(words.codes))
         return data.view(self.id_type), offsets[words.offsets] // self.id_type.itemsize
 
-    def _packed_ids(self, words: list[str]) -> pa.Array:
+    def _packed_ids(self, word: str) -> bytes:
         """A stem goes straight to the model. Normalising and splitting it would take most of the time."""
-        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
-        ids = [
-            [token.id for token in merge(word.translate(self._spellings))]
-            if _STEM.fullmatch(word)
-            else encode(word, add_special_tokens=False).ids
-            for word in words
-        ]
-        return binary_array(np.fromiter(chain.from_iterable(ids), self.id_type), offsets_of(list(map(len, ids))))
+        if _STEM.fullmatch(word):
+            ids = [token.id for token in self._model.tokenize(word.translate(self._spellings))]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return array(self.id_type.char, ids).tobytes()
 
     def _spelling(self, letter: str) -> str:
         """A letter as the tokenizer's model gets to see it."""
