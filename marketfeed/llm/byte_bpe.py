@@ -19,12 +19,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketfeed.llm.batches import Batches, Memo, binary_array, flat_bytes, offsets_of, per_worker, text_chunks
 from marketfeed.llm.frames import texts_by_id
+from marketfeed.llm.splitting import Splitter
 from marketfeed.llm.words import listed_words
 
 # Splits a text into the pieces that are encoded separately, as the public 50k byte-level vocabularies expect.
@@ -39,7 +39,7 @@ class Vocabulary:
     """Tokens by rank, and the two that each was merged from. Bytes are held as the Latin-1 text of the same values."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.pattern = pattern
+        self.split = Splitter(pattern)
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         if any(chr(byte) not in self.ranks for byte in range(256)):
@@ -87,7 +87,7 @@ class PrefixEncoder:
     """Fills and reads the tables of last tokens."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._split = vocabulary.split
         self._memo = Memo(self._packed_ids)
         self._stay_apart = lru_cache(1 << 17)(vocabulary.stay_apart)
         self._sizes = {rank: len(token) for rank, token in vocabulary.tokens.items()}

@@ -1,6 +1,9 @@
+import sys
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,6 +52,12 @@ def test_every_token_encodes_to_itself(vocabulary, encoder):
     assert all(encoder.extend(token.encode("latin-1"), [])[-1] == rank for token, rank in vocabulary.ranks.items())
 
 
+def test_every_character_is_split_off_as_by_merging(encoder, merged):
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"a{character}'s 1{character}" for character in assigned]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(merged, texts))
+
+
 def test_ranks_must_be_an_order_of_merges():
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     with pytest.raises(ValueError, match="no merge"):
