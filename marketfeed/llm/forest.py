@@ -36,8 +36,10 @@ _HOPELESS = 5
 def place_in_trees(texts: DataFrame, region_rows: int) -> DataFrame:
     """From stored `(node, copies, signature)` to a row for each `tree` in which a text is not alone.
 
-    The row has the text's `region`, whether that `is_crowded`, and the `typical` texts of its crowded branches.
+    The row has the text's `region`, whether any of its branches `is_crowded`, and the `typical` texts of those.
     """
+    if region_rows < LEAF_SIZE:
+        raise ValueError(f"region_rows must be at least {LEAF_SIZE}")
     root_bytes = MIN_DEPTH * DIGIT.itemsize
     roots = (F.substring("signature", tree * root_bytes + 1, root_bytes) for tree in range(TREES))
     entries = texts.select("node", F.posexplode(F.array(*roots)).alias("tree", "root"))
@@ -68,7 +70,7 @@ def place_in_trees(texts: DataFrame, region_rows: int) -> DataFrame:
         .groupBy("node", "tree")
         .agg(
             F.coalesce(F.min_by(region, fitting_depth), F.xxhash64("node", "tree")).alias("region"),
-            F.min_by(size > LEAF_SIZE, fitting_depth).alias("is_crowded"),
+            F.bool_or(size > LEAF_SIZE).alias("is_crowded"),
             F.collect_set(F.when(size > LEAF_SIZE, F.col("typical"))).alias("typical"),
         )
     )

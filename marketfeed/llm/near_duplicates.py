@@ -5,32 +5,27 @@ full shingle sets in two steps: first each text's best supported one, and then a
 join different groups. No candidate that could change a group is skipped, yet a crowd of near copies
 costs about one comparison per text.
 
-In a crowded region of the forest, not all who link are neighbours. If such a region still has several
-groups, an exact sweep by matrix products of bounded size finds every link that is left in it.
+In a crowded branch of the forest, not all who link are neighbours. `crowds` finds exactly those links
+that are left there, so the chance of missing one doesn't depend on how large a branch is.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketfeed.llm.batches import Batches, binary_array, offsets_of, ranges, text_chunks
+from marketfeed.llm.batches import Batches, binary_array, text_chunks
+from marketfeed.llm.crowds import links_between_groups
 from marketfeed.llm.forest import DIGIT, DIGITS, candidate_pairs, place_in_trees
 from marketfeed.llm.frames import components_of, spare_name, stored, stored_result, texts_by_id, whole_text
-from marketfeed.llm.words import gram_hashes, split_words
-
-SHINGLE_WORDS = 5
+from marketfeed.llm.shingles import are_similar, shingle_hashes, shingle_set
 
 # Small enough for a chunk's shingles to stay in the processor's cache while all hash functions pass over them.
 _CHUNK_BYTES = 1 << 20
-_CELL_SHINGLES, _SHINGLES_AT_ONCE = 1 << 18, 1 << 11
 
 
 def duplicate_groups(documents: DataFrame, threshold: float = 0.8, region_rows: int = 1024, seed: int = 0) -> DataFrame:
@@ -57,18 +52,10 @@ def drop_near_duplicates(
     return survivors.union(documents.where(F.col("doc_id").isNull()))
 
 
-def shingle_set(text: bytes) -> set[tuple[bytes, ...]]:
-    words = text.lower().split()
-    return set(zip(*(words[skip:] for skip in range(min(SHINGLE_WORDS, len(words))))))
-
-
 def signatures(texts: pa.Array, seed: int) -> np.ndarray:
     """For each text, the low bits of its least shingle hash under each of `DIGITS` hash functions."""
-    words, padding = split_words(pc.ascii_lower(texts)), SHINGLE_WORDS
-    padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], padding), 0)
-    counts = np.maximum(words.counts - SHINGLE_WORDS + 1, 1)
-    starts = ranges(words.offsets[:-1] + padding * np.arange(len(texts)), counts)
-    shingles, firsts = gram_hashes(padded, SHINGLE_WORDS)[starts].astype(np.uint32), offsets_of(counts)[:-1]
+    hashes, offsets = shingle_hashes(texts)
+    shingles, firsts = hashes.astype(np.uint32), offsets[:-1]
     multipliers = np.random.default_rng(seed).integers(1 << 32, size=DIGITS, dtype=np.uint32) | 1
     least = [np.minimum.reduceat(shingles * multiplier, firsts) for multiplier in multipliers]
     return np.stack(least, axis=1).astype(DIGIT)
@@ -123,11 +110,12 @@ def _involved_texts(texts: DataFrame, distinct: DataFrame, candidates: DataFrame
 
 def _components(all_texts: DataFrame, distinct: DataFrame, threshold: float, region_rows: int) -> DataFrame:
     """`(node, component)` for the distinct texts that have a link."""
+    least = Fraction(threshold).limit_denominator()
     placed = stored(place_in_trees(distinct, region_rows), "placements")
     candidates = stored(candidate_pairs(placed, distinct, threshold), "candidates")
     texts = _involved_texts(all_texts, distinct, candidates)
     best = candidates.groupBy("node").agg(F.min(F.struct(-F.col("support"), "partner")).partner.alias("partner"))
-    early = components_of(stored(_confirmed(best, texts, threshold), "early-links"))
+    early = components_of(stored(_confirmed(best, texts, least), "early-links"))
 
     def group_of(end: str) -> DataFrame:
         return early.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
@@ -135,76 +123,26 @@ def _components(all_texts: DataFrame, distinct: DataFrame, threshold: float, reg
     grouped = candidates.join(group_of("partner"), "partner", "left").join(group_of("node"), "node", "left")
     groups = {f"{end}_group": F.coalesce(f"{end}_group", end) for end in ("node", "partner")}
     still_open = grouped.withColumns(groups).where("node_group != partner_group").drop("support")
-    crowds = placed.where("is_crowded").join(distinct, "node").join(early, "node", "left")
-    swept = _swept(crowds.withColumn("group", F.coalesce("component", "node")), texts, threshold)
-    bridges = swept.union(_confirmed(still_open, texts, threshold).select(*groups)).distinct()
+    crowded = distinct.join(placed.where("is_crowded"), "node", "left_semi").join(early, "node", "left")
+    members = crowded.select("node", "n_shingles", F.coalesce("component", "node").alias("group"))
+    swept = links_between_groups(stored(members, "crowded-texts"), texts, least)
+    bridges = swept.union(_confirmed(still_open, texts, least).select(*groups)).distinct()
     late = components_of(stored(bridges, "late-links"))
 
     merged = early.join(late.toDF("component", "merged"), "component", "left")
     return late.join(early, "node", "left_anti").union(merged.select("node", F.coalesce("merged", "component")))
 
 
-def _are_similar(common: np.ndarray | int, sizes_together: np.ndarray | int, threshold: Fraction) -> np.ndarray | bool:
-    return threshold.denominator * common >= threshold.numerator * (sizes_together - common)
-
-
-def _exactly(threshold: float) -> Fraction:
-    return Fraction(threshold).limit_denominator()
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The rows of `pairs` whose `node` and `partner` are similar enough."""
-    least = _exactly(threshold)
 
     @F.arrow_udf("boolean")
     def link(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         shingles, verdicts = lru_cache(maxsize=4)(shingle_set), []
         for pair in zip(firsts, seconds):
             first, second = (shingles(text.as_py()) for text in pair)
-            verdicts.append(_are_similar(len(first & second), len(first) + len(second), least))
+            verdicts.append(are_similar(len(first & second), len(first) + len(second), threshold))
         return pa.array(verdicts, pa.bool_())
 
     with_texts = pairs.join(texts.toDF("partner", "partner_text"), "partner").join(texts, "node")
     return with_texts.where(link("text", "partner_text")).select(*pairs.columns)
-
-
-def _swept(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """From `(region, node, n_shingles, group)` to the groups that link within a region, as `(node, partner)`.
-
-    A region is cut into cells, and a task takes two of them. Those of its largest group never meet each other.
-    """
-    least, whole = _exactly(threshold), Window.partitionBy("region")
-
-    def sweep(rows: pa.Table) -> pa.Table:
-        groups, sizes = rows["group"].to_numpy(), rows["n_shingles"].to_numpy()
-        links = _are_similar(_overlaps(rows["text"]), sizes[:, None] + sizes, least) & (groups[:, None] > groups)
-        return pa.table(list(np.unique(groups[np.argwhere(links)], axis=0).T), ["node", "partner"])
-
-    is_main, cell, other = F.col("is_main"), F.col("cell"), F.col("other")
-    filled = F.sum("n_shingles").over(whole.orderBy("is_main", "node")) / _CELL_SHINGLES
-    all_cells, outer_cells = (F.collect_set(cells).over(whole) for cells in (cell, F.when(~is_main, cell)))
-    tiles = (
-        members.withColumn("is_main", F.col("group") == F.mode("group", deterministic=True).over(whole))
-        .withColumn("cell", 2 * F.floor(filled) + is_main.cast("int"))
-        .withColumn("others", F.when(is_main, outer_cells).otherwise(all_cells))
-        .withColumn("other", F.explode("others"))
-        .select("node", "n_shingles", "group", F.xxhash64("region", F.sort_array(F.array(cell, other))).alias("tile"))
-    )
-    return tiles.join(texts, "node").groupBy("tile").applyInArrow(sweep, "node long, partner long")
-
-
-def _overlaps(texts: pa.ChunkedArray) -> np.ndarray:
-    """How many shingles each two different texts have in common."""
-    numbers: dict[tuple[bytes, ...], int] = defaultdict(count().__next__)
-    sets = [np.fromiter(map(numbers.__getitem__, shingle_set(text.as_py())), np.int64) for text in texts]
-    owners, shingles = np.repeat(np.arange(len(sets)), list(map(len, sets))), np.concatenate(sets)
-    is_shared = np.bincount(shingles) > 1
-    owners, columns = owners[is_shared[shingles]], (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]]
-
-    overlaps, width = np.zeros((len(sets), len(sets)), np.int64), np.count_nonzero(is_shared)
-    for start in range(0, width, _SHINGLES_AT_ONCE):
-        has = np.zeros((len(sets), min(_SHINGLES_AT_ONCE, width - start)), np.float32)
-        some = (columns >= start) & (columns < start + _SHINGLES_AT_ONCE)
-        has[owners[some], columns[some] - start] = 1
-        overlaps += (has @ has.T).astype(np.int64)
-    return overlaps

@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 from os.path import commonprefix
 
@@ -6,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketfeed.llm import near_duplicates, queries, statements
+from marketfeed.llm import crowds, queries, statements
 from marketfeed.llm.forest import LEAF_SIZE, prefix_neighbours
 from marketfeed.llm.near_duplicates import drop_near_duplicates, duplicate_groups, signatures
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, least_reachable, prose, stated, tuples, words_of
@@ -46,7 +47,7 @@ def test_groups_equal_brute_force_in_crowds_copies_and_chains(spark):
 
 
 def test_no_link_is_lost_in_a_crowd_without_a_middle(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_CELL_SHINGLES", 5000)
+    monkeypatch.setattr(crowds, "_CELL_SHINGLES", 5000)
     shared, spots = prose("shared", 400).split(), range(5, 400, 10)
     chosen = [random.Random(row).sample(spots, 6) for row in range(120)]
     texts = [" ".join("other" if place in own else word for place, word in enumerate(shared)) for own in chosen]
@@ -55,6 +56,25 @@ def test_no_link_is_lost_in_a_crowd_without_a_middle(spark, monkeypatch):
     assert tuples(duplicate_groups(documents(spark, texts), 0.9)) == expected
 
 
+def test_no_link_is_lost_in_branches_too_large_for_a_region(spark):
+    template = prose("template", 1000)
+    texts = [f"{template} {prose(row, 25 if row < 147 else 10)}" for row in range(150)]
+    texts += [f"{template} {prose(row, 11)}" for row in range(150, 250)]
+    expected = plain_groups(texts, 98)
+    assert [(row, least) for row, _, least, kept in expected if not kept] == [(148, 147), (149, 147)]
+    assert tuples(duplicate_groups(documents(spark, texts), 0.98, region_rows=LEAF_SIZE)) == expected
+
+
+def test_a_template_makes_no_crowd_but_links_at_the_threshold_do(spark):
+    template, whole, shifted = prose("template", 200), prose("whole", 104).split(), prose("shifted", 104).split()
+    texts = [" ".join(words) for words in (whole, whole[:84], shifted[:94], shifted[10:])]
+    texts += [f"{template} {prose(row, 30)}" for row in range(50)]
+    assert [least for _, _, least, kept in plain_groups(texts, 80) if not kept] == [0, 2]
+    rows = [(node, len(shingles(text)), text) for node, text in enumerate(texts)]
+    found = crowds.crowds_of(spark.createDataFrame(rows, "node long, n_shingles long, text string"), Fraction(4, 5))
+    assert tuples(found) == [(0, 0), (1, 0), (2, 2), (3, 2)]
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     text, other = prose(0, 100), prose(1, 100)
     texts = [text, text, edited(text, 2, 0), other, "same id", None, None, text]
