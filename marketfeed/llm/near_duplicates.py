@@ -38,18 +38,23 @@ def duplicate_groups(documents: DataFrame, threshold: float = 0.8, region_rows:
     No link is false; see `forest` for the chance of missing one. Rows that share an id are one
     document, and the text with the least MD5 digest stands for it. Rows without an id are left out.
     """
-    return _groups(documents, threshold, region_rows, seed).drop("digest")
+    return _groups(documents, threshold, region_rows, seed).drop("digest", "n_rows")
 
 
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = 0.8, region_rows: int = 1024, seed: int = 0
 ) -> DataFrame:
-    """One unchanged row for each document that `duplicate_groups` keeps, and all rows without an id."""
-    name, groups = spare_name(documents, "kept"), _groups(documents, threshold, region_rows, seed)
-    kept = groups.where("kept").select(F.struct("doc_id", "digest").alias(name))
-    is_kept = (F.col(name).doc_id == F.col("doc_id")) & (F.col(name).digest == _digest())
-    survivors = documents.join(kept, is_kept, "left_semi").dropDuplicates(["doc_id"])
-    return survivors.union(documents.where(F.col("doc_id").isNull()))
+    """One unchanged row for each document that `duplicate_groups` keeps, and all rows without an id.
+
+    Most rows only pass an anti-join with the ids that go, so their texts are shuffled once at most.
+    """
+    name, groups = spare_name(documents, "listed"), _groups(documents, threshold, region_rows, seed)
+    listed, doc_id, is_repeated = F.col(name), F.col("doc_id"), F.col("n_rows") > 1
+    contested = stored(groups.where(~F.col("kept") | is_repeated).select(doc_id.alias(name)), "contested-ids")
+    winners = groups.where(F.col("kept") & is_repeated).select(F.struct("doc_id", "digest").alias(name))
+    wins = (listed.doc_id == doc_id) & (listed.digest == _digest())
+    settled = documents.join(stored(winners, "winners"), wins, "left_semi").dropDuplicates(["doc_id"])
+    return documents.join(contested, listed == doc_id, "left_anti").union(settled)
 
 
 def signatures(texts: pa.Array, seed: int) -> np.ndarray:
@@ -78,13 +83,13 @@ def _groups(documents: DataFrame, threshold: float, region_rows: int, seed: int)
         nodes = distinct.select("digest", "node").join(components, "node", "left")
         component = F.coalesce("component", "node", "doc_id")
         verdict = component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
-        return sketches.join(nodes, "digest", "left").select("doc_id", "n_shingles", *verdict, "digest")
+        return sketches.join(nodes, "digest", "left").select("doc_id", "n_shingles", *verdict, "digest", "n_rows")
 
     return stored_result(group, "duplicate-groups")
 
 
 def _sketches(texts: DataFrame, seed: int) -> DataFrame:
-    """One `(digest, n_shingles, signature)` per `doc_id`."""
+    """One `(digest, n_shingles, signature)` per `doc_id`, and the `n_rows` that have this id."""
 
     def sketch(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -96,7 +101,7 @@ def _sketches(texts: DataFrame, seed: int) -> DataFrame:
     schema = "doc_id long, digest binary, n_shingles long, signature binary"
     sketches = texts.withColumn("digest", _digest()).mapInArrow(sketch, schema)
     least = F.min(F.struct("digest", "n_shingles", "signature")).alias("least")
-    return sketches.groupBy("doc_id").agg(least).select("doc_id", "least.*")
+    return sketches.groupBy("doc_id").agg(least, F.count("*").alias("n_rows")).select("doc_id", "least.*", "n_rows")
 
 
 def _involved_texts(texts: DataFrame, distinct: DataFrame, candidates: DataFrame) -> DataFrame:
