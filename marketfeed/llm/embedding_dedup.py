@@ -158,7 +158,7 @@ def _links_in_cores(cores: DataFrame) -> DataFrame:
 
 
 def _tiles(entries: DataFrame, cell_rows: int) -> DataFrame:
-    """`(tile, table, side, node)`. In a tile, side 0 is compared with itself, or side 1 with side 2.
+    """`(tile, table, side, node, core)`. In a tile, side 0 is compared with itself, or side 1 with side 2.
 
     A bucket's largest core has the *inner* cells, which meet only the outer ones.
     """
@@ -175,7 +175,7 @@ def _tiles(entries: DataFrame, cell_rows: int) -> DataFrame:
     )
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     side = F.when(own == other, 0).when(own < other, 1).otherwise(2)
-    return paired.select(tile.alias("tile"), "table", side.alias("side"), "node")
+    return paired.select(tile.alias("tile"), "table", side.alias("side"), "node", "core")
 
 
 def _links(tiles: DataFrame, hashing: HashTables, threshold: float) -> DataFrame:
@@ -185,10 +185,15 @@ def _links(tiles: DataFrame, hashing: HashTables, threshold: float) -> DataFrame
         for rows in whole_groups(batches, "tile"):
             components, offsets, norms = _rescaled(rows["embedding"])
             tile, table, side, node, copies = (rows[name].to_numpy() for name in _TILE_COLUMNS)
+            in_core, core = rows["core"].is_valid().to_numpy(zero_copy_only=False), rows["core"].fill_null(0).to_numpy()
             found = []
             for start, end in pairwise(run_bounds(tile, table, np.diff(offsets)).tolist()):
                 matrix = components[offsets[start] : offsets[end]].reshape(end - start, -1)
                 first, second = _close_pairs(matrix, norms[start:end], side[start:end], threshold)
+                # A core counts its own links, also where it shares a bucket with a larger one.
+                cored, cores = in_core[start:end], core[start:end]
+                counted = cored[first] & cored[second] & (cores[first] == cores[second])
+                first, second = first[~counted], second[~counted]
                 if len(first):
                     # A pair counts in the first table that has it in one bucket.
                     for buckets in hashing.buckets(matrix / norms[start:end, None]).T[: table[start]]:

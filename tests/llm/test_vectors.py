@@ -29,6 +29,16 @@ def test_links_equal_brute_force_in_crowds_copies_and_chains(spark):
     assert tuples(found) == [(row, linked[row].sum(), least[row], least[row] == row) for row in range(len(rows))]
 
 
+def test_links_count_once_where_crowds_share_buckets(spark):
+    random = np.random.default_rng(6)
+    centres = np.repeat(units(random.standard_normal((60, 12))), random.integers(40, 100, 60), axis=0)
+    rows = centres + 0.03 * random.standard_normal(centres.shape)
+    links = (units(rows) @ units(rows).T >= 0.95).sum(axis=1) - 1
+
+    found = embedding_duplicates(vectors(spark, rows), miss_rate=1e-7, cell_rows=64)
+    assert tuples(found, "vec_id", "n_links") == list(enumerate(links))
+
+
 def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
     random = np.random.default_rng(5)
     rows = np.vstack([1 + 0.05 * random.standard_normal((3000, 32)), random.standard_normal((50, 32))])
