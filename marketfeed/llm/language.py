@@ -13,12 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import once, record
 from marketfeed.llm.batches import Batches, flat_bytes, per_worker, release_memory
-from marketfeed.llm.frames import spare_name, stored, whole_text
+from marketfeed.llm.frames import join_summary, spare_name, stored, whole_text
 from marketfeed.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -34,18 +34,20 @@ _STRETCH_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, its sorted grams of 1 to `order + 1` bytes and their weights."""
+    """Per language, its sorted grams of 1 to `order + 1` bytes and their counts."""
 
     order: int
     grams: dict[str, tuple[np.ndarray, np.ndarray]]
 
 
-def fit_languages(documents: DataFrame, order: int = 4, max_grams: int = 1 << 20) -> LanguageModel:
+def fit_languages(documents: DataFrame, order: int = 4, max_grams: int | None = None) -> LanguageModel:
     """Count the byte contexts of every whole `text` whose `lang` is not null.
 
-    The trees have at most `max_grams` grams of each length, shared equally by the languages. A
-    language with more bytes than its share has its counts scaled down to it, and grams that then
-    weigh less than one are left to their shorter contexts. Repeated rows count as often as they occur.
+    Every gram is kept with its true count, so the model, which is collected and broadcast, grows with
+    the number of distinct grams. Repeated rows count as often as they occur.
+
+    A caller may ask for at most `max_grams` grams of each length, shared equally by the languages.
+    Only a language with more distinct grams than its share then leaves its rarest to their shorter contexts.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -68,9 +70,8 @@ def fit_languages(documents: DataFrame, order: int = 4, max_grams: int = 1 << 20
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         if not sizes:
             return LanguageModel(order, {})
-        units = [max(1.0, size.n * len(sizes) / max_grams) for size in sizes]
-        unit = F.map_from_arrays(F.lit([size.lang for size in sizes]), F.lit(units))[F.col("lang")]
-        weights = counts.select("lang", "gram", (F.col("n") / unit).alias("weight")).where("weight >= 1").toArrow()
+        kept = counts if max_grams is None else _commonest(counts, max_grams // len(sizes))
+        weights = kept.select("lang", "gram", F.col("n").cast("double")).toArrow()
     trees = {name: weights.filter(pc.field("lang") == name).sort_by("gram") for name, _ in sorted(sizes)}
     return LanguageModel(order, {name: (tree[1].to_numpy(), tree[2].to_numpy()) for name, tree in trees.items()})
 
@@ -132,6 +133,15 @@ class ContextTree:
         return -np.log2(chances)
 
 
+def _commonest(counts: DataFrame, share: int) -> DataFrame:
+    """At most `share` grams of each length and language. One cutoff for all lengths keeps every gram's endings."""
+    histogram = counts.groupBy("lang", F.length(F.hex("gram")).alias("digits"), "n").count()
+    taken = F.sum("count").over(Window.partitionBy("lang", "digits").orderBy(F.desc("n")))
+    too_rare = histogram.withColumn("taken", taken).where(F.col("taken") > share)
+    cutoffs = too_rare.groupBy("lang").agg(F.max("n").alias("cutoff"))
+    return join_summary(counts, cutoffs, "lang", "left").where("n > coalesce(cutoff, 0)")
+
+
 def _has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 

@@ -64,6 +64,25 @@ def test_a_pruned_tree_is_bounded_and_still_a_distribution(training):
         assert (2 ** -tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_a_tree_that_fits_its_bound_is_whole(training):
+    whole, bounded = fit_languages(training, order=1), fit_languages(training, order=1, max_grams=400)
+    np.testing.assert_equal(bounded.grams, whole.grams)
+
+
+def test_a_pruned_tree_keeps_the_true_counts_of_its_commonest_grams(training):
+    grams, counts = fit_languages(training, order=3).grams["aa"]
+    kept, weights = fit_languages(training, order=3, max_grams=200).grams["aa"]
+    common = counts >= weights.min()
+    np.testing.assert_equal((kept, weights), (grams[common], counts[common]))
+
+
+def test_rare_grams_stay_however_much_text_there_is(spark):
+    texts = ["la mar salada " * 100_000, "quiz"]
+    model = fit_languages(documents(spark, texts, langs=["aa", "aa"]))
+    found = identify_languages(documents(spark, ["quiz"]), model).first()
+    assert 4 * found.bits_per_byte == pytest.approx(plain_code_length(texts, "quiz", 4))
+
+
 def test_odd_rows_and_rejection(spark, training):
     model, clean = fit_languages(training), prose(2, 40, LETTERS["bb"])
     rows = documents(spark, [*ODD_TEXTS[:4], "совсем другой алфавит", clean, clean, clean], [0, 1, 2, 3, 4, 5, 5, None])
