@@ -10,9 +10,11 @@ ending and is exchanged by itself, all of them side by side on the executors (Us
 2008). Rare and unseen words keep the class of their ending.
 
 Every word keeps its exact count. The counts of frequent words are broadcast, and the others stay in
-a table that grows with the corpus and is joined, so no frequent word is ever a shuffle key.
+a table that grows with the corpus and is joined, so no frequent word is ever a shuffle key. The same
+goes for classes: those of words that are not broadcast are joined to the texts that have these words.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from marketfeed.llm.batches import Batches, offsets_of, per_worker, places_among, text_chunks
 from marketfeed.llm.exchange import ClassPairs, Company, exchange_classes
-from marketfeed.llm.frames import most_frequent, stored, texts_by_id, whole_text
+from marketfeed.llm.frames import join_summary, most_frequent, stored, texts_by_id, whole_text
 from marketfeed.llm.words import Words, split_words
 from marketfeed.sources.scratch import scratch_scope
 
@@ -61,7 +63,10 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`transitions` has an axis for each class of the history and one for the next. All logarithms are to base 10."""
+    """`transitions` has an axis for each class of the history and one for the next. All logarithms are to base 10.
+
+    `moved_words` has the `class` of each rare `word` that left the `former` class of its ending. None if none did.
+    """
 
     units: Units
     classes: np.ndarray
@@ -69,6 +74,7 @@ class ClassModel:
     log_class_sizes: np.ndarray
     frequent_words: pa.Table
     rare_words: DataFrame
+    moved_words: DataFrame | None
     ends: int
     tokens: int
     distinct_tokens: int
@@ -86,7 +92,7 @@ def fit_class_model(
 ) -> ClassModel:
     """Learn from every whole `text`. Null is empty, and repeated rows count as often as they occur.
 
-    A word that occurs `own_class_count` times gets a class of its own choice, if it is broadcast.
+    A word that occurs `own_class_count` times gets a class of its own choice, broadcast or not.
     Fitting collects `(word_units + ending_units)²` pair counts, `class_count ** order` transition
     counts, and at most `broadcast_words` words of bounded length.
     """
@@ -102,15 +108,21 @@ def fit_class_model(
     pairs = _gram_counts(texts, _symbols(texts, core, np.arange(len(core))), len(core), 2)
     classes = exchange_classes(pairs, class_count, sweeps)
     units = Units(words[: max(word_units, np.sum(frequent["n"].to_numpy() >= own_class_count))], core.endings)
-    classes = _exchanged_further(texts, core, units, classes, ClassPairs.of(pairs, classes, class_count))
-    transitions = _gram_counts(texts, _symbols(texts, units, classes), class_count, order)
+    between = ClassPairs.of(pairs, classes, class_count)
+    moved = _exchanged_rare(texts, rare.where(F.col("n") >= own_class_count), words, core, classes, between)
+    classes = _exchanged_further(texts, core, units, classes, between)
+    with scratch_scope():
+        marked = _with_moved_words(texts, words, moved)
+        transitions = _gram_counts(marked, _symbols(texts, units, classes), class_count, order)
 
     unit_words = _words_per_unit(units, endings["n"].to_numpy(), vocabulary.count())
     class_tokens = transitions.reshape(-1, class_count).sum(axis=0)
+    class_words = np.bincount(classes, unit_words, class_count) + _words_gained(moved, class_count)
     # Besides its words, the end's class has the end, and every other class has an unknown word.
-    class_sizes = class_tokens + PSEUDO_COUNT * (np.bincount(classes, unit_words, class_count) + 1)
+    class_sizes = class_tokens + PSEUDO_COUNT * (class_words + 1)
     totals = (ends, int(class_tokens.sum()), int(unit_words.sum()) + (ends > 0))
-    return ClassModel(units, classes, np.log10(_smoothed(transitions)), np.log10(class_sizes), frequent, rare, *totals)
+    logarithms = np.log10(_smoothed(transitions)), np.log10(class_sizes)
+    return ClassModel(units, classes, *logarithms, frequent, rare, moved, *totals)
 
 
 def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -120,7 +132,8 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     counts alone, each raised by `PSEUDO_COUNT`, and shows what the classes gain. A null or empty
     text is one end. Rows with a null or repeated id each get their own row.
     """
-    parts = _score_parts(texts_by_id(documents).withColumn("text_hash", F.xxhash64("text")), model)
+    texts = _with_moved_words(texts_by_id(documents), model.frequent_words["word"], model.moved_words)
+    parts = _score_parts(texts.withColumn("text_hash", F.xxhash64("text")), model)
     rare_tokens = F.coalesce("times", F.lit(0))
     # A text's own sums ride on its first row, so that the texts are read once.
     on_first_row = F.coalesce("pos", F.lit(0)) == 0
@@ -195,31 +208,21 @@ def _exchanged_further(
     """From the classes of `core` to those of `units`, whose further words each move to their best class."""
     first, class_count = 1 + len(core.words), len(between.counts)
     classes = np.insert(classes, first, classes[core.of(units.words[len(core.words) :])])
-    # A word has a cell for each class that may follow it, for each that may precede it, and for itself.
-    end, cells = 1 + len(units.words), 2 * class_count + 1
+    end, cells = 1 + len(units.words), _cell_count(class_count)
     shipped = per_worker(texts.sparkSession, lambda *tables: tables, units, classes)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         units, classes = shipped()
+        may_move = np.repeat([False, True, False], [first, end - first, len(units) - end])
         for words in map(_words, text_chunks(batches)):
-            # Every text closes with the end, which so also precedes the first word of the next.
-            right = _grams(words, units.of(words.vocabulary), len(units), 1)
-            left = np.roll(right, 1)
-            of_left = np.flatnonzero((left >= first) & (left < end))
-            of_right = np.flatnonzero((right >= first) & (right < end) & (left != right))
-            following = np.where(left[of_left] == right[of_left], cells - 1, classes[right[of_left]])
-            seen = left[of_left] * cells + following, right[of_right] * cells + class_count + classes[left[of_right]]
-            distinct, counts = np.unique(np.concatenate(seen), return_counts=True)
+            distinct, counts = _company_cells(words, units.of(words.vocabulary), may_move, classes, class_count)
             yield pa.record_batch({"cell": distinct, "n": counts})
 
     def exchange(rows: pa.Table) -> pa.Table:
         moving, places = np.unique(rows["cell"].to_numpy() // cells, return_inverse=True)
         counts = np.zeros((len(moving), cells))
         counts[places, rows["cell"].to_numpy() % cells] = rows["n"]
-        companies = map(Company, counts[:, :class_count], counts[:, class_count:-1], counts[:, -1])
-        owns = shipped()[1][moving]
-        best = [between.without_unit(company, own).best_class(company) for company, own in zip(companies, owns)]
-        return pa.table({"unit": moving, "class": best})
+        return pa.table({"unit": moving, "class": _best_classes(counts, shipped()[1][moving], between)})
 
     companies = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     lots = companies.withColumn("lot", F.floor(F.col("cell") / (cells * _EXCHANGED_AT_ONCE))).groupBy("lot")
@@ -229,6 +232,104 @@ def _exchanged_further(
     return classes
 
 
+def _exchanged_rare(
+    texts: DataFrame, moving: DataFrame, frequent: pa.Array, core: Units, classes: np.ndarray, between: ClassPairs
+) -> DataFrame | None:
+    """`(word, former, class)` for those of `moving`, none of them in `frequent`, that leave their ending's class."""
+    lot_count, class_count = math.ceil(moving.count() / _EXCHANGED_AT_ONCE), len(between.counts)
+    if not lot_count:
+        return None
+    cells = _cell_count(class_count)
+    shipped = per_worker(texts.sparkSession, lambda *tables: tables, core, classes, frequent)
+
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        core, classes, frequent = shipped()
+        for words in map(_words, text_chunks(batches)):
+            # The chunk's words are numbered from 1, after the end.
+            owns = np.append(_END, classes[core.of(words.vocabulary)])
+            is_rare = np.append(False, places_among(words.vocabulary, frequent) < 0)
+            seen, counts = _company_cells(words, np.arange(1, len(owns)), is_rare, owns, class_count)
+            yield pa.record_batch({"word": words.vocabulary.take(seen // cells - 1), "cell": seen % cells, "n": counts})
+
+    def exchange(rows: pa.Table) -> pa.Table:
+        core, classes, _ = shipped()
+        words = rows["word"].combine_chunks().dictionary_encode()
+        counts = np.zeros((len(words.dictionary), cells))
+        counts[words.indices.to_numpy(), rows["cell"].to_numpy()] = rows["n"]
+        owns = classes[core.of(words.dictionary)]
+        return pa.table({"word": words.dictionary, "former": owns, "class": _best_classes(counts, owns, between)})
+
+    seen = texts.mapInArrow(count, "word string, cell long, n long")
+    companies = join_summary(seen, moving.select("word"), "word").groupBy("word", "cell").agg(F.sum("n").alias("n"))
+    lots = companies.withColumn("lot", F.pmod(F.xxhash64("word"), F.lit(lot_count))).groupBy("lot")
+    chosen = lots.applyInArrow(exchange, "word string, former long, class long")
+    moved = stored(chosen.where(F.col("class") != F.col("former")), "moved-words")
+    return None if moved.isEmpty() else moved
+
+
+def _cell_count(class_count: int) -> int:
+    """A word has a cell for each class that may follow it, for each that may precede it, and for itself."""
+    return 2 * class_count + 1
+
+
+def _company_cells(
+    words: Words, symbols: np.ndarray, may_move: np.ndarray, classes: np.ndarray, class_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The filled cells of the symbols that may move, numbered symbol after symbol, and their counts."""
+    # Every text closes with the end, which so also precedes the first word of the next.
+    right, cells = _grams(words, symbols, len(classes), 1), _cell_count(class_count)
+    left = np.roll(right, 1)
+    of_left, of_right = np.flatnonzero(may_move[left]), np.flatnonzero(may_move[right] & (left != right))
+    following = np.where(left[of_left] == right[of_left], cells - 1, classes[right[of_left]])
+    seen = left[of_left] * cells + following, right[of_right] * cells + class_count + classes[left[of_right]]
+    return np.unique(np.concatenate(seen), return_counts=True)
+
+
+def _best_classes(counts: np.ndarray, owns: np.ndarray, between: ClassPairs) -> list[int]:
+    """Where each word belongs, given a row of its cells and the class that it is in."""
+    class_count = len(between.counts)
+    companies = map(Company, counts[:, :class_count], counts[:, class_count:-1], counts[:, -1])
+    return [between.without_unit(company, own).best_class(company) for company, own in zip(companies, owns)]
+
+
+def _words_gained(moved: DataFrame | None, class_count: int) -> np.ndarray:
+    """For each class, how many more of the moved words came than left."""
+    gained = np.zeros(class_count)
+    if moved is not None:
+        for former, chosen, words in moved.groupBy("former", "class").count().collect():
+            gained[[former, chosen]] += -words, words
+    return gained
+
+
+def _with_moved_words(texts: DataFrame, frequent: pa.Array | pa.ChunkedArray, moved: DataFrame | None) -> DataFrame:
+    """If any words moved, each text gets a list `moved` of those that it has, with their classes."""
+    if moved is None:
+        return texts
+    shipped = per_worker(texts.sparkSession, lambda words: words, frequent)
+
+    def rare_uses(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            words = _words(chunk)
+            is_rare = (places_among(words.vocabulary, shipped()) < 0)[words.codes]
+            distinct = max(1, len(words.vocabulary))
+            owners, codes = np.divmod(np.unique(words.owners()[is_rare] * distinct + words.codes[is_rare]), distinct)
+            yield pa.record_batch({"digest": chunk["digest"].take(owners), "word": words.vocabulary.take(codes)})
+
+    keyed = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    uses = keyed.select("digest", "text").mapInArrow(rare_uses, "digest binary, word string").join(moved, "word")
+    by_text = uses.groupBy("digest").agg(F.collect_set(F.struct("word", "class")).alias("moved"))
+    return join_summary(keyed, by_text, "digest", "left").drop("digest")
+
+
+def _after_moves(chunk: pa.RecordBatch, words: Words, classes: np.ndarray) -> np.ndarray:
+    """The `classes` of the chunk's distinct words, but for those that it lists as `moved`."""
+    if "moved" not in chunk.column_names:
+        return classes
+    moved = chunk["moved"].flatten()
+    places = places_among(words.vocabulary, moved.field("word"))
+    return np.where(places >= 0, np.append(moved.field("class"), _END)[places], classes)
+
+
 def _grams(words: Words, symbols: np.ndarray, base: int, order: int) -> np.ndarray:
     """For every token, ends included, its symbol and those of its history as the digits of one number."""
     earlier = np.insert(symbols.astype(np.int64)[words.codes], words.offsets[1:], _END)
@@ -247,8 +348,10 @@ def _gram_counts(texts: DataFrame, symbols_of: Callable[[pa.Array], np.ndarray],
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = np.zeros(base**order, np.int32)
-            for words in map(_words, text_chunks([batch])):
-                np.add.at(counts, _grams(words, symbols_of(words.vocabulary), base, order), np.int32(1))
+            for chunk in text_chunks([batch]):
+                words = _words(chunk)
+                symbols = _after_moves(chunk, words, symbols_of(words.vocabulary))
+                np.add.at(counts, _grams(words, symbols, base, order), np.int32(1))
             seen = np.flatnonzero(counts).astype(np.int32)
             yield from pa.table({"gram": seen, "n": counts[seen]}).to_batches(1 << 18)
 
@@ -278,7 +381,8 @@ def _score_parts(texts: DataFrame, model: ClassModel) -> DataFrame:
             counts = np.append(frequent["n"], 0)[places_among(words.vocabulary, frequent["word"])]
             is_rare = (counts == 0)[words.codes]
             log_counts = np.where(counts > 0, np.log10(counts + PSEUDO_COUNT), 0)[words.codes]
-            grams = _grams(words, classes[units.of(words.vocabulary)], len(log_classes), log_classes.ndim)
+            word_classes = _after_moves(chunk, words, classes[units.of(words.vocabulary)])
+            grams = _grams(words, word_classes, len(log_classes), log_classes.ndim)
             sums = {
                 "n_tokens": words.counts + 1,
                 "n_known": np.bincount(owners[~is_rare], minlength=len(chunk)) + (ends > 0),

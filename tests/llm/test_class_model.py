@@ -53,6 +53,19 @@ def test_further_words_leave_the_class_of_their_ending(spark):
     assert rings == cat != sings == brings and "stings" not in model.units.words.to_pylist()
 
 
+@pytest.mark.parametrize(("prefix", "broadcast_words"), [("", 10), ("x" * 70, 10_000)], ids=["many", "long"])
+def test_words_choose_their_class_without_being_broadcast(spark, prefix, broadcast_words):
+    def scores(prefix: str, broadcast_words: int) -> list[tuple]:
+        sentence = f"the {prefix}rings runs a cat {prefix}brings"
+        training = [*SENTENCES, *[sentence] * 35, f"{prefix}rings {prefix}rings", "the cat stings", None]
+        settings = {"class_count": 4, "word_units": 10, "broadcast_words": broadcast_words}
+        model = fit_class_model(documents(spark, training), **settings)
+        texts = [sentence, sentence, f"some {prefix}RINGS stings", "a fox sings", None]
+        return tuples(score_documents(documents(spark, texts, [0, 0, None, 1, 2]), model))
+
+    assert scores(prefix, broadcast_words) == list(map(pytest.approx, scores("", 10_000)))
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 12, 10_000])
 def test_scores_equal_plain_counting(spark, broadcast_words):
     training = [*SENTENCES, *ODD_TEXTS, prose(0, 400, "abcé"), "The CAT " + "x" * 500]
@@ -63,6 +76,8 @@ def test_scores_equal_plain_counting(spark, broadcast_words):
 
     words = sorted({token for text in training + texts for token in tokens_of(text)} - {END})
     class_of = {END: 0, **dict(zip(words, model.classes[model.units.of(pa.array(words))]))}
+    if model.moved_words is not None:
+        class_of.update(tuples(model.moved_words, "word", "class"))
     counts = Counter(token for text in training for token in tokens_of(text))
     sizes = Counter({own: 0.1 for own in range(1, 6)})
     for token, n in counts.items():
