@@ -4,7 +4,6 @@ A random split flatters a model of time series, since neighbouring rows share mo
 """
 
 import datetime
-from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from marketfeed.plans.forecasting.model import (
     ModelSettings,
     fit_price_model,
     mae,
+    price_model_fitter,
     rmse,
     side_by_side,
 )
@@ -87,7 +87,8 @@ def tune(examples: DataFrame, registry: ModelRegistry, settings: ModelSettings =
         return small_table(spark, _TUNING_REPORT)
 
     grid = [{"max_depth": depth, "step_size": step} for depth, step in product(DEPTHS, STEP_SIZES)]
-    models = side_by_side(spark, lambda choice: fit_price_model(known, replace(settings, **choice)), grid)
+    with price_model_fitter(known, settings) as fit:
+        models = side_by_side(spark, lambda choice: fit(**choice), grid)
     results = side_by_side(spark, lambda model: _assessment(known, model.transform(unseen)), models)
     # Of equal errors the first wins, which is the simpler model. A saved model carries its settings.
     best = min(range(len(grid)), key=lambda index: results[index]["rmse"])
