@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 from marketfeed.functions.columns import named
 from marketfeed.functions.times import utc_day
-from marketfeed.plans.forecasting.features import training_set
+from marketfeed.plans.forecasting.features import stored_features, training_set
 from marketfeed.plans.forecasting.model import (
     DEFAULT_SETTINGS,
     ModelRegistry,
     ModelSettings,
     fit_price_model,
     mae,
+    predictions,
     price_model_fitter,
     rmse,
     side_by_side,
 )
-from marketfeed.sources.scratch import materialize, new_folder, small_table
+from marketfeed.sources.scratch import new_folder, small_table
 from marketfeed.sources.tables import read_table
 
 LEAST_TRAIN_ROWS = 100
@@ -41,7 +42,7 @@ _TUNING_REPORT = (
 
 def stored_examples(trades: DataFrame) -> DataFrame:
     """The training set, computed once for the many passes that fitting makes."""
-    return materialize(training_set(trades), "examples")
+    return stored_features(training_set(trades))
 
 
 def split_off_last_day(examples: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +72,7 @@ def walk_forward(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
         known = examples.where(utc_day("label_ts") < day.isoformat())
         if known.count() < LEAST_TRAIN_ROWS:
             return None
-        predicted = fit_price_model(known, settings).transform(examples.where(utc_day("ts") == day.isoformat()))
+        predicted = predictions(fit_price_model(known, settings), examples.where(utc_day("ts") == day.isoformat()))
         return {"test_day": day, **_assessment(known, predicted)}
 
     days = sorted(day for (day,) in examples.select(utc_day("ts")).distinct().collect())
@@ -89,7 +90,7 @@ def tune(examples: DataFrame, registry: ModelRegistry, settings: ModelSettings =
     grid = [{"max_depth": depth, "step_size": step} for depth, step in product(DEPTHS, STEP_SIZES)]
     with price_model_fitter(known, settings) as fit:
         models = side_by_side(spark, lambda choice: fit(**choice), grid)
-    results = side_by_side(spark, lambda model: _assessment(known, model.transform(unseen)), models)
+    results = side_by_side(spark, lambda model: _assessment(known, predictions(model, unseen)), models)
     # Of equal errors the first wins, which is the simpler model. A saved model carries its settings.
     best = min(range(len(grid)), key=lambda index: results[index]["rmse"])
     registry.save(models[best], results[best])
