@@ -52,9 +52,8 @@ def split_off_last_day(examples: DataFrame, time: str) -> tuple[DataFrame, DataF
     return examples.where(is_earlier), examples.where(~is_earlier)
 
 
-def _assessment(known: DataFrame, predicted: DataFrame) -> dict:
+def _assessment(train_rows: int, mean_label: float, predicted: DataFrame) -> dict:
     """A model's errors on unseen rows, beside those of two forecasts that need no model."""
-    train_rows, mean_label = known.agg(F.count("*"), F.avg("label")).first()
     figures = named(
         test_rows=F.count("*"),
         rmse=rmse("prediction"),
@@ -67,16 +66,19 @@ def _assessment(known: DataFrame, predicted: DataFrame) -> dict:
 
 def walk_forward(examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Test each day with a model fitted to the examples whose label was known before that day began."""
+    by_days = examples.groupBy(named(day=utc_day("ts"), label_day=utc_day("label_ts")))
+    totals = by_days.agg(*named(rows=F.count("*"), labels=F.sum("label"))).sort("label_day", "day").collect()
 
     def test(day: datetime.date) -> dict | None:
-        known = examples.where(utc_day("label_ts") < day.isoformat())
-        if known.count() < LEAST_TRAIN_ROWS:
+        earlier = [each for each in totals if each.label_day and each.label_day < day]
+        if (train_rows := sum(each.rows for each in earlier)) < LEAST_TRAIN_ROWS:
             return None
+        mean_label = sum(each.labels for each in earlier) / train_rows
+        known = examples.where(utc_day("label_ts") < day.isoformat())
         predicted = predictions(fit_price_model(known, settings), examples.where(utc_day("ts") == day.isoformat()))
-        return {"test_day": day, **_assessment(known, predicted)}
+        return {"test_day": day, **_assessment(train_rows, mean_label, predicted)}
 
-    days = sorted(day for (day,) in examples.select(utc_day("ts")).distinct().collect())
-    reports = side_by_side(examples.sparkSession, test, days)
+    reports = side_by_side(examples.sparkSession, test, sorted({each.day for each in totals}))
     return small_table(examples.sparkSession, _WALK_REPORT, filter(None, reports))
 
 
@@ -90,7 +92,8 @@ def tune(examples: DataFrame, registry: ModelRegistry, settings: ModelSettings =
     grid = [{"max_depth": depth, "step_size": step} for depth, step in product(DEPTHS, STEP_SIZES)]
     with price_model_fitter(known, settings) as fit:
         models = side_by_side(spark, lambda choice: fit(**choice), grid)
-    results = side_by_side(spark, lambda model: _assessment(known, predictions(model, unseen)), models)
+    train_rows, mean_label = known.agg(F.count("*"), F.avg("label")).first()
+    results = side_by_side(spark, lambda model: _assessment(train_rows, mean_label, predictions(model, unseen)), models)
     # Of equal errors the first wins, which is the simpler model. A saved model carries its settings.
     best = min(range(len(grid)), key=lambda index: results[index]["rmse"])
     registry.save(models[best], results[best])
